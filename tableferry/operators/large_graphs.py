@@ -1,0 +1,105 @@
+"""Dependency questions about graphs of any size, answered by joins.
+
+Each step moves information one edge further and is checkpointed, so the number of steps is the
+depth of the graph and no task holds more than its partition. The functions take distinct
+``(db_name, table_name, ref_table)`` links and give the same rows as those of ``small_graphs``.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from tableferry.frames import aggregate, union_all
+from tableferry.operators.ordering import number_rows
+from tableferry.session import checkpoint
+
+NODE = ["db_name", "table_name"]
+PARENT = ["db_name", "ref_table"]
+
+
+def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
+    return nodes.selectExpr("db_name", "table_name AS ref_table", *values)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return checkpoint(links.where("ref_table != table_name").join(_as_parent(links).distinct(), PARENT, "left_semi"))
+
+
+def _levels(links: DataFrame, edges: DataFrame) -> DataFrame:
+    """Release tables level by level, as their last parent is placed. Tables that never are keep a null level.
+
+    Each table also gets a ``sort_key``: the greatest key among its parents, without the names below
+    its own, followed by its own name. It lists the ancestors that the table has to wait for longest,
+    so sorting by it gives the order in which "always the smallest free name" would place the tables.
+    """
+    counts = union_all([links.selectExpr(*NODE, "0 AS parents"), edges.selectExpr(*NODE, "1 AS parents")])
+    state = aggregate(counts, NODE, "CAST(sum(parents) AS INT) AS parent_count", "sum(parents) AS waiting")
+    state = checkpoint(state.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS inherited"))
+    sort_key = "array_append(filter(inherited, name -> name > table_name), table_name) AS sort_key"
+    placed = []
+    for level in count():
+        free = state.where("waiting = 0").selectExpr(*NODE, "parent_count", f"{level} AS load_level", sort_key)
+        if free.isEmpty():
+            break
+        placed.append(free)
+        children = edges.join(_as_parent(free, "sort_key"), PARENT)
+        released = aggregate(children, NODE, "count(*) AS released", "max(sort_key) AS passed_on")
+        state = state.where("waiting > 0").join(released, NODE, "left")
+        waiting, inherited = "waiting - coalesce(released, 0) AS waiting", "greatest(inherited, passed_on) AS inherited"
+        state = checkpoint(state.selectExpr(*NODE, "parent_count", waiting, inherited))
+    return union_all([*placed, state.selectExpr(*NODE, "parent_count", "CAST(NULL AS INT) AS load_level", sort_key)])
+
+
+def placements(links: DataFrame) -> DataFrame:
+    levels = _levels(links, _edges(links)).selectExpr("*", "load_level IS NULL AS is_unplaced")
+    numbered = number_rows(levels, ["db_name"], ["is_unplaced", "sort_key"], "position")
+    position = "IF(is_unplaced, NULL, CAST(position AS INT)) AS load_position"
+    return numbered.selectExpr(*NODE, "parent_count", "load_level", position)
+
+
+def ancestors(links: DataFrame) -> DataFrame:
+    """A breadth-first search from all tables at once. Only the pairs found last are extended."""
+    edges = _edges(links)
+    hops = edges.selectExpr("db_name", "table_name AS via", "ref_table")
+    known = frontier = edges.selectExpr(*NODE, "ref_table", "1 AS distance")
+    while not frontier.isEmpty():
+        further = frontier.withColumnRenamed("ref_table", "via").join(hops, ["db_name", "via"])
+        further = further.where("ref_table != table_name").selectExpr(*NODE, "ref_table", "distance + 1 AS distance")
+        frontier = checkpoint(further.distinct().join(known, [*NODE, "ref_table"], "left_anti"))
+        known = known.unionByName(frontier)
+    return known.selectExpr(*NODE, "ref_table AS required_table", "distance")
+
+
+def _smallest_relatives(edges: DataFrame) -> DataFrame:
+    """For each table, the smallest name among itself and its ancestors, and among itself and its descendants."""
+    routes = edges.selectExpr(
+        "db_name", "stack(2, true, ref_table, table_name, false, table_name, ref_table) AS (above, table_name, onward)"
+    )
+    ends = edges.selectExpr("db_name", "explode(array(table_name, ref_table)) AS table_name").distinct()
+    labels = ends.selectExpr(*NODE, "explode(array(true, false)) AS above", "table_name AS label", "true AS changed")
+    while not (news := labels.where("changed")).isEmpty():
+        offers = routes.join(news, [*NODE, "above"])
+        offers = offers.selectExpr("db_name", "onward AS table_name", "above", "label", "changed")
+        held = labels.selectExpr(*NODE, "above", "label", "false AS changed")
+        best = aggregate(held.unionByName(offers), [*NODE, "above"], "min(struct(label, changed)) AS best")
+        labels = checkpoint(best.selectExpr(*NODE, "above", "best.*"))
+    return aggregate(labels, NODE, "min(IF(above, label, NULL)) AS above", "min(IF(above, NULL, label)) AS below")
+
+
+def cycles(links: DataFrame) -> DataFrame:
+    """Tables in one cycle group have the same smallest relatives, so edges between unlike tables can go.
+
+    A table whose smallest ancestor is also its smallest descendant is in that table's group. Each
+    pass settles at least one group in every connected part, and cuts the rest apart.
+    """
+    edges = _edges(links)
+    inside = [edges.limit(0).selectExpr(*NODE, "ref_table AS group_name")]
+    while not edges.isEmpty():
+        relatives = _smallest_relatives(edges)
+        alike = edges.join(relatives, NODE).join(_as_parent(relatives, "above", "below"), [*PARENT, "above", "below"])
+        alike = checkpoint(alike)
+        inside.append(alike.where("above = below").selectExpr(*NODE, "above AS group_name"))
+        edges = alike.where("above != below").select(*NODE, "ref_table")
+    members = aggregate(union_all(inside), [*NODE, "group_name"], "count(*) AS parents_in_group")
+    sizes = aggregate(members, ["db_name", "group_name"], "count(*) AS group_size")
+    return members.join(sizes, ["db_name", "group_name"]).select(*NODE, "group_name", "group_size", "parents_in_group")

@@ -1,0 +1,94 @@
+"""Dependency questions about one database that is known to be small, answered inside a Spark task."""
+
+import heapq
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
+from itertools import batched
+
+import pyarrow as pa
+
+from tableferry.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Parents = Mapping[str, set[str]]
+
+_ROWS_PER_BATCH = 10_000
+
+
+def parents_of(links: Iterable[tuple[str, str | None]]) -> Parents:
+    """From ``(table, ref_table)`` pairs. Links to the table itself or to unknown tables are ignored."""
+    links = list(links)
+    parents = {table: set() for table, _ in links}
+    for table, parent in links:
+        if parent in parents and parent != table:
+            parents[table].add(parent)
+    return parents
+
+
+def load_sequence(parents: Parents) -> list[str]:
+    """Parents first, and the smallest name where there is a choice. Tables on or below a cycle are left out."""
+    sorter = TopologicalSorter(parents)
+    with suppress(CycleError):
+        sorter.prepare()
+    sequence, ready = [], sorted(sorter.get_ready())
+    while ready:
+        sequence.append(heapq.heappop(ready))
+        sorter.done(sequence[-1])
+        for table in sorter.get_ready():
+            heapq.heappush(ready, table)
+    return sequence
+
+
+def placements(parents: Parents) -> Iterator[tuple]:
+    levels, positions = {}, {}
+    for position, table in enumerate(load_sequence(parents), 1):
+        levels[table] = max((levels[parent] + 1 for parent in parents[table]), default=0)
+        positions[table] = position
+    for table in parents:
+        yield table, len(parents[table]), levels.get(table), positions.get(table)
+
+
+def _distances(parents: Parents, table: str) -> dict[str, int]:
+    distances, queue = {table: 0}, [table]
+    for reached in queue:
+        for parent in parents[reached]:
+            if parent not in distances:
+                distances[parent] = distances[reached] + 1
+                queue.append(parent)
+    return distances
+
+
+def ancestors(parents: Parents) -> Iterator[tuple]:
+    for table in parents:
+        yield from ((table, ancestor, steps) for ancestor, steps in _distances(parents, table).items() if steps)
+
+
+def cycles(parents: Parents) -> Iterator[tuple]:
+    unplaced = parents.keys() - load_sequence(parents)
+    upwards = {table: parents[table] & unplaced for table in unplaced}
+    downwards = {table: set() for table in unplaced}
+    for table in unplaced:
+        for parent in upwards[table]:
+            downwards[parent].add(table)
+    for first in sorted(unplaced):
+        if first in unplaced:
+            group = _distances(upwards, first).keys() & _distances(downwards, first).keys()
+            unplaced -= group
+            if len(group) > 1:
+                yield from ((table, first, len(group), len(upwards[table] & group)) for table in group)
+
+
+def solve_each(
+    solve: Callable[[Parents], Iterator[tuple]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The body of a ``mapInArrow`` over rows of ``db_name`` and its list of ``links``."""
+    rows = (
+        (database["db_name"], *answer)
+        for batch in batches
+        for database in batch.to_pylist()
+        for answer in solve(parents_of((link["table_name"], link["ref_table"]) for link in database["links"]))
+    )
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
