@@ -89,10 +89,13 @@ def convert(value: str, declared: str, source_type: T.DataType | None = None) ->
             number = f"TRY_CAST({value} AS DECIMAL(20, 0))"
             return f"IF({number} >= 0, {number}, NULL)"
         case "DECIMAL":
-            size = size or ([19, 4] if "MONEY" in name else [10, 0])
-            if not size[-1] <= size[0] <= 38:
+            precision, scale = [*size, 0][:2] if size else (19, 4) if "MONEY" in name else (10, 0)
+            if not scale <= precision <= 38:
                 raise UnsupportedSql(f"type {declared.strip()} needs more digits than a Spark decimal has")
-            return f"TRY_CAST({value} AS DECIMAL({', '.join(map(str, size))}))"
+            if isinstance(source_type, T.FractionalType):
+                # TRY_CAST throws and catches an exception for every overflow, which costs far more than the cast.
+                value = f"IF(abs({value}) <= 1E{precision - scale}, {value}, NULL)"
+            return f"TRY_CAST({value} AS DECIMAL({precision}, {scale}))"
         case "FLOAT" if not size or size[0] <= 24:
             return f"TRY_CAST({value} AS FLOAT)"
         case "FLOAT" | "DOUBLE" | "REAL":

@@ -4,12 +4,18 @@
 numbers with an exponent.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from tableferry.functions.sql import ident, literal
 
 # JSON's two-character escapes. The backslash has to come first.
 _SHORT_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
+
+# Java tests a list of single characters by table lookup, several times faster than a set of ranges.
+_PRINTABLE = "".join(character for character in map(chr, range(0x20, 0x7F)) if character not in _SHORT_ESCAPES)
+_NEEDS_NO_ESCAPES = rf"\A[{re.escape(_PRINTABLE)}]*+\z"
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -21,8 +27,7 @@ def json_string(text: str) -> str:
     runs = f"regexp_extract_all({escaped}, '[ -~]+|[^ -~]+', 0)"
     units = "regexp_replace(lower(hex(encode(run, 'UTF-16BE'))), '(....)', " + literal(r"\\u$1") + ")"
     escaped = f"array_join(transform({runs}, run -> IF(ascii(run) BETWEEN 32 AND 126, run, {units})), '')"
-    needs_escapes = f"{text} RLIKE " + literal(r"[^ !#-\[\]-~]")
-    return f"""coalesce(concat('"', IF({needs_escapes}, {escaped}, {text}), '"'), 'null')"""
+    return f"""coalesce(concat('"', IF({text} RLIKE {literal(_NEEDS_NO_ESCAPES)}, {text}, {escaped}), '"'), 'null')"""
 
 
 def plain_decimal(number: str) -> str:

@@ -1,4 +1,4 @@
-"""Quoting of names and values, and the ratio that all reports use."""
+"""Quoting of names and values, and a few expressions that many reports share."""
 
 from collections.abc import Iterable
 
@@ -26,6 +26,11 @@ def rate(part: str, whole: str) -> str:
     return f"IF({whole} = 0, 0D, ((({part}) * 20000 + {whole}) DIV (2 * ({whole}))) / 10000D)"
 
 
+def once(value: str) -> str:
+    """A costly value for a select list. Spark would otherwise copy its expression into every later filter."""
+    return f"explode(array({value}))"
+
+
 def names_where(conditions: dict[str, str]) -> str:
     """An array of the names whose condition holds, in the given order."""
     items = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())

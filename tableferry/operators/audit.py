@@ -17,7 +17,7 @@ from tableferry.functions.json_text import (
     plain_decimal,
     string_member,
 )
-from tableferry.functions.sql import literal
+from tableferry.functions.sql import literal, once
 from tableferry.operators import hash_chain
 from tableferry.operators.review import CONFIDENCE_THRESHOLD, SOURCE_COLUMN
 
@@ -178,8 +178,8 @@ def status_counts(log: DataFrame) -> DataFrame:
 
 
 def _payload_members(log: DataFrame, texts: tuple[str, ...]) -> DataFrame:
-    parsed = log.selectExpr("line_id", "db_name", f"{json_members('payload', [*texts, 'confidence'])} AS members")
-    return parsed.selectExpr(
+    members = once(json_members("payload", [*texts, "confidence"]))
+    return log.selectExpr("line_id", "db_name", f"{members} AS members").selectExpr(
         "line_id",
         "db_name",
         *(f"{string_member(f'members.{name}')} AS {name}" for name in texts),

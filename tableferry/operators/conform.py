@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tableferry.functions.casts import bare_type_name, convert, target_type, type_size
-from tableferry.functions.sql import ident, names_where
+from tableferry.functions.sql import ident, names_where, once
 from tableferry.functions.text import as_text
 
 
@@ -34,13 +34,12 @@ def parse_text_columns(frame: DataFrame, parsers: Mapping[str, Callable[[str], s
 
     Adds the list ``failed_columns`` and, as the struct ``original``, the row as it was.
     """
-    parsed = frame.selectExpr(
-        *(
-            f"{parsers[name](f'trim({ident(name)})')} AS {ident(name)}" if name in parsers else ident(name)
-            for name in frame.columns
-        ),
-        "struct(*) AS original",
+    values = ", ".join(
+        f"{parsers[name](f'trim({ident(name)})')} AS {ident(name)}" if name in parsers else ident(name)
+        for name in frame.columns
     )
+    parsed = frame.selectExpr(f"{once(f'struct({values})')} AS _typed", "struct(*) AS original")
+    parsed = parsed.selectExpr("_typed.*", "original")
     failed = names_where({name: f"{ident(name)} IS NULL AND trim(original.{ident(name)}) != ''" for name in parsers})
     return parsed.selectExpr("*", f"{failed} AS failed_columns")
 

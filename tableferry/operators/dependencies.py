@@ -16,7 +16,9 @@ from tableferry.frames import aggregate
 from tableferry.operators import large_graphs, small_graphs
 from tableferry.session import checkpoint
 
-TASK_LIMIT = 10_000
+# Orders and cycles take about a second for this many links. Lists of ancestors can grow with its square.
+TASK_LIMIT = 100_000
+ANCESTOR_TASK_LIMIT = 10_000
 
 
 def _solve(catalog: DataFrame, in_task: Callable, by_joins: Callable, columns: str, task_limit: int) -> DataFrame:
@@ -61,7 +63,7 @@ def cycle_groups(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     return _solve(catalog, small_graphs.cycles, large_graphs.cycles, columns, task_limit)
 
 
-def required_tables(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def required_tables(catalog: DataFrame, task_limit: int = ANCESTOR_TASK_LIMIT) -> DataFrame:
     """Every table that a table needs, directly or through others, and the fewest steps to it."""
     columns = "required_table STRING, distance INT"
     return _solve(catalog, small_graphs.ancestors, large_graphs.ancestors, columns, task_limit)

@@ -1,13 +1,13 @@
 """Find personal and health data by column name, by sample values, or in every value."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
 
 from tableferry.frames import Tables, aggregate
 from tableferry.functions.pii import name_categories, value_category
 from tableferry.functions.sql import ident
 from tableferry.functions.text import stripped
 from tableferry.operators.profile import SAMPLE_SIZE, column_names, text_cells
+from tableferry.sources.files import spread
 
 
 def _with_matches(columns: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def sensitive_tables(flagged: DataFrame) -> DataFrame:
 def scan_values(tables: Tables) -> DataFrame:
     """Test every value of every text column. Only matches are shuffled, and none appears in the result."""
     texts = {
-        table: frame.selectExpr(*(ident(field.name) for field in frame.schema if isinstance(field.dataType, StringType)))
+        table: spread(frame).selectExpr(*(ident(name) for name, data_type in frame.dtypes if data_type.startswith("string")))
         for table, frame in tables.items()
     }
     cells = text_cells(texts).where("value_text IS NOT NULL")

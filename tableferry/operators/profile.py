@@ -4,7 +4,8 @@ Every function scans each table once for all of its columns. Values are counted
 before the shuffle, so a value that fills a third of a table costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
 from tableferry.functions.sql import ident, literal, rate, text_array
 from tableferry.functions.text import as_text, clean_code
+from tableferry.operators.smallest_values import count_smallest
 from tableferry.sources.files import spread
 
 # A column with at most this many distinct values is listed in full; any other gives a few samples.
@@ -38,9 +40,9 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def table_counts(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """A single row: ``row_count``, and ``null_counts`` as a map from column name to its nulls."""
-    names = frame.columns if columns is None else columns
+def table_counts(frame: DataFrame, columns: Container[str] | None = None) -> DataFrame:
+    """A single row: ``row_count``, and a map of ``null_counts`` for all columns or the given ones that exist."""
+    names = [name for name in frame.columns if columns is None or name in columns]
     nulls = ", ".join(f"{literal(name)}, count(*) - count({ident(name)})" for name in names)
     return frame.selectExpr("count(*) AS row_count", f"CAST(map({nulls}) AS MAP<STRING, BIGINT>) AS null_counts")
 
@@ -67,7 +69,7 @@ def text_cells(tables: Tables) -> DataFrame:
     for frame in tables.values():
         if frame.columns:
             texts = ", ".join(as_text(ident(field.name), field.dataType) for field in frame.schema)
-            rendered = spread(frame).selectExpr(f"array({texts}) AS texts").selectExpr("posexplode(texts)")
+            rendered = frame.selectExpr(f"array({texts}) AS texts").selectExpr("posexplode_outer(texts)")
             cells.append(rendered.selectExpr(f"pos + {first_no} AS column_no", "col AS value_text"))
             first_no += len(frame.columns)
     return union_all(cells or [local_frame(session_of(tables), [], "column_no INT, value_text STRING")])
@@ -86,6 +88,21 @@ def value_frequencies(tables: Tables, collation: str | None = None) -> DataFrame
     return counts.selectExpr(*column_names(tables), "value_text", "row_count")
 
 
+def smallest_frequencies(tables: Tables, count: int = LOW_CARDINALITY + 1) -> DataFrame:
+    """Like ``value_frequencies``, but exact only for each column's ``count`` smallest non-null texts.
+
+    That is all that ``sample_values`` needs, and only that many values per column leave each task.
+    """
+    layout = "column_no INT, value_text STRING, row_count BIGINT"
+    parts, first_no = [], 0
+    for frame in tables.values():
+        texts = (f"{as_text(ident(field.name), field.dataType)} AS c{n}" for n, field in enumerate(frame.schema))
+        parts.append(spread(frame).selectExpr(*texts).mapInArrow(partial(count_smallest, first_no, count), layout))
+        first_no += len(frame.columns)
+    counts = aggregate(union_all(parts), ["column_no", "value_text"], "sum(row_count) AS row_count")
+    return counts.selectExpr(*column_names(tables), "value_text", "row_count")
+
+
 def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> DataFrame:
     """Each column's position, type, rows, nulls, null rate and exact cardinality, also for empty tables.
 

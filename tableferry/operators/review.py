@@ -129,8 +129,8 @@ def with_readiness(mappings: DataFrame, name: str, threshold: float = CONFIDENCE
 
 def compile_rules(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """One rule per mapping, numbered within its table. One violation blocks all rules of its database."""
-    flagged = with_readiness(mappings, "rules_ready", threshold)
-    return number_rows(flagged, ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no").selectExpr(
+    numbered = number_rows(mappings, ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no")
+    return with_readiness(numbered, "rules_ready", threshold).selectExpr(
         "prompt_id",
         *SOURCE_COLUMN,
         "CAST(rule_no AS INT) AS rule_no",

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -171,9 +171,13 @@ def apply_rules(source: DataFrame, rules: Iterable[Rule], table: str = "source")
 def preview_rules(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
     """Dry-run rules on whole tables: how many values each would null, invent or merge.
 
-    All rules of a table share one scan. A rule that cannot be evaluated is reported as not usable.
+    All rules of a table share one scan, whether or not they have a target yet. A rule that cannot be
+    evaluated is reported as not usable.
     """
-    projections = {table: check_rules(table, tables[table], rules[table]) for table in rules}
+    projections = {
+        table: check_rules(table, tables[table], (replace(rule, target_column="trial") for rule in proposed))
+        for table, proposed in rules.items()
+    }
     try:
         return checkpoint(_preview(tables, rules, projections))
     except (PySparkException, Py4JJavaError):

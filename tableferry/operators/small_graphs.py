@@ -1,7 +1,7 @@
 """Dependency questions about one database that is known to be small, answered inside a Spark task."""
 
 import heapq
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 from itertools import batched
@@ -50,13 +50,13 @@ def placements(parents: Parents) -> Iterator[tuple]:
         yield table, len(parents[table]), levels.get(table), positions.get(table)
 
 
-def _distances(parents: Parents, table: str) -> dict[str, int]:
-    distances, queue = {table: 0}, [table]
+def _distances(neighbours: Parents, start: str, excluded: Container[str] = ()) -> dict[str, int]:
+    distances, queue = {start: 0}, [start]
     for reached in queue:
-        for parent in parents[reached]:
-            if parent not in distances:
-                distances[parent] = distances[reached] + 1
-                queue.append(parent)
+        for table in neighbours[reached]:
+            if table not in distances and table not in excluded:
+                distances[table] = distances[reached] + 1
+                queue.append(table)
     return distances
 
 
@@ -66,18 +66,28 @@ def ancestors(parents: Parents) -> Iterator[tuple]:
 
 
 def cycles(parents: Parents) -> Iterator[tuple]:
-    unplaced = parents.keys() - load_sequence(parents)
-    upwards = {table: parents[table] & unplaced for table in unplaced}
-    downwards = {table: set() for table in unplaced}
-    for table in unplaced:
-        for parent in upwards[table]:
-            downwards[parent].add(table)
-    for first in sorted(unplaced):
-        if first in unplaced:
-            group = _distances(upwards, first).keys() & _distances(downwards, first).keys()
-            unplaced -= group
+    """Kosaraju's method: walk up depth first, then collect groups downwards in reverse order of finishing."""
+    children = {table: set() for table in parents}
+    finished, seen, stack = [], set(), [(table, False) for table in parents]
+    while stack:
+        table, is_finished = stack.pop()
+        if is_finished:
+            finished.append(table)
+        elif table not in seen:
+            seen.add(table)
+            stack.append((table, True))
+            for parent in parents[table]:
+                children[parent].add(table)
+                stack.append((parent, False))
+
+    grouped: set[str] = set()
+    for start in reversed(finished):
+        if start not in grouped:
+            group = set(_distances(children, start, grouped))
+            grouped |= group
             if len(group) > 1:
-                yield from ((table, first, len(group), len(upwards[table] & group)) for table in group)
+                name = min(group)
+                yield from ((table, name, len(group), len(parents[table] & group)) for table in group)
 
 
 def solve_each(

@@ -1,0 +1,28 @@
+"""The smallest distinct values of a column within one task. Spark has no bounded aggregate for that."""
+
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tableferry.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_SCHEMA = pa.schema({"column_no": pa.int32(), "value_text": pa.string(), "row_count": pa.int64()})
+
+
+def count_smallest(first_no: int, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A value among a column's smallest overall is among the smallest of every task, so its counts add up."""
+    kept: dict[int, dict[str, int]] = defaultdict(dict)
+    for batch in batches:
+        for column_no, values in enumerate(batch.columns, first_no):
+            smallest = kept[column_no]
+            wanted = pc.less_equal(values, max(smallest)) if len(smallest) == count else values.is_valid()
+            if found := values.filter(wanted).value_counts():
+                texts, rows = found.take(pc.bottom_k_unstable(found.field("values"), count)).flatten()
+                totals = Counter(smallest) + Counter(dict(zip(texts.to_pylist(), rows.to_pylist())))
+                kept[column_no] = dict(sorted(totals.items())[:count])
+    for column_no, smallest in kept.items():
+        yield pa.record_batch([[column_no] * len(smallest), list(smallest), list(smallest.values())], schema=_SCHEMA)

@@ -26,11 +26,19 @@ from tableferry.plans.documentation import publish_dictionary, publish_pages
 from tableferry.plans.loading import last_results, migrate_tables
 from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
 from tableferry.plans.validation import loaded_tables, validate
+from tableferry.session import side_by_side
 from tableferry.sources.target import Target
 from tableferry.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+REUSABLE_STAGES = ("schema_profiler", "ai_mapper", "human_review_gate")
+
+_ENTRY_SCHEMA = (
+    "db_name STRING, stage_no INT, node STRING, status STRING, detail STRING, logged_at STRING, "
+    "payload STRING, prompt_id STRING"
+)
+
 
 class StageOutcome(NamedTuple):
     stage_no: int
@@ -39,10 +47,6 @@ class StageOutcome(NamedTuple):
     item_count: int
     detail: str
 
-    @property
-    def lets_run_continue(self) -> bool:
-        return self.status in ("ran", "skipped")
-
 
 class _Report(NamedTuple):
     """What a stage tells the run, with the audit events that explain it."""
@@ -70,115 +74,127 @@ class Migration:
     model: Model | None = None
     threshold: float = review.CONFIDENCE_THRESHOLD
     full_reload: bool = False
+    as_text: bool = False
     redo: Collection[str] = ()
     _unlogged: list[tuple[StageOutcome, str, DataFrame | None]] = field(default_factory=list, init=False)
 
     def run(self) -> list[StageOutcome]:
         """The outcome of every stage reached. The audit chain is stored before any data moves, and at the end."""
-        stages: dict[str, tuple[Callable[..., _Report], str | None]] = {
-            "schema_profiler": (self._profile, PROFILE),
-            "ai_mapper": (self._propose, mapping.PROPOSALS),
-            "human_review_gate": (self._review, mapping.REVIEWED),
-            "rule_generator": (self._compile, None),
-            "dependency_resolver": (self._order, None),
-            "migration_executor": (self._load, None),
-            "validator": (self._validate, None),
-            "doc_generator": (self._document, None),
+        stages = {
+            "schema_profiler": self._profile,
+            "ai_mapper": self._propose,
+            "human_review_gate": self._review,
+            "rule_generator": self._compile,
+            "dependency_resolver": self._order,
+            "migration_executor": self._load,
+            "validator": self._validate,
+            "doc_generator": self._document,
         }
-        outcomes: list[StageOutcome] = []
+        outcomes = []
         try:
-            for stage_no, (stage, (work, output)) in enumerate(stages.items(), 1):
-                report = _Report("failed", 0, "The stage was interrupted.")
-                try:
-                    report = work(self._can_reuse(stage, output, outcomes)) if output else work()
-                except MigrationError as refusal:
-                    report = _Report("blocked", 0, str(refusal))
-                except Exception as error:
-                    # The message may quote a connection string or a value, so the log gets only its kind.
-                    report = _Report("failed", 0, type(error).__name__)
-                    raise
-                finally:
-                    outcomes.append(self._note(stage_no, stage, report))
-                if not outcomes[-1].lets_run_continue:
+            for stage_no, (stage, work) in enumerate(stages.items(), 1):
+                outcomes.append(self._run_stage(stage_no, stage, work))
+                if outcomes[-1].status not in ("ran", "skipped"):
                     break
         finally:
             self._write_audit_entries()
         return outcomes
 
-    def _can_reuse(self, stage: str, output: str, earlier: list[StageOutcome]) -> bool:
-        inputs_unchanged = all(outcome.status == "skipped" for outcome in earlier)
-        return inputs_unchanged and stage not in self.redo and self.workspace.tables.exists(output)
-
-    def _stored(self, table: str) -> DataFrame:
-        return self.workspace.tables.read(table)
-
-    def _profile(self, reuse: bool) -> _Report:
+    def _run_stage(self, stage_no: int, stage: str, work: Callable[[], _Report]) -> StageOutcome:
+        try:
+            return self._note(stage_no, stage, work())
+        except MigrationError as refusal:
+            return self._note(stage_no, stage, _Report("blocked", 0, str(refusal)))
+        except Exception as error:
+            # The message may quote a connection string or a value, so the log gets only its kind.
+            self._note(stage_no, stage, _Report("failed", 0, type(error).__name__))
+            raise
+
+    def _profile(self) -> _Report:
+        profiled = self.workspace.tables.labels(PROFILE)
+        if profiled not in ([], [self.db_name]):
+            raise MigrationError(f"the workspace belongs to the database {profiled[0]}")
+        reuse = profiled and "schema_profiler" not in self.redo
         if not reuse:
             profile_database(self.source, self.db_name, self.workspace, self.catalog)
         columns = sum(len(frame.columns) for frame in self.source.values())
         return _Report("skipped" if reuse else "ran", columns, f"{columns} column(s) in {len(self.source)} table(s).")
 
-    def _propose(self, reuse: bool) -> _Report:
-        if reuse:
-            stored = self._stored(mapping.PROPOSALS)
-        elif self.proposals is not None:
-            stored = self.workspace.tables.replace(mapping.PROPOSALS, self.proposals.where(self._is_own_database))
+    def _propose(self) -> _Report:
+        tables = self.workspace.tables
+        if reuse := tables.exists(mapping.PROPOSALS) and "ai_mapper" not in self.redo:
+            stored = tables.read(mapping.PROPOSALS)
+        elif self.proposals is None:
+            stored = tables.replace(mapping.PROPOSALS, propose_mappings(tables.read(PROFILE), self.model))
         else:
-            stored = self.workspace.tables.replace(mapping.PROPOSALS, propose_mappings(self._stored(PROFILE), self.model))
-        count = stored.count()
-        return _Report("skipped" if reuse else "ran", count, f"{count} proposal(s).", audit.suggestion_events(stored))
+            stored = tables.replace(mapping.PROPOSALS, self._own(self.proposals))
+        count, events = self._own(stored).count(), audit.suggestion_events(self._own(stored))
+        return _Report("skipped" if reuse else "ran", count, f"{count} proposal(s).", events)
 
-    def _review(self, reuse: bool) -> _Report:
+    def _review(self) -> _Report:
+        """A finished review is reused only for the very proposals and threshold that it was about."""
         tables = self.workspace.tables
-        if reuse:
-            reviewed = self._stored(mapping.REVIEWED)
+        subject = f"proposals {tables.snapshot(mapping.PROPOSALS)} at {self.threshold}"
+        if reuse := tables.labels(mapping.REVIEWED) == [subject] and "human_review_gate" not in self.redo:
+            reviewed = tables.read(mapping.REVIEWED)
         else:
-            mappings = review.apply_reviews(self._stored(mapping.PROPOSALS), self.decisions)
+            mappings = review.apply_reviews(self._own(tables.read(mapping.PROPOSALS)), self.decisions)
             state = tables.replace(mapping.REVIEW_STATE, mappings)
             if pending := tables.replace(mapping.PENDING, review.pending_mappings(state, self.threshold)).count():
                 return _Report("paused", pending, f"{pending} mapping(s) wait for a decision; see {mapping.PENDING}.")
-            reviewed = tables.replace(mapping.REVIEWED, state)
+            reviewed = tables.replace(mapping.REVIEWED, state, subject)
         events = audit.decision_events(reviewed, self.threshold)
         return _Report("skipped" if reuse else "ran", 0, "No mapping is pending.", events)
 
     def _compile(self) -> _Report:
-        rules = mapping.store_rules(self._stored(mapping.REVIEWED), self.workspace, self.threshold)
+        rules = mapping.store_rules(self.workspace.tables.read(mapping.REVIEWED), self.workspace, self.threshold)
         count, violations = rules.selectExpr("count(*)", "count_if(is_violation)").first()
         return _Report("blocked" if violations else "ran", count, f"{count} rule(s), {violations} violation(s).")
 
     def _order(self) -> _Report:
-        mapping.store_load_order(self._stored(PROFILE), self.workspace)
+        mapping.store_load_order(self.workspace.tables.read(PROFILE), self.workspace)
         return _Report("ran", len(self.source), f"{len(self.source)} table(s) ordered.")
 
     def _load(self) -> _Report:
-        self._write_audit_entries()
-        order = mapping.stored_sequence(self.workspace, self.db_name, self.source)
-        results = migrate_tables(
-            self.source, self._rule_set(), order, self.target, self.workspace, full_reload=self.full_reload
+        rule_set, order, _ = side_by_side(
+            self.workspace.spark,
+            [
+                self._rule_set,
+                lambda: mapping.stored_sequence(self.workspace, self.db_name, self.source),
+                self._write_audit_entries,
+            ],
         )
+        modes = {"full_reload": self.full_reload, "as_text": self.as_text}
+        results = migrate_tables(self.source, rule_set, order, self.target, self.workspace, **modes)
         rows = sum(result.rows_migrated for result in results)
-        return _Report("ran", rows, f"{rows} row(s) loaded into {', '.join(result.table_name for result in results)}.")
+        return _Report("ran", rows, f"{rows} row(s) loaded into {len(results)} table(s).")
 
     def _validate(self) -> _Report:
-        keys = declared_keys(self._stored(PROFILE))
-        loads = loaded_tables(self.source, self._rule_set(), self.target, last_results(self.workspace), keys)
+        rule_set, results, keys = side_by_side(
+            self.workspace.spark,
+            [
+                self._rule_set,
+                lambda: last_results(self.workspace),
+                lambda: declared_keys(self.workspace.tables.read(PROFILE)),
+            ],
+        )
+        loads = loaded_tables(self.source, rule_set, self.target, results, keys)
         verdict = validate(loads, self.workspace)
         detail = f"{verdict.hard_failures} hard failure(s) in {len(loads)} table(s)."
         return _Report("ran" if verdict.passed else "blocked", verdict.hard_failures, detail)
 
     def _document(self) -> _Report:
-        rules, reviewed, profile = map(self._stored, (mapping.RULES, mapping.REVIEWED, PROFILE))
+        rules, reviewed, profile = map(self.workspace.tables.read, (mapping.RULES, mapping.REVIEWED, PROFILE))
         dictionary = publish_dictionary(rules, self.workspace, reviewed, profile, self.model)
         publish_pages(dictionary, self.workspace, self.model)
         count = dictionary.count()
         return _Report("ran", count, f"{count} column(s) documented.")
 
-    @property
-    def _is_own_database(self):
-        return F.col("db_name") == self.db_name
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("db_name") == self.db_name)
 
     def _rule_set(self) -> RuleSet:
-        return collect_rule_set(self._stored(mapping.RULES), self.db_name, self.source)
+        return collect_rule_set(self.workspace.tables.read(mapping.RULES), self.db_name, self.source)
 
     def _note(self, stage_no: int, stage: str, report: _Report) -> StageOutcome:
         outcome = StageOutcome(stage_no, stage, report.status, report.item_count, report.detail)
@@ -190,12 +206,11 @@ class Migration:
         """Chain the stage entries since the last write, each followed by the events of its stage."""
         if not self._unlogged:
             return
-        entries = local_frame(
-            self.workspace.spark,
-            [(self.db_name, *outcome, time, None, None) for outcome, time, _ in self._unlogged],
-            "db_name STRING, stage_no INT, node STRING, status STRING, item_count BIGINT, detail STRING, "
-            "logged_at STRING, payload STRING, prompt_id STRING",
-        ).drop("item_count")
+        stages = [
+            (self.db_name, outcome.stage_no, outcome.stage, outcome.status, outcome.detail, time, None, None)
+            for outcome, time, _ in self._unlogged
+        ]
+        entries = local_frame(self.workspace.spark, stages, _ENTRY_SCHEMA)
         for outcome, time, events in self._unlogged:
             if events is not None:
                 stamped = events.withColumns({"stage_no": F.lit(outcome.stage_no), "logged_at": F.lit(time)})

@@ -7,6 +7,7 @@ from tableferry.frames import Tables, aggregate
 from tableferry.functions.sql import literal
 from tableferry.operators import keys, pii, profile
 from tableferry.operators.profile import COLUMN
+from tableferry.sources.files import spread
 from tableferry.sources.workspace import Workspace
 
 PROFILE = "profile"
@@ -34,7 +35,7 @@ def profile_tables(
     One scan and one shuffle of value frequencies feed the counts, the samples and the flags.
     """
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
-    frequencies = profile.value_frequencies(source, collation)
+    frequencies = profile.value_frequencies({table: spread(rows) for table, rows in source.items()}, collation)
     in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count)))"
     samples = aggregate(
         profile.sample_values(frequencies),
@@ -57,7 +58,7 @@ def profile_database(
     source: Tables, db_name: str, workspace: Workspace, catalog: DataFrame | None = None, collation: str | None = None
 ) -> DataFrame:
     """Store the profile, the declared foreign keys and the sensitive columns by table; return the profile."""
-    stored = workspace.tables.replace(PROFILE, profile_tables(source, db_name, catalog, collation))
+    stored = workspace.tables.replace(PROFILE, profile_tables(source, db_name, catalog, collation), label=db_name)
     workspace.tables.replace_all(
         {"foreign_keys": keys.declared_foreign_keys(stored), "sensitive_tables": pii.sensitive_tables(stored)}
     )

@@ -59,4 +59,4 @@ def run_stored_tests(staged: Tables, workspace: Workspace) -> DataFrame:
     reports = {TEST_RESULTS: run_tests(staged, tests), "staging_row_counts": row_counts(staged)}
     run_id = workspace.next_run_id(TEST_RESULTS)
     recording = (partial(workspace.record, name, run_id, rows) for name, rows in reports.items())
-    return side_by_side(workspace.spark, recording)[0].drop("run_id")
+    return side_by_side(workspace.spark, recording)[0]

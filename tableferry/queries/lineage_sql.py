@@ -12,12 +12,13 @@ def _utc(timestamp: str) -> str:
 
 
 _LABEL = "source_table || '.' || source_column || ' -> ' || coalesce(target_column, 'None')"
+_CONFIDENCE = r"regexp_replace(confidence::VARCHAR::DECIMAL(38, 37)::VARCHAR, '(\.\d+?)0*$', '\1')"
 _MAPPED = "source_column", "source_table", "target_column"
 
 _SUGGESTIONS = f"""suggestions AS (
-    SELECT *, {_LABEL} || ' (confidence ' || confidence || ')' AS detail,
-           concat('{{"confidence": ', confidence, {_members("inferred_meaning", "prompt_id", "reasoning", *_MAPPED)}, '}}')
-               AS payload
+    SELECT *, {_LABEL} || ' (confidence ' || {_CONFIDENCE} || ')' AS detail,
+           concat('{{"confidence": ', {_CONFIDENCE},
+                  {_members("inferred_meaning", "prompt_id", "reasoning", *_MAPPED)}, '}}') AS payload
     FROM mapping_proposals)"""
 
 AUDIT_EVENTS = f"""
@@ -29,7 +30,7 @@ UNION ALL
 SELECT prompt_id, if(human_reviewed, 'human_decision', 'auto_approved'), db_name, target_column, confidence,
        review_decision, override_note,
        {_LABEL} || ': ' || coalesce(nullif(review_decision, ''), if(human_reviewed, 'human_reviewed', 'auto_approved')),
-       concat('{{"confidence": ', confidence, ', "confidence_threshold": 0.8, "human_reviewed": ', human_reviewed,
+       concat('{{"confidence": ', {_CONFIDENCE}, ', "confidence_threshold": 0.8, "human_reviewed": ', human_reviewed,
               {_members("override_note", "prompt_id", "review_decision", "reviewed_at", *_MAPPED)}, '}}')
 FROM (SELECT * REPLACE ({_utc("reviewed_at")} AS reviewed_at) FROM mappings)
 WHERE db_name NOT IN (SELECT db_name FROM mappings WHERE is_pending)"""

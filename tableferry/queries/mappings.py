@@ -24,7 +24,8 @@ def mapping_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a proposal for every catalog column, from the configured model or else from naming rules."""
-    proposed = proposals.propose_mappings(read_table(spark, data_dir, "source_catalog"), configured_model(spark))
+    catalog = spread(read_table(spark, data_dir, "source_catalog"))
+    proposed = proposals.propose_mappings(catalog, configured_model(spark))
     return mapping.store_proposals(proposed, Workspace.scratch(spark, "proposals"))
 
 

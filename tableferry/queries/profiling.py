@@ -56,7 +56,7 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same handful of example values per core column on every run."""
-    frequencies = profile.value_frequencies(read_core(spark, data_dir))
+    frequencies = profile.smallest_frequencies(read_core(spark, data_dir))
     return profile.sample_values(frequencies).select(*COLUMN, "sample_no", "value_text")
 
 

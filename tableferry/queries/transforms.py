@@ -58,7 +58,7 @@ def apply_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         results = projection.apply(patients, names, keep=[F.col("pat_id")])
         results = Workspace.scratch(spark, "stored-rules").store().replace(table, results)
     texts = ", ".join(as_text(name, results.schema[name].dataType) for name in names)
-    cells = spread(results).selectExpr("pat_id", f"array({texts}) AS texts").selectExpr("pat_id", "posexplode(texts)")
+    cells = results.selectExpr("pat_id", f"array({texts}) AS texts").selectExpr("pat_id", "posexplode_outer(texts)")
     return cells.selectExpr(
         "pat_id",
         f"{text_array(rule.prompt_id for rule in projection.rules)}[pos] AS prompt_id",

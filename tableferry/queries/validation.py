@@ -141,7 +141,7 @@ def reconcile_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     patients, loaded = read(spark, data_dir, "patient_records", "wh_patients")
     codes = few_valued_columns({"patient_records": patients})["patient_records"].columns
     pairs = [(old, new) for old, new in reconcile.by_position(patients, loaded) if old in codes]
-    return reconcile.compare_distributions(patients, loaded, pairs)
+    return reconcile.compare_distributions({"wh_patients": (patients, loaded, pairs)}).drop("target_table")
 
 
 def reconcile_values(spark: SparkSession, data_dir: str) -> DataFrame:

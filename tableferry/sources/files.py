@@ -4,24 +4,30 @@ from collections.abc import Iterable
 from functools import partial
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MissingTable
 from tableferry.session import side_by_side
-from tableferry.sources.filesystem import file_size, list_names
+from tableferry.sources.filesystem import list_names, parquet_layout
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
-_READ_OPTIONS = {"csv": {"header": "true", "escape": '"'}}
+_READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 400 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 100 << 10
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Read one table in the format that its name ends in; Parquet if it names none."""
     ending = path.rstrip("/").rpartition(".")[2]
     file_format = ending if ending in FILE_FORMATS else "parquet"
-    return spark.read.load(path, format=file_format, **_READ_OPTIONS.get(file_format, {}))
+    try:
+        return spark.read.load(path, format=file_format, **_READ_OPTIONS.get(file_format, {}))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTable(f"{path} does not exist") from None
+        raise
 
 
 def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
@@ -45,17 +51,17 @@ def read_tables(
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to the idle cores, ahead of costly per-row work.
+    """Deal the rows of a few small Parquet files out to the idle cores, ahead of costly per-row work.
 
-    A row group is read by one task however Spark splits its file. Input that is large enough to
-    occupy the cluster by itself is returned as it is, without a shuffle.
+    A row group is read by one task however Spark splits its file. Input that can occupy a fair share
+    of the cluster by itself is returned as it is, without a shuffle.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = frame.inputFiles()
-    if not 0 < len(files) <= min(cores // 2, 16):
+    if len(files) > min(cores // 2, 16) or not all(path.endswith(".parquet") for path in files):
         return frame
-    size = sum(file_size(spark, unquote(path)) for path in files)
-    readers = max(len(files), size // _ROW_GROUP_BYTES)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    layouts = [parquet_layout(spark, unquote(path)) for path in files]
+    readers = sum(min(row_groups, size // _SMALLEST_SPLIT_BYTES + 1) for size, row_groups in layouts)
+    tasks = min(cores, sum(size for size, _ in layouts) // _BYTES_WORTH_A_TASK)
     return frame.repartition(tasks) if tasks > 2 * readers else frame

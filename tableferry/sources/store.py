@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,6 +37,9 @@ class TableStore:
         self._format = file_format
         self._options = _FORMAT_OPTIONS.get(file_format, {})
 
+    def table_names(self) -> list[str]:
+        return [table for table in map(unquote, list_names(self.spark, self.root)) if self.exists(table)]
+
     def exists(self, table: str) -> bool:
         return self._versions(table).latest()[1] is not None
 
@@ -51,6 +54,9 @@ class TableStore:
         paths = [path for part in version["parts"].values() for path in part]
         return self.read_files(table, paths, schema or StructType.fromJson(version["schema"]))
 
+    def read_if_exists(self, table: str) -> DataFrame | None:
+        return self.read(table) if self.exists(table) else None
+
     def read_files(self, table: str, paths: Iterable[str], schema: str | StructType) -> DataFrame:
         """Some of the table's folders or files, named relative to the table's own folder."""
         paths = [f"{self._folder(table)}/{path}" for path in paths]

@@ -4,8 +4,8 @@ from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tableferry.functions.sql import literal
 from tableferry.session import scratch_folder
 from tableferry.sources.filesystem import Journal
 from tableferry.sources.store import TableStore
@@ -61,7 +61,8 @@ class Workspace:
 
     def record(self, report: str, run_id: int | str, rows: DataFrame) -> DataFrame:
         """Add one run to a report's JSON history. Recording a run again replaces only that run."""
-        return self.reports.append(report, rows.select(F.lit(run_id).alias("run_id"), "*"), f"run-{run_id}")
+        tagged = rows.selectExpr(f"{literal(run_id)} AS run_id", "*")
+        return self.reports.append(report, tagged, f"run-{run_id}").drop("run_id")
 
     def next_run_id(self, report: str) -> int:
         return len(self.reports.labels(report)) + 1

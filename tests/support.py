@@ -1,12 +1,18 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import json
 import os
 from collections import Counter
+from datetime import datetime
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tableferry.frames import local_frame
+from tableferry.operators.review import DECISION_SCHEMA
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -43,3 +49,31 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def entry_hash(entry: dict) -> str:
+    """An audit entry's hash, computed with nothing but the standard library."""
+    members = {name: json.dumps(entry[name]) for name in ("detail", "entry_id", "node", "prev_hash", "status")}
+    members["timestamp"] = json.dumps(entry["logged_at"])
+    if entry["payload"] is not None:
+        members["payload"] = entry["payload"]
+    body = ", ".join(f'"{name}": {members[name]}' for name in sorted(members))
+    return sha256(f"{{{body}}}{entry['prev_hash'] or ''}".encode()).hexdigest()
+
+
+def proposals_of(spark, confidences: dict[str, float], db_name: str = "db", table: str = "t") -> DataFrame:
+    """One proposal per name, which serves as its prompt id, source column, target and rule."""
+    rows = [
+        (name, db_name, table, name, None, name, name, None, ["padding"], confidence, "Why.", datetime(2026, 1, 1))
+        for name, confidence in confidences.items()
+    ]
+    layout = """prompt_id STRING, db_name STRING, source_table STRING, source_column STRING, inferred_meaning STRING,
+        target_column STRING, transformation_rule STRING, null_handling STRING, edge_cases ARRAY<STRING>,
+        confidence DOUBLE, reasoning STRING, generated_at TIMESTAMP_NTZ"""
+    return local_frame(spark, rows, layout)
+
+
+def decisions_of(spark, *forms: tuple) -> DataFrame:
+    """Decisions from ``(prompt id, decision, note)``, optionally followed by a new target and a new rule."""
+    rows = [(n, *form, *[None] * (6 - len(form)), datetime(2026, 1, 2)) for n, form in enumerate(forms, 1)]
+    return local_frame(spark, rows, DECISION_SCHEMA)
