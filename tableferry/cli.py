@@ -18,7 +18,7 @@ from tableferry.operators.rules import collect_rule_set
 from tableferry.plans import documentation, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.extraction import CATALOG, EXTRACTS, extract_database
-from tableferry.plans.loading import last_results, migrate_tables, results_frame
+from tableferry.plans.loading import check_rule_set, last_results, migrate_tables, results_frame, select_tables
 from tableferry.plans.migration import REUSABLE_STAGES, Migration
 from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
 from tableferry.plans.validation import loaded_tables, validate
@@ -29,6 +29,8 @@ from tableferry.sources.jdbc import Database
 from tableferry.sources.store import TableStore
 from tableferry.sources.target import Target
 from tableferry.sources.workspace import Workspace
+from tableferry.streaming.arrivals import read_arrivals, run_available
+from tableferry.streaming.loads import append_arrivals
 
 DONE, FAILED, WAITING = 0, 1, 3
 _ROWS_SHOWN = 100
@@ -75,8 +77,10 @@ _OPTIONS = {
     "full-reload": {"action": "store_true", "help": "ignore stored marks and replace the tables"},
     "as-text": {"action": "store_true", "help": "land every column as text"},
     "cursor": {"type": _pair, "action": "append", "default": [], "metavar": "TABLE=COLUMN", "help": "choose a cursor"},
+    "table": {"required": True, "help": "the source table whose columns the arriving files have"},
+    "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "regenerate": {"action": "store_true", "help": "derive the tests anew from today's data"},
-    "markdown": {"help": "a new folder for the dictionary's Markdown pages"},
+    "markdown": {"help": "a new folder for the dictionary as Markdown"},
     "log": {"help": "an audit log table (default: the workspace's)"},
     "heads": {"help": "a table of the db_name and head_hash at which each chain should end"},
     "redo": {"choices": REUSABLE_STAGES, "action": "append", "default": [], "help": "do not reuse this stage's output"},
@@ -245,6 +249,22 @@ def load(workspace: Workspace, options: Options) -> int:
     return DONE if results else FAILED
 
 
+@_command("follow", f"{_SOURCE} target table inbox")
+def follow(workspace: Workspace, options: Options) -> int:
+    """Append the rows of the files that have arrived for one table since the last call."""
+    table, source = options.table, _source(workspace, options)
+    rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, [table])
+    if not check_rule_set(source, rule_set, select_tables(list(source), [table])):
+        raise MigrationError(f"{table} has no usable rule")
+    arrivals = read_arrivals(workspace.spark, options.inbox, source[table].schema)
+    target = _target(workspace, options)
+    if not isinstance(target, TableStore):
+        raise MigrationError("only a folder target can take each arrival exactly once")
+    run_available(append_arrivals(arrivals, rule_set.tables[table], target, table, workspace.progress(table)))
+    print(f"{table} holds {target.count(table) if target.exists(table) else 0} row(s)")
+    return DONE
+
+
 @_command("validate", f"{_SOURCE} target")
 def validate_load(workspace: Workspace, options: Options) -> int:
     """Reconcile the loaded tables with their sources."""
@@ -281,9 +301,9 @@ def document(workspace: Workspace, options: Options) -> int:
     tables, model = workspace.tables, configured_model(workspace.spark)
     known = tables.read_if_exists(mapping.REVIEWED), tables.read_if_exists(PROFILE)
     dictionary = documentation.publish_dictionary(tables.read(mapping.RULES), workspace, *known, model)
-    pages = documentation.publish_pages(dictionary, workspace, model)
+    lines = documentation.publish_markdown(dictionary, workspace, model)
     if options.markdown:
-        pages.orderBy("db_name", "table_name").select("page").write.text(options.markdown)
+        documentation.export_markdown(lines, options.markdown)
     _show(dictionary.select(*review.SOURCE_COLUMN, "target_column", "description").orderBy(*review.SOURCE_COLUMN))
     return DONE
 
@@ -326,7 +346,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        return options.handler(Workspace(spark or build_session(settings=dict(options.conf)), options.workspace), options)
+        workspace = Workspace(spark or build_session(settings=dict(options.conf)), options.workspace)
+        return options.handler(workspace, options)
     except (MigrationError, ConnectionError) as refusal:
         print(f"tableferry: {refusal}", file=sys.stderr)
         return FAILED

@@ -33,7 +33,7 @@ def json_string(text: str) -> str:
 def plain_decimal(number: str) -> str:
     """A double in its shortest decimal form, without an exponent and with at least one fraction digit."""
     text = f"CAST({number} AS STRING)"
-    digits = f"rtrim('0', translate(substring_index({text}, 'E', 1), '-.', ''))"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
     exponent = f"CAST(substring_index({text}, 'E', -1) AS INT)"
     small = f"concat('0.', repeat('0', -{exponent} - 1), {digits})"
     fraction = f"coalesce(nullif(substring({digits}, {exponent} + 2), ''), '0')"

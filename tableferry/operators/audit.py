@@ -138,10 +138,11 @@ def verify_chains(log: DataFrame, expected_heads: DataFrame | None = None) -> Da
     if expected_heads is not None:
         expected = expected_heads.selectExpr("db_name", "head_hash", "true AS is_expected")
         moved = "is_expected AND NOT (head_hash <=> last_hash)"
+        cut_short = "struct(coalesce(entries, 0) + 1 AS at, 'head' AS reason)"
         chains = chains.join(expected, "db_name", "full").selectExpr(
             "db_name",
             "coalesce(entries, 0) AS entries",
-            f"coalesce(failure, IF({moved}, struct(coalesce(entries, 0) + 1 AS at, 'head' AS reason), NULL)) AS failure",
+            f"coalesce(failure, IF({moved}, {cut_short}, NULL)) AS failure",
         )
     return chains.selectExpr(
         "db_name", "entries", "failure IS NULL AS is_intact", "failure.at AS broken_at", "failure.reason"

@@ -69,16 +69,30 @@ def generate_tests(tables: Tables, declared_keys: Mapping[str, Sequence[str]] |
 
 def run_tests(tables: Tables, tests: Sequence[DataTest]) -> DataFrame:
     """Each test with its number of ``failures`` and a ``status`` of pass or its severity. Nothing is raised."""
-    results = []
+    by_key: dict[tuple[str, str], list[DataTest]] = {}
     for test in tests:
-        frame = tables[test.table_name]
-        if test.test_name == "relationships":
-            failing = missing_parents(frame, test.column_name, tables[test.ref_table])
-            failures = "coalesce(sum(occurrences), 0)"
-        else:
-            failing = {"not_null": null_keys, "unique": repeated_keys}[test.test_name](frame, test.column_name)
-            failures = "count(*)"
-        definition = (f"CAST({literal(value)} AS STRING) AS {name}" for name, value in test._asdict().items())
-        results.append(failing.selectExpr(*definition, f"{failures} AS failures"))
+        by_key.setdefault((test.ref_table or test.table_name, test.column_name), []).append(test)
+    results = [_test_one_key(tables, *key, related) for key, related in by_key.items()]
     counted = union_all(results or [local_frame(session_of(tables), [], f"{TEST_SCHEMA}, failures BIGINT")])
     return counted.selectExpr("*", "IF(failures = 0, 'pass', severity) AS status")
+
+
+def _test_one_key(tables: Tables, owner: str, column: str, tests: Sequence[DataTest]) -> DataFrame:
+    """Count each value's rows in the key's table and in its children. That one shuffle decides all their tests."""
+    holders = list(dict.fromkeys([owner, *(test.table_name for test in tests)]))
+    values = union_all(
+        tables[table].selectExpr(f"{ident(column)} AS value", f"{number} AS holder")
+        for number, table in enumerate(holders)
+    )
+    rows = aggregate(values, ["value"], *(f"count_if(holder = {n}) AS rows_{n}" for n in range(len(holders))))
+
+    def outcome(test: DataTest) -> str:
+        failures = {
+            "not_null": "IF(value IS NULL, rows_0, 0)",
+            "unique": "IF(value IS NOT NULL AND rows_0 > 1, 1, 0)",
+            "relationships": f"IF(value IS NOT NULL AND rows_0 = 0, rows_{holders.index(test.table_name)}, 0)",
+        }
+        definition = ", ".join(f"CAST({literal(text)} AS STRING) AS {name}" for name, text in test._asdict().items())
+        return f"struct({definition}, coalesce(sum({failures[test.test_name]}), 0) AS failures)"
+
+    return rows.selectExpr(f"array({', '.join(map(outcome, tests))}) AS tests").selectExpr("inline(tests)")

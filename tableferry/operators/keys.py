@@ -221,7 +221,10 @@ def discover_foreign_keys(tables: Tables, keys: Mapping[str, Key | None]) -> Dat
     layout = "child STRING, parent STRING, table_name STRING, column_name STRING, ref_table STRING"
     checked = verify_inclusion(tables, links).join(local_frame(session_of(tables), rows, layout), ["child", "parent"])
     return aggregate(
-        checked, COLUMN, "CAST(count(*) AS INT) AS candidate_count", "min(IF(is_included, ref_table, NULL)) AS ref_table"
+        checked,
+        COLUMN,
+        "CAST(count(*) AS INT) AS candidate_count",
+        "min(IF(is_included, ref_table, NULL)) AS ref_table",
     )
 
 
@@ -235,7 +238,9 @@ def declared_foreign_keys(catalog: DataFrame) -> DataFrame:
         "ref_column AS to_column",
     )
     known_tables = catalog.selectExpr("db_name", "table_name AS to_table", "true AS has_table").distinct()
-    known_columns = catalog.selectExpr("db_name", "table_name AS to_table", "column_name AS to_column", "is_primary_key")
+    known_columns = catalog.selectExpr(
+        "db_name", "table_name AS to_table", "column_name AS to_column", "is_primary_key"
+    )
     return (
         edges.join(known_tables, ["db_name", "to_table"], "left")
         .join(known_columns, ["db_name", "to_table", "to_column"], "left")

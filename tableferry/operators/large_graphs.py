@@ -1,7 +1,7 @@
 """Dependency questions about graphs of any size, answered by joins.
 
-Each step moves information one edge further and is checkpointed, so the number of steps is the
-depth of the graph and no task holds more than its partition. The functions take distinct
+Each step moves information one edge further and is written to the shared folder, so the number of
+steps is the depth of the graph and no task holds more than its partition. The functions take distinct
 ``(db_name, table_name, ref_table)`` links and give the same rows as those of ``small_graphs``.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, union_all
 from tableferry.operators.ordering import number_rows
-from tableferry.session import checkpoint
+from tableferry.session import materialize
 
 NODE = ["db_name", "table_name"]
 PARENT = ["db_name", "ref_table"]
@@ -22,7 +22,7 @@ def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where("ref_table != table_name").join(_as_parent(links).distinct(), PARENT, "left_semi"))
+    return materialize(links.where("ref_table != table_name").join(_as_parent(links).distinct(), PARENT, "left_semi"))
 
 
 def _levels(links: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _levels(links: DataFrame, edges: DataFrame) -> DataFrame:
     """
     counts = union_all([links.selectExpr(*NODE, "0 AS parents"), edges.selectExpr(*NODE, "1 AS parents")])
     state = aggregate(counts, NODE, "CAST(sum(parents) AS INT) AS parent_count", "sum(parents) AS waiting")
-    state = checkpoint(state.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS inherited"))
+    state = materialize(state.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS inherited"))
     sort_key = "array_append(filter(inherited, name -> name > table_name), table_name) AS sort_key"
     placed = []
     for level in count():
@@ -46,7 +46,7 @@ def _levels(links: DataFrame, edges: DataFrame) -> DataFrame:
         released = aggregate(children, NODE, "count(*) AS released", "max(sort_key) AS passed_on")
         state = state.where("waiting > 0").join(released, NODE, "left")
         waiting, inherited = "waiting - coalesce(released, 0) AS waiting", "greatest(inherited, passed_on) AS inherited"
-        state = checkpoint(state.selectExpr(*NODE, "parent_count", waiting, inherited))
+        state = materialize(state.selectExpr(*NODE, "parent_count", waiting, inherited))
     return union_all([*placed, state.selectExpr(*NODE, "parent_count", "CAST(NULL AS INT) AS load_level", sort_key)])
 
 
@@ -65,7 +65,7 @@ def ancestors(links: DataFrame) -> DataFrame:
     while not frontier.isEmpty():
         further = frontier.withColumnRenamed("ref_table", "via").join(hops, ["db_name", "via"])
         further = further.where("ref_table != table_name").selectExpr(*NODE, "ref_table", "distance + 1 AS distance")
-        frontier = checkpoint(further.distinct().join(known, [*NODE, "ref_table"], "left_anti"))
+        frontier = materialize(further.distinct().join(known, [*NODE, "ref_table"], "left_anti"))
         known = known.unionByName(frontier)
     return known.selectExpr(*NODE, "ref_table AS required_table", "distance")
 
@@ -82,7 +82,7 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
         offers = offers.selectExpr("db_name", "onward AS table_name", "above", "label", "changed")
         held = labels.selectExpr(*NODE, "above", "label", "false AS changed")
         best = aggregate(held.unionByName(offers), [*NODE, "above"], "min(struct(label, changed)) AS best")
-        labels = checkpoint(best.selectExpr(*NODE, "above", "best.*"))
+        labels = materialize(best.selectExpr(*NODE, "above", "best.*"))
     return aggregate(labels, NODE, "min(IF(above, label, NULL)) AS above", "min(IF(above, NULL, label)) AS below")
 
 
@@ -93,11 +93,11 @@ def cycles(links: DataFrame) -> DataFrame:
     pass settles at least one group in every connected part, and cuts the rest apart.
     """
     edges = _edges(links)
-    inside = [edges.limit(0).selectExpr(*NODE, "ref_table AS group_name")]
+    inside = [edges.where("false").selectExpr(*NODE, "ref_table AS group_name")]
     while not edges.isEmpty():
         relatives = _smallest_relatives(edges)
         alike = edges.join(relatives, NODE).join(_as_parent(relatives, "above", "below"), [*PARENT, "above", "below"])
-        alike = checkpoint(alike)
+        alike = materialize(alike)
         inside.append(alike.where("above = below").selectExpr(*NODE, "above AS group_name"))
         edges = alike.where("above != below").select(*NODE, "ref_table")
     members = aggregate(union_all(inside), [*NODE, "group_name"], "count(*) AS parents_in_group")

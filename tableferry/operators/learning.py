@@ -50,7 +50,8 @@ def suggest_target_names(settled: DataFrame, columns: DataFrame) -> DataFrame:
     glossary = _usual_reading(aligned, "word", "reading")
 
     asked = columns.selectExpr("*", "lower(source_column) AS name")
-    words = asked.select("name").distinct().selectExpr("name", f"posexplode_outer({_words('name')}) AS (position, word)")
+    names = asked.select("name").distinct()
+    words = names.selectExpr("name", f"posexplode_outer({_words('name')}) AS (position, word)")
     readings = "sort_array(collect_list(struct(position, coalesce(reading, word) AS reading))).reading"
     translated = aggregate(
         words.join(glossary, "word", "left"),
@@ -74,7 +75,7 @@ def _rule_shape() -> str:
 
 
 def predict_override_risk(history: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Add the ``risk`` that a person would correct each mapping, judged only by what was proposed.
+    """Add the ``risk`` that a person would correct each mapping, going only by what was proposed.
 
     A logistic regression is fitted on counts of equal examples among the decided mappings of
     ``history``, so its iterations do not grow with the history. If the history lacks one of the two

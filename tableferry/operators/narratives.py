@@ -1,4 +1,4 @@
-"""Prose for the dictionary: table overviews, missing column descriptions, and a Markdown page per table.
+"""Prose for the dictionary: table overviews, missing column descriptions, and the Markdown form.
 
 Facts always come from the dictionary. A model only words them, and where there is none, or its call
 fails, a sentence is derived from the same facts.
@@ -20,8 +20,9 @@ TABLE_INSTRUCTIONS = """\
 The JSON below lists the columns of a migrated table. Write one short paragraph of plain text on what the
 table holds and on what its users should watch for, such as sensitive columns. State only what the JSON gives."""
 
+MARKDOWN_ORDER = ["db_name", "table_name", "target_column", "prompt_id"]
+
 _TABLE = ["db_name", "source_table AS table_name"]
-_SENSITIVE = "sort_array(collect_set(IF(pii_categories != '', target_column, NULL)))"
 
 # The columns of a dictionary page, and the entry's value for each.
 _PAGE_COLUMNS = {
@@ -54,45 +55,50 @@ def write_descriptions(dictionary: DataFrame, model: Model | None = None) -> Dat
 
 
 def write_overviews(described: DataFrame, model: Model | None = None) -> DataFrame:
-    """One ``overview`` per table, with the descriptions that had to be written for its columns."""
-    facts = "struct(target_column, description, pii_categories, human_reviewed)"
-    written = "IF(origin = 'approved', NULL, concat(target_column, ': ', description))"
-    tables = aggregate(
+    """One ``overview`` per table.
+
+    Entries are reduced to one per target column first, so no list is longer than its table is wide.
+    """
+    columns = aggregate(
         described,
-        _TABLE,
+        [*_TABLE, "target_column"],
+        "max_by(description, prompt_id) AS description",
+        "bool_or(is_primary_key) AS is_key",
+        "bool_or(pii_categories != '') AS is_sensitive",
+        "bool_or(human_reviewed) AS human_reviewed",
+    )
+    facts = "struct(target_column, description, is_key, is_sensitive, human_reviewed)"
+    tables = aggregate(
+        columns,
+        ["db_name", "table_name"],
         "count(*) AS column_count",
         "count_if(human_reviewed) AS reviewed_count",
-        "sort_array(collect_set(IF(is_primary_key, target_column, NULL))) AS keys",
-        f"{_SENSITIVE} AS sensitive_columns",
-        f"sort_array(collect_list({written})) AS written_descriptions",
-        f"to_json(struct(source_table AS table, sort_array(collect_list({facts})) AS columns)) AS prompt_text",
+        "array_join(sort_array(collect_list(IF(is_key, target_column, NULL))), ', ') AS keys",
+        "array_join(sort_array(collect_list(IF(is_sensitive, target_column, NULL))), ', ') AS sensitive",
+        f"to_json(struct(table_name AS table, sort_array(collect_list({facts})) AS columns)) AS prompt_text",
     )
     derived = """concat_ws(' ',
         format_string('Table %s of %s has %d migrated column(s).', table_name, db_name, column_count),
-        IF(size(keys) = 0, 'It has no declared key.', concat('Rows are identified by ', array_join(keys, ', '), '.')),
-        IF(size(sensitive_columns) = 0, NULL, concat('Restrict access to ', array_join(sensitive_columns, ', '), '.')),
-        format_string('A person decided on %d of its mappings.', reviewed_count))"""
+        IF(keys = '', 'It has no declared key.', concat('Rows are identified by ', keys, '.')),
+        IF(sensitive = '', NULL, concat('Restrict access to ', sensitive, '.')),
+        format_string('A person decided on %d of its columns.', reviewed_count))"""
     answered, worded = (ask(tables, model, TABLE_INSTRUCTIONS), _prose("response")) if model else (tables, "NULL")
-    return answered.selectExpr(
-        "db_name",
-        "table_name",
-        "column_count",
-        "sensitive_columns",
-        f"coalesce({worded}, {derived}) AS overview",
-        f"IF({worded} IS NULL, 'derived', 'model') AS origin",
-        "written_descriptions",
-    )
+    origin = f"IF({worded} IS NULL, 'derived', 'model') AS origin"
+    return answered.selectExpr("db_name", "table_name", f"coalesce({worded}, {derived}) AS overview", origin)
+
 
+def markdown_lines(described: DataFrame, overviews: DataFrame) -> DataFrame:
+    """The dictionary as pieces of Markdown: a heading with the overview per table, and a line per entry.
 
-def markdown_pages(described: DataFrame, overviews: DataFrame) -> DataFrame:
-    """One Markdown ``page`` per table: its overview, and a line of lineage per column."""
+    Sorted by ``MARKDOWN_ORDER`` they form the document, which is never put together in one place.
+    """
     line_breaks, escaped_bar = literal(r"\R"), literal(r"\|")
     cells = ", ".join(
         f"regexp_replace(replace(coalesce({value}, ''), '|', {escaped_bar}), {line_breaks}, ' ')"
         for value in _PAGE_COLUMNS.values()
     )
-    lines = f"array_join(sort_array(collect_list(concat('| ', concat_ws(' | ', {cells}), ' |'))), '\\n') AS lines"
-    header = literal(f"| {' | '.join(_PAGE_COLUMNS)} |\n|{' --- |' * len(_PAGE_COLUMNS)}\n")
-    page = f"concat('## ', db_name, '.', table_name, '\\n\\n', overview, '\\n\\n', {header}, lines, '\\n') AS page"
-    tables = aggregate(described, _TABLE, lines).join(overviews, ["db_name", "table_name"])
-    return tables.selectExpr("db_name", "table_name", page)
+    line = f"concat('| ', concat_ws(' | ', {cells}), ' |') AS markdown"
+    header = literal(f"| {' | '.join(_PAGE_COLUMNS)} |\n|{' --- |' * len(_PAGE_COLUMNS)}")
+    heading = f"concat('\\n## ', db_name, '.', table_name, '\\n\\n', overview, '\\n\\n', {header}) AS markdown"
+    entries = described.selectExpr(*_TABLE, "target_column", "prompt_id", line)
+    return entries.unionByName(overviews.selectExpr("db_name", "table_name", heading), allowMissingColumns=True)

@@ -54,7 +54,7 @@ def sensitive_tables(flagged: DataFrame) -> DataFrame:
 def scan_values(tables: Tables) -> DataFrame:
     """Test every value of every text column. Only matches are shuffled, and none appears in the result."""
     texts = {
-        table: spread(frame).selectExpr(*(ident(name) for name, data_type in frame.dtypes if data_type.startswith("string")))
+        table: spread(frame).selectExpr(*(ident(name) for name, kind in frame.dtypes if kind.startswith("string")))
         for table, frame in tables.items()
     }
     cells = text_cells(texts).where("value_text IS NOT NULL")

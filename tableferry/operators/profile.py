@@ -6,6 +6,7 @@ before the shuffle, so a value that fills a third of a table costs no more than
 
 from collections.abc import Container, Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -63,15 +64,25 @@ def column_names(tables: Tables) -> list[str]:
     return [f"{text_array(owners)}[column_no] AS table_name", f"{text_array(names)}[column_no] AS column_name"]
 
 
+def _numbered(tables: Tables) -> list[tuple[int, DataFrame]]:
+    """The tables that have columns, each with the ``column_no`` of its first."""
+    first_numbers = accumulate((len(frame.columns) for frame in tables.values()), initial=0)
+    return [(first_no, frame) for first_no, frame in zip(first_numbers, tables.values()) if frame.columns]
+
+
+def _texts(frame: DataFrame) -> list[str]:
+    return [as_text(ident(field.name), field.dataType) for field in frame.schema]
+
+
 def text_cells(tables: Tables) -> DataFrame:
     """Every cell of the tables as ``(column_no, value_text)``, with columns numbered across the tables."""
-    cells, first_no = [], 0
-    for frame in tables.values():
-        if frame.columns:
-            texts = ", ".join(as_text(ident(field.name), field.dataType) for field in frame.schema)
-            rendered = frame.selectExpr(f"array({texts}) AS texts").selectExpr("posexplode_outer(texts)")
-            cells.append(rendered.selectExpr(f"pos + {first_no} AS column_no", "col AS value_text"))
-            first_no += len(frame.columns)
+    cells = [
+        # A plain posexplode would make Spark render each row twice, once to see whether its array is empty.
+        frame.selectExpr(f"array({', '.join(_texts(frame))}) AS texts")
+        .selectExpr("posexplode_outer(texts)")
+        .selectExpr(f"pos + {first_no} AS column_no", "col AS value_text")
+        for first_no, frame in _numbered(tables)
+    ]
     return union_all(cells or [local_frame(session_of(tables), [], "column_no INT, value_text STRING")])
 
 
@@ -85,7 +96,7 @@ def value_frequencies(tables: Tables, collation: str | None = None) -> DataFrame
     if collation:
         keys = ["column_no", f"value_text COLLATE {ident(collation)} AS collated"]
         counts = aggregate(counts, keys, "min(value_text) AS value_text", "sum(row_count) AS row_count")
-    return counts.selectExpr(*column_names(tables), "value_text", "row_count")
+    return counts.selectExpr("column_no", *column_names(tables), "value_text", "row_count")
 
 
 def smallest_frequencies(tables: Tables, count: int = LOW_CARDINALITY + 1) -> DataFrame:
@@ -94,13 +105,14 @@ def smallest_frequencies(tables: Tables, count: int = LOW_CARDINALITY + 1) -> Da
     That is all that ``sample_values`` needs, and only that many values per column leave each task.
     """
     layout = "column_no INT, value_text STRING, row_count BIGINT"
-    parts, first_no = [], 0
-    for frame in tables.values():
-        texts = (f"{as_text(ident(field.name), field.dataType)} AS c{n}" for n, field in enumerate(frame.schema))
-        parts.append(spread(frame).selectExpr(*texts).mapInArrow(partial(count_smallest, first_no, count), layout))
-        first_no += len(frame.columns)
+    parts = (
+        spread(frame)
+        .selectExpr(*(f"{text} AS c{number}" for number, text in enumerate(_texts(frame))))
+        .mapInArrow(partial(count_smallest, first_no, count), layout)
+        for first_no, frame in _numbered(tables)
+    )
     counts = aggregate(union_all(parts), ["column_no", "value_text"], "sum(row_count) AS row_count")
-    return counts.selectExpr(*column_names(tables), "value_text", "row_count")
+    return counts.selectExpr("column_no", *column_names(tables), "value_text", "row_count")
 
 
 def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> DataFrame:
@@ -110,21 +122,22 @@ def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> D
     counted in their own types, which is cheaper than text.
     """
     if frequencies is None:
-        groups = union_all(_value_groups(table, frame) for table, frame in tables.items())
+        groups = union_all(_value_groups(frame, first_no) for first_no, frame in _numbered(tables))
     else:
-        groups = frequencies.selectExpr(*COLUMN, "value_text IS NULL AS is_null", "row_count")
-    every_column = column_catalog(tables).selectExpr("*", "true AS is_null", "0L AS row_count")
+        groups = frequencies.selectExpr("column_no", "value_text IS NULL AS is_null", "row_count")
+    fields = [(ordinal, field) for frame in tables.values() for ordinal, field in enumerate(frame.schema, 1)]
+    every_column = session_of(tables).range(0, len(fields), numPartitions=1).selectExpr("int(id)", "true", "0L")
     totals = aggregate(
-        groups.unionByName(every_column.drop("ordinal", "data_type")),
-        COLUMN,
+        groups.union(every_column),
+        ["column_no"],
         "sum(row_count) AS row_count",
         "sum(IF(is_null, row_count, 0)) AS null_count",
         "count_if(NOT is_null) AS cardinality",
     )
-    return totals.join(every_column.drop("is_null", "row_count"), COLUMN).selectExpr(
-        *COLUMN,
-        "ordinal",
-        "data_type",
+    return totals.selectExpr(
+        *column_names(tables),
+        f"array({', '.join(str(ordinal) for ordinal, _ in fields)})[column_no] AS ordinal",
+        f"{text_array(field.dataType.simpleString() for _, field in fields)}[column_no] AS data_type",
         "row_count",
         "null_count",
         f"{rate('null_count', 'row_count')} AS null_rate",
@@ -132,19 +145,20 @@ def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> D
     )
 
 
-def _value_groups(table: str, frame: DataFrame) -> DataFrame:
+def _value_groups(frame: DataFrame, first_no: int) -> DataFrame:
     """One row per column and distinct value. Columns of one type share a slot of the grouping key."""
     values, types = zip(*(_grouping_value(field) for field in frame.schema))
-    slots = list(dict.fromkeys(types))
+    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(dict.fromkeys(types))}
     cells = ", ".join(
         ", ".join([str(number), *(value if slot == data_type else "NULL" for slot in slots)])
-        for number, (value, data_type) in enumerate(zip(values, types))
+        for number, (value, data_type) in enumerate(zip(values, types), first_no)
     )
-    keys = ["column_no", *(f"slot_{number}" for number in range(len(slots)))]
-    stacked = spread(frame).selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)})")
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in keys[1:])
+    keys = ["column_no", *slots.values()]
+    rows = spread(frame) if len(values) > 1 else frame
+    stacked = rows.selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)})")
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     groups = aggregate(stacked, keys, "count(*) AS row_count")
-    return groups.selectExpr(*column_names({table: frame}), f"{is_null} AS is_null", "row_count")
+    return groups.selectExpr("column_no", f"{is_null} AS is_null", "row_count")
 
 
 def _grouping_value(field: T.StructField) -> tuple[str, T.DataType]:
@@ -165,7 +179,7 @@ def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: in
     Any other gives its ``size`` smallest texts. Spark cuts each task's values down to the first few
     before it shuffles them, so no task receives a whole column.
     """
-    column = "PARTITION BY table_name, column_name"
+    column = "PARTITION BY column_no"
     smallest = frequencies.selectExpr("*", f"row_number() OVER ({column} ORDER BY value_text NULLS LAST) AS by_text")
     smallest = smallest.where(f"by_text <= {max(limit + 1, size)} AND value_text IS NOT NULL")
     ranked = smallest.selectExpr(

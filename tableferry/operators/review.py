@@ -13,7 +13,7 @@ from tableferry.frames import aggregate, local_frame
 from tableferry.functions.casts import REFUSED_TYPES
 from tableferry.functions.sql import literal, names_where, rate
 from tableferry.functions.text import is_present, stripped
-from tableferry.operators.ordering import latest_per_key, number_rows
+from tableferry.operators.ordering import number_rows
 
 # A mapping with less confidence than this needs a human decision. Exactly this much passes.
 CONFIDENCE_THRESHOLD = 0.80
@@ -96,9 +96,9 @@ def apply_reviews(proposals: DataFrame, decisions: DataFrame | None) -> DataFram
 
 
 def latest_mappings(mappings: DataFrame, *columns: str) -> DataFrame:
-    """These columns of the newest mapping of each source column."""
-    latest = latest_per_key(mappings.select(*SOURCE_COLUMN, *PROPOSAL_ORDER, *columns), SOURCE_COLUMN, PROPOSAL_ORDER)
-    return latest.drop(*PROPOSAL_ORDER)
+    """These columns of the newest mapping of each source column. Spark prunes those that go unused."""
+    newest = (f"max_by({name}, struct({', '.join(PROPOSAL_ORDER)})) AS {name}" for name in columns)
+    return aggregate(mappings, SOURCE_COLUMN, *newest)
 
 
 def pending_mappings(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -124,7 +124,8 @@ def review_gate(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) ->
 def with_readiness(mappings: DataFrame, name: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Add a flag that is true where no mapping of the same database is pending."""
     waiting = mappings.where(_is_pending(threshold)).selectExpr("db_name", "true AS is_waiting").distinct()
-    return mappings.join(waiting, "db_name", "left").selectExpr("* EXCEPT (is_waiting)", f"is_waiting IS NULL AS {name}")
+    flagged = mappings.join(waiting, "db_name", "left")
+    return flagged.selectExpr("* EXCEPT (is_waiting)", f"is_waiting IS NULL AS {name}")
 
 
 def compile_rules(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
@@ -149,7 +150,11 @@ def compile_rules(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD)
 def rule_set_status(rules: DataFrame) -> DataFrame:
     violations = "count_if(is_violation)"
     return aggregate(
-        rules, ["db_name"], "count(*) AS rule_count", f"{violations} AS violation_count", f"{violations} = 0 AS rules_ready"
+        rules,
+        ["db_name"],
+        "count(*) AS rule_count",
+        f"{violations} AS violation_count",
+        f"{violations} = 0 AS rules_ready",
     )
 
 

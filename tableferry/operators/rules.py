@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -83,6 +84,12 @@ class Projection:
     def column_pairs(self) -> list[tuple[str, str]]:
         return [(rule.source_column, rule.target_column) for rule in self.rules]
 
+    @property
+    def digest(self) -> str:
+        """Changes whenever a target name or an expression does."""
+        texts = [(rule.target_column, without_comments(rule.logic)) for rule in self.rules]
+        return sha256(repr(texts).encode()).hexdigest()
+
     def apply(self, source: DataFrame, names: Iterable[str] | None = None, keep: Sequence[Column] = ()) -> DataFrame:
         """The target columns in rule order, under other ``names`` if given, after the columns to ``keep``."""
         names = names or (rule.target_column for rule in self.rules)
@@ -155,7 +162,9 @@ def _resolve(source: DataFrame, rules: Sequence[Rule]) -> list[Column]:
     ]
 
 
-def bind_rules(table: str, source: DataFrame, rules: Iterable[Rule], allow_repeated_targets: bool = False) -> Projection:
+def bind_rules(
+    table: str, source: DataFrame, rules: Iterable[Rule], allow_repeated_targets: bool = False
+) -> Projection:
     """Like ``check_rules``, but raise an error that names every refused rule."""
     projection = check_rules(table, source, rules)
     if problems := projection.problems(allow_repeated_targets):

@@ -48,7 +48,9 @@ class AuditTrail:
             self._append_pass(log, part, ["_position"], _last_line_id(log), part.count())
         return self.read().where(f"line_id > {last_old_line}")
 
-    def _append_pass(self, log: DataFrame, events: DataFrame, order: list[str], last_line: int, count: int) -> DataFrame:
+    def _append_pass(
+        self, log: DataFrame, events: DataFrame, order: list[str], last_line: int, count: int
+    ) -> DataFrame:
         entries = audit.link_events(events, order, audit.chain_heads(log), last_line, count)
         return self._store.append(self._table, entries)
 

@@ -11,7 +11,7 @@ from tableferry.functions.sql import ident
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.rules import Projection
 from tableferry.plans.loading import mark_as_value, mark_to_text
-from tableferry.session import checkpoint
+from tableferry.session import materialize
 from tableferry.sources.store import TableStore
 from tableferry.sources.workspace import Mark, Marks
 
@@ -47,7 +47,7 @@ def merge_changes(store: TableStore, table: str, changes: DataFrame, key: str, v
         ident(key), f"{order} AS _stored_version", "substring_index(_metadata.file_path, '/', -2) AS _file"
     ).join(changes.selectExpr(ident(key)).distinct(), [key], "left_semi")
     winners = latest.join(stored, [key], "left").where(f"_file IS NULL OR {order} > _stored_version")
-    winners = checkpoint(winners.drop("_stored_version"))
+    winners = materialize(winners.drop("_stored_version"))
     files = {row[0] for row in winners.select("_file").distinct().collect()}
     if files:
         outdated = files - {None}
@@ -72,9 +72,12 @@ def load_with_lookback(
     """
     table, field = projection.table, source.schema[cursor]
     is_loaded = store.exists(table)
-    mark = marks.get(table) if is_loaded else None
-    bound = mark_as_value(mark, field) if mark and mark.column == cursor else "NULL"
-    if bound != "NULL":
+    mark = marks.get(table)
+    if mark and not (is_loaded and mark.column == cursor):
+        mark = None
+        marks.put(table, None)
+    bound = mark_as_value(mark, field) if mark else "NULL"
+    if mark:
         source = source.where(f"{ident(cursor)} >= {bound} - INTERVAL {lookback.total_seconds():f} SECONDS")
 
     rows = projection.apply(source, keep=[F.expr(f"{ident(cursor)} AS _cursor")])
@@ -85,13 +88,20 @@ def load_with_lookback(
         rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _known")
 
     seen, new = Observation(), "_known IS NULL"
-    counts = f"count(*) AS extracted; count_if({new}) AS inserted; count_if({new} AND _cursor <= {bound}) AS recovered"
     highest = mark_to_text(f"greatest(max(IF({new}, _cursor, NULL)), {bound})", field)
-    inserts = rows.observe(seen, *map(F.expr, counts.split(";")), F.expr(f"{highest} AS mark")).where(new)
+    measures = (
+        "count(*) AS extracted",
+        f"count_if({new}) AS inserted",
+        f"count_if({new} AND _cursor <= {bound}) AS recovered",
+        f"{highest} AS mark",
+    )
+    inserts = rows.observe(seen, *map(F.expr, measures)).where(new)
     store.append(table, inserts.selectExpr(*(ident(rule.target_column) for rule in projection.rules)))
 
     figures, rows_in_target = seen.get, store.count(table)
-    marks.put(table, figures["mark"] and Mark(cursor, figures["mark"], rows_in_target))
+    if figures["mark"] is not None:
+        digest = mark.rules_digest if mark else projection.digest
+        marks.put(table, Mark(cursor, figures["mark"], rows_in_target, digest))
     return LookbackResult(
         figures["extracted"], figures["inserted"], figures["recovered"], rows_in_target, figures["mark"]
     )

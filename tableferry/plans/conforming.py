@@ -22,7 +22,7 @@ def retype_table(
         f"{table}_quarantine": parsed.where("size(failed_columns) > 0"),
     }
     typed, quarantined = store.replace_all(outputs).values()
-    counts = ", ".join(f"{literal(name)}, count_if(array_contains(failed_columns, {literal(name)}))" for name in parsers)
-    failures = quarantined.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (column_name, failures)")
-    store.replace(f"{table}_failures", failures)
+    counts = ", ".join(f"{name}, count_if(array_contains(failed_columns, {name}))" for name in map(literal, parsers))
+    failures = quarantined.selectExpr(f"map({counts}) AS counts")
+    store.replace(f"{table}_failures", failures.selectExpr("explode(counts) AS (column_name, failures)"))
     return quarantined.drop("original").unionByName(typed.selectExpr("*", "array() AS failed_columns"))

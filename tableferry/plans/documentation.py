@@ -8,7 +8,7 @@ from tableferry.operators.language_model import Model
 from tableferry.sources.workspace import Workspace
 
 DICTIONARY = "data_dictionary"
-PAGES = "dictionary_pages"
+MARKDOWN = "dictionary_markdown"
 
 
 def publish_dictionary(
@@ -23,7 +23,12 @@ def publish_dictionary(
     return workspace.tables.replace(DICTIONARY, narratives.write_descriptions(entries, model))
 
 
-def publish_pages(dictionary: DataFrame, workspace: Workspace, model: Model | None = None) -> DataFrame:
-    """Store a published dictionary in readable form: a Markdown page per table, led by its overview."""
-    pages = narratives.markdown_pages(dictionary, narratives.write_overviews(dictionary, model))
-    return workspace.tables.replace(PAGES, pages)
+def publish_markdown(dictionary: DataFrame, workspace: Workspace, model: Model | None = None) -> DataFrame:
+    """Store a published dictionary in readable form, each table led by its overview."""
+    lines = narratives.markdown_lines(dictionary, narratives.write_overviews(dictionary, model))
+    return workspace.tables.replace(MARKDOWN, lines)
+
+
+def export_markdown(lines: DataFrame, folder: str) -> None:
+    """Write the document to a new folder, as text files that read in the order of their names."""
+    lines.orderBy(*narratives.MARKDOWN_ORDER).select("markdown").write.text(folder)

@@ -103,6 +103,8 @@ class Loader:
         table = projection.table
         cursor = cursor or pick_cursor(source)
         mark, note = (None, None) if full_reload else self._trusted_mark(table, cursor)
+        if mark and mark.rules_digest != projection.digest:
+            note = "earlier rows were loaded under other rules; only a full reload changes them"
         if note:
             logger.warning("%s: %s", table, note)
         if mark:
@@ -127,7 +129,8 @@ class Loader:
             figures, rows_in_target = written.get, self.target.count(table)
             after = before if figures["mark"] is None else figures["mark"]
             if after is not None:
-                self.marks.put(table, Mark(cursor, after, rows_in_target))
+                digest = mark.rules_digest if mark else projection.digest
+                self.marks.put(table, Mark(cursor, after, rows_in_target, digest))
             mode = "incremental" if mark else "full"
             return LoadResult(table, mode, figures["rows"], rows_in_target, cursor, before, after, note)
 
@@ -198,7 +201,10 @@ def migrate_tables(
     loader, cursors = Loader(target, workspace.marks, as_text), cursors or {}
     prepared = side_by_side(
         workspace.spark,
-        (partial(loader.prepare, source[each.table], each, full_reload, cursors.get(each.table)) for each in projections),
+        (
+            partial(loader.prepare, source[projection.table], projection, full_reload, cursors.get(projection.table))
+            for projection in projections
+        ),
     )
     published = []
     try:

@@ -22,7 +22,7 @@ from tableferry.operators.proposals import propose_mappings
 from tableferry.operators.rules import RuleSet, collect_rule_set
 from tableferry.plans import mapping
 from tableferry.plans.audit_trail import AuditTrail
-from tableferry.plans.documentation import publish_dictionary, publish_pages
+from tableferry.plans.documentation import publish_dictionary, publish_markdown
 from tableferry.plans.loading import last_results, migrate_tables
 from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
 from tableferry.plans.validation import loaded_tables, validate
@@ -186,7 +186,7 @@ class Migration:
     def _document(self) -> _Report:
         rules, reviewed, profile = map(self.workspace.tables.read, (mapping.RULES, mapping.REVIEWED, PROFILE))
         dictionary = publish_dictionary(rules, self.workspace, reviewed, profile, self.model)
-        publish_pages(dictionary, self.workspace, self.model)
+        publish_markdown(dictionary, self.workspace, self.model)
         count = dictionary.count()
         return _Report("ran", count, f"{count} column(s) documented.")
 

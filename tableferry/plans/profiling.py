@@ -37,11 +37,12 @@ def profile_tables(
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
     frequencies = profile.value_frequencies({table: spread(rows) for table, rows in source.items()}, collation)
     in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count)))"
+    counts = f"map_from_arrays({in_order}.value_text, {in_order}.row_count)"
     samples = aggregate(
         profile.sample_values(frequencies),
         COLUMN,
         f"{in_order}.value_text AS sample_values",
-        f"IF(bool_and(is_complete), map_from_arrays({in_order}.value_text, {in_order}.row_count), NULL) AS value_counts",
+        f"IF(bool_and(is_complete), {counts}, NULL) AS value_counts",
     )
     columns = (
         profile.column_statistics(source, frequencies)

@@ -47,7 +47,8 @@ SELECT table_name, column_name, count(*)::INT AS candidate_count, min(parent) FI
 FROM candidates GROUP BY ALL"""
 
 INCLUSIONS = union(
-    f"""SELECT '{child}' AS child, '{parent}' AS parent, count(*) AS child_values, count(*) - count(p) AS missing_values,
+    f"""SELECT '{child}' AS child, '{parent}' AS parent,
+           count(*) AS child_values, count(*) - count(p) AS missing_values,
            child_values > 0 AND missing_values = 0 AS is_included
     FROM (SELECT DISTINCT {child.column}::VARCHAR AS c FROM {child.table} WHERE {present(child.column)})
     LEFT JOIN (SELECT DISTINCT {parent.column}::VARCHAR AS p FROM {parent.table}) ON c = p"""
@@ -70,7 +71,8 @@ edges AS (
     WHERE ref_table != c.table_name),
 reach AS (
     FROM edges UNION
-    SELECT r.db_name, r.table_name, e.parent FROM reach r JOIN edges e ON e.db_name = r.db_name AND e.table_name = r.parent)"""
+    SELECT r.db_name, r.table_name, e.parent
+    FROM reach r JOIN edges e ON e.db_name = r.db_name AND e.table_name = r.parent)"""
 
 LOAD_ORDER = f"""
 WITH RECURSIVE {_GRAPH},
@@ -95,7 +97,8 @@ sound AS (FROM edges ANTI JOIN stuck USING (db_name, table_name)),
 depths AS (
     SELECT db_name, table_name, 0 AS depth FROM nodes ANTI JOIN edges USING (db_name, table_name)
     UNION
-    SELECT e.db_name, e.table_name, depth + 1 FROM depths d JOIN sound e ON e.db_name = d.db_name AND e.parent = d.table_name),
+    SELECT e.db_name, e.table_name, depth + 1
+    FROM depths d JOIN sound e ON e.db_name = d.db_name AND e.parent = d.table_name),
 levels AS (SELECT db_name, table_name, max(depth) AS load_level FROM nodes NATURAL LEFT JOIN depths GROUP BY ALL)
 SELECT *, load_level IS NOT NULL AS is_resolved,
        if(is_resolved, count(*) OVER (PARTITION BY db_name, load_level), NULL) AS wave_size

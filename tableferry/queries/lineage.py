@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators import audit, dictionary, narratives, pii, review
 from tableferry.operators.language_model import configured_model
 from tableferry.plans.audit_trail import AuditTrail
-from tableferry.plans.documentation import publish_dictionary, publish_pages
+from tableferry.plans.documentation import publish_dictionary, publish_markdown
 from tableferry.queries.hospital import read, read_mappings
 from tableferry.sources.files import read_table, read_tables, spread, table_names
 from tableferry.sources.workspace import Workspace
@@ -60,11 +60,6 @@ def _mappings_and_columns(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return mappings, pii.flag_columns(spread(catalog))
 
 
-def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    mappings, columns = _mappings_and_columns(spark, data_dir)
-    return dictionary.build_dictionary(mappings, mappings, columns)
-
-
 def build_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lineage of every target column. Without decisions or catalog, their part stays empty."""
     optional = {"review_decisions", "source_catalog"}.intersection(table_names(spark, data_dir))
@@ -72,7 +67,7 @@ def build_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     mappings = review.apply_reviews(tables["mapping_proposals"], tables.get("review_decisions"))
     columns = pii.flag_columns(spread(tables["source_catalog"])) if "source_catalog" in tables else None
     published = publish_dictionary(mappings, Workspace.scratch(spark, "dictionary"), mappings, columns)
-    return published.drop("description", "origin")
+    return published.drop("reviewed_at", "reasoning", "null_handling", "edge_cases", "description", "origin")
 
 
 def column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +95,23 @@ def dictionary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An overview of each table and its undescribed columns, by the configured model or else from the facts."""
-    model = configured_model(spark)
-    return narratives.write_overviews(narratives.write_descriptions(_dictionary(spark, data_dir), model), model)
+    """Prose by the configured model, or else from the facts, with its ``origin``.
+
+    There is an overview of each table, and a description of each column that lacks an approved meaning.
+    """
+    (mappings, columns), model = _mappings_and_columns(spark, data_dir), configured_model(spark)
+    entries = publish_dictionary(mappings, Workspace.scratch(spark, "dictionary"), mappings, columns, model)
+    descriptions = entries.where("origin != 'approved'").selectExpr(
+        "db_name", "source_table AS table_name", "target_column", "prompt_id", "description AS text", "origin"
+    )
+    overviews = narratives.write_overviews(entries, model).withColumnRenamed("overview", "text")
+    texts = descriptions.unionByName(overviews, allowMissingColumns=True)
+    return texts.selectExpr("IF(target_column IS NULL, 'table_overview', 'column_description') AS kind", "*")
 
 
-def render_dictionary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary for people to read: one Markdown page per table."""
-    mappings, columns = _mappings_and_columns(spark, data_dir)
-    workspace, model = Workspace.scratch(spark, "dictionary"), configured_model(spark)
-    return publish_pages(publish_dictionary(mappings, workspace, mappings, columns, model), workspace, model)
+def render_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary for people to read, as Markdown in document order."""
+    (mappings, columns), model = _mappings_and_columns(spark, data_dir), configured_model(spark)
+    workspace = Workspace.scratch(spark, "dictionary")
+    entries = publish_dictionary(mappings, workspace, mappings, columns, model)
+    return publish_markdown(entries, workspace, model).orderBy(*narratives.MARKDOWN_ORDER)

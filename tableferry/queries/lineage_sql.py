@@ -1,4 +1,4 @@
-"""The results of ``queries.lineage``, stated in DuckDB's SQL. Prose and pages cannot be."""
+"""The results of ``queries.lineage``, stated in DuckDB's SQL. Prose and Markdown cannot be."""
 
 from tableferry.queries.shared_sql import EVIDENCE, HASHED_LOG, MAPPINGS, json_string, strip
 
@@ -97,7 +97,8 @@ FROM mappings m LEFT JOIN logged l USING (db_name, prompt_id) GROUP BY ALL"""
 
 _DICTIONARY = f"""{MAPPINGS}, {EVIDENCE},
 dictionary AS (
-    SELECT m.prompt_id, m.db_name, source_table, source_column, m.target_column, m.transformation_rule AS transformation,
+    SELECT m.prompt_id, m.db_name, source_table, source_column, m.target_column,
+           m.transformation_rule AS transformation,
            m.confidence, data_type, is_nullable, coalesce(is_primary_key, false) AS is_primary_key,
            (SELECT coalesce(string_agg(DISTINCT category, ',' ORDER BY category), '') FROM evidence e
             WHERE e.column_id = c.column_id) AS pii_categories,

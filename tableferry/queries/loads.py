@@ -1,25 +1,26 @@
 """Loading the core database: in full, by high-water mark and by key, into files or a relational warehouse."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.frames import Tables, aggregate, local_frame, union_all
+from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
 from tableferry.functions.sql import literal
 from tableferry.functions.text import decode
 from tableferry.operators.ordering import latest_per_key
+from tableferry.operators.profile import row_counts
 from tableferry.operators.rules import Projection, Rule, apply_rules, bind_rules
 from tableferry.plans import changes as keyed
-from tableferry.plans.loading import Loader, migrate_tables, results_frame
+from tableferry.plans.loading import LOAD_RESULTS, Loader, migrate_tables, results_frame
 from tableferry.plans.recovery import reload_or_restore
-from tableferry.queries.hospital import LOAD_ORDER, RULE_SET, RULES, read, read_core
+from tableferry.queries.hospital import CORE_TABLES, ENCOUNTERS, LOAD_ORDER, RULE_SET, RULES, read, read_core
 from tableferry.session import checkpoint
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.jdbc import configured_or_embedded
 from tableferry.sources.workspace import Workspace
 
-ENCOUNTERS = "enc_log"
 LOOKBACK = timedelta(hours=72)
 
 # The key of each table that is landed as text, and the columns whose text form could lose something.
@@ -77,11 +78,48 @@ def migrate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_then_reload(source: Tables, changed_source: Tables, selection: str) -> DataFrame:
+    """Load the core database, rebuild only the selected tables, and show every table's stored rows and mark."""
+    workspace = Workspace.scratch(session_of(source), "reload")
+    target = workspace.store()
+    migrate_tables(source, RULE_SET, LOAD_ORDER, target, workspace)
+    results = migrate_tables(
+        changed_source, RULE_SET, LOAD_ORDER, target, workspace, selection=selection, full_reload=True
+    )
+
+    reloaded = {result.table_name: (position, result.rows_migrated) for position, result in enumerate(results, 1)}
+    marks = {table: workspace.marks.get(table) for table in CORE_TABLES}
+    state = local_frame(
+        workspace.spark,
+        [(table, *reloaded.get(table, (None, None)), mark and mark.value) for table, mark in marks.items()],
+        "table_name STRING, reload_position INT, rows_migrated BIGINT, mark STRING",
+    )
+    return state.join(row_counts({table: target.read(table) for table in CORE_TABLES}), "table_name").selectExpr(
+        "* EXCEPT (mark, row_count)", "row_count AS rows_in_target", "CAST(mark AS TIMESTAMP_NTZ) AS mark"
+    )
+
+
+def runs_sharing_marks(spark: SparkSession, runs: Iterable[tuple[Tables, str]]) -> DataFrame:
+    """Load each source into its named target in turn, and return the stored results of all runs.
+
+    The runs share nothing but their stored marks, by which each table loads in full or incrementally.
+    """
+    workspace = Workspace.scratch(spark, "marks")
+    for source, target in runs:
+        migrate_tables(source, RULE_SET, LOAD_ORDER, workspace.store(target), workspace)
+    return workspace.reports.read(LOAD_RESULTS).selectExpr(
+        "run_id AS run_no",
+        *("table_name", "load_mode", "rows_migrated", "rows_in_target"),
+        "CAST(mark AS TIMESTAMP_NTZ) AS mark",
+    )
+
+
 def land_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three tables into an all-text target, and read back their dates, times, amounts and flags."""
     workspace = Workspace.scratch(spark, "text")
     target = workspace.store()
-    migrate_tables(read_tables(spark, data_dir, TEXT_COLUMNS), RULE_SET, [*TEXT_COLUMNS], target, workspace, as_text=True)
+    source = read_tables(spark, data_dir, TEXT_COLUMNS)
+    migrate_tables(source, RULE_SET, list(source), target, workspace, as_text=True)
     return union_all(
         target.read(table)
         .selectExpr(f"{literal(table)} AS table_name", f"{key} AS row_key", *columns)

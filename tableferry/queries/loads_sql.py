@@ -83,7 +83,8 @@ QUALIFY row_number() OVER (PARTITION BY enc_id ORDER BY batch_no DESC NULLS LAST
 
 SNAPSHOT_PHASES = """
 WITH codes AS (
-    SELECT upper(trim(pat_st_cd, ' ')) AS old, CASE pat_st_cd WHEN 'A' THEN 'Active' WHEN 'D' THEN 'Discharged' END AS new
+    SELECT upper(trim(pat_st_cd, ' ')) AS old,
+           CASE pat_st_cd WHEN 'A' THEN 'Active' WHEN 'D' THEN 'Discharged' END AS new
     FROM patient_records),
 verdict AS (SELECT count(old) = count(*) AND count(new) < count(*) AS was_restored FROM codes)
 SELECT phase, if(phase = 'before' OR (phase = 'final' AND was_restored), old, new) AS patient_status_code,

@@ -79,7 +79,8 @@ FROM mappings"""
 RULE_PROBLEMS = rf"""
 WITH {MAPPINGS},
 rules AS (
-    SELECT *, coalesce(split_part(regexp_replace(transformation_rule, '(?s)/\*.*?\*/', ' ', 'g'), '--', 1), '') AS logic,
+    SELECT *, split_part(regexp_replace(coalesce(transformation_rule, ''), '(?s)/\*.*?\*/', ' ', 'g'), '--', 1)
+               AS logic,
            count(*) OVER (PARTITION BY db_name, source_table, lower(target_column)) AS uses,
            (db_name, source_table, source_column) IN (SELECT (db_name, table_name, column_name) FROM source_catalog)
                AS is_known

@@ -103,7 +103,8 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholders and hot keys: values that fill a hundredth of a column with too many values to list."""
     tables = read_tables(spark, data_dir, PLACEHOLDER_SUSPECTS)
-    return sketches.frequent_values({table: tables[table].select(*names) for table, names in PLACEHOLDER_SUSPECTS.items()})
+    suspects = {table: tables[table].select(*columns) for table, columns in PLACEHOLDER_SUSPECTS.items()}
+    return sketches.frequent_values(suspects)
 
 
 def pii_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,9 +66,9 @@ def rerun_after_failed_validation(spark: SparkSession, data_dir: str) -> DataFra
         if verdict.passed:
             publish_dictionary(mappings, workspace, mappings)
         applied = [(rule.prompt_id, rule.target_column) for rule in rule_set.tables.get(table, ()) if not rule.is_empty]
-        nulls = verdict.null_rates.join(local_frame(spark, applied, "prompt_id STRING, target_column STRING"), "target_column")
+        prompts = local_frame(spark, applied, "prompt_id STRING, target_column STRING")
         attempts.append(
-            nulls.selectExpr(
+            verdict.null_rates.join(prompts, "target_column").selectExpr(
                 f"{attempt} AS attempt",
                 *("prompt_id", "source_column", "target_column", "source_nulls", "target_nulls"),
                 "flag IS NOT NULL AS hard_failure",

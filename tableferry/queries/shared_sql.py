@@ -70,7 +70,8 @@ def evidence(columns: str, key: str) -> str:
         f"SELECT {key}, 'name', '{category}', 1 FROM {columns} WHERE {_finds('column_name', pattern)}"
         for category, pattern in NAME_PATTERNS.items()
     )
-    by_value = f"""SELECT {key}, 'value' AS method, {value_category(strip("v"))} AS category, count(*)::INT AS match_count
+    by_value = f"""SELECT {key}, 'value' AS method, {value_category(strip("v"))} AS category,
+               count(*)::INT AS match_count
         FROM (SELECT {key}, unnest(sample_values[1:10]) AS v FROM {columns}) WHERE category IS NOT NULL GROUP BY ALL"""
     return union([by_value, *by_name])
 

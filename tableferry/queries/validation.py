@@ -16,8 +16,8 @@ from tableferry.operators.sketches import few_valued_columns
 from tableferry.plans import staging
 from tableferry.plans.loading import LOAD_RESULTS, Loader, migrate_tables, results_frame
 from tableferry.plans.validation import LoadedTable, Verdict, loaded_tables, validate
-from tableferry.queries.hospital import KEYS, LOAD_ORDER, RELATIONSHIPS, RULE_SET, RULES, read, read_core
-from tableferry.queries.loads import ENCOUNTERS, EncounterRuns
+from tableferry.queries.hospital import ENCOUNTERS, KEYS, LOAD_ORDER, RELATIONSHIPS, RULE_SET, RULES, read, read_core
+from tableferry.queries.loads import EncounterRuns
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.workspace import Workspace
 
@@ -172,9 +172,9 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first_seen = aggregate(union_all(runs.deliveries), ["enc_id"], "min(run_no) AS run_no")
     known = ", ".join(f"count_if(run_no <= {run_no})" for run_no in range(len(runs.deliveries)))
-    source_rows = first_seen.selectExpr(f"array({known}) AS known").selectExpr("posexplode(known) AS (run_no, source_rows)")
+    source_rows = first_seen.selectExpr(f"posexplode(array({known})) AS (run_no, source_rows)")
     stored = workspace.reports.read(LOAD_RESULTS).withColumnRenamed("run_id", "run_no")
-    return reconcile.judge_row_counts(stored.join(union_all(counted), "run_no").join(source_rows, "run_no")).select(
+    return reconcile.assess_row_counts(stored.join(union_all(counted), "run_no").join(source_rows, "run_no")).select(
         *("run_no", "load_mode", "rows_migrated", "expected_rows", "target_rows", "count_ok"),
         *("source_rows", "source_difference"),
     )

@@ -24,14 +24,14 @@ _BOTH_SIDES = union(
 )
 
 VALIDATION_VERDICT = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT target_table, source_rows, target_rows, source_rows > 0 AND old[1] = source_rows AS baseline_ok,
            true AS extraction_ok, target_rows = source_rows AS load_ok,
            len(list_filter(list_zip(old, new), lambda p: p[1] = source_rows AND p[2] < target_rows))::INT
                AS new_null_columns,
            new_null_columns + (NOT load_ok)::INT AS hard_failures, if(hard_failures = 0, 'OK', 'FAILED') AS status
     FROM ({_BOTH_SIDES}))
-SELECT *, bool_and(status = 'OK') OVER () AS run_passed FROM judged"""
+SELECT *, bool_and(status = 'OK') OVER () AS run_passed FROM assessed"""
 
 _CHECKS = union(
     f"""SELECT '{name}', 'source_baseline', 1, 'row_count_between', NULL, count(*), NULL, count(*) > 0 FROM {source}

@@ -16,12 +16,19 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
+# A migration is made of many different jobs; the last three settings cut the fixed cost of each.
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. The library works with any other session too."""
-    builder = SparkSession.builder.appName("tableferry").config(
-        map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tableferry").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -53,6 +60,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a table, so that Spark plans the next step by its real size.
+
+    A checkpoint keeps the estimated size, and in a loop of joins those estimates multiply without end.
+    """
+    folder = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle."""
     jobs = list(jobs)

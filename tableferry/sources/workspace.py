@@ -13,11 +13,12 @@ from tableferry.sources.store import TableStore
 
 @dataclass(frozen=True)
 class Mark:
-    """The largest value of ``column`` loaded so far, as text, and the size of the target at that moment."""
+    """The largest value of ``column`` loaded so far, as text, with the target's size and its rules' digest."""
 
     column: str
     value: str
     rows_in_target: int
+    rules_digest: str
 
 
 class Marks:
@@ -59,6 +60,10 @@ class Workspace:
         """A further set of tables inside the working folder, for example the target of a trial run."""
         return TableStore(self.spark, f"{self.folder}/{name}")
 
+    def progress(self, stream: str) -> str:
+        """Where a streaming job keeps its checkpoint."""
+        return f"{self.folder}/progress/{stream}"
+
     def record(self, report: str, run_id: int | str, rows: DataFrame) -> DataFrame:
         """Add one run to a report's JSON history. Recording a run again replaces only that run."""
         tagged = rows.selectExpr(f"{literal(run_id)} AS run_id", "*")

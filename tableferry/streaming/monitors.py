@@ -49,7 +49,8 @@ def watch_quality(
         return aggregate(rows, [key], *(f"{known.get(name, '0L')} AS {ident(name)}" for name in counters))
 
     def any_of(severity: str) -> str:
-        return " OR ".join([f"sum({ident(check.name)}) > 0" for check in checks if check.severity == severity] or ["false"])
+        found = [f"sum({ident(check.name)}) > 0" for check in checks if check.severity == severity]
+        return " OR ".join(found) or "false"
 
     def store_batch(batch: DataFrame, label: str) -> None:
         conditions = {check.name: f"count_if({check.condition})" for check in checks if check.condition}

@@ -22,10 +22,11 @@ PERSONAL = ["kim@example.org", " KIM@example.org\t", "write to kim@example.org",
 PERSONAL += ["5550100199", "2024-01-02", "2024-01-02@example.org", "٠٠٠-١٢-٣٤٥٦"]
 
 # The second of these times does not exist on clocks in New York.
-TIMES = [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 12, 0, 0, 0, 500), datetime(1969, 12, 31)]
-TIMES += [datetime(2024, 3, 11, 23, 59, 59, 120000)]
+TIMES = [datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 12, 0, 0, 0, 500)]
+TIMES += [datetime(1969, 12, 31), datetime(2024, 3, 11, 23, 59, 59, 120000)]
 TIME_TEXTS = ["2024-03-10T02:30:00", " 2024-02-29 23:59:59.5 ", "2023-02-29 00:00:00", "2024-01-01 24:00:00", None, ""]
-TIME_TEXTS += ["1710037800123456789", "171003780012345678", "2024-01-01", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00\n"]
+TIME_TEXTS += ["1710037800123456789", "171003780012345678", "2024-01-01"]
+TIME_TEXTS += ["2024-01-01T00:00:00Z", "2024-01-01 00:00:00\n"]
 NAMES = ["id", "dob", "Pat DOB", "patient_dob", "e-mail", "größe", "a.b", "zip", "dx_nm", "npi", "NAME", "x`y"]
 TYPES = ["int(11)", " Date ", "NUMERIC( 12 , 4 )", "timestamp(6) with time zone", "POINT", "LineString", "varchar(max)"]
 TYPES += ["signed \t integer", "ENUM('a(1)','b')", "NVARCHAR2(9)", "FLOAT(24)", "float8", "bit", "jsonb", ""]
@@ -105,7 +106,8 @@ def _catalog(rng: random.Random):
             for name in rng.sample(NAMES, 4):
                 parent = rng.choice([*tables, "gone", *[None] * 12]), rng.choice([*NAMES[:4], None])
                 samples = rng.choice([None, [], rng.choices(PERSONAL + BLANKS, k=14)])
-                yield db_name, table, name, rng.randint(1, 3), rng.choice(TYPES), True, name == "id", "'x'", *parent, samples
+                declared = rng.randint(1, 3), rng.choice(TYPES), True, name == "id", "'x'"
+                yield db_name, table, name, *declared, *parent, samples
 
 
 def _proposals(rng: random.Random, catalog: list[tuple]):
@@ -125,7 +127,8 @@ def _decisions(rng: random.Random, proposals: list[tuple]) -> list[tuple]:
     prompts = [proposal[0] for proposal in proposals if proposal[1] != "core"]
     words, edits = ["approve", "override", "override", "Override", "", None], [*BLANKS, "key", " new\t"]
     debated = [*prompts, *prompts[:2] * 30, "unknown"]
-    return _rows(rng, rng.sample(range(-(10**5), 10**6), 200), debated, words, PROSE[:-1], edits, RULE_TEXTS, edits, TIMES)
+    decision_ids = rng.sample(range(-(10**5), 10**6), 200)
+    return _rows(rng, decision_ids, debated, words, PROSE[:-1], edits, RULE_TEXTS, edits, TIMES)
 
 
 def _response(rng: random.Random) -> str | None:

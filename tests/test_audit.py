@@ -73,7 +73,8 @@ def test_a_log_cut_short_shows_against_its_saved_heads(table):
     whole, cut, gone = (chain_of(name, number, 10) for number, name in enumerate(["whole", "cut", "gone"]))
     heads = audit.chain_heads(log_of(table, whole + cut + gone))
     verdicts = audit.verify_chains(log_of(table, whole + cut[:3]), heads)
-    assert_same_rows(verdicts, [("whole", 5, True, None, None), ("cut", 3, False, 4, "head"), ("gone", 0, False, 1, "head")])
+    expected = [("whole", 5, True, None, None), ("cut", 3, False, 4, "head"), ("gone", 0, False, 1, "head")]
+    assert_same_rows(verdicts, expected)
 
 
 def test_appending_in_passes_gives_the_same_intact_chains_and_keeps_old_entries(spark, table, workspace):

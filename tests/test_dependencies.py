@@ -96,7 +96,7 @@ def test_required_tables(table, links, graphs, task_limit):
 
 
 def test_a_very_long_chain_and_ring(spark):
-    chain = spark.range(5000).selectExpr("'chain' AS db_name", "'t' || id AS table_name", "'t' || (id - 1) AS ref_table")
+    chain = spark.range(5000).selectExpr("'chain' db_name", "'t' || id table_name", "'t' || (id - 1) ref_table")
     ring = spark.range(5000).selectExpr("'ring'", "'t' || id", "'t' || ((id + 1) % 5000)")
     levels = dependencies.load_waves(chain.union(ring)).groupBy("db_name").max("load_level")
     assert_same_rows(levels, [("chain", 4999), ("ring", None)])

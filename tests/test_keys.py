@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, data_dir, duckdb_over
 
 def test_what_makes_a_key(table):
     rows = [("1", "1", "1", "a"), (" 1", "\t", None, "A")]
-    tables = {"t": table(rows, "padded STRING, blank STRING, missing STRING, cased STRING"), "empty": table([], "id INT")}
+    layout = "padded STRING, blank STRING, missing STRING, cased STRING"
+    tables = {"t": table(rows, layout), "empty": table([], "id INT")}
     verdicts = keys.verify_keys(tables).select("column_name", "is_key")
     assert_same_rows(verdicts, [("padded", True), ("blank", False), ("missing", False), ("cased", True), ("id", False)])
 

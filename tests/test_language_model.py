@@ -7,7 +7,7 @@ import pytest
 
 from tableferry.operators import dictionary, language_model, narratives, proposals, review
 from tableferry.operators.rules import Rule, check_rules
-from tableferry.queries import lineage, mappings
+from tableferry.queries import lineage, lineage_sql, mappings
 from tableferry.sources.files import read_table
 from tests.support import assert_same_rows, data_dir, duckdb_over, proposals_of
 
@@ -49,7 +49,8 @@ def test_a_model_sees_the_context_and_bad_answers_go_to_review(departments):
             return "Sorry, no idea."
         texts = dict.fromkeys(["inferred_meaning", "transformation_rule", "null_handling"], "text")
         related = column["referred_by"] + column["sibling_columns"]
-        return json.dumps({**texts, "target_column": column.get("refers_to", ""), "edge_cases": related, "confidence": 90})
+        parent = column.get("refers_to", "")
+        return json.dumps({**texts, "target_column": parent, "edge_cases": related, "confidence": 90})
 
     proposed = proposals.propose_mappings(departments, model)
     assert_same_rows(
@@ -104,15 +105,24 @@ def test_prose_falls_back_to_the_facts_where_the_model_fails(spark):
     assert overviews["broken"].overview.startswith("Table broken of db has 1 migrated column")
 
 
-def test_every_documented_table_gets_an_overview_and_a_page(spark, awkward_dir):
-    entries = lineage.build_data_dictionary(spark, awkward_dir).groupBy("db_name", "source_table").count().collect()
-    overviews = lineage.write_table_overviews(spark, awkward_dir)
-    assert_same_rows(overviews.select("db_name", "table_name", "column_count"), entries)
-
-    pages = lineage.render_dictionary_pages(spark, awkward_dir).collect()
-    lines = {page[:2]: [line for line in page.page.split("\n") if line.startswith("|")] for page in pages}
-    assert_same_rows([(*name, len(rows) - 2) for name, rows in lines.items()], entries)
-    assert len({line.count(" | ") for rows in lines.values() for line in rows}) == 1
+def test_every_table_gets_an_overview_and_every_undescribed_column_a_sentence(spark, awkward_dir):
+    entries = duckdb_over(awkward_dir).sql(lineage_sql.DATA_DICTIONARY)
+    tables = entries.aggregate("db_name, source_table, count(DISTINCT target_column)").fetchall()
+    texts = lineage.write_table_overviews(spark, awkward_dir)
+    stated_width = "int(regexp_extract(text, 'has ([0-9]+) migrated', 1))"
+    assert_same_rows(texts.where("kind = 'table_overview'").selectExpr("db_name", "table_name", stated_width), tables)
+    undescribed = entries.filter("coalesce(inferred_meaning, '') = ''").project("prompt_id").fetchall()
+    assert_same_rows(texts.where("kind = 'column_description' AND text != ''").select("prompt_id"), undescribed)
+
+
+def test_markdown_has_one_well_formed_line_per_entry(spark, awkward_dir):
+    entries = duckdb_over(awkward_dir).sql(lineage_sql.DATA_DICTIONARY)
+    document = "\n".join(row.markdown for row in lineage.render_dictionary(spark, awkward_dir).collect())
+    sections = [section.split("\n") for section in document.split("\n## ")[1:]]
+    grids = {lines[0]: [line for line in lines if line.startswith("|")] for lines in sections}
+    expected = entries.aggregate("db_name || '.' || source_table, count(*)").fetchall()
+    assert_same_rows([(name, len(grid) - 2) for name, grid in grids.items()], expected)
+    assert len({line.count(" | ") for grid in grids.values() for line in grid}) == 1
 
 
 def test_missing_inputs_leave_gaps_in_the_dictionary(spark, tmp_path):

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, data_dir, decisions_of, duckdb_over,
 
 
 def area_under_curve(scores: dict, outcomes: dict) -> float:
-    positive, negative = (np.array([scores[key] for key in outcomes if outcomes[key] is side]) for side in (True, False))
+    positive, negative = (np.array([scores[k] for k in outcomes if outcomes[k] is side]) for side in (True, False))
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 

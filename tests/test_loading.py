@@ -75,6 +75,14 @@ def test_a_mark_is_not_trusted_without_its_table_or_for_another_cursor(source, p
     assert elsewhere.load(source({9: 1, 10: 1}), projection, cursor="id")[1:4] == ("incremental", 1, 3)
 
 
+def test_appending_under_changed_rules_is_pointed_out_until_a_full_reload(source, projection, workspace):
+    loader, rows = Loader(workspace.store(), workspace.marks), source({1: 1})
+    loader.load(rows, projection)
+    changed = bind_rules("t", rows, [Rule("id", "key", "-id"), RULES[1]])
+    notes = [loader.load(rows, changed, full_reload).note for full_reload in (False, False, True, False)]
+    assert [note is not None for note in notes] == [True, True, False, False]
+
+
 def test_the_mark_reaches_the_scan_and_a_load_has_no_shuffle(source, projection, workspace, monkeypatch):
     stored, target, plans = workspace.tables.replace("source", source({1: 1})), workspace.store(), []
     loader = Loader(target, workspace.marks)
@@ -96,8 +104,9 @@ def test_the_mark_reaches_the_scan_and_a_load_has_no_shuffle(source, projection,
 def test_a_refused_run_leaves_no_table_and_no_mark(source, workspace, child_logic, violations, selection, refusal):
     rows, target = workspace.tables.replace("source", source({1: 1, 2: 2})), workspace.store()
     rule_set = RuleSet({"parent": RULES, "child": [Rule("id", "key", child_logic)]}, violations)
+    order = ["parent", "child"]
     with pytest.raises(refusal):
-        migrate_tables({"parent": rows, "child": rows}, rule_set, ["parent", "child"], target, workspace, selection=selection)
+        migrate_tables(dict.fromkeys(order, rows), rule_set, order, target, workspace, selection=selection)
     assert target.table_names() == [] and workspace.marks.get("parent") is None
 
 
@@ -135,7 +144,8 @@ def test_a_merge_rewrites_only_files_with_outdated_rows(table, workspace):
 
     changes = table([(2, "first", 1), (2, None, 2), (2, None, 2), (3, "late", 3), (5, "new", 4)], layout)
     merge_changes(store, "t", changes, "key", ["version"])
-    assert_same_rows(store.read("t"), [(1, "old", None), (2, None, 2), (3, "newer", 9), (4, "old", None), (5, "new", 4)])
+    expected = [(1, "old", None), (2, None, 2), (3, "newer", 9), (4, "old", None), (5, "new", 4)]
+    assert_same_rows(store.read("t"), expected)
     assert set(untouched) < set(store.read("t").inputFiles()) and before.count() == 4
 
     merged = store.snapshot("t")

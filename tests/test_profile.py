@@ -98,7 +98,8 @@ def folder(request):
 
 def test_estimated_cardinalities_are_close_and_miss_no_key(spark, folder):
     exact = duckdb_over(folder).sql(profiling_sql.SOURCE_PROFILE)
-    exact = {row[:2]: row[2:] for row in exact.project("table_name, column_name, row_count, null_count, cardinality").fetchall()}
+    exact = exact.project("table_name, column_name, row_count, null_count, cardinality")
+    exact = {row[:2]: row[2:] for row in exact.fetchall()}
     estimates = profiling.approx_cardinality(spark, folder).collect()
     assert {row[:2] for row in estimates} == set(exact)
     for row in estimates:

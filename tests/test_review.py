@@ -47,7 +47,8 @@ def test_a_hot_group_is_numbered_in_several_tasks(spark):
 
 def test_only_finished_databases_are_exported(spark, workspace):
     proposals = proposals_of(spark, {"done": 0.1}).union(proposals_of(spark, {"sure": 0.9, "open": 0.1}, "waiting"))
-    decisions = decisions_of(spark, ("done", "override", "why", "new"), ("open", "approve", ""), ("x", "approve", "why"))
+    forms = ("done", "override", "why", "new"), ("open", "approve", ""), ("x", "approve", "why")
+    decisions = decisions_of(spark, *forms)
     mapping.export_reviews(proposals, decisions, workspace)
     stored = workspace.tables.read
     assert_same_rows(stored(mapping.REVIEWED).select("target_column", "proposed_target_column"), [("new", "done")])
@@ -75,6 +76,7 @@ def test_recorded_decisions_are_checked_and_numbered(spark, workspace):
     mapping.record_decision(workspace, ["a"], "better", target_column="new")
     log = workspace.tables.read(mapping.DECISIONS)
     assert_same_rows(
-        log.select("decision_id", "prompt_id", "decision"), [(1, "a", "approve"), (2, "b", "approve"), (3, "a", "override")]
+        log.select("decision_id", "prompt_id", "decision"),
+        [(1, "a", "approve"), (2, "b", "approve"), (3, "a", "override")],
     )
     assert log.first().reviewed_at > datetime(2025, 1, 1)

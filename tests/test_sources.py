@@ -104,9 +104,17 @@ def test_values_survive_a_trip_through_a_database(table, database):
     database.execute('SELECT "MY NOTE" FROM "ORDER"')
 
 
+def test_timestamps_are_refused_rather_than_shifted_by_the_jvms_zone(spark, table, database):
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("Europe/London"))
+    with pytest.raises(MigrationError, match="UTC"):
+        database.replace("t", table([(datetime(2024, 10, 27, 1, 30),)], "at TIMESTAMP_NTZ"))
+
+
 def test_the_catalog_comes_from_the_database(database):
     database.execute("CREATE TABLE w_x (a INT NOT NULL, b CHAR(2) NOT NULL, PRIMARY KEY (a, b))")
-    database.execute("CREATE TABLE wax (p DECIMAL(9,2) DEFAULT 1.5, a INT, b CHAR(2), FOREIGN KEY (a, b) REFERENCES w_x)")
+    columns = "p DECIMAL(9,2) DEFAULT 1.5, a INT, b CHAR(2)"
+    database.execute(f"CREATE TABLE wax ({columns}, FOREIGN KEY (a, b) REFERENCES w_x)")
     assert_same_rows(
         database.catalog("db").drop("column_id", "db_name"),
         [

@@ -1,6 +1,6 @@
 """Every stream is stopped after each delivery, and made to replay its last micro-batch as after a crash."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -69,13 +69,14 @@ def test_daily_quality_adds_up_late_rows(table, workspace, stream):
     )
     assert_same_rows(
         workspace.tables.read(monitors.DAILY_QUALITY),
-        [(date(2024, 3, 1), 2, 1, 1, "error"), (date(2024, 3, 2), 2, 0, 2, "warn"), (date(2024, 3, 3), 1, 0, 0, "pass")],
+        [(days[0].date(), 2, 1, 1, "error"), (days[1].date(), 2, 0, 2, "warn"), (days[2].date(), 1, 0, 0, "pass")],
     )
 
 
 def test_review_state_follows_decision_ids_and_sets_rejected_forms_aside(spark, workspace, stream):
     proposals = proposals_of(spark, {"a": 0.1, "undecided": 0.1})
-    forms = [("a", "override", "first", "renamed"), ("a", "approve", " "), ("x", "approve", "why"), ("a", "approve", "last")]
+    rejected = ("a", "approve", " "), ("x", "approve", "why")
+    forms = ("a", "override", "first", "renamed"), *rejected, ("a", "approve", "last")
     decisions = decisions_of(spark, *forms)
     stream(
         lambda rows, progress: monitors.track_reviews(rows, proposals, workspace.tables, progress),

@@ -38,8 +38,8 @@ def test_which_row_count_a_load_has_to_meet(table):
         ("full", None, None, None, False),
     ]
     layout = "load_mode STRING, rows_migrated INT, rows_in_target INT, target_rows INT, wanted BOOLEAN"
-    judged = reconcile.judge_row_counts(table(loads, layout).selectExpr("*", "7 AS source_rows")).collect()
-    assert [row.count_ok for row in judged] == [row.wanted for row in judged]
+    assessed = reconcile.assess_row_counts(table(loads, layout).selectExpr("*", "7 AS source_rows")).collect()
+    assert [row.count_ok for row in assessed] == [row.wanted for row in assessed]
 
 
 def test_a_suite_takes_one_scan_and_no_check_stops_another(table, workspace):
@@ -60,7 +60,7 @@ def test_a_suite_takes_one_scan_and_no_check_stops_another(table, workspace):
     assert_same_rows(results.select("check_no", "unexpected_count", "success", "suite_success"), expected)
 
 
-def test_only_hard_failures_block_and_each_table_is_judged_by_itself(table, workspace):
+def test_only_hard_failures_block_and_each_table_is_assessed_by_itself(table, workspace):
     layout = "id INT, code STRING"
     source, keyless = table([(1, "a"), (2, "b")], layout), table([(None, "a"), (2, "b")], layout)
     unreadable = workspace.tables.replace("t", source).selectExpr("IF(id = 2, raise_error('no'), id) AS id", "code")
@@ -112,7 +112,8 @@ def test_a_failed_reload_is_restored_from_the_snapshot_not_the_source(table, wor
 
 def test_rows_that_do_not_convert_are_quarantined_with_their_text(table, workspace):
     store = workspace.store()
-    retype_table(table([(" 7 ", "a"), ("", "b"), ("seven", "c")], "id STRING, name STRING"), {"id": parse_integer}, store, "t")
+    texts = table([(" 7 ", "a"), ("", "b"), ("seven", "c")], "id STRING, name STRING")
+    retype_table(texts, {"id": parse_integer}, store, "t")
     assert_same_rows(store.read("t"), [(7, "a"), (None, "b")])
     assert_same_rows(store.read("t_quarantine"), [(None, "c", ("seven", "c"), ["id"])])
     assert_same_rows(store.read("t_failures"), [("id", 1)])
