@@ -1,6 +1,9 @@
 """Small DataFrame helpers shared by all operators."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+from itertools import batched
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MissingTable
+from tableferry.functions.sql import ident
+from tableferry.session import materialize, side_by_side
 
+T = TypeVar("T")
 Tables = Mapping[str, DataFrame]
 
+TABLES_PER_PLAN = 8
+
 
 def session_of(tables: Tables) -> SparkSession:
     if not tables:
@@ -24,6 +32,19 @@ def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFram
     return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to at most one row of ``facts`` per key.
+
+    Adaptive execution broadcasts the facts if they turn out small, and otherwise splits hot keys over
+    several tasks. It can split only if both sides come straight from a shuffle, which facts that were
+    just grouped by the same keys do not. Joining on the keys as one struct gives them that shuffle.
+    Null matches null.
+    """
+    key = f"struct({', '.join(map(ident, keys))})"
+    wrapped = facts.selectExpr(f"{key} AS _key", *(ident(name) for name in facts.columns if name not in keys))
+    return rows.join(wrapped, F.expr(f"{key} = _key"), how).drop("_key")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name, pairwise, which keeps the plan shallow for hundreds of tables."""
     frames = list(frames)
@@ -33,6 +54,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
+def in_table_groups(
+    spark: SparkSession, tables: Mapping[str, T], query: Callable[[dict[str, T]], DataFrame]
+) -> DataFrame:
+    """Run a per-table ``query`` on a few tables at a time; one plan over hundreds takes longer to plan than to run."""
+    if len(tables) <= TABLES_PER_PLAN:
+        return query(dict(tables))
+
+    def run(group: Iterable[tuple[str, T]]) -> DataFrame:
+        return materialize(query(dict(group)))
+
+    return union_all(side_by_side(spark, (partial(run, group) for group in batched(tables.items(), TABLES_PER_PLAN))))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of metadata such as rule lists and load results. Reading it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
+from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
 from tableferry.functions.sql import ident, literal
 from tableferry.operators.keys import discover_foreign_keys, discover_primary_keys
 
@@ -50,7 +50,7 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
     """The child rows whose non-null value has no parent. They are joined only to the few missing values."""
-    return child.join(missing_parents(child, column, parent, parent_column), [column], "left_semi")
+    return lookup(child, missing_parents(child, column, parent, parent_column), [column], "left_semi")
 
 
 def generate_tests(tables: Tables, declared_keys: Mapping[str, Sequence[str]] | None = None) -> list[DataTest]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.frames import aggregate
+from tableferry.frames import aggregate, lookup
 from tableferry.operators import large_graphs, small_graphs
 from tableferry.session import checkpoint
 
@@ -32,8 +32,8 @@ def _solve(catalog: DataFrame, in_task: Callable, by_joins: Callable, columns: s
     large = links.groupBy("db_name").count().where(f"count > {task_limit}").select("db_name")
     if large.isEmpty():
         return solve_small(links)
-    small_answers = solve_small(links.join(large, "db_name", "left_anti"))
-    return small_answers.unionByName(by_joins(links.join(large, "db_name", "left_semi")))
+    small_answers = solve_small(lookup(links, large, ["db_name"], "left_anti"))
+    return small_answers.unionByName(by_joins(lookup(links, large, ["db_name"], "left_semi")))
 
 
 def _placements(catalog: DataFrame, task_limit: int) -> DataFrame:
@@ -45,14 +45,14 @@ def load_order(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Number each database's tables, parents first and otherwise by name. Null on and below a cycle."""
     placed = _placements(catalog, task_limit)
     databases = aggregate(placed, ["db_name"], "count(load_position) = count(*) AS order_complete")
-    return placed.drop("load_level").join(databases, "db_name")
+    return lookup(placed.drop("load_level"), databases, ["db_name"])
 
 
 def load_waves(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """Put each table one level above its highest parent. The tables of a level can load side by side."""
     placed = _placements(catalog, task_limit)
-    waves = aggregate(placed, ["db_name", "load_level"], "count(*) AS wave_size")
-    return placed.join(waves, ["db_name", "load_level"], "left").selectExpr(
+    waves = aggregate(placed, ["db_name", "load_level"], "nullif(count(load_level), 0) AS wave_size")
+    return lookup(placed, waves, ["db_name", "load_level"]).selectExpr(
         "db_name", "table_name", "load_level", "load_level IS NOT NULL AS is_resolved", "wave_size"
     )
 
@@ -73,4 +73,4 @@ def parent_links(catalog: DataFrame) -> DataFrame:
     """One row per table and direct parent."""
     links = catalog.where("ref_table != table_name").selectExpr("db_name", "table_name", "ref_table AS parent_table")
     known = catalog.selectExpr("db_name", "table_name AS parent_table").distinct()
-    return links.distinct().join(known, ["db_name", "parent_table"], "left_semi")
+    return lookup(links.distinct(), known, ["db_name", "parent_table"], "left_semi")

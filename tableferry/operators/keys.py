@@ -4,23 +4,20 @@ A value is present unless it is null, empty or only white space. Present values
 untrimmed, and as text where the types differ: ``7`` is neither ``'007'`` nor ``' 7'``.
 """
 
+import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType, StructField
 
-from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
-from tableferry.functions.sql import ident, literal
+from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
+from tableferry.functions.sql import ident
 from tableferry.functions.text import as_text, is_present
 from tableferry.operators.profile import COLUMN, column_statistics
 from tableferry.operators.sketches import MERGE_GROUP, estimate_cardinality
 
-# The columns of this many pairs fit into the bits of one integer.
-_PAIRS_PER_SHUFFLE = 31
-
 # With 2,500 sampled values, the standard error of a share is at most 0.01.
 _THETA_PRECISION = 15
 _ENOUGH_SAMPLED_VALUES = 2_500
@@ -138,32 +135,38 @@ def _columns_of(links: Iterable[Link]) -> list[TableColumn]:
     return sorted({column for link in links for column in link})
 
 
-def _names(link: Link) -> str:
-    return f"{literal(str(link.child))} AS child, {literal(str(link.parent))} AS parent"
-
-
 def verify_inclusion(tables: Tables, links: Sequence[Link]) -> DataFrame:
     """For each link, the child's distinct values and how many of them the parent lacks.
 
-    There is no join. Each value is reduced to a bit set of the columns that hold it, so all links
+    Values are never joined. Each is reduced to a bit set of the columns that hold it, so all links
     share one shuffle, a column is read once however many links use it, and hot keys collapse early.
     """
-    layout = "child STRING, parent STRING, child_values BIGINT, missing_values BIGINT"
-    results = [_count_missing(tables, group) for group in batched(links, _PAIRS_PER_SHUFFLE)]
-    counts = union_all(results or [local_frame(session_of(tables), [], layout)])
+    spark, columns = session_of(tables), _columns_of(links)
+    numbers = {column: number for number, column in enumerate(columns)}
+    rows = {(str(child), str(parent), numbers[child], numbers[parent]) for child, parent in links}
+    asked = local_frame(spark, rows, "child STRING, parent STRING, child_no INT, parent_no INT")
+    if links:
+        overlaps = _overlaps(tables, columns)
+    else:
+        overlaps = local_frame(spark, [], "holders ARRAY<INT>, value_count BIGINT")
+    counts = aggregate(
+        asked.join(overlaps.selectExpr("*", "explode_outer(holders) AS child_no"), "child_no", "left"),
+        ["child", "parent"],
+        "coalesce(sum(value_count), 0) AS child_values",
+        "coalesce(sum(IF(array_contains(holders, parent_no), 0, value_count)), 0) AS missing_values",
+    )
     return counts.selectExpr("*", "child_values > 0 AND missing_values = 0 AS is_included")
 
 
-def _count_missing(tables: Tables, links: Sequence[Link]) -> DataFrame:
-    columns = _columns_of(links)
-    holders = aggregate(_comparable_values(tables, columns), ["value"], "bit_or(shiftleft(1L, column_no)) AS holders")
-    held = {column: f"getbit(holders, {number}) = 1" for number, column in enumerate(columns)}
-    counts = ", ".join(
-        f"struct({_names(link)}, count_if({held[link.child]}) AS child_values,"
-        f" count_if({held[link.child]} AND NOT {held[link.parent]}) AS missing_values)"
-        for link in links
+def _overlaps(tables: Tables, columns: Sequence[TableColumn]) -> DataFrame:
+    """How many distinct values occur in exactly the columns listed in ``holders``."""
+    words = ", ".join(
+        f"bit_or(IF(column_no DIV 64 = {word}, shiftleft(1L, column_no % 64), 0L))"
+        for word in range(math.ceil(len(columns) / 64))
     )
-    return holders.selectExpr(f"array({counts}) AS links").selectExpr("inline(links)")
+    values = aggregate(_comparable_values(tables, columns), ["value"], f"array({words}) AS bits")
+    holders = f"filter(sequence(0, {len(columns) - 1}), n -> getbit(bits[int(n DIV 64)], n % 64) = 1) AS holders"
+    return aggregate(values, ["bits"], "count(*) AS value_count").selectExpr(holders, "value_count")
 
 
 def estimate_inclusion(tables: Tables, links: Sequence[Link], precision: int = _THETA_PRECISION) -> DataFrame:
@@ -241,14 +244,11 @@ def declared_foreign_keys(catalog: DataFrame) -> DataFrame:
     known_columns = catalog.selectExpr(
         "db_name", "table_name AS to_table", "column_name AS to_column", "is_primary_key"
     )
-    return (
-        edges.join(known_tables, ["db_name", "to_table"], "left")
-        .join(known_columns, ["db_name", "to_table", "to_column"], "left")
-        .selectExpr(
-            *edges.columns,
-            "to_table = from_table AS is_self",
-            "has_table IS NOT NULL AS table_known",
-            "is_primary_key IS NOT NULL AS column_known",
-            "coalesce(is_primary_key, false) AS refers_to_key",
-        )
+    with_table = lookup(edges, known_tables, ["db_name", "to_table"])
+    return lookup(with_table, known_columns, ["db_name", "to_table", "to_column"]).selectExpr(
+        *edges.columns,
+        "to_table = from_table AS is_self",
+        "has_table IS NOT NULL AS table_known",
+        "is_primary_key IS NOT NULL AS column_known",
+        "coalesce(is_primary_key, false) AS refers_to_key",
     )

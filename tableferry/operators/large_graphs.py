@@ -9,7 +9,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, union_all
+from tableferry.frames import aggregate, lookup, union_all
 from tableferry.operators.ordering import number_rows
 from tableferry.session import materialize
 
@@ -22,7 +22,8 @@ def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
 
 
 def _edges(links: DataFrame) -> DataFrame:
-    return materialize(links.where("ref_table != table_name").join(_as_parent(links).distinct(), PARENT, "left_semi"))
+    known = _as_parent(links).distinct()
+    return materialize(lookup(links.where("ref_table != table_name"), known, PARENT, "left_semi"))
 
 
 def _levels(links: DataFrame, edges: DataFrame) -> DataFrame:
@@ -102,4 +103,4 @@ def cycles(links: DataFrame) -> DataFrame:
         edges = alike.where("above != below").select(*NODE, "ref_table")
     members = aggregate(union_all(inside), [*NODE, "group_name"], "count(*) AS parents_in_group")
     sizes = aggregate(members, ["db_name", "group_name"], "count(*) AS group_size")
-    return members.join(sizes, ["db_name", "group_name"]).select(*NODE, "group_name", "group_size", "parents_in_group")
+    return lookup(members, sizes, ["db_name", "group_name"])

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import literal
 from tableferry.operators.review import CONFIDENCE_THRESHOLD
 from tableferry.session import checkpoint
@@ -54,7 +54,7 @@ def suggest_target_names(settled: DataFrame, columns: DataFrame) -> DataFrame:
     words = names.selectExpr("name", f"posexplode_outer({_words('name')}) AS (position, word)")
     readings = "sort_array(collect_list(struct(position, coalesce(reading, word) AS reading))).reading"
     translated = aggregate(
-        words.join(glossary, "word", "left"),
+        lookup(words, glossary, ["word"]),
         ["name"],
         f"IF(count(reading) > 0, array_join({readings}, '_'), name) AS translation",
         "min(coalesce(trust, 0D)) AS weakest_word",
@@ -62,7 +62,7 @@ def suggest_target_names(settled: DataFrame, columns: DataFrame) -> DataFrame:
     suggestions = translated.join(_usual_reading(pairs, "name", "target"), "name", "left").selectExpr(
         "name", "coalesce(target, translation) AS suggested_target", "coalesce(trust, weakest_word) AS score"
     )
-    return asked.join(suggestions, "name").drop("name")
+    return lookup(asked, suggestions, ["name"]).drop("name")
 
 
 def _rule_shape() -> str:

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, local_frame
+from tableferry.frames import aggregate, local_frame, lookup
 from tableferry.functions.casts import REFUSED_TYPES
 from tableferry.functions.sql import literal, names_where, rate
 from tableferry.functions.text import is_present, stripped
@@ -124,7 +124,7 @@ def review_gate(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) ->
 def with_readiness(mappings: DataFrame, name: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Add a flag that is true where no mapping of the same database is pending."""
     waiting = mappings.where(_is_pending(threshold)).selectExpr("db_name", "true AS is_waiting").distinct()
-    flagged = mappings.join(waiting, "db_name", "left")
+    flagged = lookup(mappings, waiting, ["db_name"])
     return flagged.selectExpr("* EXCEPT (is_waiting)", f"is_waiting IS NULL AS {name}")
 
 
@@ -245,21 +245,15 @@ def rule_problems(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
         "unknown_column": "is_known IS NULL",
         "duplicate_target": "target != '' AND uses > 1",
     }
-    return (
-        rules.join(as_source_columns(catalog, "true AS is_known"), SOURCE_COLUMN, "left")
-        .join(repeated, target, "left")
-        .selectExpr("prompt_id", f"explode({names_where(problems)}) AS problem", *SOURCE_COLUMN)
-    )
+    known = lookup(rules, as_source_columns(catalog, "true AS is_known"), SOURCE_COLUMN)
+    found = f"explode({names_where(problems)}) AS problem"
+    return lookup(known, repeated, target).selectExpr("prompt_id", found, *SOURCE_COLUMN)
 
 
 def key_rename_conflicts(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Foreign keys whose two ends get different names, and so would get no relationship test."""
     targets = latest_mappings(mappings, "target_column").where("target_column != ''")
     child, parent = ["db_name", "table_name", "column_name"], ["db_name", "ref_table", "ref_column"]
-    return (
-        catalog.where("ref_table != table_name")
-        .join(targets.toDF(*child, "child_target"), child)
-        .join(targets.toDF(*parent, "parent_target"), parent)
-        .where("child_target != parent_target")
-        .select(*child, "ref_table", "ref_column", "child_target", "parent_target")
-    )
+    keys = catalog.where("ref_table != table_name").join(targets.toDF(*child, "child_target"), child)
+    conflicts = lookup(keys, targets.toDF(*parent, "parent_target"), parent).where("child_target != parent_target")
+    return conflicts.select(*child, "ref_table", "ref_column", "child_target", "parent_target")

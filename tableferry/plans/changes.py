@@ -35,6 +35,7 @@ def merge_changes(store: TableStore, table: str, changes: DataFrame, key: str, v
 
     Only keys and versions are read to find the files that hold outdated rows, and only those files are
     written anew. Older and repeated changes find nothing to do. Readers see all of a merge or none.
+    Every change must have a key.
     """
     latest = latest_per_key(changes, [key], version)
     if not store.exists(table):

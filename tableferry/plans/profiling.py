@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import Tables, aggregate
+from tableferry.frames import Tables, aggregate, in_table_groups
 from tableferry.functions.sql import literal
 from tableferry.operators import keys, pii, profile
 from tableferry.operators.profile import COLUMN
@@ -59,7 +59,8 @@ def profile_database(
     source: Tables, db_name: str, workspace: Workspace, catalog: DataFrame | None = None, collation: str | None = None
 ) -> DataFrame:
     """Store the profile, the declared foreign keys and the sensitive columns by table; return the profile."""
-    stored = workspace.tables.replace(PROFILE, profile_tables(source, db_name, catalog, collation), label=db_name)
+    columns = in_table_groups(workspace.spark, source, lambda group: profile_tables(group, db_name, catalog, collation))
+    stored = workspace.tables.replace(PROFILE, columns, label=db_name)
     workspace.tables.replace_all(
         {"foreign_keys": keys.declared_foreign_keys(stored), "sensitive_tables": pii.sensitive_tables(stored)}
     )

@@ -44,7 +44,7 @@ def test_inclusion_compares_as_text_and_needs_a_value(table):
     )
 
 
-def test_inclusion_of_more_columns_than_one_bit_set_holds(spark):
+def test_inclusion_of_more_columns_than_an_integer_has_bits(spark):
     tables = {"t": spark.range(100).selectExpr(*(f"id + {n * n} AS c{n}" for n in range(80)))}
     links = [Link.between(f"t.c{n}", f"t.c{n + 1}") for n in range(0, 80, 2)]
     missing = keys.verify_inclusion(tables, links).select("child", "missing_values")

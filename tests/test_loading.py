@@ -152,6 +152,10 @@ def test_a_merge_rewrites_only_files_with_outdated_rows(table, workspace):
     merge_changes(store, "t", changes, "key", ["version"])
     assert store.snapshot("t") == merged
 
+    files = set(store.read("t").inputFiles())
+    merge_changes(store, "t", table([(6, "only new keys", 5)], layout), "key", ["version"])
+    assert files < set(store.read("t").inputFiles()) and store.count("t") == 6
+
 
 def test_a_merge_that_stops_leaves_the_target_readable(table, workspace, monkeypatch):
     layout, store = "key INT, version INT", workspace.store()

@@ -1,6 +1,7 @@
 import pytest
 
 from tableferry.errors import MissingTable
+from tableferry.frames import TABLES_PER_PLAN
 from tableferry.operators import pii, profile, sketches
 from tableferry.plans.profiling import profile_database
 from tableferry.queries import profiling, profiling_sql
@@ -70,6 +71,12 @@ def test_the_stored_profile_has_samples_counts_keys_and_flags(spark, workspace):
     assert_same_rows(sensitive, [("dept_master", ["dept_nm"]), ("prv_tbl", ["prv_nm", "npi_num"])])
 
 
+def test_a_database_of_many_tables_is_profiled_in_groups(spark, workspace):
+    source = {f"t{size}": spark.range(size) for size in range(TABLES_PER_PLAN + 2)}
+    counts = profile_database(source, "db", workspace).select("table_name", "cardinality")
+    assert_same_rows(counts, [(table, size) for size, table in enumerate(source)])
+
+
 def test_a_source_without_tables_is_an_error(spark, workspace, tmp_path):
     with pytest.raises(MissingTable):
         read_tables(spark, str(tmp_path))
