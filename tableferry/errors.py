@@ -2,6 +2,12 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What a failed Spark job raises in Python.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
 
 class MigrationError(Exception):
     """Base of every refusal; the message says what to correct."""

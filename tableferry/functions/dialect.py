@@ -12,12 +12,12 @@ from pyspark.sql.types import DataType
 from tableferry.errors import UnsupportedSql
 from tableferry.functions.casts import convert, to_integer
 
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_QUOTED = r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _PIECES = re.compile(rf"{_QUOTED}|--[^\r\n]*|/\*.*?\*/|\w+|.", re.DOTALL)
 _WHOLE_SELECT = re.compile(r"SELECT\b(.*?)(?:\bFROM\s+[\w.`]+)?\s*;?", re.DOTALL | re.IGNORECASE)
 
-# Words by which an expression could reach beyond its row: into other tables, the JVM or the settings.
-_REACHING_WORDS = {"SELECT", "TABLE", "IDENTIFIER", "REFLECT", "TRY_REFLECT", "JAVA_METHOD"}
+# Ways to call into the JVM or read settings. They are sought in quotes too, so no quoting can hide them.
+_ESCAPES = re.compile(r"(?:reflect|java_method|\bidentifier)[`\s]*(?:\(|/\*|--)|\$\{", re.IGNORECASE)
 _NARROW_INTEGERS = {"TINYINT", "SMALLINT"}
 
 
@@ -32,13 +32,11 @@ def to_spark_sql(logic: str, column_types: Mapping[str, DataType]) -> str:
     text = without_comments(logic)
     if statement := _WHOLE_SELECT.fullmatch(text):
         text = statement[1]
-    if "${" in text:
-        raise UnsupportedSql("a rule may not read settings")
+    if _ESCAPES.search(text):
+        raise UnsupportedSql("a rule may not call into the JVM or read settings")
 
     levels: list[list[str]] = [[]]
     for piece in _PIECES.findall(text):
-        if piece.upper() in _REACHING_WORDS:
-            raise UnsupportedSql(f"a rule may use only its own row, not {piece.upper()}")
         if piece == "(":
             levels.append([])
         elif piece == ")" and len(levels) > 1:

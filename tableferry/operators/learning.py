@@ -99,4 +99,4 @@ def predict_override_risk(history: DataFrame, mappings: DataFrame) -> DataFrame:
         f"coalesce(try_element_at(CAST(map({by_shape}) AS MAP<INT, DOUBLE>), {_rule_shape()}), 0D)",
         *(f"{literal(weight)} * {value}" for weight, value in zip(weights[_SHAPE_SLOTS:], _MEASURES.values())),
     ]
-    return mappings.selectExpr("*", f"1 / (1 + exp(-({' + '.join(terms)}))) AS risk")
+    return mappings.selectExpr("*", f"round(1 / (1 + exp(-({' + '.join(terms)}))), 6) AS risk")

@@ -3,26 +3,21 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from operator import itemgetter
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.errors import RuleError, UnsupportedSql
-from tableferry.frames import Tables, aggregate, local_frame, session_of
+from tableferry.errors import JOB_ERRORS, RuleError, UnsupportedSql
 from tableferry.functions.dialect import to_spark_sql, without_comments
-from tableferry.functions.sql import ident
-from tableferry.operators.profile import COLUMN, column_statistics
 from tableferry.operators.review import PROPOSAL_ORDER
-from tableferry.session import checkpoint, side_by_side
+from tableferry.session import side_by_side
 
-# SQLSTATE classes of errors that a value causes, as opposed to those of the cluster or its storage.
-_DATA_ERRORS = ("22", "P0")
 _STORABLE = {T.NullType(): "string", T.TimestampType(): "timestamp_ntz"}
 
 
@@ -58,8 +53,9 @@ def collect_rules(stored: DataFrame, db_name: str, tables: Iterable[str]) -> dic
     wanted = stored.where((F.col("db_name") == db_name) & F.col("source_table").isin(list(tables)))
     rows = wanted.selectExpr("source_table", "source_column", "target_column", logic, "prompt_id", *order).collect()
     by_table: dict[str, list[Rule]] = {}
-    for row in sorted(rows, key=lambda row: row[5:]):
-        by_table.setdefault(row.source_table, []).append(Rule(*row[1:5]))
+    for row in sorted(rows, key=itemgetter(*order)):
+        rule = Rule(row.source_column, row.target_column, row[logic], row.prompt_id)
+        by_table.setdefault(row.source_table, []).append(rule)
     return by_table
 
 
@@ -103,18 +99,18 @@ class Projection:
         return [f"{self.table}: {rule}: {reason}" for rule, reason in reasons.items()]
 
     def failures_on(self, source: DataFrame) -> dict[Rule, str]:
-        """Evaluate each rule alone, to learn which of them fail on the actual values."""
+        """Evaluate each rule alone, to learn which fail on the actual values. Raises if the source itself does."""
 
         def failure(value: Column) -> str | None:
             try:
-                source.alias(self.table).select(value.alias("value")).write.save(format="noop", mode="append")
-            except PySparkException as error:
-                if not (error.getSqlState() or "").startswith(_DATA_ERRORS):
-                    raise
+                _compute(source.alias(self.table).select(value.alias("value")))
+            except JOB_ERRORS as error:
                 # The message itself would quote the offending value, which may be personal data.
-                return f"it fails on some rows with {error.getCondition()}"
+                condition = error.getCondition() if isinstance(error, PySparkException) else None
+                return f"it fails on some rows ({condition or 'unclassified error'})"
             return None
 
+        _compute(source)
         reasons = side_by_side(source.sparkSession, (partial(failure, value) for value in self.values))
         return {rule: reason for rule, reason in zip(self.rules, reasons) if reason}
 
@@ -123,12 +119,16 @@ class Projection:
         """Turn a failed Spark job into an error that names the rules at fault, if any are."""
         try:
             yield
-        except (PySparkException, Py4JJavaError):
+        except JOB_ERRORS:
             if failures := self.failures_on(source):
                 raise RuleError([f"{self.table}: {rule}: {reason}" for rule, reason in failures.items()]) from None
             raise
 
 
+def _compute(frame: DataFrame) -> None:
+    frame.write.save(format="noop", mode="append")
+
+
 def check_rules(table: str, source: DataFrame, rules: Iterable[Rule]) -> Projection:
     """Sort rules into usable, empty and refused ones by having Spark analyse them. No data is read."""
     rules = list(rules)
@@ -137,13 +137,13 @@ def check_rules(table: str, source: DataFrame, rules: Iterable[Rule]) -> Project
     source = source.alias(table)
     try:
         return Projection(table, candidates, _resolve(source, candidates), skipped, {})
-    except (AnalysisException, UnsupportedSql):
+    except (PySparkException, UnsupportedSql):
         usable, values, refused = [], [], {}
         for rule in candidates:
             try:
                 values += _resolve(source, [rule])
                 usable.append(rule)
-            except (AnalysisException, UnsupportedSql) as error:
+            except (PySparkException, UnsupportedSql) as error:
                 refused[rule] = str(error).strip().splitlines()[0]
         return Projection(table, usable, values, skipped, refused)
 
@@ -151,8 +151,8 @@ def check_rules(table: str, source: DataFrame, rules: Iterable[Rule]) -> Project
 def _resolve(source: DataFrame, rules: Sequence[Rule]) -> list[Column]:
     types = {field.name: field.dataType for field in source.schema}
     values = [F.expr(to_spark_sql(rule.logic, types)) for rule in rules]
-    # A filter admits no aggregates, windows or generators, and cannot see the other rules' results.
-    source.where(F.struct(*values).isNull())
+    # Inside a filter's lambda, Spark admits no aggregates, windows, generators, subqueries or sibling results.
+    source.where(F.exists(F.expr("array(0)"), lambda _: F.struct(*values).isNull()))
     results = source.select(*values).schema
     if len(results) != len(values):
         raise UnsupportedSql("it gives more than one value per row")
@@ -175,63 +175,3 @@ def bind_rules(
 def apply_rules(source: DataFrame, rules: Iterable[Rule], table: str = "source") -> DataFrame:
     """Transform a batch or a stream. Columns without a rule are dropped, and empty rules are skipped."""
     return bind_rules(table, source, rules).apply(source)
-
-
-def preview_rules(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """Dry-run rules on whole tables: how many values each would null, invent or merge.
-
-    All rules of a table share one scan, whether or not they have a target yet. A rule that cannot be
-    evaluated is reported as not usable.
-    """
-    projections = {
-        table: check_rules(table, tables[table], (replace(rule, target_column="trial") for rule in proposed))
-        for table, proposed in rules.items()
-    }
-    try:
-        return checkpoint(_preview(tables, rules, projections))
-    except (PySparkException, Py4JJavaError):
-        for table, projection in projections.items():
-            failures = projection.failures_on(tables[table])
-            sound = [rule for rule in projection.rules if rule not in failures]
-            projections[table] = check_rules(table, tables[table], sound)
-        return _preview(tables, rules, projections)
-
-
-def _preview(tables: Tables, rules: Mapping[str, Sequence[Rule]], projections: Mapping[str, Projection]) -> DataFrame:
-    """Profile each rule's source, its result, and the rows it nulls, as three columns of one wide table."""
-    trials, roles = {}, []
-    for table, projection in projections.items():
-        roles += [(rule.prompt_id, table, rule.source_column, None, None) for rule in rules[table]]
-        if not projection.rules:
-            continue
-        numbers = range(len(projection.rules))
-        inputs = [F.expr(f"{ident(rule.source_column)} AS source_{n}") for n, rule in zip(numbers, projection.rules)]
-        results = projection.apply(tables[table], [f"result_{n}" for n in numbers], inputs)
-        nulled = (f"IF(source_{n} IS NOT NULL AND result_{n} IS NULL, NULL, 0L) AS nulled_{n}" for n in numbers)
-        trials[table] = results.selectExpr("*", *nulled)
-        roles += [
-            (rule.prompt_id, table, rule.source_column, role, f"{role}_{n}")
-            for n, rule in zip(numbers, projection.rules)
-            for role in ("source", "result", "nulled")
-        ]
-
-    spark = session_of(tables)
-    layout = "prompt_id STRING, table_name STRING, source_column STRING, role STRING, column_name STRING"
-    figures = local_frame(spark, roles, layout)
-    if trials:
-        figures = figures.join(column_statistics(trials), COLUMN, "left")
-    else:
-        figures = figures.selectExpr("*", "CAST(NULL AS BIGINT) AS null_count", "CAST(NULL AS BIGINT) AS cardinality")
-
-    def figure(role: str, name: str = "null_count") -> str:
-        return f"max(IF(role = '{role}', {name}, NULL))"
-
-    return aggregate(
-        figures,
-        ["prompt_id", "table_name AS source_table", "source_column"],
-        "count(role) > 0 AS is_usable",
-        f"{figure('nulled')} AS nulled_rows",
-        f"{figure('source')} + {figure('nulled')} - {figure('result')} AS filled_rows",
-        f"{figure('source', 'cardinality')} AS source_distinct",
-        f"{figure('result', 'cardinality')} AS result_distinct",
-    )

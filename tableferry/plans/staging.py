@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +10,6 @@ from tableferry.functions.sql import ident
 from tableferry.operators.data_tests import TEST_SCHEMA, DataTest, generate_tests, run_tests
 from tableferry.operators.profile import row_counts
 from tableferry.operators.rules import RuleSet
-from tableferry.session import side_by_side
 from tableferry.sources.target import Target
 from tableferry.sources.workspace import Workspace
 
@@ -57,6 +55,4 @@ def run_stored_tests(staged: Tables, workspace: Workspace) -> DataFrame:
     """Run the stored tests and record them with each table's row count. A failed test stops nothing."""
     tests = [DataTest(*row) for row in workspace.reports.read(TESTS).collect()]
     reports = {TEST_RESULTS: run_tests(staged, tests), "staging_row_counts": row_counts(staged)}
-    run_id = workspace.next_run_id(TEST_RESULTS)
-    recording = (partial(workspace.record, name, run_id, rows) for name, rows in reports.items())
-    return side_by_side(workspace.spark, recording)[0]
+    return workspace.record_all(workspace.next_run_id(TEST_RESULTS), reports)[TEST_RESULTS]

@@ -26,7 +26,7 @@ def propose_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a proposal for every catalog column, from the configured model or else from naming rules."""
     catalog = spread(read_table(spark, data_dir, "source_catalog"))
     proposed = proposals.propose_mappings(catalog, configured_model(spark))
-    return mapping.store_proposals(proposed, Workspace.scratch(spark, "proposals"))
+    return mapping.store_proposals(proposed, Workspace.scratch(spark, "proposals")).drop("generated_at")
 
 
 def normalize_mapper_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tableferry.functions.casts import parse_date, parse_integer, parse_timestam
 from tableferry.functions.sql import text_array
 from tableferry.functions.text import as_text, clean_code, decode, rewrite_whole
 from tableferry.operators import conform, review
-from tableferry.operators.rules import bind_rules, collect_rules, preview_rules
+from tableferry.operators.preview import preview_rules
+from tableferry.operators.rules import bind_rules, collect_rules
 from tableferry.plans.conforming import retype_table
 from tableferry.queries.hospital import CORE, CORE_TABLES, PAYMENT_LABELS, read, read_core
 from tableferry.sources.files import read_table, spread

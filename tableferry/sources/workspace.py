@@ -1,12 +1,14 @@
 """The working folder of a migration: what each stage leaves for the next, reports, and high-water marks."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.frames import Tables
 from tableferry.functions.sql import literal
-from tableferry.session import scratch_folder
+from tableferry.session import scratch_folder, side_by_side
 from tableferry.sources.filesystem import Journal
 from tableferry.sources.store import TableStore
 
@@ -69,5 +71,9 @@ class Workspace:
         tagged = rows.selectExpr(f"{literal(run_id)} AS run_id", "*")
         return self.reports.append(report, tagged, f"run-{run_id}").drop("run_id")
 
+    def record_all(self, run_id: int | str, reports: Tables) -> dict[str, DataFrame]:
+        stored = side_by_side(self.spark, (partial(self.record, name, run_id, rows) for name, rows in reports.items()))
+        return dict(zip(reports, stored))
+
     def next_run_id(self, report: str) -> int:
         return len(self.reports.labels(report)) + 1

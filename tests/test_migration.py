@@ -6,9 +6,11 @@ from tableferry.cli import DONE, FAILED, WAITING, main
 from tableferry.plans import mapping
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.documentation import DICTIONARY
+from tableferry.plans.loading import LOAD_RESULTS
 from tableferry.plans.migration import Migration
 from tableferry.queries import runs
 from tableferry.queries.hospital import CORE_TABLES
+from tableferry.sources.jdbc import configured_or_embedded
 from tableferry.sources.store import TableStore
 from tests.support import assert_same_rows, data_dir, decisions_of, duckdb_over, proposals_of
 
@@ -105,7 +107,25 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
     assert_same_rows(loaded.read("wards").select("ward_id", "ward_code"), [(1, "a"), (2, "b")])
     assert "| ward_code | ward_cd |" in "".join(path.read_text() for path in (tmp_path / "pages").glob("*.txt"))
 
-    loaded.append("wards", loaded.read("wards"))
+    follow = "follow", *named, *source, *target, "--table", "wards", "--inbox", str(tmp_path / "old" / "wards.parquet")
+    assert tableferry(*follow) == tableferry(*follow) == DONE and loaded.count("wards") == 4
     assert tableferry("validate", *named, *source, *target) == tableferry("test", *named, *target) == FAILED
     assert tableferry("verify-audit", "--log", f"{data_dir('sf0.01')}/audit_log.parquet") == FAILED
     assert tableferry("show") == DONE and "validation_verdict" in capsys.readouterr().out
+
+
+def test_from_one_database_to_another_on_the_command_line(spark, workspace):
+    session = spark.newSession()
+    with configured_or_embedded(session, "source") as old, configured_or_embedded(session, "target") as new:
+        for role, database in (("source", old), ("target", new)):
+            session.conf.set(f"spark.tableferry.{role}.url", database._url)
+        old.execute("CREATE TABLE wards (ward_no INT PRIMARY KEY, ward_nm CHAR(6))")
+        old.execute("CREATE TABLE beds (bed_no INT PRIMARY KEY, ward_no INT REFERENCES wards)")
+        old.execute("INSERT INTO wards VALUES (1, 'East')")
+
+        common = "--db-name", "old", "--workspace", workspace.folder
+        assert main(["extract", *common], session) == DONE
+        assert main(["run", "--source", "extract", "--target", "jdbc", "--threshold", "0", *common], session) == DONE
+        assert_same_rows(new.read("wards").select("ward_number", "ward_name"), [(1, "East")])
+    order = workspace.reports.read(LOAD_RESULTS).select("load_position", "table_name", "rows_in_target")
+    assert_same_rows(order, [(1, "wards", 1), (2, "beds", 0)])

@@ -5,7 +5,8 @@ from decimal import Decimal
 import pytest
 
 from tableferry.errors import RuleError
-from tableferry.operators.rules import Rule, apply_rules, bind_rules, check_rules, preview_rules
+from tableferry.operators.preview import preview_rules
+from tableferry.operators.rules import Rule, apply_rules, bind_rules, check_rules
 from tableferry.queries import loads_sql, transforms
 from tests.support import assert_same_rows, data_dir, duckdb_over, plan_of
 
@@ -51,6 +52,11 @@ def test_rules_from_other_dialects(visits, logic, expected):
         "(SELECT 1)",
         "SELECT id FROM visits WHERE id > 1",
         "reflect('java.lang.System', 'getProperty', 'user.name')",
+        "`Reflect` /* hidden */ ('java.lang.System', 'getProperty', 'user.name')",
+        r"r'\' || java_method('java.lang.System', 'getProperty', 'user.name') || r'\'",
+        "IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.name')",
+        "EXISTS (FROM range(1))",
+        "id IN (VALUES (1))",
         "'${env:HOME}'",
         "CAST(id AS POINT)",
         "TRIM(id",
@@ -65,6 +71,11 @@ def test_unsound_rules_are_refused_by_name(visits, logic):
     assert [problem.split()[2] for problem in refusal.value.problems] == ["unsound"]
 
 
+def test_columns_may_be_named_like_keywords(table):
+    source = table([("a", "b")], "identifier STRING, table STRING")
+    assert_same_rows(apply_rules(source, [Rule("table", "both", "TRIM(identifier) || table")]), [("ab",)])
+
+
 def test_empty_rules_are_skipped(visits):
     empty = [Rule("id", None, "id"), Rule("id", "", "id"), Rule("id", "a", None), Rule("id", "b", " /* x */ -- y")]
     projection = bind_rules("visits", visits, [*empty, Rule("id", "key", "id")])
@@ -98,10 +109,12 @@ def test_preview_counts_lost_invented_and_merged_values(table):
         "empty": "-- nothing",
         "aggregates": "min(code)",
         "fails on a row": "IF(code = '7', raise_error('no'), code)",
+        "bad group": "REGEXP_REPLACE(code, 'a', '$9')",
     }
     preview = preview_rules({"t": codes}, {"t": [Rule("code", None, text, name) for name, text in logic.items()]})
     expected = [("merges", True, 0, 0, 3, 2), ("nulls", True, 3, 0, 3, 1), ("invents", True, 0, 1, 3, 4)]
-    expected += [(name, False, None, None, None, None) for name in ("empty", "aggregates", "fails on a row")]
+    unusable = "empty", "aggregates", "fails on a row", "bad group"
+    expected += [(name, False, None, None, None, None) for name in unusable]
     assert_same_rows(preview.drop("source_table", "source_column"), expected)
 
 
