@@ -14,7 +14,8 @@ from tableferry.errors import MigrationError
 from tableferry.frames import Tables
 from tableferry.operators import audit, proposals, review
 from tableferry.operators.language_model import configured_model
-from tableferry.operators.rules import collect_rule_set
+from tableferry.operators.preview import preview_rules
+from tableferry.operators.rules import collect_rule_set, collect_rules
 from tableferry.plans import documentation, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.extraction import CATALOG, EXTRACTS, extract_database
@@ -30,7 +31,7 @@ from tableferry.sources.store import TableStore
 from tableferry.sources.target import Target
 from tableferry.sources.workspace import Workspace
 from tableferry.streaming.arrivals import read_arrivals, run_available
-from tableferry.streaming.loads import append_arrivals
+from tableferry.streaming.loads import append_arrivals, merge_arrivals
 
 DONE, FAILED, WAITING = 0, 1, 3
 _ROWS_SHOWN = 100
@@ -79,6 +80,7 @@ _OPTIONS = {
     "cursor": {"type": _pair, "action": "append", "default": [], "metavar": "TABLE=COLUMN", "help": "choose a cursor"},
     "table": {"required": True, "help": "the source table whose columns the arriving files have"},
     "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "merge-on": {"nargs": 2, "metavar": ("KEY", "VERSION"), "help": "target columns by which newer rows replace older"},
     "regenerate": {"action": "store_true", "help": "derive the tests anew from today's data"},
     "markdown": {"help": "a new folder for the dictionary as Markdown"},
     "log": {"help": "an audit log table (default: the workspace's)"},
@@ -196,6 +198,16 @@ def propose(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
+@_command("preview", f"{_SOURCE} proposals decisions")
+def preview(workspace: Workspace, options: Options) -> int:
+    """Try the mappings as they stand on all source rows, without loading anything."""
+    source = _source(workspace, options)
+    rules = collect_rules(review.apply_reviews(*_review_inputs(workspace, options)), options.db_name, source)
+    effects = workspace.reports.replace("rule_preview", preview_rules(source, rules))
+    _show(effects.orderBy("is_usable", "source_table", "source_column"))
+    return DONE if effects.where("NOT is_usable").isEmpty() else FAILED
+
+
 @_command("decide", "prompt-id note target-column transformation-rule null-handling")
 def decide(workspace: Workspace, options: Options) -> int:
     """Approve mappings, or override them by giving new values."""
@@ -249,9 +261,9 @@ def load(workspace: Workspace, options: Options) -> int:
     return DONE if results else FAILED
 
 
-@_command("follow", f"{_SOURCE} target table inbox")
+@_command("follow", f"{_SOURCE} target table inbox merge-on")
 def follow(workspace: Workspace, options: Options) -> int:
-    """Append the rows of the files that have arrived for one table since the last call."""
+    """Append or merge the rows of the files that have arrived for one table since the last call."""
     table, source = options.table, _source(workspace, options)
     rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, [table])
     if not check_rule_set(source, rule_set, select_tables(list(source), [table])):
@@ -260,7 +272,12 @@ def follow(workspace: Workspace, options: Options) -> int:
     target = _target(workspace, options)
     if not isinstance(target, TableStore):
         raise MigrationError("only a folder target can take each arrival exactly once")
-    run_available(append_arrivals(arrivals, rule_set.tables[table], target, table, workspace.progress(table)))
+    job = arrivals, rule_set.tables[table], target, table
+    if options.merge_on:
+        key, version = options.merge_on
+        run_available(merge_arrivals(*job, workspace.progress(f"merge-{table}"), key=key, version=version))
+    else:
+        run_available(append_arrivals(*job, workspace.progress(f"append-{table}")))
     print(f"{table} holds {target.count(table) if target.exists(table) else 0} row(s)")
     return DONE
 

@@ -4,18 +4,13 @@
 numbers with an exponent.
 """
 
-import re
 from collections.abc import Iterable, Mapping
 
 from tableferry.functions.sql import ident, literal
 
 # JSON's two-character escapes. The backslash has to come first.
 _SHORT_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
-
-# Java tests a list of single characters by table lookup, several times faster than a set of ranges.
-_PRINTABLE = "".join(character for character in map(chr, range(0x20, 0x7F)) if character not in _SHORT_ESCAPES)
-_NEEDS_NO_ESCAPES = rf"\A[{re.escape(_PRINTABLE)}]*+\z"
-
+_NEEDS_NO_ESCAPES = r"\A[ !#-\[\]-~]*+\z"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 

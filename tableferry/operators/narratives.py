@@ -87,6 +87,15 @@ def write_overviews(described: DataFrame, model: Model | None = None) -> DataFra
     return answered.selectExpr("db_name", "table_name", f"coalesce({worded}, {derived}) AS overview", origin)
 
 
+def with_load_status(overviews: DataFrame, validated: DataFrame) -> DataFrame:
+    """End the overviews of one database with what validation found for each table."""
+    sentence = "format_string('Last load (%s): %s of %s row(s), %s.', load_mode, target_rows, source_rows, status)"
+    statuses = validated.selectExpr("target_table AS table_name", f"{sentence} AS load_status")
+    return overviews.join(statuses, "table_name", "left").selectExpr(
+        "* EXCEPT (overview, load_status)", "concat_ws(' ', overview, load_status) AS overview"
+    )
+
+
 def markdown_lines(described: DataFrame, overviews: DataFrame) -> DataFrame:
     """The dictionary as pieces of Markdown: a heading with the overview per table, and a line per entry.
 

@@ -18,8 +18,9 @@ def preview_rules(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFr
     """How many values each rule would null, invent or merge.
 
     All rules of a table share one scan, whether or not they have a target yet. A rule that cannot be
-    evaluated is reported as not usable.
+    evaluated is reported as not usable. Rules for a column that the table lacks are left out.
     """
+    rules = {table: [rule for rule in rules[table] if rule.source_column in tables[table].columns] for table in rules}
     projections = {
         table: check_rules(table, tables[table], (replace(rule, target_column="trial") for rule in proposed))
         for table, proposed in rules.items()

@@ -23,6 +23,7 @@ SAMPLE_SIZE = 10
 
 COLUMN = ["table_name", "column_name"]
 _DIGEST_LENGTH = 64
+_DIGITS_OF_A_BIGINT = 18
 
 
 def column_catalog(tables: Tables) -> DataFrame:
@@ -124,15 +125,15 @@ def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> D
     if frequencies is None:
         groups = union_all(_value_groups(frame, first_no) for first_no, frame in _numbered(tables))
     else:
-        groups = frequencies.selectExpr("column_no", "value_text IS NULL AS is_null", "row_count")
+        groups = frequencies.selectExpr("column_no", "IF(value_text IS NULL, 0, 1) AS value_count", "row_count")
     fields = [(ordinal, field) for frame in tables.values() for ordinal, field in enumerate(frame.schema, 1)]
-    every_column = session_of(tables).range(0, len(fields), numPartitions=1).selectExpr("int(id)", "true", "0L")
+    every_column = session_of(tables).range(0, len(fields), numPartitions=1).selectExpr("int(id)", "0", "0L")
     totals = aggregate(
         groups.union(every_column),
         ["column_no"],
         "sum(row_count) AS row_count",
-        "sum(IF(is_null, row_count, 0)) AS null_count",
-        "count_if(NOT is_null) AS cardinality",
+        "sum(IF(value_count = 0, row_count, 0)) AS null_count",
+        "sum(value_count) AS cardinality",
     )
     return totals.selectExpr(
         *column_names(tables),
@@ -146,30 +147,42 @@ def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> D
 
 
 def _value_groups(frame: DataFrame, first_no: int) -> DataFrame:
-    """One row per column and distinct value. Columns of one type share a slot of the grouping key."""
-    values, types = zip(*(_grouping_value(field) for field in frame.schema))
+    """Group each column's values, and count the rows and distinct values of every group.
+
+    Columns of one type share a slot of the grouping key.
+    """
+    values, types, bits = zip(*map(_grouping_form, frame.schema))
     slots = {data_type: f"slot_{number}" for number, data_type in enumerate(dict.fromkeys(types))}
     cells = ", ".join(
-        ", ".join([str(number), *(value if slot == data_type else "NULL" for slot in slots)])
-        for number, (value, data_type) in enumerate(zip(values, types), first_no)
+        ", ".join([str(number), *(value if slot == data_type else "NULL" for slot in slots), bit])
+        for number, (value, data_type, bit) in enumerate(zip(values, types, bits), first_no)
     )
     keys = ["column_no", *slots.values()]
     rows = spread(frame) if len(values) > 1 else frame
-    stacked = rows.selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)})")
+    stacked = rows.selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)}, bit)")
+    groups = aggregate(stacked, keys, "count(*) AS row_count", "bit_or(bit) AS bits")
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    groups = aggregate(stacked, keys, "count(*) AS row_count")
-    return groups.selectExpr("column_no", f"{is_null} AS is_null", "row_count")
+    return groups.selectExpr("column_no", f"IF({is_null}, 0, bit_count(bits)) AS value_count", "row_count")
 
 
-def _grouping_value(field: T.StructField) -> tuple[str, T.DataType]:
-    """What stands for a value in the shuffle. Long text travels as the SHA-256 of its whole content."""
+def _grouping_form(field: T.StructField) -> tuple[str, T.DataType, str]:
+    """The key under which a value is shuffled, the key's type, and the value's bit within that key.
+
+    Sixty-four neighbouring integers, days or amounts share a key, so a column of ids shuffles as a
+    bitmap. Long text travels as the SHA-256 of its whole content.
+    """
     value, data_type = ident(field.name), field.dataType
-    if isinstance(data_type, T.IntegralType):
-        return f"CAST({value} AS BIGINT)", T.LongType()
     if isinstance(data_type, (T.StringType, T.BinaryType, T.VariantType, T.NullType)):
         text = as_text(value, data_type)
-        return f"IF(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))", T.StringType()
-    return value, data_type
+        return f"IF(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))", T.StringType(), "1L"
+    if isinstance(data_type, T.DateType):
+        value = f"unix_date({value})"
+    elif isinstance(data_type, T.DecimalType) and data_type.precision <= _DIGITS_OF_A_BIGINT:
+        value = f"{value} * {10**data_type.scale}"
+    elif not isinstance(data_type, T.IntegralType):
+        return value, data_type, "1L"
+    number = f"CAST({value} AS BIGINT)"
+    return f"shiftright({number}, 6)", T.LongType(), f"shiftleft(1L, CAST({number} & 63 AS INT))"
 
 
 def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: int = SAMPLE_SIZE) -> DataFrame:

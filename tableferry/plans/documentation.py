@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tableferry.operators import narratives
 from tableferry.operators.dictionary import build_dictionary
 from tableferry.operators.language_model import Model
+from tableferry.plans.validation import last_validated_tables
 from tableferry.sources.workspace import Workspace
 
 DICTIONARY = "data_dictionary"
@@ -24,9 +25,11 @@ def publish_dictionary(
 
 
 def publish_markdown(dictionary: DataFrame, workspace: Workspace, model: Model | None = None) -> DataFrame:
-    """Store a published dictionary in readable form, each table led by its overview."""
-    lines = narratives.markdown_lines(dictionary, narratives.write_overviews(dictionary, model))
-    return workspace.tables.replace(MARKDOWN, lines)
+    """Store a published dictionary in readable form, each table led by its overview and its last validation."""
+    overviews = narratives.write_overviews(dictionary, model)
+    if (validated := last_validated_tables(workspace)) is not None:
+        overviews = narratives.with_load_status(overviews, validated)
+    return workspace.tables.replace(MARKDOWN, narratives.markdown_lines(dictionary, overviews))
 
 
 def export_markdown(lines: DataFrame, folder: str) -> None:

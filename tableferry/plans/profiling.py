@@ -7,7 +7,6 @@ from tableferry.frames import Tables, aggregate, in_table_groups
 from tableferry.functions.sql import literal
 from tableferry.operators import keys, pii, profile
 from tableferry.operators.profile import COLUMN
-from tableferry.sources.files import spread
 from tableferry.sources.workspace import Workspace
 
 PROFILE = "profile"
@@ -32,10 +31,16 @@ def profile_tables(
 ) -> DataFrame:
     """One row per column: what the catalog declares, exact counts, samples, and sensitive categories.
 
-    One scan and one shuffle of value frequencies feed the counts, the samples and the flags.
+    Counts and samples take one scan each, and neither shuffles long text. Only a ``collation`` needs
+    the frequency of every value.
     """
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
-    frequencies = profile.value_frequencies({table: spread(rows) for table, rows in source.items()}, collation)
+    if collation:
+        frequencies = profile.value_frequencies(source, collation)
+        statistics = profile.column_statistics(source, frequencies)
+    else:
+        frequencies = profile.smallest_frequencies(source)
+        statistics = profile.column_statistics(source)
     in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count)))"
     counts = f"map_from_arrays({in_order}.value_text, {in_order}.row_count)"
     samples = aggregate(
@@ -45,8 +50,7 @@ def profile_tables(
         f"IF(bool_and(is_complete), {counts}, NULL) AS value_counts",
     )
     columns = (
-        profile.column_statistics(source, frequencies)
-        .drop("data_type")
+        statistics.drop("data_type")
         .join(samples, COLUMN, "left")
         .join(catalog.where(F.col("db_name") == db_name).select(*COLUMN, *_DECLARED), COLUMN, "left")
     )

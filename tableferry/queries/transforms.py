@@ -72,11 +72,7 @@ def preview_proposed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the unreviewed core rules on all rows, to show which would null, invent or merge values."""
     source = read_core(spark, data_dir, "mapping_proposals")
     proposed = collect_rules(source.pop("mapping_proposals"), CORE, CORE_TABLES)
-    on_known_columns = {
-        table: [rule for rule in rules if rule.source_column in source[table].columns]
-        for table, rules in proposed.items()
-    }
-    return preview_rules(source, on_known_columns)
+    return preview_rules(source, proposed)
 
 
 def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:

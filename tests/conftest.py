@@ -6,6 +6,7 @@ from tableferry.frames import local_frame
 from tableferry.session import build_session
 from tableferry.sources.workspace import Workspace
 from tests import awkward_hospital
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,12 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "work space"))
 
 
+@pytest.fixture
+def folder(request):
+    """Parametrized with a scale factor or with "awkward"."""
+    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else data_dir(request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")

@@ -8,6 +8,7 @@ from hashlib import sha256
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tableferry.frames import local_frame
@@ -18,6 +19,11 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def on_sample_and_awkward_data(scale: str):
+    """Run a test twice, with the ``folder`` fixture naming each data set."""
+    return pytest.mark.parametrize("folder", [scale, "awkward"], indirect=True)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

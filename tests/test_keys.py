@@ -3,7 +3,7 @@ import pytest
 from tableferry.operators import data_tests, keys
 from tableferry.operators.keys import Key, Link
 from tableferry.queries import keys as queries
-from tests.support import assert_same_rows, data_dir, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, on_sample_and_awkward_data
 
 
 def test_what_makes_a_key(table):
@@ -64,8 +64,8 @@ def test_estimated_inclusion_holds_for_large_tiny_and_empty_children(spark):
     assert estimates == {"tiny.id": (4, 0.75), "empty.id": (0, None)}
 
 
-def test_estimated_inclusion_of_the_hospital_columns(spark):
-    folder = data_dir("sf0.1")
+@on_sample_and_awkward_data("sf0.1")
+def test_estimated_inclusion_of_the_hospital_columns(spark, folder):
     duck = duckdb_over(folder)
 
     def values(name: str) -> set[str]:

@@ -3,12 +3,13 @@
 import pytest
 
 from tableferry.cli import DONE, FAILED, WAITING, main
+from tableferry.errors import RuleError
 from tableferry.plans import mapping
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.documentation import DICTIONARY
 from tableferry.plans.loading import LOAD_RESULTS
 from tableferry.plans.migration import Migration
-from tableferry.queries import runs
+from tableferry.queries import runs, transforms
 from tableferry.queries.hospital import CORE_TABLES
 from tableferry.sources.jdbc import configured_or_embedded
 from tableferry.sources.store import TableStore
@@ -50,6 +51,33 @@ def test_the_wrongly_approved_patient_rule_fails_once(spark):
     assert_same_rows(totals, [(1, False, patients, 10), (2, True, patients, 10)])
 
 
+def test_unusable_and_empty_patient_rules(spark, awkward_dir, tmp_path):
+    def with_rules(name, *forms):
+        folder = tmp_path / name
+        folder.mkdir()
+        (folder / "patient_records.parquet").symlink_to(f"{awkward_dir}/patient_records.parquet")
+        proposals = proposals_of(spark, {"pat_id": 0.1, "lst_nm": 0.1}, "core", "patient_records")
+        proposals.write.parquet(f"{folder}/mapping_proposals.parquet")
+        decisions_of(spark, *forms).write.parquet(f"{folder}/review_decisions.parquet")
+        return str(folder)
+
+    same_target = with_rules("same", ("lst_nm", "override", "why", "PAT_ID"))
+    assert transforms.apply_stored_rules(spark, same_target).select("prompt_id").distinct().count() == 2
+    with pytest.raises(RuleError, match="repeated"):
+        runs.rerun_after_failed_validation(spark, same_target)
+
+    failing = with_rules("failing", ("lst_nm", "override", "why", None, "IF(pat_id < 0, raise_error('no'), '')"))
+    with pytest.raises(RuleError, match="rule lst_nm"):
+        transforms.apply_stored_rules(spark, failing)
+
+    revised = [("lst_nm", "override", "why", None, rule) for rule in ("IF(pat_id < 0, NULL, lst_nm)", "-- dropped")]
+    attempts = runs.rerun_after_failed_validation(spark, with_rules("dropped", *revised))
+    assert_same_rows(
+        attempts.select("attempt", "prompt_id", "hard_failure", "attempt_passed"),
+        [(1, "pat_id", False, False), (1, "lst_nm", True, False), (2, "pat_id", False, True)],
+    )
+
+
 def test_each_gate_ends_the_run_and_all_runs_share_one_chain(spark, table, workspace):
     source, target = {"t": table([(1, "a"), (2, "b")], "id INT, code STRING")}, workspace.store()
     proposals = proposals_of(spark, {"id": 0.9, "code": 0.5})
@@ -100,14 +128,16 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
 
     pending = dict(workspace.tables.read(mapping.PENDING).select("source_column", "prompt_id").collect())
     assert tableferry("decide", "--note", "fine", "--prompt-id", *pending.values()) == DONE
-    assert tableferry("review") == tableferry("compile") == DONE
+    assert tableferry("preview", *named, *source) == tableferry("review") == tableferry("compile") == DONE
     assert tableferry("load", *named, *source, *target) == tableferry("validate", *named, *source, *target) == DONE
     assert tableferry("test", *named, *target) == tableferry("document", "--markdown", str(tmp_path / "pages")) == DONE
     loaded = TableStore(spark, target[1])
     assert_same_rows(loaded.read("wards").select("ward_id", "ward_code"), [(1, "a"), (2, "b")])
-    assert "| ward_code | ward_cd |" in "".join(path.read_text() for path in (tmp_path / "pages").glob("*.txt"))
+    document = "".join(path.read_text() for path in (tmp_path / "pages").glob("*.txt"))
+    assert "| ward_code | ward_cd |" in document and "Last load (full): 2 of 2 row(s), OK." in document
 
     follow = "follow", *named, *source, *target, "--table", "wards", "--inbox", str(tmp_path / "old" / "wards.parquet")
+    assert tableferry(*follow, "--merge-on", "ward_id", "ward_code") == DONE and loaded.count("wards") == 2
     assert tableferry(*follow) == tableferry(*follow) == DONE and loaded.count("wards") == 4
     assert tableferry("validate", *named, *source, *target) == tableferry("test", *named, *target) == FAILED
     assert tableferry("verify-audit", "--log", f"{data_dir('sf0.01')}/audit_log.parquet") == FAILED

@@ -1,3 +1,6 @@
+from datetime import date, timedelta
+from decimal import Decimal
+
 import pytest
 
 from tableferry.errors import MissingTable
@@ -7,7 +10,7 @@ from tableferry.plans.profiling import profile_database
 from tableferry.queries import profiling, profiling_sql
 from tableferry.queries.shared_sql import cells
 from tableferry.sources.files import read_tables
-from tests.support import assert_same_rows, bag, data_dir, duckdb_over, plan_of
+from tests.support import assert_same_rows, bag, data_dir, duckdb_over, on_sample_and_awkward_data, plan_of
 
 
 def test_a_column_is_listed_in_full_up_to_25_values(spark):
@@ -50,10 +53,22 @@ def test_nested_and_long_values_count_exactly(table):
     assert_same_rows(estimates.select("column_name", "null_count", "approx_distinct"), expected)
 
 
-def test_a_collation_merges_case_and_accents_but_not_padding(table):
+def test_neighbouring_numbers_that_share_a_bitmap_count_apart(table):
+    numbers = [-(2**63), -65, -64, -63, -1, 0, 0, 63, 64, 127, 2**63 - 1]
+    amounts = [Decimal(n % 10**18).scaleb(-9) * (1 if n > 0 else -1) for n in numbers]
+    days = [date(1970, 1, 1) + timedelta(days=max(-70, min(n, 70))) for n in numbers]
+    rows = [*zip(numbers, amounts, days), (None, None, None)]
+    statistics = profile.column_statistics({"t": table(rows, "n BIGINT, amount DECIMAL(18,9), day DATE")})
+    expected = [(ordinal, 1, len(set(values))) for ordinal, values in enumerate((numbers, amounts, days), 1)]
+    assert_same_rows(statistics.select("ordinal", "null_count", "cardinality"), expected)
+
+
+def test_a_collation_merges_case_and_accents_but_not_padding(table, workspace):
     codes = {"t": table([("e",), ("E",), ("é",), (" e",), (None,)], "code STRING")}
     frequencies = profile.value_frequencies(codes, "UNICODE_CI_AI").select("value_text", "row_count")
     assert_same_rows(frequencies, [("E", 3), (" e", 1), (None, 1)])
+    (column,) = profile_database(codes, "db", workspace, collation="UNICODE_CI_AI").collect()
+    assert (column.null_count, column.cardinality, column.value_counts) == (1, 2, {"E": 3, " e": 1})
 
 
 def test_the_stored_profile_has_samples_counts_keys_and_flags(spark, workspace):
@@ -98,11 +113,7 @@ def test_what_counts_as_personal_data(table):
     assert_same_rows(pii.flag_columns(catalog), columns)
 
 
-@pytest.fixture(params=["sf0.1", "awkward"])
-def folder(request):
-    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else data_dir(request.param)
-
-
+@on_sample_and_awkward_data("sf0.1")
 def test_estimated_cardinalities_are_close_and_miss_no_key(spark, folder):
     exact = duckdb_over(folder).sql(profiling_sql.SOURCE_PROFILE)
     exact = exact.project("table_name, column_name, row_count, null_count, cardinality")
@@ -116,6 +127,7 @@ def test_estimated_cardinalities_are_close_and_miss_no_key(spark, folder):
         assert row.maybe_key or distinct < rows
 
 
+@on_sample_and_awkward_data("sf0.1")
 def test_frequent_values_include_all_heavy_and_no_light_ones(spark, folder):
     exact = duckdb_over(folder).sql(f"""
         SELECT table_name, column_name, value_text, count(*), sum(count(*)) OVER (PARTITION BY table_name, column_name)

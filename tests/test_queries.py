@@ -18,7 +18,7 @@ from tableferry.queries import (
     validation,
     validation_sql,
 )
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, on_sample_and_awkward_data
 
 STATED_RESULTS = {
     profiling.profile_source_database: profiling_sql.SOURCE_PROFILE,
@@ -99,12 +99,7 @@ STATED_RESULTS = {
 }
 
 
+@on_sample_and_awkward_data("sf0.01")
 @pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_on_sample_data(spark, query):
-    folder = data_dir("sf0.01")
+def test_query_matches_its_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), folder, STATED_RESULTS[query])
-
-
-@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
-def test_on_awkward_data(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATED_RESULTS[query])

@@ -8,7 +8,7 @@ from tableferry.errors import RuleError
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import Rule, apply_rules, bind_rules, check_rules
 from tableferry.queries import loads_sql, transforms
-from tests.support import assert_same_rows, data_dir, duckdb_over, plan_of
+from tests.support import assert_same_rows, data_dir, duckdb_over, on_sample_and_awkward_data, plan_of
 
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 
@@ -118,8 +118,8 @@ def test_preview_counts_lost_invented_and_merged_values(table):
     assert_same_rows(preview.drop("source_table", "source_column"), expected)
 
 
-def test_preview_of_the_core_proposals_equals_evaluating_each_alone(spark):
-    folder = data_dir("sf0.01")
+@on_sample_and_awkward_data("sf0.01")
+def test_preview_of_the_core_proposals_equals_evaluating_each_alone(spark, folder):
     duck, expected = duckdb_over(folder), []
     proposed = "SELECT prompt_id, source_table, source_column, transformation_rule FROM mapping_proposals"
     for prompt_id, table, column, rule in duck.sql(f"{proposed} WHERE db_name = 'core'").fetchall():
@@ -131,11 +131,12 @@ def test_preview_of_the_core_proposals_equals_evaluating_each_alone(spark):
 
 
 def _for_duckdb(rule: str) -> str:
+    rule = re.sub(r"CAST\((.*) AS VARCHAR\((\d+)\)\)", r"LEFT(\1, \2)", rule)
     return re.sub(r"TRIM\((\w+)\)", r"TRIM(\1, ' ')", rule.replace("CAST(", "TRY_CAST("))
 
 
-def test_the_stored_patient_rules_give_the_approved_result(spark):
-    folder = data_dir("sf0.001")
+@on_sample_and_awkward_data("sf0.001")
+def test_the_stored_patient_rules_give_the_approved_result(spark, folder):
     approved = duckdb_over(folder).sql(loads_sql.MIGRATED_PATIENTS)
     expected = [
         (row[0], name, None if value is None else str(value))

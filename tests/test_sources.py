@@ -104,6 +104,19 @@ def test_values_survive_a_trip_through_a_database(table, database):
     database.execute('SELECT "MY NOTE" FROM "ORDER"')
 
 
+def test_rows_that_a_repeated_task_committed_twice_cause_a_fresh_load(spark, database, monkeypatch):
+    count, repeats = database.count, ["INSERT INTO t SELECT * FROM t"]
+
+    def count_after_a_repeat(table):
+        if repeats:
+            database.execute(repeats.pop())
+        return count(table)
+
+    monkeypatch.setattr(database, "count", count_after_a_repeat)
+    assert database.replace("t", spark.range(3)) == 3 and not repeats
+    assert_same_rows(database.read("t"), spark.range(3))
+
+
 def test_timestamps_are_refused_rather_than_shifted_by_the_jvms_zone(spark, table, database):
     zones = spark._jvm.java.util.TimeZone
     zones.setDefault(zones.getTimeZone("Europe/London"))
