@@ -16,17 +16,23 @@ from tableferry.frames import aggregate, lookup
 from tableferry.operators import large_graphs, small_graphs
 from tableferry.session import checkpoint
 
-# Orders and cycles take about a second for this many links. Lists of ancestors can grow with its square.
 TASK_LIMIT = 100_000
-ANCESTOR_TASK_LIMIT = 10_000
+_LINKS_PER_SHARE = 5_000
 
 
-def _solve(catalog: DataFrame, in_task: Callable, by_joins: Callable, columns: str, task_limit: int) -> DataFrame:
+def _solve(
+    catalog: DataFrame,
+    in_task: Callable,
+    by_joins: Callable,
+    columns: str,
+    task_limit: int,
+    divide: Callable[[DataFrame], DataFrame] = lambda databases: databases,
+) -> DataFrame:
     links = catalog.select("db_name", "table_name", "ref_table").distinct()
     schema = StructType.fromDDL(f"db_name STRING, table_name STRING, {columns}")
 
     def solve_small(small: DataFrame) -> DataFrame:
-        databases = aggregate(small, ["db_name"], "collect_list(struct(table_name, ref_table)) AS links")
+        databases = divide(aggregate(small, ["db_name"], "collect_list(struct(table_name, ref_table)) AS links"))
         return databases.mapInArrow(partial(small_graphs.solve_each, in_task, to_arrow_schema(schema)), schema)
 
     large = links.groupBy("db_name").count().where(f"count > {task_limit}").select("db_name")
@@ -63,10 +69,20 @@ def cycle_groups(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     return _solve(catalog, small_graphs.cycles, large_graphs.cycles, columns, task_limit)
 
 
-def required_tables(catalog: DataFrame, task_limit: int = ANCESTOR_TASK_LIMIT) -> DataFrame:
-    """Every table that a table needs, directly or through others, and the fewest steps to it."""
+def required_tables(
+    catalog: DataFrame, task_limit: int = TASK_LIMIT, links_per_share: int = _LINKS_PER_SHARE
+) -> DataFrame:
+    """Every table that a table needs, directly or through others, and the fewest steps to it.
+
+    The answer can be far larger than the graph, so even a small database's tables are shared out among tasks.
+    """
+
+    def divide(databases: DataFrame) -> DataFrame:
+        sized = databases.selectExpr("*", f"ceil(size(links) / {links_per_share}) AS shares")
+        return sized.selectExpr("*", "explode(sequence(0, shares - 1)) AS share").repartition("db_name", "share")
+
     columns = "required_table STRING, distance INT"
-    return _solve(catalog, small_graphs.ancestors, large_graphs.ancestors, columns, task_limit)
+    return _solve(catalog, small_graphs.ancestors, large_graphs.ancestors, columns, task_limit, divide)
 
 
 def parent_links(catalog: DataFrame) -> DataFrame:

@@ -42,11 +42,11 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def table_counts(frame: DataFrame, columns: Container[str] | None = None) -> DataFrame:
-    """A single row: ``row_count``, and a map of ``null_counts`` for all columns or the given ones that exist."""
+def table_counts(frame: DataFrame, columns: Container[str] | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """A single row: ``row_count``, a map of ``null_counts`` for all or the given columns, and any other measures."""
     names = [name for name in frame.columns if columns is None or name in columns]
     nulls = ", ".join(f"{literal(name)}, count(*) - count({ident(name)})" for name in names)
-    return frame.selectExpr("count(*) AS row_count", f"CAST(map({nulls}) AS MAP<STRING, BIGINT>) AS null_counts")
+    return frame.selectExpr("count(*) AS row_count", f"CAST(map({nulls}) AS MAP<STRING, BIGINT>) AS null_counts", *also)
 
 
 def null_profile(tables: Tables) -> DataFrame:

@@ -60,8 +60,9 @@ def _distances(neighbours: Parents, start: str, excluded: Container[str] = ()) -
     return distances
 
 
-def ancestors(parents: Parents) -> Iterator[tuple]:
-    for table in parents:
+def ancestors(parents: Parents, share: int = 0, shares: int = 1) -> Iterator[tuple]:
+    """The ancestors of one ``share`` of the tables."""
+    for table in sorted(parents)[share::shares]:
         yield from ((table, ancestor, steps) for ancestor, steps in _distances(parents, table).items() if steps)
 
 
@@ -91,14 +92,14 @@ def cycles(parents: Parents) -> Iterator[tuple]:
 
 
 def solve_each(
-    solve: Callable[[Parents], Iterator[tuple]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    solve: Callable[..., Iterator[tuple]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The body of a ``mapInArrow`` over rows of ``db_name`` and its list of ``links``."""
-    rows = (
-        (database["db_name"], *answer)
-        for batch in batches
-        for database in batch.to_pylist()
-        for answer in solve(parents_of((link["table_name"], link["ref_table"]) for link in database["links"]))
-    )
+    """The body of a ``mapInArrow`` over ``db_name``, its list of ``links``, and any further arguments of ``solve``."""
+
+    def answers(db_name: str, links: list[dict], **arguments: int) -> Iterator[tuple]:
+        parents = parents_of((link["table_name"], link["ref_table"]) for link in links)
+        return ((db_name, *answer) for answer in solve(parents, **arguments))
+
+    rows = (row for batch in batches for database in batch.to_pylist() for row in answers(**database))
     for chunk in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)

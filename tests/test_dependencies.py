@@ -92,7 +92,7 @@ def test_required_tables(table, links, graphs, task_limit):
         for ancestor, steps in naive_distances(parents, name).items()
         if steps
     ]
-    assert_same_rows(dependencies.required_tables(table(links, LAYOUT), task_limit), expected)
+    assert_same_rows(dependencies.required_tables(table(links, LAYOUT), task_limit, links_per_share=4), expected)
 
 
 def test_a_very_long_chain_and_ring(spark):

@@ -7,6 +7,7 @@ from tableferry.operators.rules import Rule, RuleSet, bind_rules
 from tableferry.plans.changes import load_with_lookback, merge_changes
 from tableferry.plans.loading import Loader, last_results, migrate_tables
 from tableferry.sources.catalog import CatalogSchema
+from tableferry.sources.filesystem import Journal
 from tableferry.sources.jdbc import configured_or_embedded
 from tests.support import assert_same_rows, plan_of
 
@@ -110,6 +111,21 @@ def test_a_refused_run_leaves_no_table_and_no_mark(source, workspace, child_logi
     assert target.table_names() == [] and workspace.marks.get("parent") is None
 
 
+def test_tables_appear_parents_first_and_each_mark_after_its_table(source, workspace, monkeypatch):
+    write, published = Journal.write, []
+
+    def recording_write(journal, *arguments):
+        write(journal, *arguments)
+        published.append(journal._folder.removeprefix(workspace.folder))
+
+    monkeypatch.setattr(Journal, "write", recording_write)
+    order = ["parent", "child"]
+    rule_set = RuleSet(dict.fromkeys(order, RULES))
+    migrate_tables(dict.fromkeys(order, source({1: 1})), rule_set, order, workspace.store(), workspace)
+    assert published[:2] == ["/target/parent/_versions", "/target/child/_versions"]
+    assert set(published[2:4]) == {"/marks/table-parent", "/marks/table-child"}
+
+
 def test_a_selection_keeps_the_order_and_leaves_other_tables_alone(source, workspace, caplog):
     order, target = ["c", "b", "a", "unruled"], workspace.store()
     rule_set = RuleSet(dict.fromkeys("abc", RULES))
@@ -164,7 +180,7 @@ def test_a_merge_that_stops_leaves_the_target_readable(table, workspace, monkeyp
     def stop(*_):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr("tableferry.sources.filesystem.Journal.write", stop)
+    monkeypatch.setattr(Journal, "write", stop)
     with pytest.raises(KeyboardInterrupt):
         merge_changes(store, "t", table([(1, 2)], layout), "key", ["version"])
     assert_same_rows(store.read("t"), [(1, 1)])
