@@ -102,6 +102,8 @@ class Loader:
     ) -> PreparedLoad:
         table = projection.table
         cursor = cursor or pick_cursor(source)
+        if cursor and cursor not in source.columns:
+            raise MigrationError(f"{table} has no column {cursor} to use as its cursor")
         mark, note = (None, None) if full_reload else self._trusted_mark(table, cursor)
         if mark and mark.rules_digest != projection.digest:
             note = "earlier rows were loaded under other rules; only a full reload changes them"

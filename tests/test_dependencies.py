@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tableferry.operators import dependencies
+from tableferry.plans import mapping
 from tests.support import assert_same_rows
 
 LAYOUT = "db_name STRING, table_name STRING, ref_table STRING"
@@ -102,3 +103,11 @@ def test_a_very_long_chain_and_ring(spark):
     assert_same_rows(levels, [("chain", 4999), ("ring", None)])
     groups = dependencies.cycle_groups(chain.union(ring)).drop("table_name").distinct()
     assert_same_rows(groups, [("ring", "t0", 5000, 1)])
+
+
+def test_only_databases_without_a_cycle_get_a_stored_order(table, workspace):
+    links = [("sound", "a", "b"), ("sound", "b", "b"), ("ring", "a", "b"), ("ring", "b", "a"), ("ring", "c", None)]
+    mapping.store_load_order(table(links, LAYOUT), workspace)
+    assert_same_rows(workspace.tables.read(mapping.LOAD_ORDER), [("sound", "b", 1, []), ("sound", "a", 2, ["b"])])
+    assert_same_rows(workspace.tables.read(mapping.UNPLACED), [("ring", "a", ["b"]), ("ring", "b", ["a"])])
+    assert mapping.stored_sequence(workspace, "sound", ["new", "a", "b"]) == ["b", "a", "new"]
