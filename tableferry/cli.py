@@ -89,6 +89,7 @@ _OPTIONS = {
     "name": {"help": "a stored table or report (default: list them)"},
 }
 _SOURCE = "source source-tables source-format db-name"
+_LOAD_MODES = "tables full-reload as-text cursor"
 _COMMANDS: dict[str, tuple[Callable[[Workspace, Options], int], list[str]]] = {}
 
 
@@ -146,7 +147,7 @@ def _review_inputs(workspace: Workspace, options: Options) -> tuple[DataFrame, D
     return proposed, _given_or_stored(workspace, options.decisions, mapping.DECISIONS)
 
 
-@_command("run", f"{_SOURCE} target catalog proposals decisions threshold full-reload as-text redo")
+@_command("run", f"{_SOURCE} target catalog proposals decisions threshold {_LOAD_MODES} redo")
 def run(workspace: Workspace, options: Options) -> int:
     """Run all stages up to the first closed gate. Run it again to resume."""
     outcomes = Migration(
@@ -159,8 +160,10 @@ def run(workspace: Workspace, options: Options) -> int:
         decisions=_given_or_stored(workspace, options.decisions, mapping.DECISIONS),
         model=configured_model(workspace.spark),
         threshold=options.threshold,
+        selection=options.tables,
         full_reload=options.full_reload,
         as_text=options.as_text,
+        cursors=dict(options.cursor),
         redo=options.redo,
     ).run()
     for outcome in outcomes:
@@ -242,7 +245,7 @@ def order(workspace: Workspace, options: Options) -> int:
     return DONE if positions.where("NOT order_complete").isEmpty() else FAILED
 
 
-@_command("load", f"{_SOURCE} target tables full-reload as-text cursor")
+@_command("load", f"{_SOURCE} target {_LOAD_MODES}")
 def load(workspace: Workspace, options: Options) -> int:
     """Load the source under the compiled rules."""
     source = _source(workspace, options)

@@ -18,7 +18,9 @@ _WHOLE_SELECT = re.compile(r"SELECT\b(.*?)(?:\bFROM\s+[\w.`]+)?\s*;?", re.DOTALL
 
 # Ways to call into the JVM or read settings. They are sought in quotes too, so no quoting can hide them.
 _ESCAPES = re.compile(r"(?:reflect|java_method|\bidentifier)[`\s]*(?:\(|/\*|--)|\$\{", re.IGNORECASE)
-_NARROW_INTEGERS = {"TINYINT", "SMALLINT"}
+
+# Integer types that keep the range they have in Spark. Every other integer name means 64 bits.
+_SPARK_INTEGERS = {"TINYINT", "BYTE", "SMALLINT", "SHORT", "LONG"}
 
 
 def without_comments(logic: str | None) -> str:
@@ -59,7 +61,7 @@ def _close(outer: list[str], inner: list[str], column_types: Mapping[str, DataTy
         outer.append(f"({''.join(inner)})")
         return
     source_type = column_types.get(value.strip("`"))
-    if declared.upper() in _NARROW_INTEGERS:
+    if declared.upper() in _SPARK_INTEGERS:
         outer[-1] = to_integer(value, source_type, declared)
     else:
         outer[-1] = convert(value, declared, source_type)

@@ -49,6 +49,11 @@ def rejected_decisions(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
     return known.where(f"is_known IS NULL OR NOT {is_present('override_note')}").selectExpr(*decisions.columns, reason)
 
 
+def decisions_on(proposals: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The part of a shared log that concerns a few stored proposals, so that the rest need not be folded."""
+    return decisions.join(proposals.select("prompt_id"), "prompt_id", "left_semi")
+
+
 def first_decisions(decisions: DataFrame) -> DataFrame:
     """Each mapping's first accepted decision: the log as it stood before anyone revised anything."""
     first = aggregate(accepted_decisions(decisions), ["prompt_id"], "min(decision_id) AS decision_id")

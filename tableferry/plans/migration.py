@@ -6,7 +6,7 @@ stages that move data always run.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -73,8 +73,10 @@ class Migration:
     decisions: DataFrame | None = None
     model: Model | None = None
     threshold: float = review.CONFIDENCE_THRESHOLD
+    selection: str | Collection[str] | None = None
     full_reload: bool = False
     as_text: bool = False
+    cursors: Mapping[str, str] | None = None
     redo: Collection[str] = ()
     _unlogged: list[tuple[StageOutcome, str, DataFrame | None]] = field(default_factory=list, init=False)
 
@@ -138,8 +140,9 @@ class Migration:
         if reuse := tables.labels(mapping.REVIEWED) == [subject] and "human_review_gate" not in self.redo:
             reviewed = tables.read(mapping.REVIEWED)
         else:
-            mappings = review.apply_reviews(self._own(tables.read(mapping.PROPOSALS)), self.decisions)
-            state = tables.replace(mapping.REVIEW_STATE, mappings)
+            proposals = self._own(tables.read(mapping.PROPOSALS))
+            decisions = None if self.decisions is None else review.decisions_on(proposals, self.decisions)
+            state = tables.replace(mapping.REVIEW_STATE, review.apply_reviews(proposals, decisions))
             if pending := tables.replace(mapping.PENDING, review.pending_mappings(state, self.threshold)).count():
                 return _Report("paused", pending, f"{pending} mapping(s) wait for a decision; see {mapping.PENDING}.")
             reviewed = tables.replace(mapping.REVIEWED, state, subject)
@@ -164,8 +167,17 @@ class Migration:
                 self._write_audit_entries,
             ],
         )
-        modes = {"full_reload": self.full_reload, "as_text": self.as_text}
-        results = migrate_tables(self.source, rule_set, order, self.target, self.workspace, **modes)
+        results = migrate_tables(
+            self.source,
+            rule_set,
+            order,
+            self.target,
+            self.workspace,
+            selection=self.selection,
+            full_reload=self.full_reload,
+            as_text=self.as_text,
+            cursors=self.cursors,
+        )
         rows = sum(result.rows_migrated for result in results)
         return _Report("ran", rows, f"{rows} row(s) loaded into {len(results)} table(s).")
 

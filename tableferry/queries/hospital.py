@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.text import decode, flag_to_boolean
 from tableferry.operators.keys import Link
-from tableferry.operators.review import apply_reviews
+from tableferry.operators.review import apply_reviews, decisions_on
 from tableferry.operators.rules import Rule, RuleSet
 from tableferry.operators.small_graphs import load_sequence, parents_of
+from tableferry.session import materialize
 from tableferry.sources.files import read_tables
 
 CORE = "core"
@@ -94,3 +95,10 @@ def read_mappings(spark: SparkSession, data_dir: str, *others: str) -> list[Data
     """All proposals as they stand after review, followed by the other named tables."""
     proposals, decisions, *rest = read(spark, data_dir, "mapping_proposals", "review_decisions", *others)
     return [apply_reviews(proposals, decisions), *rest]
+
+
+def read_with_review(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
+    """One core table, its proposals, and the decisions on them."""
+    rows, proposals, decisions = read(spark, data_dir, table, "mapping_proposals", "review_decisions")
+    own = materialize(proposals.where((proposals.db_name == CORE) & (proposals.source_table == table)))
+    return [rows, own, decisions_on(own, decisions)]

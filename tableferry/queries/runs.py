@@ -10,7 +10,7 @@ from tableferry.plans.documentation import publish_dictionary
 from tableferry.plans.loading import migrate_tables
 from tableferry.plans.migration import Migration
 from tableferry.plans.validation import loaded_tables, validate
-from tableferry.queries.hospital import CORE, CORE_TABLES, KEYS, read, read_core
+from tableferry.queries.hospital import CORE, CORE_TABLES, KEYS, read_core, read_with_review
 from tableferry.sources.workspace import Workspace
 
 _STAGE = "stage_no INT, stage STRING, status STRING"
@@ -52,8 +52,7 @@ def rerun_after_failed_validation(spark: SparkSession, data_dir: str) -> DataFra
     Shows the nulls of each rule in each attempt. Only an attempt that passes gets a dictionary.
     """
     table = "patient_records"
-    patients, proposals, decisions = read(spark, data_dir, table, "mapping_proposals", "review_decisions")
-    proposals = proposals.where(f"db_name = '{CORE}' AND source_table = '{table}'")
+    patients, proposals, decisions = read_with_review(spark, data_dir, table)
     source, workspace = {table: patients}, Workspace.scratch(spark, "rerun")
     target = workspace.store()
 

@@ -13,7 +13,7 @@ from tableferry.operators import conform, review
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import bind_rules, collect_rules
 from tableferry.plans.conforming import retype_table
-from tableferry.queries.hospital import CORE, CORE_TABLES, PAYMENT_LABELS, read, read_core
+from tableferry.queries.hospital import CORE, CORE_TABLES, PAYMENT_LABELS, read_core, read_with_review
 from tableferry.sources.files import read_table, spread
 from tableferry.sources.workspace import Workspace
 
@@ -45,9 +45,8 @@ WAREHOUSE_PARSERS = {
 def apply_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the patients by the reviewed rules found in the tables; one row per patient and rule, as text."""
     table = "patient_records"
-    patients, proposals, decisions = read(spark, data_dir, table, "mapping_proposals", "review_decisions")
-    mappings = review.apply_reviews(proposals.where(f"db_name = '{CORE}' AND source_table = '{table}'"), decisions)
-    rules = collect_rules(mappings, CORE, [table]).get(table, [])
+    patients, proposals, decisions = read_with_review(spark, data_dir, table)
+    rules = collect_rules(review.apply_reviews(proposals, decisions), CORE, [table]).get(table, [])
     projection = bind_rules(table, patients, rules, allow_repeated_targets=True)
     for rule in projection.skipped:
         logger.warning("%s is skipped: it lacks a target or an expression", rule)

@@ -9,6 +9,7 @@ from tableferry.plans.loading import Loader, last_results, migrate_tables
 from tableferry.sources.catalog import CatalogSchema
 from tableferry.sources.filesystem import Journal
 from tableferry.sources.jdbc import configured_or_embedded
+from tableferry.sources.workspace import Workspace
 from tests.support import assert_same_rows, plan_of
 
 RULES = [Rule("id", "key", "id"), Rule("updated_ts", "updated_at", "updated_ts")]
@@ -58,6 +59,23 @@ def test_only_rows_strictly_above_the_mark_are_appended(source, projection, targ
     assert workspace.marks.get("t") is None
 
 
+def test_a_first_load_and_its_increments_equal_one_full_load(source, projection, workspace):
+    loader = Loader(workspace.store(), workspace.marks)
+    for size in (3, 4, 4, 12):
+        grown = source({key: key for key in range(1, size)})
+        loader.load(grown, projection)
+    assert_same_rows(loader.target.read("t"), projection.apply(grown))
+
+
+def test_a_mark_of_instants_means_the_same_in_another_time_zone(spark, workspace):
+    for zone, hours, new_rows in (("Asia/Tokyo", 2, 2), ("America/Lima", 3, 1)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        rows = session.range(hours).selectExpr("id", "timestamp_seconds(id * 3600) AS updated_ts")
+        here = Workspace(session, workspace.folder)
+        assert Loader(here.store(), here.marks).load(rows, bind_rules("t", rows, RULES)).rows_migrated == new_rows
+
+
 @pytest.mark.parametrize("full_reload", [False, True])
 def test_a_stop_before_the_mark_neither_loses_nor_doubles_rows(source, projection, target, workspace, full_reload):
     loader = Loader(target, workspace.marks)

@@ -2,6 +2,7 @@ import os
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,15 @@ def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(MigrationError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    with pytest.raises(MigrationError, match="url"), configured_or_embedded(cluster, "target"):
+        pass
+
+
 def test_tables_are_discovered_in_other_file_formats(spark, table, tmp_path):
     rows = table([("1", 'a "b", c\nd')], "id STRING, note STRING")
     rows.write.csv(str(tmp_path / "notes.csv"), header=True, escape='"')
