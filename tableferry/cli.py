@@ -290,7 +290,7 @@ def validate_load(workspace: Workspace, options: Options) -> int:
     """Reconcile the loaded tables with their sources."""
     source = _source(workspace, options)
     rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, source)
-    keys = declared_keys(workspace.tables.read(PROFILE))
+    keys = declared_keys(workspace)
     loads = loaded_tables(source, rule_set, _target(workspace, options), last_results(workspace), keys)
     if not loads:
         raise MigrationError(f"no loaded table of {options.db_name} has rules; there is nothing to validate")
@@ -308,7 +308,7 @@ def run_staging_tests(workspace: Workspace, options: Options) -> int:
     rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, loaded)
     staged = staging.stage_tables(_target(workspace, options), rule_set)
     if options.regenerate or not workspace.reports.exists(staging.TESTS):
-        keys = staging.renamed_keys(rule_set, declared_keys(workspace.tables.read(PROFILE)))
+        keys = staging.renamed_keys(rule_set, declared_keys(workspace))
         staging.store_tests(staged, keys, workspace)
     results = staging.run_stored_tests(staged, workspace)
     _show(results.orderBy("table_name", "column_name", "test_name"))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tableferry.errors import MigrationError
 from tableferry.operators import narratives
 from tableferry.operators.dictionary import build_dictionary
 from tableferry.operators.language_model import Model
 from tableferry.plans.validation import last_validated_tables
+from tableferry.sources.filesystem import list_names
 from tableferry.sources.workspace import Workspace
 
 DICTIONARY = "data_dictionary"
@@ -34,4 +36,6 @@ def publish_markdown(dictionary: DataFrame, workspace: Workspace, model: Model |
 
 def export_markdown(lines: DataFrame, folder: str) -> None:
     """Write the document to a new folder, as text files that read in the order of their names."""
-    lines.orderBy(*narratives.MARKDOWN_ORDER).select("markdown").write.text(folder)
+    if list_names(lines.sparkSession, folder):
+        raise MigrationError(f"{folder} is not empty; name a new folder")
+    lines.orderBy(*narratives.MARKDOWN_ORDER).select("markdown").write.mode("append").text(folder)

@@ -187,7 +187,7 @@ class Migration:
             [
                 self._rule_set,
                 lambda: last_results(self.workspace),
-                lambda: declared_keys(self.workspace.tables.read(PROFILE)),
+                lambda: declared_keys(self.workspace),
             ],
         )
         loads = loaded_tables(self.source, rule_set, self.target, results, keys)

@@ -71,7 +71,9 @@ def profile_database(
     return stored
 
 
-def declared_keys(stored_profile: DataFrame) -> dict[str, list[str]]:
-    """The primary key columns of each table of one database's profile."""
-    columns = aggregate(stored_profile.where("is_primary_key"), ["table_name"], "sort_array(collect_list(column_name))")
+def declared_keys(workspace: Workspace) -> dict[str, list[str]]:
+    """The primary key columns of each table in the stored profile; none if there is no profile."""
+    if (stored := workspace.tables.read_if_exists(PROFILE)) is None:
+        return {}
+    columns = aggregate(stored.where("is_primary_key"), ["table_name"], "sort_array(collect_list(column_name))")
     return dict(map(tuple, columns.collect()))

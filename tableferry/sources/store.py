@@ -2,7 +2,8 @@
 
 Spark writes each change to a new folder. A small numbered document then lists the folders that make
 up the table. Readers follow the latest document, so a write that dies halfway is never seen, and a
-snapshot is just a document's number. One job at a time may write to a table.
+snapshot is just a document's number. One job at a time should write to a table; a write that finds
+another published in the meantime fails.
 """
 
 import re
@@ -19,7 +20,7 @@ from tableferry.frames import Tables
 from tableferry.session import side_by_side
 from tableferry.sources.filesystem import Journal, list_names
 
-_VERSIONS = "_versions"
+_DATA_FOLDER = re.compile(r".*-[0-9a-f]{32}")
 _TIMES_TO_THE_MICROSECOND = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -66,15 +67,12 @@ class TableStore:
         return self.read(table).count()
 
     def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Callable[[], None]:
-        if increment is not None:
-            self._check_columns(table, rows)
-        label = increment or "full"
-        return partial(self._publish, table, rows.schema, label, self._write(table, rows, label), increment is not None)
+        return self._stage(table, rows, increment or "full", keep_others=increment is not None)[1]
 
     def replace(self, table: str, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        folder = self._write(table, rows, label)
-        self._publish(table, rows.schema, label, folder, keep_others=False)
+        folder, publish = self._stage(table, rows, label, keep_others=False)
+        publish()
         return self.read_files(table, [folder], rows.schema)
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
@@ -83,9 +81,8 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back. They take the place of earlier rows with the same label."""
-        self._check_columns(table, rows)
-        folder = self._write(table, rows, label or "append")
-        self._publish(table, rows.schema, label or folder, folder, keep_others=True)
+        folder, publish = self._stage(table, rows, label, keep_others=True)
+        publish()
         return self.read_files(table, [folder], rows.schema)
 
     def swap_files(self, table: str, outdated: Collection[str], rows: DataFrame) -> None:
@@ -106,15 +103,15 @@ class TableStore:
     def superseded_folders(self, table: str) -> list[str]:
         """Folders that only old snapshots use, for a retention job to remove while nothing is writing."""
         _, version = self._current(table)
-        in_use = {path.partition("/")[0] for part in version["parts"].values() for path in part} | {_VERSIONS}
-        folder = self._folder(table)
-        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name not in in_use]
+        in_use = {path.partition("/")[0] for part in version["parts"].values() for path in part}
+        written = filter(_DATA_FOLDER.fullmatch, list_names(self.spark, self._folder(table)))
+        return [f"{self._folder(table)}/{name}" for name in written if name not in in_use]
 
     def _folder(self, table: str) -> str:
         return f"{self.root}/{quote(table, safe='').replace('.', '%2E')}"
 
     def _versions(self, table: str) -> Journal:
-        return Journal(self.spark, f"{self._folder(table)}/{_VERSIONS}")
+        return Journal(self.spark, f"{self._folder(table)}/_versions")
 
     def _current(self, table: str) -> tuple[int, dict]:
         number, version = self._versions(table).latest()
@@ -122,18 +119,20 @@ class TableStore:
             raise MissingTable(f"{self.root} has no table {table}")
         return number, version
 
-    def _check_columns(self, table: str, rows: DataFrame) -> None:
-        version = self._versions(table).latest()[1]
-        if version and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
-            raise MigrationError(f"the columns of {table} have changed; replace the table instead of adding to it")
-
     def _write(self, table: str, rows: DataFrame, label: str) -> str:
         folder = f"{re.sub('[^A-Za-z0-9]+', '-', label)[:60]}-{uuid.uuid4().hex}"
         rows.write.save(f"{self._folder(table)}/{folder}", self._format, **self._options)
         return folder
 
-    def _publish(self, table: str, schema: StructType, label: str, folder: str, keep_others: bool) -> None:
+    def _stage(
+        self, table: str, rows: DataFrame, label: str | None, keep_others: bool
+    ) -> tuple[str, Callable[[], None]]:
+        """Write the rows; return their folder and the step that publishes them unless another writer came first."""
         versions = self._versions(table)
         number, version = versions.latest()
-        parts = version["parts"] if version and keep_others else {}
-        versions.write(number + 1, {"schema": schema.jsonValue(), "parts": {**parts, label: [folder]}})
+        kept = version["parts"] if version and keep_others else {}
+        if kept and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
+            raise MigrationError(f"the columns of {table} have changed; replace the table instead of adding to it")
+        folder = self._write(table, rows, label or "append")
+        next_version = {"schema": rows.schema.jsonValue(), "parts": {**kept, label or folder: [folder]}}
+        return folder, partial(versions.write, number + 1, next_version)

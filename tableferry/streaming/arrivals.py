@@ -1,7 +1,6 @@
 """Reading arriving files, and storing each micro-batch exactly once."""
 
 from collections.abc import Callable, Sequence
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,9 +24,13 @@ def read_arrivals(
 
 def for_each_batch(stream: DataFrame, progress: str, store_batch: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``store_batch`` with each micro-batch and a label that is the same when Spark replays it."""
-    stream_id = sha256(progress.encode()).hexdigest()[:12]
-    writer = stream.writeStream.option("checkpointLocation", progress)
-    return writer.foreachBatch(lambda batch, batch_id: store_batch(batch, f"stream-{stream_id}-batch-{batch_id}"))
+
+    def with_label(batch: DataFrame, batch_id: int) -> None:
+        # The query id lives in the saved progress, so a stream that starts afresh never reuses a label.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store_batch(batch, f"batch-{batch_id}-of-{query_id}")
+
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(with_label)
 
 
 def run_available(*writers: DataStreamWriter) -> None:

@@ -135,6 +135,7 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
     assert_same_rows(loaded.read("wards").select("ward_id", "ward_code"), [(1, "a"), (2, "b")])
     document = "".join(path.read_text() for path in (tmp_path / "pages").glob("*.txt"))
     assert "| ward_code | ward_cd |" in document and "Last load (full): 2 of 2 row(s), OK." in document
+    assert tableferry("document", "--markdown", source[1]) == FAILED
 
     follow = "follow", *named, *source, *target, "--table", "wards", "--inbox", str(tmp_path / "old" / "wards.parquet")
     assert tableferry(*follow, "--merge-on", "ward_id", "ward_code") == DONE and loaded.count("wards") == 2

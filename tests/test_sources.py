@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 from tableferry.errors import MigrationError, MissingTable
 from tableferry.session import scratch_folder, shared_folder
 from tableferry.sources.files import read_table, read_tables, spread
-from tableferry.sources.filesystem import Journal
 from tableferry.sources.jdbc import Database, configured_or_embedded
 from tests.support import assert_same_rows, data_dir
 
@@ -82,12 +81,12 @@ def test_snapshots_outlive_a_replacement(spark, workspace):
     assert [os.path.isdir(folder) for folder in store.superseded_folders(name)] == [True]
 
 
-def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
-    journal.write(1, {"by": "first"})
-    with pytest.raises(MigrationError):
-        journal.write(1, {"by": "second"})
-    assert journal.latest() == (1, {"by": "first"})
+def test_of_two_overlapping_writes_the_later_is_refused(spark, workspace):
+    first, second = (workspace.tables.prepare("t", spark.range(rows)) for rows in (1, 2))
+    first()
+    with pytest.raises(MigrationError, match="same time"):
+        second()
+    assert workspace.tables.count("t") == 1
 
 
 def test_json_reports_keep_values_and_types(table, workspace):

@@ -46,6 +46,16 @@ def test_every_arriving_row_is_appended_once(table, workspace, stream):
     assert_same_rows(target.read("t"), [(1, "A", 2), (1, "A", 2), (2, None, 1)])
 
 
+def test_a_stream_that_starts_afresh_keeps_the_rows_of_its_predecessor(spark, table, workspace, tmp_path):
+    target, progress = workspace.store(), tmp_path / "progress"
+    for key in (1, 2):
+        inbox = str(tmp_path / f"inbox-{key}")
+        table([(key, "a", 1)], LAYOUT).write.parquet(inbox)
+        run_available(loads.append_arrivals(read_arrivals(spark, inbox, LAYOUT), RULES, target, "t", str(progress)))
+        progress.rename(tmp_path / f"retired-{key}")
+    assert_same_rows(target.read("t").select("key"), [(1,), (2,)])
+
+
 def test_an_older_change_that_arrives_later_has_no_effect(table, workspace, stream):
     target = workspace.store()
     stream(
