@@ -44,16 +44,16 @@ def first_match(rules: Sequence[RejectionRule]) -> str:
 def cover(statistics: Statistics, bad: np.ndarray, min_precision: float) -> list[RejectionRule]:
     """Learn one rule after another, each on the examples that the earlier ones left.
 
-    A rule is grown on two thirds of each class and pruned on the other third. Learning stops at the first rule
-    that is not right for most of the held-out examples that it covers, or for ``min_precision`` of all it covers.
+    A rule is grown on two thirds of each class. On the other third it is pruned to the prefix that covers the most bad
+    examples beyond the share ``min_precision``. Learning stops at the first rule that does not exceed that share.
     """
     rules, left = [], np.ones(len(bad), bool)
     while (left & bad).any():
         held_out = left & (np.where(bad, np.cumsum(left & bad), np.cumsum(left & ~bad)) % 3 == 0)
         grown = _grow(statistics, bad, left & ~held_out)
         prefixes = [tuple(grown[:length]) for length in range(1, len(grown) + 1)]
-        worth = [_smoothed_precision(bad[_covered(prefix, statistics, held_out)]) for prefix in prefixes]
-        if max(worth, default=0) <= 0.5:
+        worth = [(bad[_covered(prefix, statistics, held_out)] - min_precision).sum() for prefix in prefixes]
+        if max(worth, default=0) <= 0:
             break
         pruned = prefixes[np.argmax(worth)]
         covered = _covered(pruned, statistics, left)
@@ -68,10 +68,6 @@ def _covered(conditions: Sequence[Condition], statistics: Statistics, among: np.
     return np.logical_and.reduce([among, *(condition.holds(statistics) for condition in conditions)])
 
 
-def _smoothed_precision(bad: np.ndarray) -> float:
-    return (bad.sum() + 1) / (len(bad) + 2)
-
-
 def _grow(statistics: Statistics, bad: np.ndarray, covered: np.ndarray) -> list[Condition]:
     """Add the condition of the highest information gain until only bad examples are covered, or none gains."""
     conditions = []
