@@ -53,7 +53,7 @@ def train_grader(
     *,
     max_examples: int = 8_000,
     buckets: int = 1 << 18,
-    penalty: float = 0.003,
+    penalty: float = 0.05,
     max_steps: int = 100,
     grade_column: str = "grade",
     id_column: str = "doc_id",
@@ -74,19 +74,28 @@ def train_grader(
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()), (), np.zeros(buckets, np.float32))
-    features, amounts = examples["features"].combine_chunks(), examples["amounts"].combine_chunks()
-    weights, thresholds = fit_cumulative_link(
-        features.offsets.to_numpy(),
-        features.values.to_numpy().astype(np.intp),
-        amounts.values.to_numpy(),
-        levels,
-        penalty,
-        max_steps,
-    )
-    weights = np.pad(weights, (0, buckets - len(weights))).astype(np.float32)
+    listed = examples["features"].combine_chunks()
+    edges, features = listed.offsets.to_numpy(), listed.values.to_numpy().astype(np.intp)
+    scales = _grade_contrast(features, np.repeat(levels, np.diff(edges)), np.bincount(levels) / len(levels)) ** 2
+    amounts = examples["amounts"].combine_chunks().values.to_numpy() * scales[features]
+    weights, thresholds = fit_cumulative_link(edges, features, amounts, levels, penalty, max_steps)
+    weights = np.pad(weights * scales, (0, buckets - len(weights))).astype(np.float32)
     return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights)
 
 
+def _grade_contrast(features: np.ndarray, levels: np.ndarray, level_shares: np.ndarray) -> np.ndarray:
+    """How unevenly each feature is spread over the grades, as the range of its log-count ratios.
+
+    Scaling by it (Wang and Manning, 2012) lets a few telling words outweigh the thousands that only name one example.
+    """
+    totals = np.bincount(features)
+    ratios = [
+        np.log((np.bincount(features[levels == level], minlength=len(totals)) + 1) / (totals * share + 1), dtype=np.float32)
+        for level, share in enumerate(level_shares)
+    ]
+    return np.ptp(ratios, axis=0)
+
+
 def grade_documents(
     docs: DataFrame,
     model: GradeModel,
