@@ -43,7 +43,8 @@ class LeakCriteria:
     """When an item counts as leaked.
 
     An item is indexed in parts of at most ``part_terms`` terms. Passages are twice as long and overlap by half, so
-    one of them holds any copy of a part whole. A part is retrieved at ``min_score`` of its own BM25 score.
+    one of them holds any copy of a part whole. A part is retrieved at ``min_score`` of its own BM25 score. That is
+    below ``min_overlap``, since half of an item's terms may well carry less than half of its weight.
 
     A term of an item is *found* if it lies in a run of ``run_terms`` that the document has too. The item has leaked if
     ``min_question_overlap`` of its question is found, or ``min_overlap`` of question and answer together. Less than
@@ -51,7 +52,7 @@ class LeakCriteria:
     """
 
     part_terms: int = 64
-    min_score: float = 0.5
+    min_score: float = 0.4
     run_terms: int = 5
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8

@@ -7,6 +7,7 @@ from tableferry.llm import queries
 from tableferry.llm.decontamination import Benchmark, find_leaks
 from tableferry.llm.terms import terms_of
 from tableferry.llm.wand import InvertedIndex
+from tableferry.sources.files import read_table
 from tests.llm.corpus import ODD_ROWS, prose, table_rows, words
 from tests.support import assert_same_rows, data_dir
 
@@ -75,6 +76,16 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left(documents, table,
     assert_same_rows(leaks.verdicts().select("doc_id", "contaminated"), [(row[0], row not in clean) for row in rows])
 
 
+def test_half_of_an_item_is_enough(spark, documents):
+    draw, rows = random.Random(0), []
+    for item_id, text in table_rows("sf0.01", "benchmark", "item_id", "text"):
+        half = (len(words(text)) + 1) // 2
+        start = draw.randint(0, len(words(text)) - half)
+        rows.append((item_id, " ".join([prose(item_id, item_id * 7), *words(text)[start : start + half], "end"])))
+    leaks = find_leaks(documents(rows), Benchmark(read_table(spark, data_dir("sf0.01"), "benchmark")))
+    assert_same_rows(leaks.pairs().select("doc_id", "item_id"), [(item_id, item_id) for item_id, _ in rows])
+
+
 def test_empty_tables(documents, table):
     layout = "item_id BIGINT, text STRING"
     assert find_leaks(documents(ODD_ROWS), Benchmark(table([], layout))).clean_documents().count() == len(ODD_ROWS)
