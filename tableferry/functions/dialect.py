@@ -16,8 +16,8 @@ _QUOTED = r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*
 _PIECES = re.compile(rf"{_QUOTED}|--[^\r\n]*|/\*.*?\*/|\w+|.", re.DOTALL)
 _WHOLE_SELECT = re.compile(r"SELECT\b(.*?)(?:\bFROM\s+[\w.`]+)?\s*;?", re.DOTALL | re.IGNORECASE)
 
-# Ways to call into the JVM or read settings. They are sought in quotes too, so no quoting can hide them.
-_ESCAPES = re.compile(r"(?:reflect|java_method|\bidentifier)[`\s]*(?:\(|/\*|--)|\$\{", re.IGNORECASE)
+# Ways to call into the JVM. Inside a string literal they are only text.
+_ESCAPES = re.compile(r"(?:reflect|java_method|\bidentifier)[`\s]*(?:\(|/\*|--)", re.IGNORECASE)
 
 # Integer types that keep the range they have in Spark. Every other integer name means 64 bits.
 _SPARK_INTEGERS = {"TINYINT", "BYTE", "SMALLINT", "SHORT", "LONG"}
@@ -34,7 +34,7 @@ def to_spark_sql(logic: str, column_types: Mapping[str, DataType]) -> str:
     text = without_comments(logic)
     if statement := _WHOLE_SELECT.fullmatch(text):
         text = statement[1]
-    if _ESCAPES.search(text):
+    if "${" in text or _ESCAPES.search("".join(piece for piece in _PIECES.findall(text) if piece[-1] not in "'\"")):
         raise UnsupportedSql("a rule may not call into the JVM or read settings")
 
     levels: list[list[str]] = [[]]

@@ -28,11 +28,8 @@ def preview_rules(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFr
     try:
         return checkpoint(_preview(tables, rules, projections))
     except JOB_ERRORS:
-        for table, projection in projections.items():
-            failures = projection.failures_on(tables[table])
-            sound = [rule for rule in projection.rules if rule not in failures]
-            projections[table] = check_rules(table, tables[table], sound)
-        return _preview(tables, rules, projections)
+        sound = {table: found.without(found.failures_on(tables[table])) for table, found in projections.items()}
+        return _preview(tables, rules, sound)
 
 
 def _preview(tables: Tables, rules: Mapping[str, Sequence[Rule]], projections: Mapping[str, Projection]) -> DataFrame:

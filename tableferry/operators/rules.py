@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import sha256
 from operator import itemgetter
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tableferry.errors import JOB_ERRORS, RuleError, UnsupportedSql
 from tableferry.functions.dialect import to_spark_sql, without_comments
 from tableferry.operators.review import PROPOSAL_ORDER
+from tableferry.operators.rule_session import RuleSession
 from tableferry.session import side_by_side
 
 _STORABLE = {T.NullType(): "string", T.TimestampType(): "timestamp_ntz"}
@@ -75,6 +76,7 @@ class Projection:
     values: Sequence[Column]
     skipped: Sequence[Rule]
     refused: Mapping[Rule, str]
+    session: RuleSession
 
     @property
     def column_pairs(self) -> list[tuple[str, str]]:
@@ -89,7 +91,13 @@ class Projection:
     def apply(self, source: DataFrame, names: Iterable[str] | None = None, keep: Sequence[Column] = ()) -> DataFrame:
         """The target columns in rule order, under other ``names`` if given, after the columns to ``keep``."""
         names = names or (rule.target_column for rule in self.rules)
-        return source.alias(self.table).select(*keep, *(value.alias(name) for value, name in zip(self.values, names)))
+        return self._select(source, *keep, *(value.alias(name) for value, name in zip(self.values, names)))
+
+    def without(self, failures: Mapping[Rule, str]) -> "Projection":
+        """The same projection with some more rules refused."""
+        kept = [number for number, rule in enumerate(self.rules) if rule not in failures]
+        rules, values = [self.rules[number] for number in kept], [self.values[number] for number in kept]
+        return replace(self, rules=rules, values=values, refused={**self.refused, **failures})
 
     def problems(self, allow_repeated_targets: bool = False) -> list[str]:
         reasons = dict(self.refused)
@@ -103,7 +111,7 @@ class Projection:
 
         def failure(value: Column) -> str | None:
             try:
-                _compute(source.alias(self.table).select(value.alias("value")))
+                _compute(self._select(source, value.alias("value")))
             except JOB_ERRORS as error:
                 # The message itself would quote the offending value, which may be personal data.
                 condition = error.getCondition() if isinstance(error, PySparkException) else None
@@ -124,6 +132,9 @@ class Projection:
                 raise RuleError([f"{self.table}: {rule}: {reason}" for rule, reason in failures.items()]) from None
             raise
 
+    def _select(self, source: DataFrame, *columns: Column) -> DataFrame:
+        return self.session.transform(source, lambda rows: rows.alias(self.table).select(*columns))
+
 
 def _compute(frame: DataFrame) -> None:
     frame.write.save(format="noop", mode="append")
@@ -134,26 +145,30 @@ def check_rules(table: str, source: DataFrame, rules: Iterable[Rule]) -> Project
     rules = list(rules)
     skipped = [rule for rule in rules if rule.is_empty]
     candidates = [rule for rule in rules if not rule.is_empty]
-    source = source.alias(table)
+    source, session = source.alias(table), RuleSession(source.sparkSession)
     try:
-        return Projection(table, candidates, _resolve(source, candidates), skipped, {})
+        return Projection(table, candidates, _resolve(source, candidates, session), skipped, {}, session)
     except (PySparkException, UnsupportedSql):
         usable, values, refused = [], [], {}
         for rule in candidates:
             try:
-                values += _resolve(source, [rule])
+                values += _resolve(source, [rule], session)
                 usable.append(rule)
             except (PySparkException, UnsupportedSql) as error:
                 refused[rule] = str(error).strip().splitlines()[0]
-        return Projection(table, usable, values, skipped, refused)
+        return Projection(table, usable, values, skipped, refused, session)
 
 
-def _resolve(source: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+def _resolve(source: DataFrame, rules: Sequence[Rule], session: RuleSession) -> list[Column]:
     types = {field.name: field.dataType for field in source.schema}
-    values = [F.expr(to_spark_sql(rule.logic, types)) for rule in rules]
-    # Inside a filter's lambda, Spark admits no aggregates, windows, generators, subqueries or sibling results.
-    source.where(F.exists(F.expr("array(0)"), lambda _: F.struct(*values).isNull()))
-    results = source.select(*values).schema
+    values = [F.expr(to_spark_sql(session.with_plain_casts(rule.logic), types)) for rule in rules]
+
+    def select(rows: DataFrame) -> DataFrame:
+        # Inside a filter's lambda, Spark admits no aggregates, windows, generators, subqueries or sibling results.
+        rows.where(F.exists(F.expr("array(0)"), lambda _: F.struct(*values).isNull()))
+        return rows.select(*values)
+
+    results = session.transform(source, select).schema
     if len(results) != len(values):
         raise UnsupportedSql("it gives more than one value per row")
     return [

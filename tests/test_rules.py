@@ -3,12 +3,21 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tableferry.errors import RuleError
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import Rule, apply_rules, bind_rules, check_rules
 from tableferry.queries import loads_sql, transforms
-from tests.support import assert_same_rows, data_dir, duckdb_over, on_sample_and_awkward_data, plan_of
+from tests.support import (
+    assert_same_rows,
+    data_dir,
+    decisions_of,
+    duckdb_over,
+    on_sample_and_awkward_data,
+    plan_of,
+    proposals_of,
+)
 
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 
@@ -33,6 +42,20 @@ def visits(table):
         ("CASE -- first line\n WHEN visits.id IN (1, 2) THEN 'few' ELSE 'many' END", "many"),
         ("CAST(CAST(seen AS CHAR) AS TIMESTAMP)", SKIPPED_HOUR),
         ("NULL", None),
+        ("`the code`::INT", None),
+        ("id::SMALLINT AS narrow", None),
+        ("(amount + 1)::INT -- rounded like any cast", 4),
+        ("'a::b' || id::STRING", f"a::b{2**40}"),
+        ("DATE(`the code`)", None),
+        ("TO_DATE(`the code`)", None),
+        ("TO_TIMESTAMP(`the code`, 'dd/MM/yyyy')", None),
+        ("`the code` = 1", None),
+        ("COALESCE(seen, TIMESTAMP '1900-01-01 00:00:00')", SKIPPED_HOUR),
+        ("date_format(seen, 'HH:mm')", "02:30"),
+        ("date_trunc('HOUR', seen)", SKIPPED_HOUR.replace(minute=0)),
+        ("TO_TIMESTAMP('2024-03-10 02:30:00')", SKIPPED_HOUR),
+        ("COALESCE(NULL, 'no identifier (legacy)')", "no identifier (legacy)"),
+        ('"reflect -- " || \'java_method(\'', "reflect -- java_method("),
     ],
 )
 def test_rules_from_other_dialects(visits, logic, expected):
@@ -71,6 +94,39 @@ def test_unsound_rules_are_refused_by_name(visits, logic):
     assert [problem.split()[2] for problem in refusal.value.problems] == ["unsound"]
 
 
+def test_rules_see_the_sessions_functions_but_leave_its_settings_alone(spark, visits):
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION doubled(n BIGINT) RETURNS BIGINT RETURN n * 2")
+    result = apply_rules(visits, [Rule("id", "twice", "doubled(id)"), Rule("the code", "code", "`the code`")])
+    assert result.sparkSession is spark and result.first().twice == 2**41
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        result.selectExpr("code::INT").collect()
+
+
+def test_stored_rules_null_what_cannot_be_cast_and_keep_times(spark, table, tmp_path):
+    outcomes = {
+        "code::INT": None,
+        "DATE(code)": None,
+        "TO_DATE(code)": None,
+        "code = 1": None,
+        "COALESCE(seen, TIMESTAMP '1900-01-01 00:00:00')": "2024-03-10 02:30:00",
+        "date_format(seen, 'HH:mm')": "02:30",
+        "date_trunc('HOUR', seen)": "2024-03-10 02:00:00",
+        "COALESCE(code,'no identifier (legacy)')": "abc",
+    }
+    patients = table([(1, "abc", SKIPPED_HOUR)], "pat_id BIGINT, code STRING, seen TIMESTAMP_NTZ")
+    patients.write.parquet(f"{tmp_path}/patient_records.parquet")
+    proposals = proposals_of(spark, dict.fromkeys(outcomes, 0.9), "core", "patient_records")
+    proposals.write.parquet(f"{tmp_path}/mapping_proposals.parquet")
+    decisions_of(spark).write.parquet(f"{tmp_path}/review_decisions.parquet")
+    assert_same_rows(transforms.apply_stored_rules(spark, str(tmp_path)).select("prompt_id", "value_text"), outcomes.items())
+
+    stored = {"t": spark.read.parquet(f"{tmp_path}/patient_records.parquet")}
+    preview = preview_rules(stored, {"t": [Rule("code", None, logic, logic) for logic in outcomes]})
+    expected = [(logic, True, int(value is None)) for logic, value in outcomes.items()]
+    assert_same_rows(preview.select("prompt_id", "is_usable", "nulled_rows"), expected)
+
+
 def test_columns_may_be_named_like_keywords(table):
     source = table([("a", "b")], "identifier STRING, table STRING")
     assert_same_rows(apply_rules(source, [Rule("table", "both", "TRIM(identifier) || table")]), [("ab",)])
