@@ -51,8 +51,9 @@ def is_json_object(text: str) -> str:
     """
     marker = f"CAST(xxhash64({text}) AS STRING)"
     wrapped = f"""concat('[', {text}, ',{{"__end__":"', {marker}, '"}}]')"""
-    expected = f"array(named_struct('__end__', CAST(NULL AS STRING)), named_struct('__end__', {marker}))"
-    return f"(from_json({wrapped}, 'ARRAY<STRUCT<__end__: STRING>>', {_STRICT}) <=> {expected})"
+    items = f"from_json({wrapped}, 'ARRAY<STRUCT<__end__: STRING>>', {_STRICT})"
+    in_place = f"IF(position = 0, item IS NOT NULL, item.__end__ = {marker})"
+    return f"(transform({items}, (item, position) -> {in_place}) <=> array(true, true))"
 
 
 def json_members(text: str, names: Iterable[str]) -> str:
