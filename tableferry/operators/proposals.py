@@ -90,6 +90,7 @@ def propose_mappings(
 
     The prompt id is a digest of the database and the prompt, so the same question always has the same
     id. Without a ``model``, answers are drafted from names and declared types; ``proposed_by`` says which.
+    A draft is a guess that nothing has assessed, so its confidence is 0 and it always goes to review.
     """
     context = mapping_context(columns)
     facts = ", ".join(name for name in _PROMPT_FACTS if name in context.columns)
@@ -134,7 +135,7 @@ def _draft_responses(prompts: DataFrame, abbreviations: Mapping[str, str]) -> Da
         {rule} AS transformation_rule,
         'Nulls stay null.' AS null_handling,
         doubts AS edge_cases,
-        (85 - 20 * size(doubts)) / 100D AS confidence,
+        0D AS confidence,
         concat_ws('; ', 'Drafted from the name and the declared type, without a model', doubts) AS reasoning))"""
     return named.selectExpr("*", f"{names_where(doubts)} AS doubts").selectExpr(
         *prompts.columns, f"{answer} AS response", "CAST(NULL AS STRING) AS call_error"

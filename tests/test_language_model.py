@@ -74,7 +74,7 @@ def test_drafts_cover_every_column_and_their_rules_run(spark, table, awkward_dir
 
     by_name = {row.source_column: row for row in drafts}
     assert by_name["pat_st_cd"].target_column == "patient_status_code"
-    assert by_name["pat_st_cd"].confidence < review.CONFIDENCE_THRESHOLD <= by_name["fst_nm"].confidence
+    assert all(row.confidence == 0 < review.CONFIDENCE_THRESHOLD for row in drafts)
     source = table([], ", ".join(f"c{n} STRING" for n in range(len(by_name)))).toDF(*by_name)
     rules = {Rule(row.source_column, row.target_column, row.transformation_rule) for row in drafts}
     assert not check_rules("t", source, rules).refused
