@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
+from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
 from tableferry.functions.sql import ident, literal
 from tableferry.operators.keys import discover_foreign_keys, discover_primary_keys
 
@@ -30,27 +30,17 @@ def null_keys(frame: DataFrame, column: str) -> DataFrame:
     return frame.where(f"{ident(column)} IS NULL")
 
 
-def _occurrences(frame: DataFrame, column: str) -> DataFrame:
-    return aggregate(frame.where(f"{ident(column)} IS NOT NULL"), [ident(column)], "count(*) AS occurrences")
-
-
 def repeated_keys(frame: DataFrame, column: str) -> DataFrame:
     """The non-null values held by more than one row, with their ``occurrences``."""
-    return _occurrences(frame, column).where("occurrences > 1")
-
-
-def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """The child's non-null values that the parent lacks, with their ``occurrences``.
-
-    The child is counted by value first, so a parent with a third of all children joins as one row.
-    """
-    parents = parent.selectExpr(f"{ident(parent_column or column)} AS {ident(column)}")
-    return _occurrences(child, column).join(parents, [column], "left_anti")
+    counts = aggregate(frame.where(f"{ident(column)} IS NOT NULL"), [ident(column)], "count(*) AS occurrences")
+    return counts.where("occurrences > 1")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """The child rows whose non-null value has no parent. They are joined only to the few missing values."""
-    return lookup(child, missing_parents(child, column, parent, parent_column), [column], "left_semi")
+    """The child rows whose non-null value has no parent, from one join in which a hot value can be split."""
+    parents = parent.selectExpr(f"{ident(parent_column or column)} AS {ident(column)}")
+    unmatched = child.where(f"{ident(column)} IS NOT NULL").join(parents, [column], "left_anti")
+    return unmatched.select(*map(ident, child.columns))
 
 
 def generate_tests(tables: Tables, declared_keys: Mapping[str, Sequence[str]] | None = None) -> list[DataTest]:

@@ -49,7 +49,9 @@ def assert_split(frame, rows: int, joins: int = 1) -> None:
 
 
 def test_orphans_of_a_hot_parent(keyed):
-    assert_split(data_tests.orphans(keyed, "key", keyed.where("key % 3 = 1")), ROWS * 2 // 3)
+    orphans = data_tests.orphans(keyed, "key", keyed.where("key % 3 = 1"))
+    assert plan_of(orphans).count("Range (") == plan_of(orphans).count("Exchange") == 2
+    assert_split(orphans, ROWS * 2 // 3)
 
 
 def test_readiness_of_a_hot_database(mappings):
