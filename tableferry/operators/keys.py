@@ -6,21 +6,22 @@ untrimmed, and as text where the types differ: ``7`` is neither ``'007'`` nor ``
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
 from tableferry.functions.sql import ident
 from tableferry.functions.text import as_text, is_present
-from tableferry.operators.profile import COLUMN, column_statistics
-from tableferry.operators.sketches import MERGE_GROUP, estimate_cardinality
+from tableferry.operators.profile import COLUMN, column_statistics, null_profile
+from tableferry.operators.sketches import estimate_cardinality
+from tableferry.session import materialize
 
-# With 2,500 sampled values, the standard error of a share is at most 0.01.
-_THETA_PRECISION = 15
-_ENOUGH_SAMPLED_VALUES = 2_500
+# With so many sampled values, the standard error of a share is under 0.008.
+SAMPLED_VALUES = 4_096
 
 
 class TableColumn(NamedTuple):
@@ -94,7 +95,7 @@ def discover_primary_keys(tables: Tables, declared: Mapping[str, Sequence[str]]
     """The best-ranked column of each table that the data confirms as a key.
 
     Most tables are settled by their first candidate, and only that column is read. In the others,
-    sketches rule out the columns that are far from unique, and the rest is verified exactly.
+    a scan without a shuffle rules out the columns with a null or blank, and all the rest are verified exactly.
     """
     ranked = {
         table: rank_candidates(table, frame.columns, (declared or {}).get(table, ())) for table, frame in tables.items()
@@ -112,18 +113,21 @@ def discover_primary_keys(tables: Tables, declared: Mapping[str, Sequence[str]]
     valid = passing(verify_keys, "is_key", ((table, keys[0].column) for table, keys in ranked.items()))
     unsettled = ranked.keys() - {table for table, _ in valid}
     others = ((table, key.column) for table in unsettled for key in ranked[table][1:])
-    valid |= passing(verify_keys, "is_key", passing(estimate_cardinality, "maybe_key", others))
+    valid |= passing(verify_keys, "is_key", passing(null_profile, "row_count > 0 AND null_count = 0", others))
     return {table: next((key for key in keys if (table, key.column) in valid), None) for table, keys in ranked.items()}
 
 
-def _comparable_values(tables: Tables, columns: Sequence[TableColumn]) -> DataFrame:
+def _comparable_values(
+    tables: Tables, columns: Sequence[TableColumn], only: Container[TableColumn] | None = None
+) -> DataFrame:
     """Present values as ``(column_no, value)``, in one scan per table. Integers stay integers if all are."""
     fields = [tables[column.table].schema[column.column] for column in columns]
     integers = all(isinstance(field.dataType, IntegralType) for field in fields)
     cells: dict[str, list[str]] = {}
     for number, (column, field) in enumerate(zip(columns, fields)):
         value = f"CAST({ident(field.name)} AS BIGINT)" if integers else as_text(_present(field), field.dataType)
-        cells.setdefault(column.table, []).append(f"{number}, {value}")
+        if only is None or column in only:
+            cells.setdefault(column.table, []).append(f"{number}, {value}")
     values = union_all(
         tables[table].selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (column_no, value)")
         for table, items in cells.items()
@@ -169,37 +173,29 @@ def _overlaps(tables: Tables, columns: Sequence[TableColumn]) -> DataFrame:
     return aggregate(values, ["bits"], "count(*) AS value_count").selectExpr(holders, "value_count")
 
 
-def estimate_inclusion(tables: Tables, links: Sequence[Link], precision: int = _THETA_PRECISION) -> DataFrame:
-    """Estimate the share of each child's distinct values that occur in its parent, without shuffling values.
+def estimate_inclusion(tables: Tables, links: Sequence[Link], sampled_values: int = SAMPLED_VALUES) -> DataFrame:
+    """Estimate the share of each child's distinct values that occur in its parent. Neither column is shuffled.
 
-    One theta sketch per column serves all links. Two sketches compare at the sampling rate of the
-    larger column, so a child that is tiny beside its parent is counted exactly instead.
+    The child's values with the lowest hashes, about ``sampled_values`` of them, are a fair sample of its
+    distinct values. They are broadcast, and looked for in one scan of the whole parent.
     """
-    columns = _columns_of(links)
-    sketch = f"theta_sketch_agg(value, {precision}) AS sketch"
-    parts = aggregate(_comparable_values(tables, columns), ["column_no", MERGE_GROUP], sketch)
-    merged = parts.selectExpr(
-        *(f"theta_union_agg(IF(column_no = {n}, sketch, NULL), {precision}) AS s{n}" for n in range(len(columns)))
-    )
-    sizes = []
-    for link in links:
-        child, parent = (f"s{columns.index(column)}" for column in link)
-        sets = child, parent, f"theta_intersection({child}, {parent})", f"theta_difference({child}, {parent})"
-        sizes.append(f"array({', '.join(f'theta_sketch_estimate({values})' for values in sets)})")
-
-    estimates, too_small = [], []
-    for link, (child, parent, shared, missing) in zip(links, merged.selectExpr(*sizes).first()):
-        sampling_rate = 2**precision / max(child, parent, 2**precision)
-        if child and sampling_rate < 1 and child * sampling_rate < _ENOUGH_SAMPLED_VALUES:
-            too_small.append(link)
-        else:
-            estimates.append((*map(str, link), child, shared / (shared + missing) if child else None))
-    layout = "child STRING, parent STRING, approx_child_values BIGINT, approx_share DOUBLE"
-    result = local_frame(session_of(tables), estimates, layout)
-    if too_small:
-        exact = verify_inclusion(tables, too_small)
-        result = result.union(exact.selectExpr("child", "parent", "child_values", "1 - missing_values / child_values"))
-    return result
+    links, columns = list(dict.fromkeys(links)), _columns_of(links)
+    children = sorted({link.child for link in links})
+    counts = estimate_cardinality({str(child): present_values(tables[child.table], [child.column]) for child in children})
+    sizes = dict(map(tuple, counts.select("table_name", "approx_distinct").collect()))
+
+    rates = ", ".join(f"{sampled_values / max(sizes.get(str(column), 0), sampled_values)!r}D" for column in columns)
+    is_low = f"shiftrightunsigned(xxhash64(value), 11) < array({rates})[column_no] * {2**53}"
+    sample = _comparable_values(tables, columns, children).where(is_low).distinct().toDF("child_no", "value")
+    rows = [(*map(str, link), sizes[str(link.child)], *map(columns.index, link)) for link in links]
+    layout = "child STRING, parent STRING, approx_child_values BIGINT, child_no INT, column_no INT"
+    sought = materialize(local_frame(session_of(tables), rows, layout).join(sample, "child_no", "left"))
+
+    cell = ["column_no", "value"]
+    parents = _comparable_values(tables, columns, {link.parent for link in links})
+    found = parents.join(F.broadcast(sought), cell, "left_semi").distinct().selectExpr("*", "true AS is_found")
+    share = "try_divide(count(is_found), count(value)) AS approx_share"
+    return aggregate(sought.join(found, cell, "left"), ["child", "parent", "approx_child_values"], share)
 
 
 def candidate_links(tables: Tables, keys: Mapping[str, Key | None]) -> list[Link]:

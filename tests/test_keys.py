@@ -3,7 +3,7 @@ import pytest
 from tableferry.operators import data_tests, keys
 from tableferry.operators.keys import Key, Link
 from tableferry.queries import keys as queries
-from tests.support import assert_same_rows, duckdb_over, on_sample_and_awkward_data
+from tests.support import assert_same_rows, duckdb_over, on_sample_and_awkward_data, plan_of
 
 
 def test_what_makes_a_key(table):
@@ -64,6 +64,22 @@ def test_estimated_inclusion_holds_for_large_tiny_and_empty_children(spark):
     assert estimates == {"tiny.id": (4, 0.75), "empty.id": (0, None)}
 
 
+def test_an_estimate_never_shuffles_the_parent(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = {"parent": session.range(1_000_000), "child": session.range(965_000, 1_035_000)}
+    estimate = keys.estimate_inclusion(tables, [Link.between("child.id", "parent.id")])
+    assert estimate.first().approx_share == pytest.approx(0.5, abs=0.03)
+    above_parent = plan_of(estimate).partition("Range (0, 1000000")[0].rpartition("BroadcastHashJoin")
+    assert "LeftSemi" in above_parent[2] and "Exchange" not in above_parent[2]
+
+
+def test_no_estimate_takes_part_in_finding_a_key(spark, monkeypatch):
+    monkeypatch.delattr(keys, "estimate_cardinality")
+    columns = "0 AS a_id", "nullif(id, 5) AS holed", "greatest(id, 1) AS one_repeat", "string(id) AS code"
+    assert keys.discover_primary_keys({"t": spark.range(50_000).selectExpr(*columns)}) == {"t": Key("code", 4)}
+
+
 @on_sample_and_awkward_data("sf0.1")
 def test_estimated_inclusion_of_the_hospital_columns(spark, folder):
     duck = duckdb_over(folder)
