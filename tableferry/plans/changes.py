@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tableferry.frames import aggregate
 from tableferry.functions.sql import ident
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.rules import Projection
 from tableferry.plans.loading import mark_as_value, mark_to_text
-from tableferry.session import materialize
+from tableferry.session import materialize_counting
 from tableferry.sources.store import TableStore
 from tableferry.sources.workspace import Mark, Marks
 
@@ -33,27 +34,31 @@ def split_batches(changes: DataFrame, batch: str) -> dict[object, DataFrame]:
 def merge_changes(store: TableStore, table: str, changes: DataFrame, key: str, version: Sequence[str]) -> None:
     """Insert new keys, and replace whole rows by changes with a higher ``version``; a null version is lowest.
 
-    Only keys and versions are read to find the files that hold outdated rows, and only those files are
-    written anew. Older and repeated changes find nothing to do. Readers see all of a merge or none.
-    Every change must have a key.
+    The changes are stored beside the table, which is neither read nor rewritten, and readers resolve
+    them. Changes that earlier merges have overtaken or already made are not stored again. Readers see
+    all of a merge or none, and of two overlapping merges the later fails. Every change must have a key.
     """
-    latest = latest_per_key(changes, [key], version)
-    if not store.exists(table):
-        store.replace(table, latest)
-        return
-
-    current = store.read(table)
-    order = f"struct({', '.join(map(ident, version))})"
-    stored = current.selectExpr(
-        ident(key), f"{order} AS _stored_version", "substring_index(_metadata.file_path, '/', -2) AS _file"
-    ).join(changes.selectExpr(ident(key)).distinct(), [key], "left_semi")
-    winners = latest.join(stored, [key], "left").where(f"_file IS NULL OR {order} > _stored_version")
-    winners = materialize(winners.drop("_stored_version"))
-    files = {row[0] for row in winners.select("_file").distinct().collect()}
-    if files:
-        outdated = files - {None}
-        unchanged = store.read_files(table, sorted(outdated), current.schema).join(winners, [key], "left_anti")
-        store.swap_files(table, outdated, unchanged.unionByName(winners.drop("_file")))
+    merge, winners = store.change(table), latest_per_key(changes, [key], version)
+    if (earlier := merge.updates_before()) is not None:
+        order = f"struct({', '.join(map(ident, version))})"
+        merged = aggregate(earlier, [ident(key)], f"max({order}) AS _merged")
+        newer = winners.join(merged, [key], "left").where(f"_merged IS NULL OR {order} > _merged")
+        winners, (count,) = materialize_counting(newer.select(*map(ident, changes.columns)), "true")
+        if not count:
+            return
+    if merge.is_new:
+        merge.add(winners)
+    else:
+        merge.update(winners, key, version)
+    merge.publish()
+
+
+def compact(store: TableStore, table: str) -> None:
+    """Fold the merged changes into the table, so that reading it is a plain scan again. Its rows stay the same."""
+    change = store.change(table)
+    if change.updates_before() is not None:
+        change.add(change.before(), "compacted", keep_others=False)
+        change.publish(change.note)
 
 
 def load_with_lookback(
@@ -72,9 +77,8 @@ def load_with_lookback(
     The source must hold each key once.
     """
     table, field = projection.table, source.schema[cursor]
-    is_loaded = store.exists(table)
-    mark = marks.get(table)
-    if mark and not (is_loaded and mark.column == cursor):
+    change, mark = store.change(table), marks.get(table)
+    if mark and (change.is_new or mark.column != cursor):
         mark = None
         marks.put(table, None)
     bound = mark_as_value(mark, field) if mark else "NULL"
@@ -82,8 +86,8 @@ def load_with_lookback(
         source = source.where(f"{ident(cursor)} >= {bound} - INTERVAL {lookback.total_seconds():f} SECONDS")
 
     rows = projection.apply(source, keep=[F.expr(f"{ident(cursor)} AS _cursor")])
-    if is_loaded:
-        known = store.read(table).join(rows.selectExpr(ident(key)), [key], "left_semi")
+    if not change.is_new:
+        known = change.before().join(rows.selectExpr(ident(key)), [key], "left_semi")
         rows = rows.join(known.selectExpr(ident(key), "true AS _known").distinct(), [key], "left")
     else:
         rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _known")
@@ -97,7 +101,8 @@ def load_with_lookback(
         f"{highest} AS mark",
     )
     inserts = rows.observe(seen, *map(F.expr, measures)).where(new)
-    store.append(table, inserts.selectExpr(*(ident(rule.target_column) for rule in projection.rules)))
+    change.add(inserts.selectExpr(*(ident(rule.target_column) for rule in projection.rules)))
+    change.publish()
 
     figures, rows_in_target = seen.get, store.count(table)
     if figures["mark"] is not None:

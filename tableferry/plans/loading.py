@@ -2,18 +2,19 @@
 
 A table's load is one Spark job without a shuffle: scan, filter, select, write. The row count and the
 new mark are observed during that job, so they describe exactly the rows written even if the source
-moves on. The mark is stored last; a load that dies before that is simply run again.
+moves on. The mark is stored last; a load that dies before that is simply run again. A folder target
+publishes the new mark together with an increment, so the next load continues behind it whatever it is offered.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampType
+from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tableferry.errors import MigrationError, MissingTable, RuleError
 from tableferry.frames import Tables, local_frame
@@ -22,6 +23,7 @@ from tableferry.operators.conform import to_text
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.rules import Projection, RuleSet, check_rules
 from tableferry.session import side_by_side
+from tableferry.sources.store import TableStore
 from tableferry.sources.target import Target
 from tableferry.sources.workspace import Mark, Marks, Workspace
 
@@ -53,8 +55,12 @@ def results_frame(spark: SparkSession, results: Iterable[LoadResult]) -> DataFra
 
 
 def pick_cursor(source: DataFrame) -> str | None:
-    """The cursor goes by name. If it is all null, there is never a mark and every load is a full one."""
-    return next((name for name in CURSOR_CANDIDATES if name in source.columns), None)
+    """The cursor goes by name, and is never text. If it is all null, there is no mark and every load is a full one."""
+    return next((name for name in CURSOR_CANDIDATES if name in source.columns and not _is_text(source, name)), None)
+
+
+def _is_text(source: DataFrame, column: str) -> bool:
+    return isinstance(source.schema[column].dataType, StringType)
 
 
 def mark_to_text(value: str, cursor: StructField) -> str:
@@ -104,7 +110,11 @@ class Loader:
         cursor = cursor or pick_cursor(source)
         if cursor and cursor not in source.columns:
             raise MigrationError(f"{table} has no column {cursor} to use as its cursor")
-        mark, note = (None, None) if full_reload else self._trusted_mark(table, cursor)
+        if cursor and _is_text(source, cursor):
+            raise MigrationError(f"{table}.{cursor} is text, in which 10 sorts before 9; give the cursor its real type")
+        change = self.target.change(table) if isinstance(self.target, TableStore) else None
+        stored, note = (None, None) if full_reload else self._trusted_mark(table, cursor)
+        mark = _recovered(stored, change.note) if stored and change else stored
         if mark and mark.rules_digest != projection.digest:
             note = "earlier rows were loaded under other rules; only a full reload changes them"
         if note:
@@ -114,22 +124,27 @@ class Loader:
 
         written = Observation()
         highest = mark_to_text(f"max({ident(cursor)})", source.schema[cursor]) if cursor else "CAST(NULL AS STRING)"
-        rows = projection.apply(source.observe(written, F.expr("count(*) AS rows"), F.expr(f"{highest} AS mark")))
-        # An increment is labelled by the mark it starts from, so repeating it replaces the first attempt.
-        increment = f"after {mark.value}" if mark else None
+        reached = f"coalesce({highest}, {literal(mark and mark.value)}) AS mark"
+        rows = projection.apply(source.observe(written, F.expr("count(*) AS rows"), F.expr(reached)))
+        rows, increment = to_text(rows) if self.as_text else rows, f"after {mark.value}" if mark else None
         with projection.naming_failures(source):
-            commit = self.target.prepare(table, to_text(rows) if self.as_text else rows, increment)
+            if change:
+                change.add(rows, None if mark else "full", keep_others=mark is not None)
+            else:
+                commit = self.target.prepare(table, rows, increment)
 
         def publish() -> None:
             if not mark:
                 self.marks.put(table, None)
-            with projection.naming_failures(source):
-                commit()
+            if change:
+                change.publish(mark and {"cursor": cursor, "stored": stored.value, "reached": written.get["mark"]})
+            else:
+                with projection.naming_failures(source):
+                    commit()
 
         def finish() -> LoadResult:
-            before = mark.value if mark else None
             figures, rows_in_target = written.get, self.target.count(table)
-            after = before if figures["mark"] is None else figures["mark"]
+            before, after = stored and stored.value, figures["mark"]
             if after is not None:
                 digest = mark.rules_digest if mark else projection.digest
                 self.marks.put(table, Mark(cursor, after, rows_in_target, digest))
@@ -147,11 +162,17 @@ class Loader:
             return None, f"mark dropped: it belongs to the column {mark.column}"
         if not self.target.exists(table):
             return None, "mark dropped: the target table is missing"
-        if not self.target.replaces_increments and self.target.count(table) != mark.rows_in_target:
+        if not isinstance(self.target, TableStore) and self.target.count(table) != mark.rows_in_target:
             return None, "mark dropped: the target has changed since the mark was stored"
         return mark, None
 
 
+def _recovered(stored: Mark, note: Mapping[str, str]) -> Mark:
+    """Where the target really ends. That is beyond the stored mark if a load stopped between publishing and finishing."""
+    is_behind = (note.get("cursor"), note.get("stored")) == (stored.column, stored.value)
+    return replace(stored, value=note["reached"]) if is_behind else stored
+
+
 def select_tables(order: Sequence[str], selection: str | Iterable[str] | None) -> list[str]:
     """The selected tables, in load order. A typing error must not pass for a run that had nothing to do."""
     names = selection.split(",") if isinstance(selection, str) else selection or ()

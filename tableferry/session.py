@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationError
 
@@ -70,6 +71,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_counting(frame: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
+    """Materialize ``frame`` and count, during that write, the rows that meet each condition."""
+    seen = Observation()
+    counts = (F.expr(f"count_if({condition}) AS n{number}") for number, condition in enumerate(conditions))
+    return materialize(frame.observe(seen, *counts)), [seen.get[f"n{number}"] for number in range(len(conditions))]
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones do not leave the cluster idle."""
     jobs = list(jobs)

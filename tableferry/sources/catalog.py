@@ -9,8 +9,6 @@ from tableferry.functions.sql import ident
 
 
 class CatalogSchema:
-    replaces_increments = False
-
     def __init__(self, spark: SparkSession, schema: str, table_format: str = "parquet"):
         self._spark = spark
         self._schema = schema

@@ -8,7 +8,7 @@ another published in the meantime fails.
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError, MissingTable
 from tableferry.frames import Tables
+from tableferry.functions.sql import ident
+from tableferry.operators.ordering import latest_per_key
 from tableferry.session import side_by_side
 from tableferry.sources.filesystem import Journal, list_names
 
@@ -30,13 +32,10 @@ _WHOLE_OR_FAIL = {"mode": "FAILFAST", "ignoreCorruptFiles": "false", "ignoreMiss
 
 
 class TableStore:
-    replaces_increments = True
-
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self._format = file_format
-        self._options = _FORMAT_OPTIONS.get(file_format, {})
 
     def table_names(self) -> list[str]:
         return [table for table in map(unquote, list_names(self.spark, self.root)) if self.exists(table)]
@@ -51,29 +50,26 @@ class TableStore:
 
     def read(self, table: str, schema: str | StructType | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        _, version = self._current(table)
-        paths = [path for part in version["parts"].values() for path in part]
-        return self.read_files(table, paths, schema or StructType.fromJson(version["schema"]))
+        return self.change(table).before(schema)
 
     def read_if_exists(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
-    def read_files(self, table: str, paths: Iterable[str], schema: str | StructType) -> DataFrame:
-        """Some of the table's folders or files, named relative to the table's own folder."""
-        paths = [f"{self._folder(table)}/{path}" for path in paths]
-        return self.spark.read.load(paths, self._format, schema, **self._options, **_WHOLE_OR_FAIL)
-
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def change(self, table: str) -> "Change":
+        """Begin a change of the table as it is now."""
+        return Change(self.spark, self._folder(table), self._format, f"{self.root} has no table {table}")
+
     def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Callable[[], None]:
-        return self._stage(table, rows, increment or "full", keep_others=increment is not None)[1]
+        change = self.change(table)
+        change.add(rows, increment or "full", keep_others=increment is not None)
+        return change.publish
 
     def replace(self, table: str, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        folder, publish = self._stage(table, rows, label, keep_others=False)
-        publish()
-        return self.read_files(table, [folder], rows.schema)
+        return self._write(table, rows, label, keep_others=False)
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         stored = side_by_side(self.spark, (partial(self.replace, name, rows) for name, rows in tables.items()))
@@ -81,16 +77,7 @@ class TableStore:
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back. They take the place of earlier rows with the same label."""
-        folder, publish = self._stage(table, rows, label, keep_others=True)
-        publish()
-        return self.read_files(table, [folder], rows.schema)
-
-    def swap_files(self, table: str, outdated: Collection[str], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of some of the table's files, in one step."""
-        number, version = self._current(table)
-        files = ("/".join(path.split("/")[-2:]) for path in self.read(table).inputFiles())
-        paths = [path for path in files if path not in outdated] + [self._write(table, rows, "merge")]
-        self._versions(table).write(number + 1, {**version, "parts": {"merged": paths}})
+        return self._write(table, rows, label, keep_others=True)
 
     def snapshot(self, table: str) -> int:
         """A number by which ``restore`` finds the table's present content. No data is copied."""
@@ -103,7 +90,8 @@ class TableStore:
     def superseded_folders(self, table: str) -> list[str]:
         """Folders that only old snapshots use, for a retention job to remove while nothing is writing."""
         _, version = self._current(table)
-        in_use = {path.partition("/")[0] for part in version["parts"].values() for path in part}
+        parts = [*version["parts"].values(), version.get("updates", {}).get("folders", [])]
+        in_use = {path.partition("/")[0] for part in parts for path in part}
         written = filter(_DATA_FOLDER.fullmatch, list_names(self.spark, self._folder(table)))
         return [f"{self._folder(table)}/{name}" for name in written if name not in in_use]
 
@@ -119,20 +107,79 @@ class TableStore:
             raise MissingTable(f"{self.root} has no table {table}")
         return number, version
 
-    def _write(self, table: str, rows: DataFrame, label: str) -> str:
+    def _write(self, table: str, rows: DataFrame, label: str | None, keep_others: bool) -> DataFrame:
+        change = self.change(table)
+        written = change.add(rows, label, keep_others)
+        change.publish()
+        return written
+
+
+class Change:
+    """Writes that become visible together. Publishing fails if the table has changed since the change began."""
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str, if_missing: str):
+        self._spark, self._folder, self._format, self._if_missing = spark, folder, file_format, if_missing
+        self._options = _FORMAT_OPTIONS.get(file_format, {})
+        self._versions = Journal(spark, f"{folder}/_versions")
+        self._number, self._base = self._versions.latest()
+        self._next = self._base or {"parts": {}}
+
+    @property
+    def is_new(self) -> bool:
+        return self._base is None
+
+    @property
+    def note(self) -> dict:
+        """What was last published along with the rows. Replacing the table discards it."""
+        return (self._base or {}).get("note", {})
+
+    def before(self, schema: str | StructType | None = None) -> DataFrame:
+        """The table as it was when the change began. Only rows whose key has updates are shuffled to resolve them."""
+        if self.is_new:
+            raise MissingTable(self._if_missing)
+        schema = schema or StructType.fromJson(self._base["schema"])
+        rows = self._read([folder for part in self._base["parts"].values() for folder in part], schema)
+        if (updates := self.updates_before()) is None:
+            return rows
+        key, version = self._base["updates"]["key"], self._base["updates"]["version"]
+        keys = updates.select(ident(key))
+        rivals = rows.join(keys, [key], "left_semi").selectExpr("*", "true AS _is_older")
+        latest = latest_per_key(rivals.unionByName(updates, allowMissingColumns=True), [key], [*version, "_is_older"])
+        current = rows.join(keys, [key], "left_anti").unionByName(latest.select(*map(ident, rows.columns)))
+        return current.select(*map(ident, rows.columns))
+
+    def updates_before(self) -> DataFrame | None:
+        """The updates that had been added since the table was last replaced, if any."""
+        updates = (self._base or {}).get("updates")
+        return updates and self._read(updates["folders"], StructType.fromJson(self._base["schema"]))
+
+    def add(self, rows: DataFrame, label: str | None = None, keep_others: bool = True) -> DataFrame:
+        """Write ``rows`` in the place of any with the same label, or of all others, and return them as read back."""
+        if not (keep_others and self._next["parts"]):
+            self._next = {"schema": rows.schema.jsonValue(), "parts": {}}
+        if "updates" in self._next:
+            raise MigrationError(f"{self._folder} has updates that could hide added rows; compact it first")
+        folder = self._write(rows, label or "append")
+        self._next = {**self._next, "parts": {**self._next["parts"], label or folder: [folder]}}
+        return self._read([folder], rows.schema)
+
+    def update(self, rows: DataFrame, key: str, version: Sequence[str]) -> None:
+        """Write ``rows`` that readers see instead of those with the same ``key`` and a lower ``version``."""
+        updates = self._next.get("updates", {"key": key, "version": list(version), "folders": []})
+        if (updates["key"], updates["version"]) != (key, list(version)):
+            raise MigrationError(f"{self._folder} has updates by another key or version; compact it first")
+        self._next = {**self._next, "updates": {**updates, "folders": [*updates["folders"], self._write(rows, "update")]}}
+
+    def publish(self, note: dict | None = None) -> None:
+        self._versions.write(self._number + 1, self._next | ({"note": note} if note else {}))
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        if StructType.fromJson(self._next["schema"]).simpleString() != rows.schema.simpleString():
+            raise MigrationError(f"the columns of {self._folder} have changed; replace the table instead of adding to it")
         folder = f"{re.sub('[^A-Za-z0-9]+', '-', label)[:60]}-{uuid.uuid4().hex}"
-        rows.write.save(f"{self._folder(table)}/{folder}", self._format, **self._options)
+        rows.write.save(f"{self._folder}/{folder}", self._format, **self._options)
         return folder
 
-    def _stage(
-        self, table: str, rows: DataFrame, label: str | None, keep_others: bool
-    ) -> tuple[str, Callable[[], None]]:
-        """Write the rows; return their folder and the step that publishes them unless another writer came first."""
-        versions = self._versions(table)
-        number, version = versions.latest()
-        kept = version["parts"] if version and keep_others else {}
-        if kept and StructType.fromJson(version["schema"]).simpleString() != rows.schema.simpleString():
-            raise MigrationError(f"the columns of {table} have changed; replace the table instead of adding to it")
-        folder = self._write(table, rows, label or "append")
-        next_version = {"schema": rows.schema.jsonValue(), "parts": {**kept, label or folder: [folder]}}
-        return folder, partial(versions.write, number + 1, next_version)
+    def _read(self, folders: Iterable[str], schema: str | StructType) -> DataFrame:
+        paths = [f"{self._folder}/{folder}" for folder in folders]
+        return self._spark.read.load(paths, self._format, schema, **self._options, **_WHOLE_OR_FAIL)

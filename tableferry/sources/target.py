@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame
 
 
 class Target(Protocol):
-    replaces_increments: bool
-    """Whether an increment that is published twice under one label is kept only once."""
-
     def exists(self, table: str) -> bool: ...
 
     def read(self, table: str) -> DataFrame: ...

@@ -1,14 +1,17 @@
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 import pytest
 
 from tableferry.errors import MigrationError, MissingTable, RuleError
 from tableferry.operators.rules import Rule, RuleSet, bind_rules
-from tableferry.plans.changes import load_with_lookback, merge_changes
+from tableferry.plans.changes import compact, load_with_lookback, merge_changes
 from tableferry.plans.loading import Loader, last_results, migrate_tables
 from tableferry.sources.catalog import CatalogSchema
+from tableferry.sources.files import read_path
 from tableferry.sources.filesystem import Journal
 from tableferry.sources.jdbc import configured_or_embedded
+from tableferry.sources.store import Change
 from tableferry.sources.workspace import Workspace
 from tests.support import assert_same_rows, plan_of
 
@@ -85,6 +88,26 @@ def test_a_stop_before_the_mark_neither_loses_nor_doubles_rows(source, projectio
     assert keys_in(target) == [1, 2, 3]
 
 
+def test_a_published_increment_survives_although_its_rows_are_never_offered_again(source, projection, workspace):
+    loader = Loader(workspace.store(), workspace.marks)
+    loader.load(source({1: 1}), projection)
+    for stopped in ({2: 2, 3: 3}, {}, {3: 3, 4: 4}):
+        loader.prepare(source(stopped), projection).publish()
+    assert loader.load(source({5: 5}), projection).mark == str(day(5))
+    assert keys_in(loader.target) == [1, 2, 3, 4, 5]
+
+
+def test_a_text_column_is_never_a_cursor(spark, workspace, tmp_path):
+    loader = Loader(workspace.store(), workspace.marks)
+    for size in (9, 12):
+        path = tmp_path / f"{size}.csv"
+        path.write_text("id,updated_ts\n" + "".join(f"{key},{key}/1/2024\n" for key in range(1, size + 1)))
+        rows = read_path(spark, str(path))
+        with pytest.raises(MigrationError, match="is text"):
+            loader.load(rows, bind_rules("t", rows, RULES), cursor="id")
+        assert loader.load(rows, bind_rules("t", rows, RULES))[1:5] == ("full", size, size, None)
+
+
 def test_a_mark_is_not_trusted_without_its_table_or_for_another_cursor(source, projection, workspace):
     Loader(workspace.store(), workspace.marks).load(source({1: 1}), projection)
     elsewhere = Loader(workspace.store("other"), workspace.marks)
@@ -106,7 +129,7 @@ def test_the_mark_reaches_the_scan_and_a_load_has_no_shuffle(source, projection,
     stored, target, plans = workspace.tables.replace("source", source({1: 1})), workspace.store(), []
     loader = Loader(target, workspace.marks)
     loader.load(stored, projection)
-    monkeypatch.setattr(target, "prepare", lambda _, rows, increment: plans.append(plan_of(rows)))
+    monkeypatch.setattr(Change, "add", lambda _, rows, *label, **mode: plans.append(plan_of(rows)))
     loader.prepare(stored, projection)
     assert "GreaterThan(updated_ts" in plans[0] and "Exchange" not in plans[0]
 
@@ -170,25 +193,64 @@ def test_lookback_recovers_late_rows_once(source, projection, workspace):
     assert run(late) == (3, 0, 0, 3, str(day(12)))
 
 
-def test_a_merge_rewrites_only_files_with_outdated_rows(table, workspace):
+def test_a_merge_keeps_the_highest_version_of_each_key(table, workspace):
     layout, store = "key INT, value STRING, version INT", workspace.store()
-    untouched = store.append("t", table([(1, "old", None)], layout)).inputFiles()
-    store.append("t", table([(2, "old", None), (3, "newer", 9), (4, "old", None)], layout).coalesce(1))
+    store.append("t", table([(1, "old", None)], layout))
+    store.append("t", table([(2, "old", None), (3, "newer", 9), (4, "old", None), (6, "same", 5)], layout))
     before = store.read("t")
 
-    changes = table([(2, "first", 1), (2, None, 2), (2, None, 2), (3, "late", 3), (5, "new", 4)], layout)
-    merge_changes(store, "t", changes, "key", ["version"])
-    expected = [(1, "old", None), (2, None, 2), (3, "newer", 9), (4, "old", None), (5, "new", 4)]
+    changes = [(2, "first", 1), (2, None, 2), (2, None, 2), (3, "late", 3), (5, "new", 4), (6, "tied", 5)]
+    merge_changes(store, "t", table(changes, layout), "key", ["version"])
+    expected = [(1, "old", None), (2, None, 2), (3, "newer", 9), (4, "old", None), (5, "new", 4), (6, "same", 5)]
     assert_same_rows(store.read("t"), expected)
-    assert set(untouched) < set(store.read("t").inputFiles()) and before.count() == 4
+    assert before.count() == 5 and store.superseded_folders("t") == []
 
     merged = store.snapshot("t")
-    merge_changes(store, "t", changes, "key", ["version"])
+    merge_changes(store, "t", table(changes, layout), "key", ["version"])
     assert store.snapshot("t") == merged
 
-    files = set(store.read("t").inputFiles())
-    merge_changes(store, "t", table([(6, "only new keys", 5)], layout), "key", ["version"])
-    assert files < set(store.read("t").inputFiles()) and store.count("t") == 6
+    with pytest.raises(MigrationError, match="compact"):
+        store.append("t", table([(2, "would be hidden", None)], layout))
+    compact(store, "t")
+    assert "Join" not in plan_of(store.read("t")) and len(store.superseded_folders("t")) == 3
+    merge_changes(store, "t", table(changes, layout), "key", ["version"])
+    assert_same_rows(store.read("t"), expected)
+
+
+def test_scattered_changes_neither_read_nor_rewrite_the_table(spark, workspace, monkeypatch):
+    store, opened, read = workspace.store(), [], Change._read
+    base_files = store.replace("t", spark.range(0, 400, numPartitions=20).selectExpr("id", "0 AS version")).inputFiles()
+    with monkeypatch.context() as patched:
+        patched.setattr(Change, "_read", lambda change, folders, schema: opened.extend(folders) or read(change, folders, schema))
+        for version in (1, 2):
+            merge_changes(store, "t", spark.range(0, 400, 10 * version).selectExpr("id", f"{version} AS version"), "id", ["version"])
+    assert opened and all(folder.startswith("update-") for folder in opened)
+    added = set(store.read("t").inputFiles()) - set(base_files)
+    assert len(base_files) == 20 and spark.read.parquet(*map(unquote, added)).count() == 60
+    assert_same_rows(store.read("t").groupBy("version").count(), [(0, 360), (1, 20), (2, 20)])
+
+
+@pytest.mark.parametrize("by_lookback", [False, True])
+def test_of_two_overlapping_keyed_loads_the_later_fails(source, projection, workspace, monkeypatch, by_lookback):
+    store, write = workspace.store(), Change._write
+
+    def load(rows):
+        if by_lookback:
+            settings = {"key": "key", "cursor": "updated_ts", "lookback": timedelta(days=9)}
+            load_with_lookback(source(rows), projection, store, workspace.marks, **settings)
+        else:
+            merge_changes(store, "t", projection.apply(source(rows)), "key", ["updated_at"])
+
+    def overtaken_write(change, *arguments):
+        monkeypatch.setattr(Change, "_write", write)
+        load({2: 2, 3: 2})
+        return write(change, *arguments)
+
+    load({1: 1})
+    monkeypatch.setattr(Change, "_write", overtaken_write)
+    with pytest.raises(MigrationError, match="same time"):
+        load({2: 3, 3: 3})
+    assert keys_in(store) == [1, 2, 3]
 
 
 def test_a_merge_that_stops_leaves_the_target_readable(table, workspace, monkeypatch):
