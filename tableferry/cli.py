@@ -16,13 +16,13 @@ from tableferry.operators import audit, proposals, review
 from tableferry.operators.language_model import configured_model
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import collect_rule_set, collect_rules
-from tableferry.plans import documentation, mapping, staging
+from tableferry.plans import changes, documentation, dry_run, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.extraction import CATALOG, EXTRACTS, extract_database
 from tableferry.plans.loading import check_rule_set, last_results, migrate_tables, results_frame, select_tables
 from tableferry.plans.migration import REUSABLE_STAGES, Migration
 from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
-from tableferry.plans.validation import loaded_tables, validate
+from tableferry.plans.validation import loaded_tables, validate, validate_against_profile
 from tableferry.session import build_session
 from tableferry.sources.catalog import CatalogSchema
 from tableferry.sources.files import FILE_FORMATS, read_path, read_tables
@@ -85,6 +85,8 @@ _OPTIONS = {
     "markdown": {"help": "a new folder for the dictionary as Markdown"},
     "log": {"help": "an audit log table (default: the workspace's)"},
     "heads": {"help": "a table of the db_name and head_hash at which each chain should end"},
+    "saved-heads": {"help": "a table of db_name, entry_count and head_hash, noted at any earlier times"},
+    "stored-profile": {"action": "store_true", "help": "compare with the stored profile, not with the source as it is"},
     "redo": {"choices": REUSABLE_STAGES, "action": "append", "default": [], "help": "do not reuse this stage's output"},
     "name": {"help": "a stored table or report (default: list them)"},
 }
@@ -147,7 +149,7 @@ def _review_inputs(workspace: Workspace, options: Options) -> tuple[DataFrame, D
     return proposed, _given_or_stored(workspace, options.decisions, mapping.DECISIONS)
 
 
-@_command("run", f"{_SOURCE} target catalog proposals decisions threshold {_LOAD_MODES} redo")
+@_command("run", f"{_SOURCE} target catalog proposals decisions threshold {_LOAD_MODES} redo collation")
 def run(workspace: Workspace, options: Options) -> int:
     """Run all stages up to the first closed gate. Run it again to resume."""
     outcomes = Migration(
@@ -165,6 +167,7 @@ def run(workspace: Workspace, options: Options) -> int:
         as_text=options.as_text,
         cursors=dict(options.cursor),
         redo=options.redo,
+        collation=options.collation,
     ).run()
     for outcome in outcomes:
         print(f"{outcome.stage_no}. {outcome.stage:<20}{outcome.status:<9}{outcome.detail}")
@@ -245,6 +248,17 @@ def order(workspace: Workspace, options: Options) -> int:
     return DONE if positions.where("NOT order_complete").isEmpty() else FAILED
 
 
+@_command("plan", "catalog proposals decisions threshold")
+def plan(workspace: Workspace, options: Options) -> int:
+    """Say which databases may be migrated and what holds the others, without loading anything."""
+    columns = read_path(workspace.spark, options.catalog) if options.catalog else workspace.tables.read(PROFILE)
+    mappings, trial = review.apply_reviews(*_review_inputs(workspace, options)), workspace.within("dry_run")
+    planned = dry_run.plan_migrations(columns, mappings, trial, options.threshold)
+    _show(planned.orderBy("action", "db_name", "load_position"))
+    print(f"the plan and the reasons for each hold are in the workspace {trial.folder}")
+    return DONE if planned.where("action = 'hold'").isEmpty() else FAILED
+
+
 @_command("load", f"{_SOURCE} target {_LOAD_MODES}")
 def load(workspace: Workspace, options: Options) -> int:
     """Load the source under the compiled rules."""
@@ -285,16 +299,29 @@ def follow(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
-@_command("validate", f"{_SOURCE} target")
+@_command("compact", "target tables")
+def compact(workspace: Workspace, options: Options) -> int:
+    """Fold the changes that were merged into a folder target into its tables."""
+    target = _target(workspace, options)
+    if not isinstance(target, TableStore):
+        raise MigrationError("only a folder target keeps merged changes apart")
+    for table in select_tables(target.table_names(), options.tables):
+        changes.compact(target, table)
+    return DONE
+
+
+@_command("validate", f"{_SOURCE} target stored-profile")
 def validate_load(workspace: Workspace, options: Options) -> int:
     """Reconcile the loaded tables with their sources."""
     source = _source(workspace, options)
     rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, source)
-    keys = declared_keys(workspace)
-    loads = loaded_tables(source, rule_set, _target(workspace, options), last_results(workspace), keys)
-    if not loads:
+    target = _target(workspace, options)
+    if options.stored_profile:
+        verdict = validate_against_profile(rule_set, target, workspace)
+    elif loads := loaded_tables(source, rule_set, target, last_results(workspace), declared_keys(workspace)):
+        verdict = validate(loads, workspace)
+    else:
         raise MigrationError(f"no loaded table of {options.db_name} has rules; there is nothing to validate")
-    verdict = validate(loads, workspace)
     _show(verdict.tables.orderBy("target_table"))
     if not verdict.passed:
         _show(verdict.failures)
@@ -328,12 +355,16 @@ def document(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
-@_command("verify-audit", "log heads")
+@_command("verify-audit", "log heads saved-heads")
 def verify_audit(workspace: Workspace, options: Options) -> int:
     """Verify the hash chains of the audit log."""
     spark = workspace.spark
     log = read_path(spark, options.log) if options.log else AuditTrail(workspace.tables).read()
-    chains = audit.verify_chains(log, read_path(spark, options.heads) if options.heads else None)
+    if options.saved_heads:
+        chains = audit.verify_against_heads(log, read_path(spark, options.saved_heads))
+        chains = chains.selectExpr("*", "status IN ('ok', 'unanchored') AS is_intact")
+    else:
+        chains = audit.verify_chains(log, read_path(spark, options.heads) if options.heads else None)
     chains = workspace.reports.replace("audit_verification", chains)
     _show(chains.orderBy("is_intact", "db_name"))
     return DONE if chains.where("NOT is_intact").isEmpty() else FAILED

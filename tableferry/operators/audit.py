@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.json_text import (
     json_members,
     json_object,
@@ -19,7 +19,9 @@ from tableferry.functions.json_text import (
 )
 from tableferry.functions.sql import literal, once
 from tableferry.operators import hash_chain
+from tableferry.operators.ordering import number_rows
 from tableferry.operators.review import CONFIDENCE_THRESHOLD, SOURCE_COLUMN
+from tableferry.session import materialize
 
 LOG_COLUMNS = "line_id db_name entry_id logged_at node status detail payload prev_hash entry_hash".split()
 LOG_SCHEMA = ", ".join(f"{name} {'BIGINT' if name.endswith('_id') else 'STRING'}" for name in LOG_COLUMNS)
@@ -28,6 +30,16 @@ STAGE_STATUSES = ("ran", "skipped", "paused", "blocked", "failed")
 # Chains are verified in stretches of 2^14 line ids, whose summaries merge into stretches of 2^34.
 _STRETCH_BITS = (14, 20)
 
+# How a run ended, by the status of its last stage and, where that matters, the stage.
+RUN_OUTCOMES = {
+    ("paused", None): "PAUSED_FOR_HUMAN_REVIEW",
+    ("blocked", None): "BLOCKED",
+    ("failed", "migration_executor"): "MIGRATION_FAILED",
+    ("failed", "validator"): "VALIDATION_FAILED",
+    ("failed", "doc_generator"): "DOCUMENTATION_FAILED",
+    ("ran", "doc_generator"): "DOCUMENTATION_COMPLETE",
+}
+
 _MAPPING_MEMBERS = ("prompt_id", "source_table", "source_column", "target_column")
 _MAPPING_LABEL = "source_table, '.', source_column, ' -> ', coalesce(target_column, 'None')"
 
@@ -104,6 +116,12 @@ def chain_heads(log: DataFrame) -> DataFrame:
     return aggregate(log, ["db_name"], "count(*) AS entries", head, "max(line_id) AS last_line_id")
 
 
+def advance_heads(heads: DataFrame, new_entries: DataFrame) -> DataFrame:
+    """``chain_heads`` after more entries, without reading the earlier ones again."""
+    measures = "sum(entries) AS entries", "max_by(head_hash, last_line_id) AS head_hash", "max(last_line_id) AS last_line_id"
+    return aggregate(heads.unionByName(chain_heads(new_entries)), ["db_name"], *measures)
+
+
 def link_events(events: DataFrame, order: list[str], heads: DataFrame, last_line_id: int, count: int) -> DataFrame:
     """Turn at most ``count`` events into the log entries that continue their chains in the given order."""
     pieces = (f"{text} AS {name}" for name, text in zip(("opening", "middle", "closing"), _text_around_links()))
@@ -149,6 +167,45 @@ def verify_chains(log: DataFrame, expected_heads: DataFrame | None = None) -> Da
     )
 
 
+def verify_against_heads(log: DataFrame, saved_heads: DataFrame) -> DataFrame:
+    """Check each chain against all heads ever saved for it, given by ``db_name``, ``entry_count`` and ``head_hash``.
+
+    A head is lost if no entry of its chain has that hash, which exposes a log that was cut short, rewritten or
+    deleted although every link holds. ``confirmed_entries`` is the length of the unbroken start that a head vouches
+    for. A chain may have grown since its last head.
+    """
+    chains = materialize(verify_chains(log))
+    head = ["db_name", "entry_hash"]
+    saved = aggregate(
+        saved_heads, ["db_name", "head_hash AS entry_hash"], "count(*) AS copies", "max(entry_count) AS entry_count"
+    )
+    places = number_rows(log.select(*head, "line_id"), ["db_name"], ["line_id"], "place")
+    matched = lookup(lookup(places, saved, head, "left_semi"), chains, ["db_name"])
+    found = aggregate(matched, head, "max(IF(broken_at IS NULL OR place < broken_at, place, 0)) AS confirms")
+    anchors = aggregate(
+        saved.join(found, head, "left"),
+        ["db_name"],
+        "sum(copies) AS saved",
+        "sum(IF(confirms IS NULL, copies, 0)) AS lost",
+        "max(entry_count) AS longest",
+        "max(confirms) AS confirmed",
+    )
+    status = """CASE WHEN chain.entries IS NULL THEN 'missing' WHEN broken_at IS NOT NULL THEN 'broken'
+        WHEN saved IS NULL THEN 'unanchored' WHEN lost = 0 THEN 'ok'
+        WHEN longest > chain.entries THEN 'truncated' ELSE 'rewritten' END"""
+    return chains.alias("chain").join(anchors, "db_name", "full").selectExpr(
+        "db_name",
+        "coalesce(chain.entries, 0) AS entries",
+        "broken_at",
+        "reason",
+        "coalesce(saved, 0) AS saved_heads",
+        "coalesce(lost, 0) AS lost_heads",
+        "longest - least(longest, coalesce(chain.entries, 0)) AS missing_entries",
+        "coalesce(confirmed, 0) AS confirmed_entries",
+        f"{status} AS status",
+    )
+
+
 def _merge_stretches(stretches: DataFrame, wider_place: str) -> DataFrame:
     """Join neighbouring stretches of a chain into one, checking the links between them."""
     neighbours = "PARTITION BY db_name, wider_place ORDER BY place"
@@ -178,6 +235,46 @@ def status_counts(log: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "sum(entries) OVER (PARTITION BY db_name) AS chain_entries")
 
 
+def run_history(log: DataFrame) -> DataFrame:
+    """Each database's runs, with what they skipped, suggested and decided, and how they ended. Hashes are not checked.
+
+    A run starts at a chain's first entry and at every entry of the profiling stage. Runs are counted within short
+    stretches of line ids and then across the stretches' summaries, so no task sees a whole chain.
+    """
+    counted = {
+        "entries": "true",
+        "skipped_stages": "status = 'skipped'",
+        "suggestions": "status = 'ai_suggestion'",
+        "human_decisions": "status = 'human_decision'",
+        "auto_approvals": "status = 'auto_approved'",
+    }
+    starts = "count_if(node = 'schema_profiler') OVER (PARTITION BY db_name, stretch ORDER BY line_id) AS starts"
+    pieces = aggregate(
+        log.selectExpr("*", f"shiftright(line_id, {_STRETCH_BITS[0]}) AS stretch").selectExpr("*", starts),
+        ["db_name", "stretch", "starts"],
+        "min(struct(line_id, logged_at)) AS opening",
+        "max(struct(line_id, logged_at)) AS closing",
+        f"max(struct(line_id, node, status)) FILTER (WHERE status IN {STAGE_STATUSES}) AS stage",
+        *(f"count_if({condition}) AS {name}" for name, condition in counted.items()),
+    )
+    pieces, in_order = materialize(pieces), "OVER (PARTITION BY db_name ORDER BY stretch)"
+    stretches = aggregate(pieces, ["db_name", "stretch"], "max(starts) AS runs", "int(min(starts) = 0) AS opens_midway")
+    before = f"sum(runs) {in_order} - runs + first(opens_midway) {in_order} AS runs_before"
+    runs = aggregate(
+        lookup(pieces, stretches.selectExpr("db_name", "stretch", before), ["db_name", "stretch"]),
+        ["db_name", "int(runs_before + starts) AS run_no"],
+        "min(opening).logged_at AS started_at",
+        "max(closing).logged_at AS ended_at",
+        *(f"sum({name}) AS {name}" for name in counted),
+        "max(stage) AS stage",
+    )
+    outcomes = " ".join(
+        f"WHEN stage.status = '{status}' AND {f'stage.node = {literal(node)}' if node else 'true'} THEN '{outcome}'"
+        for (status, node), outcome in RUN_OUTCOMES.items()
+    )
+    return runs.selectExpr("* EXCEPT (stage)", "stage.node AS last_node", f"CASE {outcomes} ELSE 'INCOMPLETE' END AS outcome")
+
+
 def _payload_members(log: DataFrame, texts: tuple[str, ...]) -> DataFrame:
     members = once(json_members("payload", [*texts, "confidence"]))
     return log.selectExpr("line_id", "db_name", f"{members} AS members").selectExpr(

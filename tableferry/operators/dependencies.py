@@ -1,92 +1,174 @@
 """Load order, load waves, cycles and required parents, for every database of a catalog.
 
-The input has one row per column with ``db_name``, ``table_name`` and ``ref_table``; any parent-child
-table with those names will do. Databases are measured first. One with at most ``task_limit`` links is
-solved inside a task, in one pass however deep it is. Larger ones are solved by iterated joins.
+The input has one row per column with ``db_name``, ``table_name`` and ``ref_table``; any parent-child table with those
+names will do. All databases are solved together by iterated joins, whatever their size. Each step is written to the
+shared folder and keeps only the tables that are still open, so the work shrinks as tables and databases finish.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tableferry.frames import aggregate, lookup
-from tableferry.operators import large_graphs, small_graphs
-from tableferry.session import checkpoint
+from tableferry.frames import aggregate, lookup, union_all
+from tableferry.operators.ordering import number_rows
+from tableferry.session import materialize, materialize_counting
 
-TASK_LIMIT = 100_000
-_LINKS_PER_SHARE = 5_000
+NODE = ["db_name", "table_name"]
+PARENT = ["db_name", "parent_table"]
 
+_LONGEST_PATH = 2**30 - 1
 
-def _solve(
-    catalog: DataFrame,
-    in_task: Callable,
-    by_joins: Callable,
-    columns: str,
-    task_limit: int,
-    divide: Callable[[DataFrame], DataFrame] = lambda databases: databases,
-) -> DataFrame:
-    links = catalog.select("db_name", "table_name", "ref_table").distinct()
-    schema = StructType.fromDDL(f"db_name STRING, table_name STRING, {columns}")
 
-    def solve_small(small: DataFrame) -> DataFrame:
-        databases = divide(aggregate(small, ["db_name"], "collect_list(struct(table_name, ref_table)) AS links"))
-        return databases.mapInArrow(partial(small_graphs.solve_each, in_task, to_arrow_schema(schema)), schema)
+def parent_links(catalog: DataFrame) -> DataFrame:
+    """One row per table and direct parent. Links to the table itself or to unknown tables are ignored."""
+    links = catalog.where("ref_table != table_name").selectExpr(*NODE, "ref_table AS parent_table")
+    return lookup(links.distinct(), _as_parent(catalog).distinct(), PARENT, "left_semi")
 
-    large = links.groupBy("db_name").count().where(f"count > {task_limit}").select("db_name")
-    if large.isEmpty():
-        return solve_small(links)
-    small_answers = solve_small(lookup(links, large, ["db_name"], "left_anti"))
-    return small_answers.unionByName(by_joins(lookup(links, large, ["db_name"], "left_semi")))
 
+def load_order(catalog: DataFrame) -> DataFrame:
+    """Number each database's tables, parents first and otherwise by name. Null on and below a cycle."""
+    levels = _levels(catalog, with_sort_keys=True).selectExpr("*", "load_level IS NULL AS is_unplaced")
+    numbered = number_rows(levels, ["db_name"], ["is_unplaced", "sort_key", "table_name"], "position")
+    databases = aggregate(levels, ["db_name"], "NOT bool_or(is_unplaced) AS order_complete")
+    position = "IF(is_unplaced, NULL, CAST(position AS INT)) AS load_position"
+    return lookup(numbered.selectExpr(*NODE, "parent_count", position), databases, ["db_name"])
 
-def _placements(catalog: DataFrame, task_limit: int) -> DataFrame:
-    columns = "parent_count INT, load_level INT, load_position INT"
-    return checkpoint(_solve(catalog, small_graphs.placements, large_graphs.placements, columns, task_limit))
 
+def load_waves(catalog: DataFrame) -> DataFrame:
+    """Put each table one level above its highest parent. The tables of a level can load side by side."""
+    levels = _levels(catalog)
+    waves = aggregate(levels, ["db_name", "load_level"], "nullif(count(load_level), 0) AS wave_size")
+    return lookup(levels, waves, ["db_name", "load_level"]).selectExpr(
+        *NODE, "load_level", "load_level IS NOT NULL AS is_resolved", "wave_size"
+    )
 
-def load_order(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Number each database's tables, parents first and otherwise by name. Null on and below a cycle."""
-    placed = _placements(catalog, task_limit)
-    databases = aggregate(placed, ["db_name"], "count(load_position) = count(*) AS order_complete")
-    return lookup(placed.drop("load_level"), databases, ["db_name"])
 
+def cycle_groups(catalog: DataFrame) -> DataFrame:
+    """The groups of two or more tables that can all reach each other, each named after its smallest member.
 
-def load_waves(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Put each table one level above its highest parent. The tables of a level can load side by side."""
-    placed = _placements(catalog, task_limit)
-    waves = aggregate(placed, ["db_name", "load_level"], "nullif(count(load_level), 0) AS wave_size")
-    return lookup(placed, waves, ["db_name", "load_level"]).selectExpr(
-        "db_name", "table_name", "load_level", "load_level IS NOT NULL AS is_resolved", "wave_size"
+    Only tables without a load level are searched. Tables in one group have the same smallest relatives, so links
+    between unlike tables can go, and a table whose smallest ancestor is also its smallest descendant is in that
+    table's group. Each pass settles at least one group in every connected part, and cuts the rest apart.
+    """
+    unplaced = _as_parent(_levels(catalog).where("load_level IS NULL"))
+    edges, (open_links,) = materialize_counting(lookup(parent_links(catalog), unplaced, PARENT, "left_semi"), "true")
+    inside = [edges.where("false").selectExpr(*NODE, "parent_table AS group_name")]
+    while open_links:
+        relatives = _smallest_relatives(edges)
+        alike = edges.join(relatives, NODE).join(_as_parent(relatives, "above", "below"), [*PARENT, "above", "below"])
+        alike, (open_links,) = materialize_counting(alike, "above != below")
+        inside.append(alike.where("above = below").selectExpr(*NODE, "above AS group_name"))
+        edges = alike.where("above != below").select(*NODE, "parent_table")
+    members = aggregate(union_all(inside), [*NODE, "group_name"], "count(*) AS parents_in_group")
+    sizes = aggregate(members, ["db_name", "group_name"], "count(*) AS group_size")
+    return lookup(members, sizes, ["db_name", "group_name"]).select(*NODE, "group_name", "group_size", "parents_in_group")
+
+
+def required_tables(catalog: DataFrame) -> DataFrame:
+    """Every table that a table needs, directly or through others, and the fewest steps to it.
+
+    This is a breadth-first search from all tables at once. A table whose search has ended leaves the state.
+    """
+    edges, (found,) = materialize_counting(parent_links(catalog).selectExpr("*", "1 AS distance"), "true")
+    hops = _as_parent(edges, "parent_table AS beyond")
+    known, frontiers = edges, [edges]
+    while found:
+        further = frontiers[-1].join(hops, PARENT).where("beyond != table_name")
+        reached = known.join(frontiers[-1].select(*NODE).distinct(), NODE, "left_semi").unionByName(
+            further.selectExpr(*NODE, "beyond AS parent_table", "distance + 1 AS distance")
+        )
+        is_new = f"distance = {len(frontiers) + 1}"
+        known, (found,) = materialize_counting(aggregate(reached, [*NODE, "parent_table"], "min(distance) AS distance"), is_new)
+        frontiers.append(known.where(is_new))
+    return union_all(frontiers).withColumnRenamed("parent_table", "required_table")
+
+
+def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
+    return nodes.selectExpr("db_name", "table_name AS parent_table", *values)
+
+
+def _levels(catalog: DataFrame, with_sort_keys: bool = False) -> DataFrame:
+    """Each table's ``parent_count``, and unless it lies on or below a cycle, its ``load_level`` and ``sort_key``.
+
+    A table's sort key is the greatest key among its parents, without the names below its own, followed by its own
+    name. It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which
+    "always the smallest free name" would place the tables. Keys can be as long as a chain, so they are empty unless asked for.
+
+    The state holds *paths*: a table is at least ``steps`` below ``parent_table``, through the ``names`` that end its key.
+    A path without a parent starts at the top. A table is settled when it has no other paths left.
+    """
+    tops = catalog.select(*NODE).distinct().selectExpr("*", "CAST(NULL AS STRING) AS parent_table", "0 AS steps")
+    paths = tops.unionByName(parent_links(catalog).selectExpr("*", "1 AS steps"))
+    paths = paths.selectExpr("*", f"array_repeat(table_name, {int(with_sort_keys)}) AS names")
+    paths, (linked,) = materialize_counting(paths, "parent_table IS NOT NULL")
+    states, unsettled = [paths], [None]
+    # Without a cycle, every step settles a table.
+    while linked and unsettled[-1] not in unsettled[:-1]:
+        paths, (linked, waiting) = materialize_counting(_lengthened(paths), "parent_table IS NOT NULL", "was_waiting")
+        states.append(paths.drop("was_waiting"))
+        unsettled.append(waiting)
+
+    history = union_all(state.selectExpr("*", f"{number} AS state") for number, state in enumerate(states))
+    settled = "FILTER (WHERE waiting = 0)"
+    figures = (
+        "int(max(IF(state = 0, waiting, 0))) AS parent_count",
+        f"max(top.steps) {settled} AS load_level",
+        f"max(top.names) {settled} AS sort_key",
     )
+    return materialize(aggregate(_by_table(history, "state"), NODE, *figures))
 
 
-def cycle_groups(catalog: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """The groups of two or more tables that can all reach each other, each named after its smallest member."""
-    columns = "group_name STRING, group_size BIGINT, parents_in_group BIGINT"
-    return _solve(catalog, small_graphs.cycles, large_graphs.cycles, columns, task_limit)
+def _by_table(paths: DataFrame, *keys: str) -> DataFrame:
+    path = "struct(parent_table, steps, names)"
+    return aggregate(paths, [*NODE, *keys], "count(parent_table) AS waiting", f"min({path}) AS top", f"max({path}) AS link")
 
 
-def required_tables(
-    catalog: DataFrame, task_limit: int = TASK_LIMIT, links_per_share: int = _LINKS_PER_SHARE
-) -> DataFrame:
-    """Every table that a table needs, directly or through others, and the fewest steps to it.
+def _lengthened(paths: DataFrame) -> DataFrame:
+    """Continue each path through a parent that waits for at most one table, so that a chain halves with every step.
 
-    The answer can be far larger than the graph, so even a small database's tables are shared out among tasks.
+    A settled table stays in the state only as long as some path ends at it.
     """
 
-    def divide(databases: DataFrame) -> DataFrame:
-        sized = databases.selectExpr("*", f"ceil(size(links) / {links_per_share}) AS shares")
-        return sized.selectExpr("*", "explode(sequence(0, shares - 1)) AS share").repartition("db_name", "share")
+    def continued(path: str) -> str:
+        names = f"concat(filter({path}.names, name -> name > names[0]), names)"
+        return f"table_name, {path}.parent_table, least(steps + {path}.steps, {_LONGEST_PATH}), {names}"
+
+    tables = _by_table(paths)
+    passable = _as_parent(tables.where("waiting <= 1"), "waiting", "top", "link")
+    outcomes = f"""stack(4,
+        waiting IS NULL, table_name, parent_table, steps, names,
+        waiting <= 1, {continued("top")},
+        waiting = 1, {continued("link")},
+        waiting = 0, parent_table, NULL, top.steps, top.names) AS (holds, table_name, parent_table, steps, names)"""
+    joined = lookup(paths.where("parent_table IS NOT NULL"), passable, PARENT).selectExpr("db_name", outcomes)
+    held = tables.where("waiting > 0").selectExpr(*NODE, "top.*", "true AS was_waiting")
+    return aggregate(
+        held.unionByName(joined.where("holds").selectExpr("* EXCEPT (holds)", "false AS was_waiting")),
+        [*NODE, "parent_table"],
+        *(f"max({name}) AS {name}" for name in ("steps", "names", "was_waiting")),
+    )
 
-    columns = "required_table STRING, distance INT"
-    return _solve(catalog, small_graphs.ancestors, large_graphs.ancestors, columns, task_limit, divide)
 
+def _smallest_relatives(edges: DataFrame) -> DataFrame:
+    """For each table, the smallest name among itself and its ancestors, and among itself and its descendants.
 
-def parent_links(catalog: DataFrame) -> DataFrame:
-    """One row per table and direct parent."""
-    links = catalog.where("ref_table != table_name").selectExpr("db_name", "table_name", "ref_table AS parent_table")
-    known = catalog.selectExpr("db_name", "table_name AS parent_table").distinct()
-    return lookup(links.distinct(), known, ["db_name", "parent_table"], "left_semi")
+    Names spread along the links, and along one ``hop`` per table whose reach doubles, which cuts long rings short.
+    """
+    both_ways = "stack(2, true, parent_table, table_name, false, table_name, parent_table) AS (above, table_name, onward)"
+    routes = edges.selectExpr("db_name", both_ways)
+    ends = routes.selectExpr("db_name", "above", "stack(2, onward, table_name, table_name, NULL) AS (table_name, hop)")
+    labels = aggregate(ends, [*NODE, "above"], "table_name AS label", "true AS changed", "min(hop) AS hop")
+    changes = True
+    while changes:
+        far = labels.selectExpr("db_name", "above", "table_name AS hop", "label AS far_label", "hop AS far_hop")
+        held = lookup(labels, far, ["db_name", "above", "hop"]).selectExpr(
+            *NODE,
+            "above",
+            "least(label, far_label) AS label",
+            "coalesce(far_label < label, false) AS changed",
+            "coalesce(far_hop, hop) AS hop",
+        )
+        offers = routes.join(labels.where("changed"), [*NODE, "above"]).selectExpr(
+            "db_name", "onward AS table_name", "above", "label", "changed", "NULL AS hop"
+        )
+        best = aggregate(held.unionByName(offers), [*NODE, "above"], "min(struct(label, changed)) AS best", "max(hop) AS hop")
+        labels, (changes,) = materialize_counting(best.selectExpr(*NODE, "above", "best.*", "hop"), "changed")
+    return aggregate(labels, NODE, "min(IF(above, label, NULL)) AS above", "min(IF(above, NULL, label)) AS below")

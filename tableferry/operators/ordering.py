@@ -1,16 +1,13 @@
 """The latest row of a key and the position within a group, for keys and groups of any size."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident
 from tableferry.session import checkpoint
 
-ROWS_PER_TASK = 500_000
-
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the highest ``order`` for each key. Each task sends at most one row per key."""
@@ -20,25 +17,17 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return latest.selectExpr(*(ident(name) if name in keys else f"_latest.{ident(name)}" for name in frame.columns))
 
 
-def number_rows(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Add each row's position, from 1, within its group of non-null ``keys``.
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position, from 1, within its group of ``keys``. A costly ``frame`` is best materialized first.
 
-    A plain window serves if no group exceeds ``rows_per_task``. Otherwise the rows are cut into
-    sorted ranges, numbered within each range, and shifted by the group's rows in the ranges before.
+    The rows are cut into sorted ranges, so a large group spans many tasks. Each task counts off its own
+    rows, and these counts are shifted by the group's rows in the ranges before.
     """
-    group, ordering = ", ".join(map(ident, keys)), ", ".join(map(ident, order))
-    largest, total = frame.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
-    if (largest or 0) <= rows_per_task:
-        position = f"row_number() OVER (PARTITION BY {group} ORDER BY {ordering})"
-        return frame.selectExpr("*", f"CAST({position} AS BIGINT) AS {ident(name)}")
-
-    ranges = frame.repartitionByRange(math.ceil(total / rows_per_task), *keys, *order)
-    ranges = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range"))
-    before = f"sum(count) OVER (PARTITION BY {group} ORDER BY _range) - count AS _before"
-    offsets = ranges.groupBy(*keys, "_range").count().selectExpr("* EXCEPT (count)", before)
-    within = ranges.selectExpr("*", f"row_number() OVER (PARTITION BY {group}, _range ORDER BY {ordering}) AS _within")
-    return within.join(offsets, [*keys, "_range"]).selectExpr(
-        *map(ident, frame.columns), f"_before + _within AS {ident(name)}"
-    )
+    columns = [ident(column) for column in (*keys, *order)]
+    ranges = frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    ranges = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"))
+    parts = aggregate(ranges, [*map(ident, keys), "_range"], "count(*) AS _rows", "min(_place) AS _first")
+    before = f"sum(_rows) OVER (PARTITION BY {', '.join(map(ident, keys))} ORDER BY _range) - _rows"
+    shifts = parts.selectExpr(*map(ident, keys), "_range", f"{before} + 1 - _first AS _shift")
+    numbered = lookup(ranges, shifts, [*keys, "_range"])
+    return numbered.selectExpr(*map(ident, frame.columns), f"_place + _shift AS {ident(name)}")

@@ -7,7 +7,6 @@ from tableferry.functions.pii import name_categories, value_category
 from tableferry.functions.sql import ident
 from tableferry.functions.text import stripped
 from tableferry.operators.profile import SAMPLE_SIZE, column_names, text_cells
-from tableferry.sources.files import spread
 
 
 def _with_matches(columns: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def sensitive_tables(flagged: DataFrame) -> DataFrame:
 def scan_values(tables: Tables) -> DataFrame:
     """Test every value of every text column. Only matches are shuffled, and none appears in the result."""
     texts = {
-        table: spread(frame).selectExpr(*(ident(name) for name, kind in frame.dtypes if kind.startswith("string")))
+        table: frame.selectExpr(*(ident(name) for name, kind in frame.dtypes if kind.startswith("string")))
         for table, frame in tables.items()
     }
     cells = text_cells(texts).where("value_text IS NOT NULL")

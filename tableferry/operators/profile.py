@@ -5,7 +5,6 @@ before the shuffle, so a value that fills a third of a table costs no more than
 """
 
 from collections.abc import Container, Sequence
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,6 @@ from pyspark.sql import types as T
 from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
 from tableferry.functions.sql import ident, literal, rate, text_array
 from tableferry.functions.text import as_text, clean_code
-from tableferry.operators.smallest_values import count_smallest
-from tableferry.sources.files import spread
 
 # A column with at most this many distinct values is listed in full; any other gives a few samples.
 LOW_CARDINALITY = 25
@@ -42,11 +39,16 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def table_counts(frame: DataFrame, columns: Container[str] | None = None, also: Sequence[str] = ()) -> DataFrame:
-    """A single row: ``row_count``, a map of ``null_counts`` for all or the given columns, and any other measures."""
-    names = [name for name in frame.columns if columns is None or name in columns]
+def null_counts(names: Sequence[str]) -> str:
+    """An aggregate that maps each of these columns to its number of nulls."""
     nulls = ", ".join(f"{literal(name)}, count(*) - count({ident(name)})" for name in names)
-    return frame.selectExpr("count(*) AS row_count", f"CAST(map({nulls}) AS MAP<STRING, BIGINT>) AS null_counts", *also)
+    return f"CAST(map({nulls}) AS MAP<STRING, BIGINT>) AS null_counts"
+
+
+def table_counts(frame: DataFrame, columns: Container[str] | None = None) -> DataFrame:
+    """A single row: ``row_count``, and ``null_counts`` for all or the given columns."""
+    names = [name for name in frame.columns if columns is None or name in columns]
+    return frame.selectExpr("count(*) AS row_count", null_counts(names))
 
 
 def null_profile(tables: Tables) -> DataFrame:
@@ -90,50 +92,47 @@ def text_cells(tables: Tables) -> DataFrame:
 def value_frequencies(tables: Tables, collation: str | None = None) -> DataFrame:
     """``row_count`` per column and ``value_text``, with null as one value.
 
-    Text compares exactly unless a ``collation`` such as ``UNICODE_CI_AI`` says how the source
-    database compares it. Spellings that are then equal appear as the smallest of them.
+    Text compares exactly unless a ``collation`` such as ``UNICODE_CI_AI`` says how the source database
+    compares it. The ``spellings`` that are then equal appear as the most frequent one, or on a tie the smallest.
     """
-    counts = aggregate(text_cells(tables), ["column_no", "value_text"], "count(*) AS row_count")
+    counts = aggregate(text_cells(tables), ["column_no", "value_text"], "count(*) AS row_count", "1L AS spellings")
     if collation:
-        keys = ["column_no", f"value_text COLLATE {ident(collation)} AS collated"]
-        counts = aggregate(counts, keys, "min(value_text) AS value_text", "sum(row_count) AS row_count")
-    return counts.selectExpr("column_no", *column_names(tables), "value_text", "row_count")
+        counts = aggregate(
+            counts,
+            ["column_no", f"value_text COLLATE {ident(collation)} AS collated"],
+            "min(struct(-row_count, value_text)).value_text AS value_text",
+            "sum(row_count) AS row_count",
+            "count(*) AS spellings",
+        )
+    return counts.selectExpr("column_no", *column_names(tables), "value_text", "row_count", "spellings")
 
 
-def smallest_frequencies(tables: Tables, count: int = LOW_CARDINALITY + 1) -> DataFrame:
-    """Like ``value_frequencies``, but exact only for each column's ``count`` smallest non-null texts.
+def column_statistics(tables: Tables) -> DataFrame:
+    """Each column's position, type, rows, nulls, null rate and exact cardinality, also for empty tables.
 
-    That is all that ``sample_values`` needs, and only that many values per column leave each task.
+    Values are counted in their own types, which is cheaper than text.
     """
-    layout = "column_no INT, value_text STRING, row_count BIGINT"
-    parts = (
-        spread(frame)
-        .selectExpr(*(f"{text} AS c{number}" for number, text in enumerate(_texts(frame))))
-        .mapInArrow(partial(count_smallest, first_no, count), layout)
-        for first_no, frame in _numbered(tables)
-    )
-    counts = aggregate(union_all(parts), ["column_no", "value_text"], "sum(row_count) AS row_count")
-    return counts.selectExpr("column_no", *column_names(tables), "value_text", "row_count")
+    return _statistics(tables, union_all(_value_groups(frame, first_no) for first_no, frame in _numbered(tables)))
 
 
-def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> DataFrame:
-    """Each column's position, type, rows, nulls, null rate and exact cardinality, also for empty tables.
+def frequency_statistics(tables: Tables, frequencies: DataFrame) -> DataFrame:
+    """``column_statistics`` from the tables' ``value_frequencies``, with the distinct spellings as ``exact_cardinality``."""
+    counts = "IF(value_text IS NULL, 0, 1) AS value_count", "IF(value_text IS NULL, 0, spellings) AS spellings"
+    groups = frequencies.selectExpr("column_no", "row_count", *counts)
+    return _statistics(tables, groups, exact_cardinality="coalesce(sum(spellings), 0)")
 
-    Pass the tables' ``value_frequencies`` if they are needed anyway. Without them, values are
-    counted in their own types, which is cheaper than text.
-    """
-    if frequencies is None:
-        groups = union_all(_value_groups(frame, first_no) for first_no, frame in _numbered(tables))
-    else:
-        groups = frequencies.selectExpr("column_no", "IF(value_text IS NULL, 0, 1) AS value_count", "row_count")
+
+def _statistics(tables: Tables, groups: DataFrame, **more: str) -> DataFrame:
     fields = [(ordinal, field) for frame in tables.values() for ordinal, field in enumerate(frame.schema, 1)]
-    every_column = session_of(tables).range(0, len(fields), numPartitions=1).selectExpr("int(id)", "0", "0L")
+    numbers = session_of(tables).range(0, len(fields), numPartitions=1)
+    every_column = numbers.selectExpr("int(id) AS column_no", "0 AS value_count", "0L AS row_count")
     totals = aggregate(
-        groups.union(every_column),
+        groups.unionByName(every_column, allowMissingColumns=True),
         ["column_no"],
         "sum(row_count) AS row_count",
         "sum(IF(value_count = 0, row_count, 0)) AS null_count",
         "sum(value_count) AS cardinality",
+        *(f"{measure} AS {name}" for name, measure in more.items()),
     )
     return totals.selectExpr(
         *column_names(tables),
@@ -143,6 +142,7 @@ def column_statistics(tables: Tables, frequencies: DataFrame | None = None) -> D
         "null_count",
         f"{rate('null_count', 'row_count')} AS null_rate",
         "cardinality",
+        *more,
     )
 
 
@@ -158,8 +158,7 @@ def _value_groups(frame: DataFrame, first_no: int) -> DataFrame:
         for number, (value, data_type, bit) in enumerate(zip(values, types, bits), first_no)
     )
     keys = ["column_no", *slots.values()]
-    rows = spread(frame) if len(values) > 1 else frame
-    stacked = rows.selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)}, bit)")
+    stacked = frame.selectExpr(f"stack({len(values)}, {cells}) AS ({', '.join(keys)}, bit)")
     groups = aggregate(stacked, keys, "count(*) AS row_count", "bit_or(bit) AS bits")
     is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     return groups.selectExpr("column_no", f"IF({is_null}, 0, bit_count(bits)) AS value_count", "row_count")
@@ -201,7 +200,7 @@ def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: in
         f"row_number() OVER ({column} ORDER BY row_count DESC, value_text) AS by_count",
     )
     return ranked.where(f"is_complete OR by_text <= {size}").selectExpr(
-        *COLUMN, "IF(is_complete, by_count, by_text) AS sample_no", "value_text", "row_count", "is_complete"
+        *COLUMN, "IF(is_complete, by_count, by_text) AS sample_no", "value_text", "row_count", "spellings", "is_complete"
     )
 
 

@@ -14,6 +14,7 @@ from tableferry.functions.casts import REFUSED_TYPES
 from tableferry.functions.sql import literal, names_where, rate
 from tableferry.functions.text import is_present, stripped
 from tableferry.operators.ordering import number_rows
+from tableferry.session import materialize
 
 # A mapping with less confidence than this needs a human decision. Exactly this much passes.
 CONFIDENCE_THRESHOLD = 0.80
@@ -135,7 +136,8 @@ def with_readiness(mappings: DataFrame, name: str, threshold: float = CONFIDENCE
 
 def compile_rules(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """One rule per mapping, numbered within its table. One violation blocks all rules of its database."""
-    numbered = number_rows(mappings, ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no")
+    needed = *SOURCE_COLUMN, *PROPOSAL_ORDER, *EDITABLE, "edge_cases", "confidence", "human_reviewed", "override_note"
+    numbered = number_rows(materialize(mappings.select(*needed)), ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no")
     return with_readiness(numbered, "rules_ready", threshold).selectExpr(
         "prompt_id",
         *SOURCE_COLUMN,
@@ -205,6 +207,42 @@ def revision_history(proposals: DataFrame, decisions: DataFrame, block_size: int
     return steps.where("superseded_at IS NOT NULL")
 
 
+def stale_targets(proposals: DataFrame, decisions: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """The tables whose target names or rules were revised after their database was exported, and so need a full reload.
+
+    A database is exported with the decision that resolves its last pending mapping, or before all decisions if
+    none was ever pending. Edits that were undone, and edits of the remark on nulls, make nothing stale.
+    """
+    texts = ("target_column", "transformation_rule")
+    accepted = materialize(accepted_decisions(decisions).select("prompt_id", "decision_id", *(f"edited_{name}" for name in texts)))
+    first, gated = aggregate(accepted, ["prompt_id"], "min(decision_id) AS first_id"), f"confidence < {literal(threshold)}"
+    exports = aggregate(
+        proposals.join(first, "prompt_id", "left"),
+        ["db_name"],
+        f"max(first_id) FILTER (WHERE {gated}) AS export_decision_id",
+        f"count_if({gated} AND first_id IS NULL) AS pending",
+    )
+
+    def differs(name: str) -> str:
+        last_edit = f"max_by(edited_{name}, decision_id) FILTER (WHERE edited_{name} IS NOT NULL"
+        exported = f"coalesce({last_edit} AND decision_id <= export_decision_id), max({name}))"
+        return f"NOT (coalesce({last_edit}), max({name})) <=> {exported})"
+
+    table = ["db_name", "source_table", "export_decision_id"]
+    revised = aggregate(
+        accepted.join(lookup(proposals, exports.where("pending = 0"), ["db_name"], "inner"), "prompt_id"),
+        [*table, "source_column", "struct(prompt_id)"],
+        *(f"{differs(name)} AS {flag}" for name, flag in zip(texts, ("is_renamed", "is_rewritten"))),
+    )
+    return aggregate(
+        revised.where("is_renamed OR is_rewritten"),
+        table,
+        "count_if(is_renamed) AS renamed_rules",
+        "count_if(is_rewritten) AS rewritten_rules",
+        "sort_array(collect_set(source_column)) AS source_columns",
+    )
+
+
 def threshold_sweep(mappings: DataFrame, percentages: Iterable[int] = range(50, 101, 5)) -> DataFrame:
     """What each threshold would cost in reviews, and how many corrected mappings it would let through."""
     outcomes = []

@@ -1,13 +1,17 @@
 """A stored audit log that is only ever added to."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from tableferry.frames import local_frame
+from tableferry.frames import local_frame, union_all
 from tableferry.operators import audit
-from tableferry.operators.ordering import ROWS_PER_TASK, number_rows
-from tableferry.session import checkpoint, side_by_side
+from tableferry.operators.ordering import number_rows
+from tableferry.session import materialize, scratch_folder, side_by_side
 from tableferry.sources.store import TableStore
 
+ENTRIES_PER_PASS = 500_000
+
 
 class AuditTrail:
     def __init__(self, store: TableStore, table: str = "audit_log"):
@@ -28,32 +32,33 @@ class AuditTrail:
     def verify(self, expected_heads: DataFrame | None = None) -> DataFrame:
         return audit.verify_chains(self.read(), expected_heads)
 
-    def append(self, events: DataFrame, order: list[str], entries_per_pass: int = ROWS_PER_TASK) -> DataFrame:
+    def append(self, events: DataFrame, order: list[str], entries_per_pass: int = ENTRIES_PER_PASS) -> DataFrame:
         """Continue each database's chain with its events in ``order``, and return the new entries.
 
         A missing or unreadable log is an error; starting a new one would hide that history was lost.
-        Chains are hashed side by side, but within a chain each hash needs the one before. A very long
-        run of events is therefore stored in passes, which bounds what one task holds and has to repeat.
+        Chains are hashed side by side, but within a chain each hash needs the one before. Entries are
+        therefore written in passes, which bounds what one task holds and has to repeat. The log is read
+        once, each pass hands its heads to the next, and all passes are published together or not at all.
         """
-        log = self.read()
+        change = self._store.change(self._table)
         sizes = events.groupBy("db_name").count().selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)")
-        (longest, total), last_old_line = side_by_side(log.sparkSession, [sizes.first, lambda: _last_line_id(log)])
-        if longest <= entries_per_pass:
-            return self._append_pass(log, events, order, last_old_line, total)
-
-        numbered = checkpoint(number_rows(events, ["db_name"], order, "_position", entries_per_pass))
-        for done in range(0, longest, entries_per_pass):
-            log = self.read()
-            part = numbered.where(f"_position BETWEEN {done + 1} AND {done + entries_per_pass}")
-            self._append_pass(log, part, ["_position"], _last_line_id(log), part.count())
-        return self.read().where(f"line_id > {last_old_line}")
-
-    def _append_pass(
-        self, log: DataFrame, events: DataFrame, order: list[str], last_line: int, count: int
-    ) -> DataFrame:
-        entries = audit.link_events(events, order, audit.chain_heads(log), last_line, count)
-        return self._store.append(self._table, entries)
-
-
-def _last_line_id(log: DataFrame) -> int:
-    return log.selectExpr("coalesce(max(line_id), 0)").first()[0]
+        jobs = sizes.first, lambda: materialize(audit.chain_heads(change.before()))
+        (longest, total), heads = side_by_side(events.sparkSession, jobs)
+        written = []
+        for part in _in_passes(events, order, longest, entries_per_pass):
+            if written:
+                heads = materialize(audit.advance_heads(heads, written[-1]))
+            last_line = heads.selectExpr("coalesce(max(last_line_id), 0)").first()[0]
+            written.append(change.add(audit.link_events(part, order, heads, last_line, total)))
+        change.publish()
+        return union_all(written)
+
+
+def _in_passes(events: DataFrame, order: list[str], longest: int, entries_per_pass: int) -> list[DataFrame]:
+    """The events of each pass. They are stored by pass, so that a pass reads no other's."""
+    if (passes := math.ceil(longest / entries_per_pass)) <= 1:
+        return [events]
+    numbered = number_rows(events, ["db_name"], order, "_position")
+    folder = scratch_folder(events.sparkSession, "passes")
+    numbered.selectExpr("*", f"(_position - 1) DIV {entries_per_pass} AS pass").write.parquet(folder, partitionBy="pass")
+    return [events.sparkSession.read.schema(events.schema).parquet(f"{folder}/pass={n}") for n in range(passes)]

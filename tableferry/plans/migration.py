@@ -78,6 +78,7 @@ class Migration:
     as_text: bool = False
     cursors: Mapping[str, str] | None = None
     redo: Collection[str] = ()
+    collation: str | None = None
     _unlogged: list[tuple[StageOutcome, str, DataFrame | None]] = field(default_factory=list, init=False)
 
     def run(self) -> list[StageOutcome]:
@@ -118,7 +119,7 @@ class Migration:
             raise MigrationError(f"the workspace belongs to the database {profiled[0]}")
         reuse = profiled and "schema_profiler" not in self.redo
         if not reuse:
-            profile_database(self.source, self.db_name, self.workspace, self.catalog)
+            profile_database(self.source, self.db_name, self.workspace, self.catalog, self.collation)
         columns = sum(len(frame.columns) for frame in self.source.values())
         return _Report("skipped" if reuse else "ran", columns, f"{columns} column(s) in {len(self.source)} table(s).")
 
@@ -155,8 +156,12 @@ class Migration:
         return _Report("blocked" if violations else "ran", count, f"{count} rule(s), {violations} violation(s).")
 
     def _order(self) -> _Report:
-        mapping.store_load_order(self.workspace.tables.read(PROFILE), self.workspace)
-        return _Report("ran", len(self.source), f"{len(self.source)} table(s) ordered.")
+        order = mapping.store_load_order(self.workspace.tables.read(PROFILE), self.workspace)
+        unplaced = sorted(row.table_name for row in order.where("load_position IS NULL").collect())
+        detail = f"{len(self.source) - len(unplaced)} table(s) ordered."
+        if unplaced:
+            detail += f" On or below a cycle, and loaded last by name: {', '.join(unplaced)}."
+        return _Report("ran", len(self.source), detail)
 
     def _load(self) -> _Report:
         rule_set, order, _ = side_by_side(

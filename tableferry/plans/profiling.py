@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import Tables, aggregate, in_table_groups
+from tableferry.frames import Tables, aggregate, in_table_groups, lookup
 from tableferry.functions.sql import literal
 from tableferry.operators import keys, pii, profile
 from tableferry.operators.profile import COLUMN
@@ -31,29 +31,24 @@ def profile_tables(
 ) -> DataFrame:
     """One row per column: what the catalog declares, exact counts, samples, and sensitive categories.
 
-    Counts and samples take one scan each, and neither shuffles long text. Only a ``collation`` needs
-    the frequency of every value.
+    Each table is scanned once. Counts and samples both come from the one shuffle of its distinct values.
     """
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
-    if collation:
-        frequencies = profile.value_frequencies(source, collation)
-        statistics = profile.column_statistics(source, frequencies)
-    else:
-        frequencies = profile.smallest_frequencies(source)
-        statistics = profile.column_statistics(source)
-    in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count)))"
-    counts = f"map_from_arrays({in_order}.value_text, {in_order}.row_count)"
+    frequencies = profile.value_frequencies(source, collation)
+    in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count, spellings)))"
+
+    def by_value(figure: str) -> str:
+        return f"IF(bool_and(is_complete), map_from_arrays({in_order}.value_text, {in_order}.{figure}), NULL)"
+
     samples = aggregate(
         profile.sample_values(frequencies),
         COLUMN,
         f"{in_order}.value_text AS sample_values",
-        f"IF(bool_and(is_complete), {counts}, NULL) AS value_counts",
-    )
-    columns = (
-        statistics.drop("data_type")
-        .join(samples, COLUMN, "left")
-        .join(catalog.where(F.col("db_name") == db_name).select(*COLUMN, *_DECLARED), COLUMN, "left")
+        f"{by_value('row_count')} AS value_counts",
+        f"{by_value('spellings')} AS value_spellings",
     )
+    measured = lookup(profile.frequency_statistics(source, frequencies).drop("data_type"), samples, COLUMN)
+    columns = measured.join(catalog.where(F.col("db_name") == db_name).select(*COLUMN, *_DECLARED), COLUMN, "left")
     return pii.flag_columns(columns).selectExpr(
         f"{literal(db_name)} AS db_name", "*", "size(pii_categories) > 0 AS is_pii"
     )

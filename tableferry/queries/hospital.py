@@ -6,7 +6,6 @@ from tableferry.functions.text import decode, flag_to_boolean
 from tableferry.operators.keys import Link
 from tableferry.operators.review import apply_reviews, decisions_on
 from tableferry.operators.rules import Rule, RuleSet
-from tableferry.operators.small_graphs import load_sequence, parents_of
 from tableferry.session import materialize
 from tableferry.sources.files import read_tables
 
@@ -28,9 +27,7 @@ RELATIONSHIPS = [
     Link.between("enc_log.prv_id", "prv_tbl.prv_id"),
     Link.between("dx_codes.enc_id", "enc_log.enc_id"),
 ]
-LOAD_ORDER = load_sequence(
-    parents_of([(table, None) for table in KEYS] + [(child.table, parent.table) for child, parent in RELATIONSHIPS])
-)
+LOAD_ORDER = ["dept_master", "patient_records", "prv_tbl", "enc_log", "dx_codes"]
 
 SEX_LABELS = {"M": "MALE", "F": "FEMALE", "U": "UNKNOWN"}
 PAYMENT_LABELS = {"P": "Paid", "U": "Unpaid", "W": "Waived", "R": "Refunded"}

@@ -7,7 +7,8 @@ from tableferry.operators.language_model import configured_model
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.documentation import publish_dictionary, publish_markdown
 from tableferry.queries.hospital import read, read_mappings
-from tableferry.sources.files import read_table, read_tables, spread, table_names
+from tableferry.session import materialize
+from tableferry.sources.files import read_table, read_tables, table_names
 from tableferry.sources.workspace import Workspace
 
 
@@ -26,12 +27,22 @@ def append_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the existing log, continue its chains with every suggestion, and return the new entries."""
     log, proposals = read(spark, data_dir, "audit_log", "mapping_proposals")
     trail = AuditTrail(Workspace.scratch(spark, "audit").tables).start(log)
-    return trail.append(audit.suggestion_events(spread(proposals)), review.PROPOSAL_ORDER).drop("line_id")
+    return trail.append(audit.suggestion_events(proposals), review.PROPOSAL_ORDER).drop("line_id")
 
 
 def verify_audit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each database's chain is intact, and if not, where and how it first breaks."""
-    return audit.verify_chains(spread(read_table(spark, data_dir, "audit_log")))
+    return audit.verify_chains(read_table(spark, data_dir, "audit_log"))
+
+
+def verify_audit_chains_against_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each chain still holds every head that was saved for it, or was cut short, rewritten or deleted."""
+    return audit.verify_against_heads(*read(spark, data_dir, "audit_log", "saved_chain_heads"))
+
+
+def audit_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every migration run that the log records: its span, what it skipped, suggested and decided, and its outcome."""
+    return audit.run_history(read_table(spark, data_dir, "audit_log"))
 
 
 def audit_chain_heads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +63,20 @@ def logged_human_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each column from proposal to final rule, and check that the audit log tells the same story."""
     mappings, log = read_mappings(spark, data_dir, "audit_log")
-    return audit.decision_trace(mappings, spread(log))
+    return audit.decision_trace(mappings, log)
 
 
 def _mappings_and_columns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     mappings, catalog = read_mappings(spark, data_dir, "source_catalog")
-    return mappings, pii.flag_columns(spread(catalog))
+    return mappings, pii.flag_columns(catalog)
 
 
 def build_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lineage of every target column. Without decisions or catalog, their part stays empty."""
     optional = {"review_decisions", "source_catalog"}.intersection(table_names(spark, data_dir))
     tables = read_tables(spark, data_dir, ["mapping_proposals", *optional])
-    mappings = review.apply_reviews(tables["mapping_proposals"], tables.get("review_decisions"))
-    columns = pii.flag_columns(spread(tables["source_catalog"])) if "source_catalog" in tables else None
+    mappings = materialize(review.apply_reviews(tables["mapping_proposals"], tables.get("review_decisions")))
+    columns = pii.flag_columns(tables["source_catalog"]) if "source_catalog" in tables else None
     published = publish_dictionary(mappings, Workspace.scratch(spark, "dictionary"), mappings, columns)
     return published.drop("reviewed_at", "reasoning", "null_handling", "edge_cases", "description", "origin")
 

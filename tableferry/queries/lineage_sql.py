@@ -148,3 +148,49 @@ SELECT db_name, count(DISTINCT source_table) AS table_count, count(prompt_id) AS
        count(original_target_column) AS renamed_columns, coalesce(max(n), 0) AS unmapped_columns
 FROM (SELECT db_name FROM source_catalog UNION SELECT db_name FROM mapping_proposals)
 LEFT JOIN dictionary USING (db_name) LEFT JOIN unmapped USING (db_name) GROUP BY db_name"""
+
+CHAINS_AGAINST_HEADS = f"""
+WITH chains AS ({CHAIN_VERDICTS}),
+heads AS (
+    SELECT db_name, count(*) AS saved, max(entry_count) AS longest, count(*) FILTER (NOT EXISTS (
+        FROM audit_log a WHERE a.db_name = h.db_name AND entry_hash = head_hash)) AS lost
+    FROM saved_chain_heads h GROUP BY db_name),
+vouched AS (
+    SELECT db_name, max(place) AS confirmed
+    FROM (SELECT *, row_number() OVER (PARTITION BY db_name ORDER BY line_id) AS place FROM audit_log) a
+    JOIN chains USING (db_name)
+    WHERE (broken_at IS NULL OR place < broken_at)
+      AND EXISTS (FROM saved_chain_heads h WHERE h.db_name = a.db_name AND head_hash = entry_hash)
+    GROUP BY db_name)
+SELECT db_name, coalesce(c.entries, 0) AS entries, broken_at, reason, coalesce(saved, 0) AS saved_heads,
+       coalesce(lost, 0) AS lost_heads, if(saved > 0, greatest(longest - coalesce(c.entries, 0), 0), NULL) AS missing_entries,
+       coalesce(confirmed, 0) AS confirmed_entries,
+       CASE WHEN c.entries IS NULL THEN 'missing' WHEN broken_at > 0 THEN 'broken' WHEN saved_heads = 0 THEN 'unanchored'
+            WHEN lost_heads > 0 AND missing_entries > 0 THEN 'truncated' WHEN lost_heads > 0 THEN 'rewritten'
+            ELSE 'ok' END AS status
+FROM chains c FULL JOIN heads USING (db_name) LEFT JOIN vouched USING (db_name)"""
+
+RUN_HISTORY = """
+WITH marked AS (
+    SELECT *, row_number() OVER (PARTITION BY db_name ORDER BY line_id) = 1 OR node = 'schema_profiler' AS opens,
+           status IN ('ran', 'skipped', 'paused', 'blocked', 'failed') AS is_stage
+    FROM audit_log),
+runs AS (
+    SELECT db_name, run_no::INT AS run_no, first(logged_at ORDER BY line_id) AS started_at,
+           last(logged_at ORDER BY line_id) AS ended_at, count(*) AS entries,
+           count(*) FILTER (status = 'skipped') AS skipped_stages,
+           count(*) FILTER (status = 'ai_suggestion') AS suggestions,
+           count(*) FILTER (status = 'human_decision') AS human_decisions,
+           count(*) FILTER (status = 'auto_approved') AS auto_approvals,
+           last(node ORDER BY line_id) FILTER (is_stage) AS last_node,
+           last(status ORDER BY line_id) FILTER (is_stage) AS ending
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY db_name ORDER BY line_id) AS run_no FROM marked)
+    GROUP BY 1, 2)
+SELECT * EXCLUDE (ending), CASE
+    WHEN ending = 'paused' THEN 'PAUSED_FOR_HUMAN_REVIEW' WHEN ending = 'blocked' THEN 'BLOCKED'
+    WHEN ending = 'failed' AND last_node = 'migration_executor' THEN 'MIGRATION_FAILED'
+    WHEN ending = 'failed' AND last_node = 'validator' THEN 'VALIDATION_FAILED'
+    WHEN ending = 'failed' AND last_node = 'doc_generator' THEN 'DOCUMENTATION_FAILED'
+    WHEN ending = 'ran' AND last_node = 'doc_generator' THEN 'DOCUMENTATION_COMPLETE'
+    ELSE 'INCOMPLETE' END AS outcome
+FROM runs"""

@@ -6,8 +6,9 @@ from tableferry.operators import learning, proposals, review
 from tableferry.operators.language_model import configured_model
 from tableferry.operators.review import EDITABLE
 from tableferry.plans import mapping
+from tableferry.plans.dry_run import plan_migrations
 from tableferry.queries.hospital import read, read_mappings
-from tableferry.sources.files import read_table, spread
+from tableferry.sources.files import read_table
 from tableferry.sources.workspace import Workspace
 
 # Proposals made before this moment are learned from, and the later ones are predicted.
@@ -24,14 +25,14 @@ def mapping_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propose_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a proposal for every catalog column, from the configured model or else from naming rules."""
-    catalog = spread(read_table(spark, data_dir, "source_catalog"))
+    catalog = read_table(spark, data_dir, "source_catalog")
     proposed = proposals.propose_mappings(catalog, configured_model(spark))
     return mapping.store_proposals(proposed, Workspace.scratch(spark, "proposals")).drop("generated_at")
 
 
 def normalize_mapper_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store raw model answers as typed proposals. Broken answers become error rows that go to review."""
-    typed = proposals.normalize_responses(spread(read_table(spark, data_dir, "mapper_responses")))
+    typed = proposals.normalize_responses(read_table(spark, data_dir, "mapper_responses"))
     stored = mapping.store_proposals(typed, Workspace.scratch(spark, "proposals"))
     return stored.select("prompt_id", "target_column", "transformation_rule", "confidence", "edge_cases", "is_error")
 
@@ -84,6 +85,17 @@ def preflight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.rule_problems(*read_mappings(spark, data_dir, "source_catalog"))
 
 
+def plan_all_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of every database: which may be migrated, what holds the others, and how each table would load."""
+    mappings, catalog = read_mappings(spark, data_dir, "source_catalog")
+    return plan_migrations(catalog, mappings, Workspace.scratch(spark, "plan"))
+
+
+def find_stale_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that need a full reload because a name or rule was revised after export, which no count would show."""
+    return review.stale_targets(*read(spark, data_dir, "mapping_proposals", "review_decisions"))
+
+
 def key_rename_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared foreign keys whose two ends are about to get different names."""
     return review.key_rename_conflicts(*read_mappings(spark, data_dir, "source_catalog"))

@@ -1,6 +1,7 @@
 """The results of ``queries.mappings``, stated in DuckDB's SQL. Proposed and learned values cannot be."""
 
 from tableferry.functions.casts import REFUSED_TYPES
+from tableferry.queries.keys_sql import LOAD_ORDER
 from tableferry.queries.shared_sql import MAPPINGS, STEPS, present, rate
 
 MAPPING_CONTEXT = """
@@ -103,3 +104,40 @@ FROM source_catalog k
 JOIN newest c ON c.db_name = k.db_name AND c.source_table = table_name AND c.source_column = column_name
 JOIN newest p ON p.db_name = k.db_name AND p.source_table = ref_table AND p.source_column = ref_column
 WHERE ref_table != table_name AND '' NOT IN (c.target_column, p.target_column) AND c.target_column != p.target_column"""
+
+MIGRATION_PLAN = f"""
+WITH problems AS ({RULE_PROBLEMS}),
+counted AS (
+    SELECT db_name, source_table AS table_name, list(source_column) AS columns,
+           count(*) FILTER (NOT skipped) AS active, count(*) FILTER (skipped) AS inactive,
+           count(*) FILTER (NOT skipped AND prompt_id IN (SELECT prompt_id FROM problems)) AS defective
+    FROM (SELECT *, prompt_id IN (SELECT prompt_id FROM problems WHERE problem IN ('no_target', 'no_logic')) AS skipped
+          FROM mapping_proposals)
+    GROUP BY 1, 2)
+SELECT *, if(db_status != 'ready', 'hold', if(active_rules > 0, 'load', 'skip')) AS action FROM (
+    SELECT db_name, table_name, load_position, coalesce(active, 0) AS active_rules,
+           coalesce(inactive, 0) AS skipped_rules, coalesce(defective, 0) AS defective_rules,
+           list_filter(['updated_ts', 'created_ts', 'enc_dt', 'admit_dt', 'discharge_dt'],
+                       lambda c: list_contains(columns, c))[1] AS cursor_column,
+           CASE WHEN pending IS NULL THEN 'unmapped' WHEN pending > 0 THEN 'paused' WHEN NOT order_complete THEN 'cyclic'
+                WHEN sum(defective) OVER (PARTITION BY db_name) > 0 THEN 'defective' ELSE 'ready' END AS db_status
+    FROM ({LOAD_ORDER}) LEFT JOIN counted USING (db_name, table_name) LEFT JOIN ({GATE_STATUS}) USING (db_name))"""
+
+STALE_TARGETS = f"""
+WITH {MAPPINGS},
+exports AS (
+    SELECT db_name, max(decision_id) FILTER (confidence < 0.8::DOUBLE) AS export_decision_id
+    FROM mappings LEFT JOIN (SELECT prompt_id, decision_id FROM steps WHERE revision_no = 1) USING (prompt_id)
+    GROUP BY db_name HAVING NOT bool_or(is_pending)),
+exported AS (
+    SELECT p.prompt_id, export_decision_id, coalesce(s.target_column, p.target_column) AS old_target,
+           coalesce(s.transformation_rule, p.transformation_rule) AS old_rule
+    FROM mapping_proposals p JOIN exports USING (db_name)
+    LEFT JOIN steps s ON s.prompt_id = p.prompt_id AND s.decision_id <= export_decision_id
+    QUALIFY row_number() OVER (PARTITION BY p.prompt_id ORDER BY s.decision_id DESC) = 1)
+SELECT db_name, source_table, export_decision_id,
+       count(*) FILTER (target_column IS DISTINCT FROM old_target) AS renamed_rules,
+       count(*) FILTER (transformation_rule IS DISTINCT FROM old_rule) AS rewritten_rules,
+       list(DISTINCT source_column ORDER BY source_column) AS source_columns
+FROM mappings JOIN exported USING (prompt_id)
+WHERE target_column IS DISTINCT FROM old_target OR transformation_rule IS DISTINCT FROM old_rule GROUP BY 1, 2, 3"""

@@ -10,10 +10,11 @@ from tableferry.plans.changes import split_batches
 from tableferry.plans.profiling import profile_database
 from tableferry.queries.hospital import CORE, RULES, read, read_core
 from tableferry.session import checkpoint
-from tableferry.sources.files import read_table, read_tables, spread
+from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.workspace import Workspace
 
 FILE_TABLES = ["lineitem", "orders", "events", "documents", "embeddings"]
+LENIENT_COLLATION = "UNICODE_CI_AI"
 DRIFT_COLUMNS = ["enc_typ_cd", "pmt_st_cd", "prv_id"]
 PLACEHOLDER_SUSPECTS = {
     "patient_records": ["dob", "lst_nm", "created_ts"],
@@ -38,6 +39,18 @@ def profile_source_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_with_collation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cardinalities and value counts as a source that ignores case and accents reports them, beside the exact ones."""
+    stored = profile_database(read_core(spark, data_dir), CORE, Workspace.scratch(spark, "profile"), collation=LENIENT_COLLATION)
+    values = stored.selectExpr("*", "posexplode_outer(IF(value_counts IS NULL, NULL, sample_values)) AS (place, value_text)")
+    return values.selectExpr(
+        *(*COLUMN, "cardinality", "exact_cardinality", "value_text"),
+        "value_counts[value_text] AS row_count",
+        "value_spellings[value_text] AS spellings",
+        "place + 1 AS value_rank",
+    )
+
+
 def profile_file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile tables whose columns are known only from their files, long text and lists included."""
     return profile.column_statistics(read_tables(spark, data_dir, FILE_TABLES))
@@ -56,7 +69,7 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same handful of example values per core column on every run."""
-    frequencies = profile.smallest_frequencies(read_core(spark, data_dir))
+    frequencies = profile.value_frequencies(read_core(spark, data_dir))
     return profile.sample_values(frequencies).select(*COLUMN, "sample_no", "value_text")
 
 
@@ -109,13 +122,13 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each catalog column is thought to hold personal data: its name, or its sample values."""
-    catalog = spread(read_table(spark, data_dir, "source_catalog"))
+    catalog = read_table(spark, data_dir, "source_catalog")
     return pii.evidence(catalog).select("column_id", "method", "category", "match_count")
 
 
 def pii_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensitive columns of each source table, for those who grant access."""
-    return pii.sensitive_tables(pii.flag_columns(spread(read_table(spark, data_dir, "source_catalog"))))
+    return pii.sensitive_tables(pii.flag_columns(read_table(spark, data_dir, "source_catalog")))
 
 
 def pii_full_scan(spark: SparkSession, data_dir: str) -> DataFrame:

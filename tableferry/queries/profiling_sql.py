@@ -109,3 +109,21 @@ WITH scanned AS (
 SELECT table_name, column_name, {value_category("v")} AS category, count(*) AS matching_rows,
        count(DISTINCT v) AS matching_values, scanned_rows
 FROM scanned WHERE category IS NOT NULL GROUP BY ALL"""
+
+# DuckDB has no primary-strength collation, so the letters of the hospital's data that do not decompose are listed.
+_VISIBLE = r"regexp_replace(value_text, '[\x00-\x08\x0e-\x1f\x7f\p{Cf}]', '', 'g')"
+_FOLDED = f"replace(translate(lower(strip_accents({_VISIBLE})), 'đłø' || chr(160), 'dlo '), 'ß', 'ss')"
+
+COLLATED_PROFILE = f"""
+WITH {_FREQUENCIES},
+merged AS (
+    SELECT table_name, column_name, first(value_text ORDER BY row_count DESC, value_text) AS value_text,
+           sum(row_count)::BIGINT AS row_count, count(*) AS spellings
+    FROM frequencies GROUP BY table_name, column_name, {_FOLDED}),
+totals AS (
+    SELECT table_name, column_name, count(spellings) AS cardinality,
+           coalesce(sum(spellings), 0)::BIGINT AS exact_cardinality
+    FROM ({per_column(CORE_TABLES, n="count(#)")}) LEFT JOIN merged USING (table_name, column_name) GROUP BY ALL)
+SELECT t.*, value_text, row_count, spellings, if(spellings > 0, row_number() OVER (
+           PARTITION BY t.table_name, t.column_name ORDER BY row_count DESC, value_text), NULL)::INT AS value_rank
+FROM totals t LEFT JOIN merged m ON m.table_name = t.table_name AND m.column_name = t.column_name AND cardinality <= 25"""

@@ -14,7 +14,7 @@ from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import bind_rules, collect_rules
 from tableferry.plans.conforming import retype_table
 from tableferry.queries.hospital import CORE, CORE_TABLES, PAYMENT_LABELS, read_core, read_with_review
-from tableferry.sources.files import read_table, spread
+from tableferry.sources.files import read_table
 from tableferry.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -96,7 +96,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_warehouse_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the all-text warehouse patients real types, and quarantine the rows that do not convert."""
-    patients = spread(read_table(spark, data_dir, "wh_patients"))
+    patients = read_table(spark, data_dir, "wh_patients")
     rows = retype_table(patients, WAREHOUSE_PARSERS, Workspace.scratch(spark, "retype").store(), "patients")
     return rows.selectExpr(*WAREHOUSE_PARSERS, "array_join(failed_columns, ',') AS failed_columns")
 

@@ -1,22 +1,43 @@
 """Did it arrive intact? Expectations, data tests and reconciliation of the hospital's loads."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.frames import aggregate, union_all
+from tableferry.frames import Tables, aggregate, session_of, union_all
 from tableferry.functions.sql import literal
 from tableferry.functions.text import clean_code
-from tableferry.operators import data_tests, reconcile
+from tableferry.operators import data_tests, reconcile, review
 from tableferry.operators import expectations as expect
 from tableferry.operators.conform import to_text
 from tableferry.operators.data_tests import SEVERITY
 from tableferry.operators.keys import Link
 from tableferry.operators.profile import row_counts
-from tableferry.operators.rules import apply_rules
+from tableferry.operators.rules import apply_rules, collect_rules
 from tableferry.operators.sketches import few_valued_columns
 from tableferry.plans import staging
 from tableferry.plans.loading import LOAD_RESULTS, Loader, migrate_tables, results_frame
-from tableferry.plans.validation import LoadedTable, Verdict, loaded_tables, validate
-from tableferry.queries.hospital import ENCOUNTERS, KEYS, LOAD_ORDER, RELATIONSHIPS, RULE_SET, RULES, read, read_core
+from tableferry.plans.profiling import profile_database
+from tableferry.plans.validation import (
+    LoadedTable,
+    Verdict,
+    check_extraction,
+    loaded_tables,
+    validate,
+    validate_against_profile,
+)
+from tableferry.queries.hospital import (
+    CORE,
+    CORE_TABLES,
+    ENCOUNTERS,
+    KEYS,
+    LOAD_ORDER,
+    RELATIONSHIPS,
+    RULE_SET,
+    RULES,
+    read,
+    read_core,
+)
 from tableferry.queries.loads import EncounterRuns
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.workspace import Workspace
@@ -39,7 +60,7 @@ def _validate_all(spark: SparkSession, data_dir: str) -> Verdict:
     patients = loads[LOAD_ORDER.index("patient_records")]
     claimed = patients.result._replace(table_name="wh_patients")
     pairs = reconcile.by_position(patients.source, earlier_target)
-    earlier = LoadedTable(claimed, patients.source, patients.extracted, earlier_target, pairs, patients.key_columns)
+    earlier = LoadedTable(claimed, patients.source, patients.projection, earlier_target, pairs, patients.key_columns)
     return validate([*loads, earlier], workspace)
 
 
@@ -58,6 +79,30 @@ def validation_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate_all(spark, data_dir).expectations.drop("expected_columns", "min_rows", "max_rows")
 
 
+def validate_after_source_change(profiled: Tables, changed: Tables) -> DataFrame:
+    """Profile the core database, load it as it is later, and judge each column by what the stored profile says."""
+    workspace = Workspace.scratch(session_of(profiled), "stored-profile")
+    profile_database(profiled, CORE, workspace)
+    migrate_tables(changed, RULE_SET, LOAD_ORDER, workspace.store(), workspace)
+    verdict = validate_against_profile(RULE_SET, workspace.store(), workspace)
+    return verdict.null_rates.join(verdict.tables, "target_table").selectExpr(
+        *("target_table AS table_name", "source_column", "target_column"),
+        *(f"source_{figure} AS profile_{figure}" for figure in ("rows", "nulls", "null_rate")),
+        *("target_rows", "target_nulls", "target_null_rate", "flag", "load_ok AS count_ok", "status AS table_status"),
+        f"{verdict.passed} AS run_passed",
+    )
+
+
+def check_extraction_of_sources(sources: Mapping[str, Tables], proposals: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Whether each reviewed core rule still yields its column, on every named state of the source."""
+    own, workspace = proposals.where(proposals.db_name == CORE), Workspace.scratch(proposals.sparkSession, "extraction")
+    rules = collect_rules(review.apply_reviews(own, review.decisions_on(own, decisions)), CORE, CORE_TABLES)
+    return union_all(
+        check_extraction(source, rules, workspace, state).selectExpr(f"{literal(state)} AS source_state", "*")
+        for state, source in sources.items()
+    )
+
+
 def build_and_test_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate tests from the freshly loaded tables, then run them after the encounter changes have been appended."""
     source, workspace = read_core(spark, data_dir, "enc_changes"), Workspace.scratch(spark, "staging")

@@ -23,14 +23,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The size in bytes and the number of row groups of one Parquet file."""
-    system, location = _locate(spark, path)
-    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
-    with closing(getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-        return file.getLength(), reader.getRowGroups().size()
-
-
 class Journal:
     """Numbered JSON documents in one folder. A document appears whole or not at all, and never changes."""
 

@@ -62,6 +62,10 @@ class Workspace:
         """A further set of tables inside the working folder, for example the target of a trial run."""
         return TableStore(self.spark, f"{self.folder}/{name}")
 
+    def within(self, name: str) -> "Workspace":
+        """A workspace inside this one, for a trial whose results must not replace the real ones."""
+        return Workspace(self.spark, f"{self.folder}/{name}")
+
     def progress(self, stream: str) -> str:
         """Where a streaming job keeps its checkpoint."""
         return f"{self.folder}/progress/{stream}"

@@ -47,6 +47,7 @@ def write(folder: Path, seed: int = 1) -> None:
         "mapper_responses": [(f"answer-{n}", "a", "t", "c", TIMES[0], _response(rng)) for n in range(200)],
         "audit_log": list(_audit_log(rng, proposals)),
     }
+    tables["saved_chain_heads"] = list(_saved_heads(tables["audit_log"]))
     for name, rows in tables.items():
         schema = pq.read_schema(Path(data_dir("sf0.001")) / f"{name}.parquet").remove_metadata()
         records = [dict(zip(schema.names, row, strict=True)) for row in rng.sample(rows, len(rows))]
@@ -165,3 +166,10 @@ def _audit_log(rng: random.Random, proposals: list[tuple]):
         if db_name in ("a", "ü") and rng.random() < 0.1:
             entry[rng.choice(["detail", "prev_hash", "entry_hash"])] = rng.choice([None, "tampered"])
         yield line_id, db_name, *entry.values()
+
+
+def _saved_heads(log: list[tuple]):
+    heads = [(db_name, count, head_hash) for _, db_name, count, *_, head_hash in log[::7] if head_hash]
+    strays = [heads[0], (heads[1][0], 999, "lost"), (heads[2][0], 1, "lost"), ("gone", 3, heads[0][2])]
+    for head_id, (db_name, *head) in enumerate(heads + strays):
+        yield head_id, db_name, TIMES[0], *head

@@ -16,7 +16,9 @@ from tableferry.operators.review import DECISION_SCHEMA
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(root, scale)
 
 
 def on_sample_and_awkward_data(scale: str):
@@ -57,6 +59,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(frame: DataFrame) -> str:
+    """The plan as adaptive execution left it after running it."""
+    frame.collect()
+    return plan_of(frame).partition("== Initial Plan ==")[0]
+
+
 def entry_hash(entry: dict) -> str:
     """An audit entry's hash, computed with nothing but the standard library."""
     members = {name: json.dumps(entry[name]) for name in ("detail", "entry_id", "node", "prev_hash", "status")}

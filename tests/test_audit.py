@@ -90,6 +90,70 @@ def test_appending_in_passes_gives_the_same_intact_chains_and_keeps_old_entries(
     assert_same_rows(*results)
 
 
+def test_an_append_that_stops_between_passes_leaves_the_log_unchanged(spark, table, workspace, monkeypatch):
+    old, link, heads_read = log_of(table, chain_of("db", 1, 1)), audit.link_events, []
+    trail = AuditTrail(workspace.tables).start(old)
+
+    def stop_in_the_third_pass(events, order, heads, *numbers):
+        heads_read.append(set(heads.inputFiles()))
+        if len(heads_read) == 3:
+            raise KeyboardInterrupt
+        return link(events, order, heads, *numbers)
+
+    monkeypatch.setattr(audit, "link_events", stop_in_the_third_pass)
+    with pytest.raises(KeyboardInterrupt):
+        trail.append(audit.suggestion_events(proposals_of(spark, dict.fromkeys("abcde", 0.5))), ["prompt_id"], 2)
+    assert_same_rows(trail.read(), old)
+    assert all(files.isdisjoint(trail.read().inputFiles()) for files in heads_read)
+
+
+def test_all_saved_heads_decide_what_a_chain_is_worth(table):
+    names = ["grown", "unanchored", "truncated", "rewritten", "broken", "missing"]
+    chains = {name: chain_of(name, number, 10) for number, name in enumerate(names)}
+    heads = [(name, count, chains[name][count - 1]["entry_hash"]) for name in names for count in (2, 2, 4)]
+    edited(3, rehash=True, detail="nothing happened")(chains["rewritten"])
+    edited(3, detail="nothing happened")(chains["broken"])
+    kept = {"truncated": 3, "rewritten": 4, "missing": 0}
+    log = log_of(table, [entry for name in names for entry in chains[name][: kept.get(name)]])
+    saved = table([head for head in heads if head[0] != "unanchored"], "db_name STRING, entry_count BIGINT, head_hash STRING")
+    assert_same_rows(
+        audit.verify_against_heads(log, saved),
+        [
+            ("grown", 5, None, None, 3, 0, 0, 4, "ok"),
+            ("unanchored", 5, None, None, 0, 0, None, 0, "unanchored"),
+            ("truncated", 3, None, None, 3, 1, 1, 2, "truncated"),
+            ("rewritten", 4, None, None, 3, 1, 0, 2, "rewritten"),
+            ("broken", 5, 4, "content", 3, 0, 0, 2, "broken"),
+            ("missing", 0, None, None, 3, 3, 4, 0, "missing"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("step", [1, 2**13])
+def test_runs_begin_at_the_first_entry_and_at_each_profile(table, step):
+    entries = [
+        (None, "validator", "failed"),
+        ("b", "schema_profiler", "skipped"),
+        ("c", "human_review_gate", "paused"),
+        ("d", "ai_mapper", "ai_suggestion"),
+        (None, None, "human_decision"),
+        ("f", "schema_profiler", None),
+        ("g", "schema_profiler", "ran"),
+        ("h", "doc_generator", "ran"),
+    ]
+    rows = [("db", step * number - 2, *entry) for number, entry in enumerate(entries)]
+    history = audit.run_history(table(rows, "db_name STRING, line_id BIGINT, logged_at STRING, node STRING, status STRING"))
+    assert_same_rows(
+        history.drop("db_name"),
+        [
+            (1, None, None, 1, 0, 0, 0, 0, "validator", "VALIDATION_FAILED"),
+            (2, "b", None, 4, 1, 1, 1, 0, "human_review_gate", "PAUSED_FOR_HUMAN_REVIEW"),
+            (3, "f", "f", 1, 0, 0, 0, 0, None, "INCOMPLETE"),
+            (4, "g", "h", 2, 0, 0, 0, 0, "doc_generator", "DOCUMENTATION_COMPLETE"),
+        ],
+    )
+
+
 def test_a_missing_or_damaged_log_is_not_started_anew(spark, table, workspace):
     events, trail = audit.suggestion_events(proposals_of(spark, {"a": 0.5})), AuditTrail(workspace.tables)
     with pytest.raises(MissingTable):

@@ -1,4 +1,4 @@
-"""Both ways of solving a graph, against definitions written out as naively as possible."""
+"""The graph operators, against definitions written out as naively as possible."""
 
 import random
 from collections import Counter
@@ -7,10 +7,10 @@ import pytest
 
 from tableferry.operators import dependencies
 from tableferry.plans import mapping
+from tableferry.queries import hospital
 from tests.support import assert_same_rows
 
 LAYOUT = "db_name STRING, table_name STRING, ref_table STRING"
-WAYS = pytest.mark.parametrize("task_limit", [1000, 12], ids=["all in tasks", "larger ones by joins"])
 
 
 @pytest.fixture(scope="module")
@@ -50,18 +50,16 @@ def naive_distances(parents, name):
     return distances
 
 
-@WAYS
-def test_load_order(table, links, graphs, task_limit):
+def test_load_order(table, links, graphs):
     expected = []
     for db_name, parents in graphs.items():
         positions = {name: position for position, name in enumerate(naive_order(parents), 1)}
         is_complete = len(positions) == len(parents)
         expected += [(db_name, name, len(parents[name]), positions.get(name), is_complete) for name in parents]
-    assert_same_rows(dependencies.load_order(table(links, LAYOUT), task_limit), expected)
+    assert_same_rows(dependencies.load_order(table(links, LAYOUT)), expected)
 
 
-@WAYS
-def test_load_waves(table, links, graphs, task_limit):
+def test_load_waves(table, links, graphs):
     expected = []
     for db_name, parents in graphs.items():
         levels = {}
@@ -69,11 +67,10 @@ def test_load_waves(table, links, graphs, task_limit):
             levels[name] = max([0, *(levels[parent] + 1 for parent in parents[name])])
         sizes = dict(Counter(levels.values()))
         expected += [(db_name, name, levels.get(name), name in levels, sizes.get(levels.get(name))) for name in parents]
-    assert_same_rows(dependencies.load_waves(table(links, LAYOUT), task_limit), expected)
+    assert_same_rows(dependencies.load_waves(table(links, LAYOUT)), expected)
 
 
-@WAYS
-def test_cycle_groups(table, links, graphs, task_limit):
+def test_cycle_groups(table, links, graphs):
     expected = []
     for db_name, parents in graphs.items():
         for name in parents:
@@ -81,11 +78,10 @@ def test_cycle_groups(table, links, graphs, task_limit):
             if len(group) > 1:
                 expected.append((db_name, name, min(group), len(group), len(parents[name] & group)))
     assert expected
-    assert_same_rows(dependencies.cycle_groups(table(links, LAYOUT), task_limit), expected)
+    assert_same_rows(dependencies.cycle_groups(table(links, LAYOUT)), expected)
 
 
-@WAYS
-def test_required_tables(table, links, graphs, task_limit):
+def test_required_tables(table, links, graphs):
     expected = [
         (db_name, name, ancestor, steps)
         for db_name, parents in graphs.items()
@@ -93,7 +89,7 @@ def test_required_tables(table, links, graphs, task_limit):
         for ancestor, steps in naive_distances(parents, name).items()
         if steps
     ]
-    assert_same_rows(dependencies.required_tables(table(links, LAYOUT), task_limit, links_per_share=4), expected)
+    assert_same_rows(dependencies.required_tables(table(links, LAYOUT)), expected)
 
 
 def test_a_very_long_chain_and_ring(spark):
@@ -111,3 +107,12 @@ def test_only_databases_without_a_cycle_get_a_stored_order(table, workspace):
     assert_same_rows(workspace.tables.read(mapping.LOAD_ORDER), [("sound", "b", 1, []), ("sound", "a", 2, ["b"])])
     assert_same_rows(workspace.tables.read(mapping.UNPLACED), [("ring", "a", ["b"]), ("ring", "b", ["a"])])
     assert mapping.stored_sequence(workspace, "sound", ["new", "a", "b"]) == ["b", "a", "new"]
+
+
+def test_a_cycle_leaves_the_other_tables_parents_first(table, workspace):
+    links = [("core", name, None) for name in hospital.CORE_TABLES]
+    links += [("core", child.table, parent.table) for child, parent in hospital.RELATIONSHIPS]
+    links += [("knot", *link) for link in (("a", "b"), ("b", "a"), ("x", "y"), ("y", "z"), ("z", None))]
+    mapping.store_load_order(table(links, LAYOUT), workspace)
+    assert mapping.stored_sequence(workspace, "core", hospital.CORE_TABLES) == hospital.LOAD_ORDER
+    assert mapping.stored_sequence(workspace, "knot", list("abxyz")) == list("zyxab")

@@ -123,13 +123,14 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
 
     assert tableferry("propose") == FAILED and "no table profile" in capsys.readouterr().err
     assert tableferry("profile", *named, *source) == tableferry("propose") == tableferry("order") == DONE
-    assert tableferry("review") == WAITING
+    assert tableferry("review") == WAITING and tableferry("plan") == FAILED
     assert tableferry("compile") == tableferry("load", *named, *source, *target) == FAILED
 
     pending = dict(workspace.tables.read(mapping.PENDING).select("source_column", "prompt_id").collect())
     assert tableferry("decide", "--note", "fine", "--prompt-id", *pending.values()) == DONE
     assert tableferry("preview", *named, *source) == tableferry("review") == tableferry("compile") == DONE
     assert tableferry("load", *named, *source, *target) == tableferry("validate", *named, *source, *target) == DONE
+    assert tableferry("plan") == tableferry("validate", *named, *source, *target, "--stored-profile") == DONE
     assert tableferry("test", *named, *target) == tableferry("document", "--markdown", str(tmp_path / "pages")) == DONE
     loaded = TableStore(spark, target[1])
     assert_same_rows(loaded.read("wards").select("ward_id", "ward_code"), [(1, "a"), (2, "b")])
@@ -139,6 +140,7 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
 
     follow = "follow", *named, *source, *target, "--table", "wards", "--inbox", str(tmp_path / "old" / "wards.parquet")
     assert tableferry(*follow, "--merge-on", "ward_id", "ward_code") == DONE and loaded.count("wards") == 2
+    assert tableferry("compact", *target) == DONE and loaded.count("wards") == 2
     assert tableferry(*follow) == tableferry(*follow) == DONE and loaded.count("wards") == 4
     assert tableferry("validate", *named, *source, *target) == tableferry("test", *named, *target) == FAILED
     assert tableferry("verify-audit", "--log", f"{data_dir('sf0.01')}/audit_log.parquet") == FAILED

@@ -6,11 +6,19 @@ import pytest
 from tableferry.errors import MissingTable
 from tableferry.frames import TABLES_PER_PLAN
 from tableferry.operators import pii, profile, sketches
-from tableferry.plans.profiling import profile_database
+from tableferry.plans.profiling import profile_database, profile_tables
 from tableferry.queries import profiling, profiling_sql
 from tableferry.queries.shared_sql import cells
 from tableferry.sources.files import read_tables
-from tests.support import assert_same_rows, bag, data_dir, duckdb_over, on_sample_and_awkward_data, plan_of
+from tests.support import (
+    assert_same_rows,
+    bag,
+    data_dir,
+    duckdb_over,
+    final_plan_of,
+    on_sample_and_awkward_data,
+    plan_of,
+)
 
 
 def test_a_column_is_listed_in_full_up_to_25_values(spark):
@@ -25,12 +33,20 @@ def test_a_column_is_listed_in_full_up_to_25_values(spark):
     assert "few" in sketches.few_valued_columns(tables)["t"].columns
 
 
-def test_samples_are_the_same_from_all_values_and_from_each_tasks_smallest(spark):
-    columns = "pmod(xxhash64(id), 500) AS many", "IF(id % 3 = 0, NULL, chr(65 + id % 20)) AS few", "-id AS falling"
-    tables = {"t": spark.range(0, 70_000, numPartitions=3).selectExpr(*columns), "empty": spark.range(0)}
+@pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI"])
+def test_a_profile_scans_each_table_once_and_runs_no_python(spark, collation):
+    source = read_tables(spark, data_dir("sf0.001"), ["prv_tbl", "enc_log"])
+    plan = final_plan_of(profile_tables(source, "core", collation=collation))
+    assert plan.count("FileScan") == 2 and "Arrow" not in plan and "Python" not in plan
+    assert "Arrow" not in plan_of(profiling.sample_column_values(spark, data_dir("sf0.001")))
+
+
+def test_a_collation_shows_each_value_in_its_most_frequent_spelling(table):
+    texts = ["Straße", "STRASSE", "strasse", "strasse", "ø", "O", "ł", "L", "a\u00a0b", "a b", "ı", "i", "i ", ""]
+    frequencies = profile.value_frequencies({"t": table(zip(texts), "name STRING")}, profiling.LENIENT_COLLATION)
     assert_same_rows(
-        profile.sample_values(profile.smallest_frequencies(tables)),
-        profile.sample_values(profile.value_frequencies(tables)),
+        frequencies.select("value_text", "row_count", "spellings"),
+        [("strasse", 4, 3), ("O", 2, 2), ("L", 2, 2), ("a b", 2, 2), ("ı", 1, 1), ("i", 1, 1), ("i ", 1, 1), ("", 1, 1)],
     )
 
 

@@ -22,6 +22,7 @@ from tests.support import assert_matches_sql, on_sample_and_awkward_data
 
 STATED_RESULTS = {
     profiling.profile_source_database: profiling_sql.SOURCE_PROFILE,
+    profiling.profile_with_collation: profiling_sql.COLLATED_PROFILE,
     profiling.profile_file_tables: profiling_sql.FILE_PROFILE,
     profiling.null_profile: profiling_sql.NULL_PROFILE,
     profiling.value_distribution: profiling_sql.VALUE_DISTRIBUTION,
@@ -42,6 +43,8 @@ STATED_RESULTS = {
     mappings.threshold_sweep: mappings_sql.THRESHOLD_SWEEP,
     mappings.compile_rules: mappings_sql.COMPILED_RULES,
     mappings.preflight_rules: mappings_sql.RULE_PROBLEMS,
+    mappings.plan_all_migrations: mappings_sql.MIGRATION_PLAN,
+    mappings.find_stale_targets: mappings_sql.STALE_TARGETS,
     mappings.key_rename_conflicts: mappings_sql.KEY_RENAME_CONFLICTS,
     transforms.decode_codes: transforms_sql.DECODED_PAYMENT_CODES,
     transforms.regex_rewrite: transforms_sql.REPAIRED_DIAGNOSIS_CODES,
@@ -87,6 +90,8 @@ STATED_RESULTS = {
     lineage.audit_events: lineage_sql.AUDIT_EVENTS,
     lineage.append_audit_trail: lineage_sql.APPENDED_ENTRIES,
     lineage.verify_audit_chains: lineage_sql.CHAIN_VERDICTS,
+    lineage.verify_audit_chains_against_heads: lineage_sql.CHAINS_AGAINST_HEADS,
+    lineage.audit_run_history: lineage_sql.RUN_HISTORY,
     lineage.audit_chain_heads: lineage_sql.CHAIN_HEADS,
     lineage.audit_summary: lineage_sql.STATUS_COUNTS,
     lineage.logged_human_decisions: lineage_sql.HUMAN_DECISIONS,

@@ -40,9 +40,25 @@ def test_revision_history_does_not_depend_on_the_block_size(spark):
 
 
 def test_a_hot_group_is_numbered_in_several_tasks(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS key", "id % 2 AS tie", "xxhash64(id) AS rank")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS key", "id % 2 AS tie", "xxhash64(id) AS rank")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY tie, rank)")
-    assert_same_rows(number_rows(rows, ["key"], ["tie", "rank"], "position", rows_per_task=200), expected)
+    assert_same_rows(number_rows(rows, ["key"], ["tie", "rank"], "position"), expected)
+
+
+def test_compiling_evaluates_the_mappings_once(spark):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
+
+    mappings = review.apply_reviews(proposals_of(spark, {"a": 0.9, "b": 0.5}), None)
+    rules = review.compile_rules(mappings.mapInArrow(counted, mappings.schema))
+    assert_same_rows(rules.select("prompt_id", "rule_no", "rules_ready"), [("a", 1, False), ("b", 2, False)])
+    assert evaluations.value == 2
 
 
 def test_only_finished_databases_are_exported(spark, workspace):

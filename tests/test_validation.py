@@ -2,16 +2,19 @@ from datetime import datetime
 
 import pytest
 
+from tableferry.errors import MissingTable
 from tableferry.functions.casts import parse_integer
 from tableferry.operators import expectations as expect
 from tableferry.operators import reconcile
 from tableferry.operators.rules import Rule, RuleSet, bind_rules
 from tableferry.plans import staging
 from tableferry.plans.conforming import retype_table
-from tableferry.plans.loading import Loader, LoadResult
+from tableferry.plans.loading import Loader, LoadResult, migrate_tables
+from tableferry.plans.profiling import profile_database
 from tableferry.plans.recovery import reload_or_restore
-from tableferry.plans.validation import VERDICT, LoadedTable, validate
-from tests.support import assert_same_rows, plan_of
+from tableferry.plans.validation import VERDICT, LoadedTable, loaded_tables, validate, validate_against_profile
+from tableferry.queries.validation import check_extraction_of_sources
+from tests.support import assert_same_rows, decisions_of, plan_of, proposals_of
 
 
 def test_one_new_null_is_flagged_although_its_rate_is_zero(spark):
@@ -72,8 +75,9 @@ def test_only_hard_failures_block_and_each_table_is_assessed_by_itself(table, wo
         "missing": (source, None),
         "unreadable": (source, unreadable),
     }
+    copies = bind_rules("t", source, [Rule(name, name, name) for name in source.columns])
     loads = [
-        LoadedTable(LoadResult(name, "full", 2, 2), before, before, after, [("id", "id"), ("code", "code")], ["id"])
+        LoadedTable(LoadResult(name, "full", 2, 2), before, copies, after, copies.column_pairs, ["id"])
         for name, (before, after) in cases.items()
     ]
     verdict = validate(loads, workspace)
@@ -98,6 +102,57 @@ def test_only_hard_failures_block_and_each_table_is_assessed_by_itself(table, wo
     )
 
 
+def test_a_broken_rule_fails_the_extraction_checkpoint_but_not_the_run(table, workspace):
+    logic = {"sound": "code", "refused": "no_such_column", "failing": "IF(id = 2, raise_error('no'), code)"}
+    rows, target = table([(1, "a"), (2, "b")], "id INT, code STRING"), workspace.store()
+    source = target.replace_all(dict.fromkeys(logic, rows))
+    rule_set = RuleSet({name: [Rule("id", "id", "id"), Rule("code", "code", text)] for name, text in logic.items()})
+    verdict = validate(loaded_tables(source, rule_set, target, [LoadResult(name, "full", 2, 2) for name in logic]), workspace)
+    assert_same_rows(
+        verdict.tables.select("target_table", "source_rows", "extraction_ok", "status"),
+        [(name, 2, name == "sound", "OK") for name in logic],
+    )
+    missing = verdict.expectations.where("expectation = 'column_exists' AND NOT success")
+    assert_same_rows(missing.select("target_table", "column_name"), [("refused", "code"), ("failing", "code")])
+
+
+def test_each_rule_is_judged_by_itself_on_each_state_of_the_source(spark, table):
+    rows = table([(1, ""), (2, None)], "id INT, code STRING")
+    proposals = proposals_of(spark, dict.fromkeys(["id", "code", "max(id)", "-- nothing"], 0.9), "core", "enc_log")
+    decisions = decisions_of(spark, ("code", "override", "why", "id"), ("max(id)", "override", "why", None, "id + 1"))
+    states = {"old": {"enc_log": rows}, "new": {"enc_log": rows.drop("code")}, "other": {"enc_log": rows.toDF("a", "b")}}
+    checked = check_extraction_of_sources(states, proposals, decisions).where("prompt_id != 'max(id)'").drop("table_name")
+    assert_same_rows(
+        checked,
+        [
+            ("old", "id", "id", True, 0, 2, True),
+            ("old", "code", "id", True, 1, 2, True),
+            ("new", "id", "id", True, 0, 2, False),
+            ("new", "code", "id", False, None, 2, False),
+            ("other", "id", "id", False, None, 2, False),
+            ("other", "code", "id", False, None, 2, False),
+        ],
+    )
+
+
+def test_a_null_that_the_stored_profile_never_saw_blocks_the_run(table, workspace):
+    layout, target = "id INT, code STRING", workspace.store()
+    rule_set = RuleSet({"t": [Rule("id", "key", "id"), Rule("code", "label", "UPPER(code)")]})
+    with pytest.raises(MissingTable, match="profile"):
+        validate_against_profile(rule_set, target, workspace)
+    profile_database({"t": table([(None, "a"), (2, "B")], layout)}, "db", workspace)
+    with pytest.raises(MissingTable, match="load_results"):
+        validate_against_profile(rule_set, target, workspace)
+
+    migrate_tables({"t": table([(None, "a"), (None, "B"), (3, None)], layout)}, rule_set, ["t"], target, workspace)
+    verdict = validate_against_profile(rule_set, target, workspace)
+    assert_same_rows(verdict.failures.select("target_column", "failure"), [("label", reconcile.NEW_NULLS)])
+    values = workspace.reports.read("validation_value_counts").where("target_column = 'label'")
+    assert_same_rows(
+        values.select("value_text", "source_rows", "target_rows"), [("a", 1, 0), ("B", 1, 1), ("A", 0, 1), (None, 0, 1)]
+    )
+
+
 @pytest.mark.parametrize("logic, was_restored", [("NULLIF(code, 'b')", True), ("UPPER(code)", False)])
 def test_a_failed_reload_is_restored_from_the_snapshot_not_the_source(table, workspace, logic, was_restored):
     layout, target = "code STRING, updated_ts TIMESTAMP_NTZ", workspace.store()
