@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 
 from tableferry.errors import MigrationError, MissingTable
 from tableferry.session import scratch_folder, shared_folder
-from tableferry.sources.files import read_table, read_tables
+from tableferry.sources.files import CSV_LINE_BREAKS, read_path, read_tables
 from tableferry.sources.jdbc import Database, configured_or_embedded
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -45,6 +45,15 @@ def test_tables_are_discovered_in_other_file_formats(spark, table, tmp_path):
         assert_same_rows(found[1], rows)
 
 
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(2000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    session.conf.set(CSV_LINE_BREAKS, "false")
+    rows = read_path(session, str(tmp_path / "t.csv")).selectExpr("int(id)", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in rows) == list(range(2000)) and len({row.task for row in rows}) == 3
+
+
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, workspace):
     workspace.tables.replace("t", spark.range(3))
     dying = spark.range(0, 8, numPartitions=4).selectExpr("IF(id = 7, raise_error('stop'), id) AS id")
@@ -155,6 +164,19 @@ def test_clustered_keys_are_read_in_even_ranges(spark, table):
     assert max(row["count"] for row in sizes) <= 501 and len(sizes) < 20
 
 
+def test_a_table_without_integers_is_read_in_ranges_of_text(spark, table):
+    strays = table([(None,), ("",), ("K",), ("K'",), ("K\\",), ("Ké",)], "code STRING")
+    codes = spark.range(3000).selectExpr("'K' || md5(string(id)) AS code").union(strays)
+    with configured_or_embedded(spark, "trial", rows_per_task=500) as database:
+        database.replace("given", codes)
+        database.execute("CREATE TABLE t (note CLOB, code VARCHAR(40))")
+        database.execute("INSERT INTO t (code) SELECT CAST(code AS VARCHAR(40)) FROM given")
+        extracted = database.read("t")
+        assert_same_rows(extracted.select("code"), codes)
+        sizes = extracted.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in sizes) <= 506 and len(sizes) < 12
+
+
 def test_a_failed_connection_does_not_show_its_password(spark):
     # A made-up password.
     secret = uuid.uuid4().hex
