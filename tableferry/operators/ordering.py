@@ -1,12 +1,13 @@
 """The latest row of a key and the position within a group, for keys and groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident
-from tableferry.session import checkpoint
+from tableferry.session import checkpoint, scratch_folder
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,9 +26,24 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     """
     columns = [ident(column) for column in (*keys, *order)]
     ranges = frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    ranges = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"))
+    places = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
+    ranges = checkpoint(ranges.selectExpr("*", *places))
     parts = aggregate(ranges, [*map(ident, keys), "_range"], "count(*) AS _rows", "min(_place) AS _first")
     before = f"sum(_rows) OVER (PARTITION BY {', '.join(map(ident, keys))} ORDER BY _range) - _rows"
     shifts = parts.selectExpr(*map(ident, keys), "_range", f"{before} + 1 - _first AS _shift")
     numbered = lookup(ranges, shifts, [*keys, "_range"])
     return numbered.selectExpr(*map(ident, frame.columns), f"_place + _shift AS {ident(name)}")
+
+
+def in_passes(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_pass: int) -> list[DataFrame]:
+    """Cut work that is serial within a group into passes, each with the next ``rows_per_pass`` rows of every group.
+
+    Several passes are stored apart, so that none reads another's rows.
+    """
+    largest = aggregate(frame, list(map(ident, keys)), "count(*) AS _rows").selectExpr("max(_rows)").first()[0]
+    if (passes := math.ceil((largest or 0) / rows_per_pass)) <= 1:
+        return [frame]
+    folder = scratch_folder(frame.sparkSession, "passes")
+    numbered = number_rows(frame, keys, order, "_position")
+    numbered.selectExpr("*", f"(_position - 1) DIV {rows_per_pass} AS pass").write.parquet(folder, partitionBy="pass")
+    return [frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/pass={n}") for n in range(passes)]

@@ -1,13 +1,11 @@
 """A stored audit log that is only ever added to."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 from tableferry.frames import local_frame, union_all
 from tableferry.operators import audit
-from tableferry.operators.ordering import number_rows
-from tableferry.session import materialize, scratch_folder, side_by_side
+from tableferry.operators.ordering import in_passes
+from tableferry.session import materialize, side_by_side
 from tableferry.sources.store import TableStore
 
 ENTRIES_PER_PASS = 500_000
@@ -41,24 +39,19 @@ class AuditTrail:
         once, each pass hands its heads to the next, and all passes are published together or not at all.
         """
         change = self._store.change(self._table)
-        sizes = events.groupBy("db_name").count().selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)")
-        jobs = sizes.first, lambda: materialize(audit.chain_heads(change.before()))
-        (longest, total), heads = side_by_side(events.sparkSession, jobs)
+        passes, total, heads = side_by_side(
+            events.sparkSession,
+            [
+                lambda: in_passes(events, ["db_name"], order, entries_per_pass),
+                events.count,
+                lambda: materialize(audit.chain_heads(change.before())),
+            ],
+        )
         written = []
-        for part in _in_passes(events, order, longest, entries_per_pass):
+        for part in passes:
             if written:
                 heads = materialize(audit.advance_heads(heads, written[-1]))
             last_line = heads.selectExpr("coalesce(max(last_line_id), 0)").first()[0]
             written.append(change.add(audit.link_events(part, order, heads, last_line, total)))
         change.publish()
         return union_all(written)
-
-
-def _in_passes(events: DataFrame, order: list[str], longest: int, entries_per_pass: int) -> list[DataFrame]:
-    """The events of each pass. They are stored by pass, so that a pass reads no other's."""
-    if (passes := math.ceil(longest / entries_per_pass)) <= 1:
-        return [events]
-    numbered = number_rows(events, ["db_name"], order, "_position")
-    folder = scratch_folder(events.sparkSession, "passes")
-    numbered.selectExpr("*", f"(_position - 1) DIV {entries_per_pass} AS pass").write.parquet(folder, partitionBy="pass")
-    return [events.sparkSession.read.schema(events.schema).parquet(f"{folder}/pass={n}") for n in range(passes)]
