@@ -16,6 +16,8 @@ from tableferry.llm.count_tree import CountTree, group_pieces
 from tableferry.llm.documents import text_bytes, type_of
 from tableferry.llm.encoding import PieceEncoder, SharedEncoder
 from tableferry.llm.tasks import map_columns
+from tableferry.operators.ordering import in_passes
+from tableferry.session import materialize
 
 LEAF_PIECES = 32
 
@@ -36,39 +38,52 @@ def count_tokens(
                 yield doc_id, text, tree.tokens, tree.to_bytes()
 
     texts = docs.selectExpr(f"{ident(id_column)} AS id", f"{text_bytes(text_column)} AS text")
-    return map_columns(texts, count, f"{ident(id_column)} {type_of(texts, 'id')}, text STRING, n_tokens BIGINT, tree BINARY")
+    layout = f"{ident(id_column)} {type_of(texts, 'id')}, text STRING, n_tokens BIGINT, tree BINARY"
+    return map_columns(texts, count, layout)
 
 
-def apply_edits(counts: DataFrame, edits: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id") -> DataFrame:
+def apply_edits(
+    counts: DataFrame,
+    edits: DataFrame,
+    tokenizer_path: str,
+    *,
+    edits_per_pass: int = 50_000,
+    id_column: str = "doc_id",
+) -> DataFrame:
     """``counts`` after ``edits``, with ``n_tokens_before``, ``n_edits`` and the ``reencoded_chars`` that they cost.
 
-    An edit has the document's id, ``edit_no``, ``start``, ``stop`` and ``replacement``. It replaces the code points from
+    An edit has the document's id, ``edit_no``, ``start``, ``stop`` and ``replacement``. It replaces code points from
     ``start`` up to ``stop`` (counted from 0) of the text that the edits with lower numbers left; ties go by the other
     three values. Positions are clamped to the text. A null ``stop`` inserts and a null ``replacement`` deletes.
 
     An edit without an id or a start is ignored, and one that is delivered twice is applied once. It applies to every
-    row with its id. The tokenizer must be the one that made the trees.
+    row with its id. The tokenizer must be the one that made the trees. A document's edits depend on each other, so
+    one that has more than ``edits_per_pass`` gets them in several passes; no task ever holds more.
     """
     shared = SharedEncoder(counts.sparkSession, tokenizer_path)
+    change = "struct(edit_no, start, coalesce(stop, start) AS stop, coalesce(replacement, '') AS replacement)"
+    changes = edits.where("start IS NOT NULL").selectExpr(f"{ident(id_column)} AS id", f"{change} AS change").dropna()
+    state = counts.selectExpr(
+        *(f"{ident(id_column)} AS id", "text", "n_tokens", "tree"),
+        *("n_tokens AS n_tokens_before", "0L AS n_edits", "0L AS reencoded_chars"),
+    )
 
     def edit(batches: Iterator[list[list]]) -> Iterator[tuple]:
         for columns in batches:
             rows = list(zip(*columns))
-            drafts = [_Draft(text, tree, changes) if changes else None for _, text, _, tree, changes in rows]
+            drafts = [_Draft(text, tree, pending) if pending else None for _, text, _, tree, *_, pending in rows]
             _work_through([draft for draft in drafts if draft], shared.local())
-            for (doc_id, text, n_tokens, tree, changes), draft in zip(rows, drafts):
+            for (doc_id, *current, before, n_edits, cost, pending), draft in zip(rows, drafts):
                 if draft:
-                    yield doc_id, draft.text, draft.tree.tokens, draft.tree.to_bytes(), n_tokens, len(changes), draft.cost
-                else:
-                    yield doc_id, text, n_tokens, tree, n_tokens, 0, 0
-
-    change = "struct(edit_no, start, coalesce(stop, start) AS stop, coalesce(replacement, '') AS replacement)"
-    usable = edits.where(f"{ident(id_column)} IS NOT NULL AND start IS NOT NULL")
-    by_document = aggregate(usable, [f"{ident(id_column)} AS id"], f"sort_array(collect_set({change})) AS changes")
-    state = counts.selectExpr(f"{ident(id_column)} AS id", "text", "n_tokens", "tree")
-    layout = f"""{ident(id_column)} {type_of(state, "id")}, text STRING, n_tokens BIGINT, tree BINARY,
-        n_tokens_before BIGINT, n_edits BIGINT, reencoded_chars BIGINT"""
-    return map_columns(lookup(state, by_document, ["id"]), edit, layout)
+                    current = draft.text, draft.tree.tokens, draft.tree.to_bytes()
+                    n_edits, cost = n_edits + len(pending), cost + draft.cost
+                yield doc_id, *current, before, n_edits, cost
+
+    for number, part in enumerate(in_passes(materialize(changes.distinct()), ["id"], ["change"], edits_per_pass)):
+        by_document = aggregate(part, ["id"], "sort_array(collect_list(change)) AS changes")
+        stored = materialize(state) if number else state
+        state = map_columns(lookup(stored, by_document, ["id"]), edit, state.schema.simpleString())
+    return state.withColumnRenamed("id", id_column)
 
 
 def _piece_edges(encoder: PieceEncoder, texts: Sequence[bytes]) -> list[np.ndarray]:

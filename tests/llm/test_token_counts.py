@@ -14,7 +14,8 @@ EDITS = "doc_id BIGINT, edit_no INT, start BIGINT, stop BIGINT, replacement STRI
 
 def test_the_tree_finds_leaves_and_keeps_its_sums():
     tree = CountTree.over(np.array([[4, 1], [0, 0], [3, 2], [5, 3], [1, 1]]))
-    assert [tree.leaf_at(place) for place in (-2, 3, 4, 12, 99)] == [(0, 0, 4), (0, 0, 4), (2, 4, 7), (4, 12, 13), (4, 12, 13)]
+    found = [tree.leaf_at(place) for place in (-2, 3, 4, 12, 99)]
+    assert found == [(0, 0, 4), (0, 0, 4), (2, 4, 7), (4, 12, 13), (4, 12, 13)]
     tree.replace(2, 4, np.array([[1, 10], [1, 20]]))
     assert (tree.tokens, tree.leaf_at(6)) == (32, (4, 6, 7))
     tree.replace(0, 1, np.ones((9, 2)))
@@ -30,7 +31,7 @@ def test_stored_counts_stay_exact_through_batches_of_random_edits(documents, tab
 
     texts = {doc_id: fragments(draw.choice([0, 1, 40, 600])) for doc_id in range(150)}
     counts = count_tokens(documents(texts.items()), tokenizer_file())
-    for _ in range(2):
+    for edits_per_pass in (100, 15):
         edits = []
         for doc_id in texts:
             for edit_no in range(draw.randint(0, 40)):
@@ -39,7 +40,9 @@ def test_stored_counts_stay_exact_through_batches_of_random_edits(documents, tab
                 replacement = fragments(draw.choice([0, 0, 1, 1, 1, 2, 3, 250]))
                 texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][stop:]
                 edits.append((doc_id, edit_no, start, stop, replacement))
-        counts = materialize(apply_edits(counts, table(edits[::-1], EDITS), tokenizer_file()))
+        edited = apply_edits(counts, table(edits[::-1], EDITS), tokenizer_file(), edits_per_pass=edits_per_pass)
+        counts = materialize(edited)
+        assert counts.selectExpr("sum(n_edits)").first()[0] == len(edits)
         expected = [(doc_id, text, len(encode(text))) for doc_id, text in texts.items()]
         assert_same_rows(counts.select("doc_id", "text", "n_tokens"), expected)
 
@@ -58,7 +61,8 @@ def test_odd_rows_and_odd_edits(documents, table, encode):
     ]
     long, twice = prose("long", 30_000), prose("twice", 50)
     changed = {900: "Inserted.", 902: "", 904: f"{long[:80_000]} {long[80_003:]}", 905: f"{twice[:5]}BA{twice[5:]}"}
-    edited = apply_edits(count_tokens(documents(ODD_ROWS), tokenizer_file()), table(edits, EDITS), tokenizer_file()).collect()
+    counts = count_tokens(documents(ODD_ROWS), tokenizer_file())
+    edited = apply_edits(counts, table(edits, EDITS), tokenizer_file()).collect()
     after = [(doc_id, text, changed.get(doc_id, text or "")) for doc_id, text in ODD_ROWS]
     assert_same_rows(
         [(row.doc_id, row.text, row.n_tokens_before, row.n_tokens) for row in edited],
