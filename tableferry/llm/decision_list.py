@@ -99,4 +99,5 @@ def _round_number_between(low: float, high: float) -> float:
     """The number with the fewest digits in the middle third of a gap."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 16))
-    return next((number for number in rounded if abs(number - middle) <= (high - low) / 6 and number < high), float(low))
+    central = (number for number in rounded if abs(number - middle) <= (high - low) / 6 and number < high)
+    return next(central, float(low))

@@ -107,7 +107,7 @@ class Leaks:
     id_column: str
 
     def pairs(self) -> DataFrame:
-        """Each document's id and leaked ``item_id``, with the BM25 ``score`` and the overlaps of the whole item and its two parts."""
+        """Each document's id and leaked ``item_id``, with the BM25 ``score`` and the three overlaps."""
         return self.found.distinct().selectExpr(f"key.id AS {ident(self.id_column)}", "* EXCEPT (key)")
 
     def verdicts(self) -> DataFrame:
@@ -137,7 +137,8 @@ def _split_items(benchmark: Benchmark, criteria: LeakCriteria) -> DataFrame:
             if len(terms) >= criteria.run_terms:
                 asked = len(question) if has_answers else len(terms) - len(terms) // 4
                 count = math.ceil(len(terms) / criteria.part_terms)
-                parts = [terms[start:stop] for start, stop in pairwise(k * len(terms) // count for k in range(count + 1))]
+                edges = (number * len(terms) // count for number in range(count + 1))
+                parts = [terms[start:stop] for start, stop in pairwise(edges)]
                 # A short question would drown in its long answer.
                 if criteria.run_terms <= asked < 0.75 * len(parts[0]):
                     parts.append(question)

@@ -33,19 +33,19 @@ def type_of(frame: DataFrame, column: str) -> str:
 
 
 def document_key(id_column: str, text_column: str, *more: str) -> str:
-    """A document's ``id`` and a hash of its text and of ``more`` expressions. It is never null, and joins like a value."""
+    """A document's ``id`` and a hash of its text and of ``more`` expressions. It joins even where the id is null."""
     return f"named_struct('id', {ident(id_column)}, 'content', xxhash64({', '.join([whole_text(text_column), *more])}))"
 
 
 def keyed_rows(docs: DataFrame, key: str) -> DataFrame:
-    """Each ``row`` as one struct beside its ``key``, so that no name of the caller's can clash with a working column."""
+    """Each ``row`` as one struct beside its ``key``, so that none of its names can clash with a working column."""
     return docs.selectExpr(f"{key} AS key", "struct(*) AS row")
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """``rank``, ``label`` and whole ``text`` of at most ``max_examples`` labelled documents, chosen by a hash of the id.
+    """``rank``, ``label`` and whole ``text`` of at most ``max_examples`` labelled documents, chosen by hashed id.
 
     Null ids and null labels give no example. An id that is repeated gives one, with its lowest label and first text
     in code point order.

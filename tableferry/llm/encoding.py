@@ -126,6 +126,7 @@ class PieceEncoder:
 
 def _splits_like_byte_level_bpe(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    cut_bytes = {*_BLANKS, *_MARKS}
     return (
         not settings["normalizer"]
         and splitter.get("type") == "ByteLevel"
@@ -135,7 +136,7 @@ def _splits_like_byte_level_bpe(settings: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & {*_BLANKS, *_MARKS}
+            token["lstrip"] or token["rstrip"] or token["single_word"] or cut_bytes & set(token["content"].encode())
             for token in settings["added_tokens"]
         )
     )

@@ -70,7 +70,8 @@ def train_grader(
 
     sample = labelled_sample(docs, ratings, grade_column, max_examples, id_column, text_column)
     layout = "rank BIGINT, grade DOUBLE, features ARRAY<INT>, amounts ARRAY<FLOAT>"
-    examples = map_rows(sample.selectExpr("rank", "label", text_bytes("text")), featurize, layout).toArrow().sort_by("rank")
+    featurized = map_rows(sample.selectExpr("rank", "label", f"{text_bytes('text')} AS text"), featurize, layout)
+    examples = featurized.toArrow().sort_by("rank")
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()), (), np.zeros(buckets, np.float32))
@@ -90,10 +91,10 @@ def _grade_contrast(features: np.ndarray, levels: np.ndarray, level_shares: np.n
     """
     totals = np.bincount(features)
     ratios = [
-        np.log((np.bincount(features[levels == level], minlength=len(totals)) + 1) / (totals * share + 1), dtype=np.float32)
+        (np.bincount(features[levels == level], minlength=len(totals)) + 1) / (totals * share + 1)
         for level, share in enumerate(level_shares)
     ]
-    return np.ptp(ratios, axis=0)
+    return np.ptp(np.log(ratios, dtype=np.float32), axis=0)
 
 
 def grade_documents(

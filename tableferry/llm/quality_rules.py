@@ -57,7 +57,7 @@ def learn_rules(
 def judge(
     docs: DataFrame, rules: Sequence[RejectionRule], *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per row: its id, ``BASE_COUNTS``, ``base_failed``, ``kept``, the learned rule it is ``rejected_by``, and ``RATIOS``.
+    """Per row: id, ``BASE_COUNTS``, ``base_failed``, ``kept``, the learned rule it is ``rejected_by``, and ``RATIOS``.
 
     ``word_chars`` counts code points in words and ``n_symbols`` the characters ``#*$%&|<>``. ``n_dup_lines`` counts
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words within any run of eight that
@@ -108,6 +108,7 @@ def _words_in_repeated_windows(words: str) -> str:
     ordered = "sort_array(transform(windows, (run, place) -> named_struct('run', run, 'place', place)))"
     repeated = "filter(ordered, (this, k) -> this.run IN (get(ordered, k - 1).run, get(ordered, k + 1).run))"
     places = bind("ordered", ordered, f"sort_array({repeated}.place)")
-    lengths = bind("places", places, f"transform(places, (place, k) -> least({REPEAT_WINDOW}, get(places, k + 1) - place))")
+    reach = f"least({REPEAT_WINDOW}, get(places, k + 1) - place)"
+    lengths = bind("places", places, f"transform(places, (place, k) -> {reach})")
     covered = f"aggregate({lengths}, 0, (total, covered) -> total + covered)"
     return bind("windows", windows, f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})")

@@ -38,7 +38,7 @@ def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
 
 
 def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
-    """Write token shards into ``folder``, and return each document's place, length and CRC-32 as read back from them."""
+    """Write token shards into ``folder``, and return each document's place, length and CRC-32 as read back."""
     write_tokens(docs, folder, tokenizer_file())
     stored = read_tokens(docs.sparkSession, folder, packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
@@ -58,7 +58,8 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected grade (0 junk, 1 well-formed but toxic, 2 clean), kept if it is probably clean."""
     docs = read_table(spark, sf_dir, "documents")
-    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN CASE toxic WHEN 1 THEN {OFFENSIVE} WHEN 0 THEN {CLEAN} END END"
+    well_formed = f"CASE toxic WHEN 1 THEN {OFFENSIVE} WHEN 0 THEN {CLEAN} END"
+    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {well_formed} END"
     ratings = read_table(spark, sf_dir, "labels").selectExpr("doc_id", f"{grade} AS grade")
     return quality_classifier.grade_documents(docs, quality_classifier.train_grader(docs, ratings), CLEAN)
 

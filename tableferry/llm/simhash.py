@@ -91,7 +91,8 @@ def _groups(
 
     texts = docs.selectExpr(f"{document_key(id_column, text_column)} AS key", f"{text_bytes(text_column)} AS text")
     sketches = materialize(map_rows(texts, sketch, f"key {type_of(texts, 'key')}, fingerprint BIGINT"))
-    points = materialize(aggregate(sketches, ["fingerprint"], "min(struct(key.id IS NULL AS unnamed, key)) AS earliest"))
+    earliest = "min(struct(key.id IS NULL AS unnamed, key)) AS earliest"
+    points = materialize(aggregate(sketches, ["fingerprint"], earliest))
     roots = component_roots(spanning_links(points, max_distance, shard_size)).withColumnRenamed("node", "fingerprint")
     rooted = points.join(roots, "fingerprint", "left").selectExpr(
         "fingerprint", "earliest", "coalesce(root, fingerprint) AS root"

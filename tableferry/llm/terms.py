@@ -6,7 +6,7 @@ import unicodedata
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Latin-1, general and East Asian punctuation, then kana and ideographs, which are written without spaces.
-_UNSPACED = re.compile("[¡-¿ -⁯　-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3000-\u30ff\u3400-\u9fff]")
 
 
 def terms_of(text: str) -> list[bytes]:

@@ -40,7 +40,7 @@ def write_tokens(
     """Encode every whole text, append ``end_id``, and store the ids in ascending order of the documents' ids.
 
     No other special token is added. A null or empty text gives the end id alone. Null ids come last, and rows that
-    share an id are all written, ordered by a hash of their text. ``plane_bits`` is 8 for byte planes or 1 for bit planes.
+    share an id are all written, ordered by a hash of their text. ``plane_bits`` is 8 for byte planes, 1 for bit planes.
 
     Each task writes one shard from a range of ids. ``folder`` must be new or empty, and shared by all executors.
     """
@@ -68,10 +68,12 @@ def write_tokens(
     texts = texts.selectExpr("*", "xxhash64(text) AS content")
     order = texts["id"].asc_nulls_last(), "content"
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
-    index = map_columns(ordered, write_shard, f"id {type_of(texts, 'id')}, shard INT, shard_offset BIGINT, n_tokens BIGINT")
+    layout = f"id {type_of(texts, 'id')}, shard INT, shard_offset BIGINT, n_tokens BIGINT"
+    index = map_columns(ordered, write_shard, layout)
     index.write.parquet(f"{folder}/documents")
     totals = aggregate(spark.read.parquet(f"{folder}/documents"), ["shard"], "sum(n_tokens) AS n_tokens")
-    totals.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS shard_start").write.parquet(f"{folder}/shards")
+    shards = totals.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS shard_start")
+    shards.write.parquet(f"{folder}/shards")
 
 
 def read_tokens(spark: SparkSession, folder: str, *, packed: bool = False, id_column: str = "doc_id") -> DataFrame:

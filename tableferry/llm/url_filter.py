@@ -104,7 +104,8 @@ def judge_urls(
 
 def _longest_rule(rules: Sequence[UrlRule]) -> str:
     branches = [
-        f"""WHEN endswith(concat('.', host), {literal("." + rule.host.lower())}) AND startswith(path, {literal(rule.path)})
+        f"""WHEN endswith(concat('.', host), {literal("." + rule.host.lower())})
+            AND startswith(path, {literal(rule.path)})
             THEN named_struct('rule', {literal(rule.host + rule.path)}, 'verdict', {literal(rule.verdict)})"""
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule.host))
     ]
@@ -127,7 +128,8 @@ def _terms_in(url: Column, terms: Sequence[str]) -> Column:
     def hits(address: str) -> list[str]:
         text = f" {_spelled_plainly(unquote(address))} "
         found = automaton.iter(text)
-        return sorted({term for end, (term, size) in found if not (text[end - size].isalpha() or text[end + 1].isalpha())})
+        bordered = ((term, text[end - size], text[end + 1]) for end, (term, size) in found)
+        return sorted({term for term, before, after in bordered if not (before.isalpha() or after.isalpha())})
 
     @F.arrow_udf("array<string>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

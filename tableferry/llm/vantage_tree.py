@@ -24,7 +24,7 @@ _QUERIES_PER_STEP = 4096
 
 
 def close_pairs(points: DataFrame, max_distance: int, shard_size: int | None = None) -> DataFrame:
-    """Every pair ``low < high`` of the distinct values in ``fingerprint`` within ``max_distance`` bits, exactly once."""
+    """Every pair ``low < high`` of the distinct ``fingerprint`` values within ``max_distance`` bits, exactly once."""
 
     def pairs(shard: pa.Table) -> pa.Table:
         prints, guest_levels = _sorted_columns(shard, "fingerprint", "guest_levels")
@@ -84,7 +84,8 @@ def _shards(points: DataFrame, max_distance: int, shard_size: int | None) -> Dat
             IF({distance} > radius, 2 * node + 1, NULL)))"""
         guest = f"IF(child = 2 * node AND {distance} > radius, {1 << level}L, 0L)"
         moved = lookup(placed, splits, ["node"]).selectExpr("*", f"explode({children}) AS child")
-        placed = materialize(moved.selectExpr("fingerprint", "child AS node", f"guest_levels | {guest} AS guest_levels"))
+        descended = moved.selectExpr("fingerprint", "child AS node", f"guest_levels | {guest} AS guest_levels")
+        placed = materialize(descended)
     return placed
 
 

@@ -27,7 +27,7 @@ _RECORDS = """path STRING, offset BIGINT, length BIGINT, record_type STRING, tar
 def read_warc(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files in a folder.
 
-    A row has the record's ``path``, ``offset`` and stored ``length``, its ``record_type``, ``target_uri`` and all header
+    A row has the record's ``path``, ``offset``, stored ``length``, ``record_type`` and ``target_uri``, all header
     ``fields`` by lower-case name, the ``http_header`` if any, and the ``payload`` as stored, with its SHA-1 in base 32.
 
     Where a file's chain of records breaks, nothing after it can be verified. The rest of that file is then reported
@@ -65,7 +65,7 @@ def _reachable(reached: DataFrame, jumps: DataFrame) -> DataFrame:
 
 
 def _follow(offsets: np.ndarray, successors: np.ndarray, entry: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pointer jumping within a range: where each candidate's chain leaves the candidates, and which ``entry`` reaches."""
+    """Pointer jumping in one range: where each candidate's chain ends, and which candidates ``entry`` reaches."""
     pointers = np.where(np.isin(successors, offsets), np.searchsorted(offsets, successors), np.arange(len(offsets)))
     reached = offsets == entry
     for _ in range(len(offsets).bit_length()):
@@ -93,7 +93,8 @@ def _read_chains(ranges: Iterator[tuple]) -> Iterator[tuple]:
         with open_input(path) as stream:
             stream.seek(place)
             for end in successors[_follow(offsets, successors, place)[1]].tolist():
-                records = [_describe(*record) for record in parse_records(stream.read(end - place), path.endswith(".gz"))]
+                parsed = parse_records(stream.read(end - place), path.endswith(".gz"))
+                records = [_describe(*record) for record in parsed]
                 yield from ((path, place, end - place, *record) for record in records or [_damage()])
                 place = end
         if place < stop:

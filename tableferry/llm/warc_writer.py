@@ -76,7 +76,8 @@ def write_warc(
     marked = lookup(rows, materialize(groups.where("copies > 1").drop("copies")), ["content"]).selectExpr(
         "*", "IF(id <=> original.id, NULL, original) AS earlier"
     )
-    records = marked.selectExpr("string(id)", "url", "payload", "string(earlier.id) AS earlier_id", "earlier.url AS earlier_url")
+    referred = "string(earlier.id) AS earlier_id", "earlier.url AS earlier_url"
+    records = marked.selectExpr("string(id)", "url", "payload", *referred)
     return materialize(map_rows(records, write_archive, "path STRING, records BIGINT, bytes BIGINT"))
 
 

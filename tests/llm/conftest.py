@@ -11,7 +11,8 @@ def documents(spark):
     """Builds documents from ``(doc_id, text)`` rows, with extra columns named like the operators' own."""
 
     def build(rows, schema: str = "doc_id BIGINT, text STRING"):
-        return local_frame(spark, rows, schema).coalesce(3).selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING_NAMES))
+        extras = (f"'x' AS `{name}`" for name in CLASHING_NAMES)
+        return local_frame(spark, rows, schema).coalesce(3).selectExpr("*", *extras)
 
     return build
 

@@ -25,7 +25,7 @@ ODD_ROWS = [
     (900, None),
     (901, ""),
     (902, " \t\r\n\x0b\x0c"),
-    (903, "ÉCOLE no break wide\x1fspace 日本語のテキスト 🙂 İstanbul"),
+    (903, "ÉCOLE no\N{NO-BREAK SPACE}break\N{EM SPACE}wide\x1fspace 日本語のテキスト 🙂 İstanbul"),
     (904, prose("long", 30_000)),
     (905, prose("twice", 50)),
     (905, prose("twice", 50)),

@@ -44,10 +44,11 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left(documents, table,
         ("tiny", "One", ""),
         ("void", None, None),
     ]
-    retouched = " ".join("changed" if place % 15 == 7 else word for place, word in enumerate(words(f"{question} {answer}")))
+    quiz = words(f"{question} {answer}")
+    retouched = " ".join("changed" if place % 15 == 7 else word for place, word in enumerate(quiz))
     rows = [
         *ODD_ROWS,
-        *((offset, f"{prose(offset, offset)} {question}\nA: {answer} {prose(0.5, 50)}") for offset in range(10, 150, 7)),
+        *((skip, f"{prose(skip, skip)} {question}\nA: {answer} {prose(0.5, 50)}") for skip in range(10, 150, 7)),
         (1, f"{prose(1, 20_000)} {question.upper().replace(' ', ', ')}?"),
         (2, retouched),
         (3, " ".join(random.Random(0).sample(words(f"{question} {answer}"), 40))),
@@ -94,7 +95,8 @@ def test_empty_tables(documents, table):
 
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark):
     items = [b" ".join(terms_of(text)) for (text,) in table_rows("sf0.01", "benchmark", "text")]
-    texts = [(doc_id, b" ".join(terms_of(text))) for doc_id, text in table_rows("sf0.01", "documents", "doc_id", "text")]
+    rows = table_rows("sf0.01", "documents", "doc_id", "text")
+    texts = [(doc_id, b" ".join(terms_of(text))) for doc_id, text in rows]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts]
     assert sum(leaked for _, leaked in expected) > 10
     assert_same_rows(queries.benchmark_leaks(spark, data_dir("sf0.01")).select("doc_id", "contaminated"), expected)

@@ -20,7 +20,8 @@ def shared_out(sizes: dict, weights: dict, share: float, epochs: float) -> dict:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
         left = share * sum(sizes.values()) - sum(capped.values())
         targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        if not (over := {source: epochs * sizes[source] for source in rest if targets[source] > epochs * sizes[source]}):
+        over = {source: epochs * sizes[source] for source in rest if targets[source] > epochs * sizes[source]}
+        if not over:
             return targets | capped
         capped |= over
 

@@ -19,7 +19,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents, t
     junk = [(n, prose(n, 400).replace(" ", "### ")) for n in range(40, 60)]
     copies = [(60, clean[0][1]), (61, clean[1][1].upper())]
     leak = (62, f"{prose(62, 300)} {prose('item', 25)} {prose(63, 80)}")
-    write_side_tables(table, tmp_path, [(n, int(n < 40)) for n in range(0, 60, 2)], [(1, prose("item", 25)), (None, None)])
+    labels = [(n, int(n < 40)) for n in range(0, 60, 2)]
+    write_side_tables(table, tmp_path, labels, [(1, prose("item", 25)), (None, None)])
     rows = [*clean, *junk, *copies, leak, *ODD_ROWS]
     docs = documents([(*row, None, ("a", "b", None)[len(row[1] or "") % 3], None) for row in rows], DOCUMENTS)
 
@@ -35,7 +36,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents, t
     for kept, expected in zip(filtered, [well_formed, unique, unique - {leak}], strict=True):
         assert_same_rows([row[:2] for row in kept], expected)
 
-    available, taken = (Counter((row.doc_id, word) for row in rows for word in words(row.text)) for rows in outputs[2:4])
+    available, taken = (
+        Counter((row.doc_id, word) for row in stage for word in words(row.text)) for stage in (filtered[-1], mixed)
+    )
     assert abs(taken.total() - 1.5 * available.total()) <= 1.5
     assert all(count <= 2 * available[word] for word, count in taken.items())
     assert all(row.n_chars == len(row.text) for row in mixed)

@@ -15,7 +15,8 @@ RATINGS = "doc_id BIGINT, grade DOUBLE"
 
 def test_the_fit_recovers_known_weights_and_thresholds():
     draw = np.random.default_rng(0)
-    weights, thresholds, examples = np.array([2.0, -1.0, 0.0]), np.array([-1.5, 0.0, 0.5, 2.0]), draw.normal(size=(20_000, 3))
+    weights, thresholds = np.array([2.0, -1.0, 0.0]), np.array([-1.5, 0.0, 0.5, 2.0])
+    examples = draw.normal(size=(20_000, 3))
     levels = np.searchsorted(thresholds, examples @ weights + draw.logistic(size=len(examples)))
     edges, features = np.arange(0, examples.size + 1, 3), np.tile(np.arange(3), len(examples))
     fitted = fit_cumulative_link(edges, features, examples.ravel(), levels, 0.01, 200)

@@ -52,11 +52,13 @@ def test_dense_matches_agree_with_brute_force_at_any_block_size(documents, windo
     rows = [(n, " ".join(map(str, draw.choices(alphabet, k=draw.randint(0, 40))))) for n in range(80)]
     expected = brute_force(rows, window)
     assert 0.1 < sum(row[2] for row in expected) / sum(row[1] for row in expected) < 0.9
-    assert_same_rows(remove_repeated_passages(documents(rows), window=window, block_words=block_words).drop("spans"), expected)
+    cleaned = remove_repeated_passages(documents(rows), window=window, block_words=block_words)
+    assert_same_rows(cleaned.drop("spans"), expected)
 
 
 def test_a_passage_in_every_third_document_is_split_over_blocks(documents):
-    rows = [(n, f"{prose(n, 40)} {prose('hot' if n % 3 == 0 else -n - 0.5, 55)} {prose(n + 0.25, 40)}") for n in range(300)]
+    middles = [prose("hot" if n % 3 == 0 else f"cold {n}", 55) for n in range(300)]
+    rows = [(n, f"{prose(n, 40)} {middle} {prose(n + 0.25, 40)}") for n, middle in enumerate(middles)]
     assert_same_rows(remove_repeated_passages(documents(rows), block_words=200).drop("spans"), brute_force(rows, 35))
 
 

@@ -39,7 +39,8 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path, split_bytes):
         packed = [pack(record(str(n), block)) for n, block in enumerate(blocks)]
         (tmp_path / name).write_bytes(b"".join(packed))
         offsets = accumulate(map(len, packed), initial=0)
-        expected += [(name, offset, f"test:{n}", block, "folded line") for n, (block, offset) in enumerate(zip(blocks, offsets))]
+        for number, (block, offset) in enumerate(zip(blocks, offsets)):
+            expected.append((name, offset, f"test:{number}", block, "folded line"))
     records = read_warc(spark, str(tmp_path), split_bytes=split_bytes)
     shown = records.selectExpr("substring_index(path, '/', -1)", "offset", "target_uri", "payload", "fields['note']")
     assert_same_rows(shown, expected)
@@ -85,7 +86,10 @@ def test_odd_pages_round_trip_with_revisits(spark, documents, tmp_path, gzip_lev
     assert sum(archive.records for archive in archives) == len(rows)
     records = read_warc(spark, str(tmp_path), split_bytes=50_000).collect()
     assert_same_rows(
-        [(row.fields.get("page-id"), row.record_type, row.fields.get("refers-to-page-id"), row.payload.decode()) for row in records],
+        [
+            (row.fields.get("page-id"), row.record_type, row.fields.get("refers-to-page-id"), row.payload.decode())
+            for row in records
+        ],
         [
             ("7", "revisit", "3", ""),
             *[("3", "response", None, page)] * 2,
