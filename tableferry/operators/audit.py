@@ -118,7 +118,8 @@ def chain_heads(log: DataFrame) -> DataFrame:
 
 def advance_heads(heads: DataFrame, new_entries: DataFrame) -> DataFrame:
     """``chain_heads`` after more entries, without reading the earlier ones again."""
-    measures = "sum(entries) AS entries", "max_by(head_hash, last_line_id) AS head_hash", "max(last_line_id) AS last_line_id"
+    head = "max_by(head_hash, last_line_id) AS head_hash"
+    measures = "sum(entries) AS entries", head, "max(last_line_id) AS last_line_id"
     return aggregate(heads.unionByName(chain_heads(new_entries)), ["db_name"], *measures)
 
 
@@ -272,7 +273,8 @@ def run_history(log: DataFrame) -> DataFrame:
         f"WHEN stage.status = '{status}' AND {f'stage.node = {literal(node)}' if node else 'true'} THEN '{outcome}'"
         for (status, node), outcome in RUN_OUTCOMES.items()
     )
-    return runs.selectExpr("* EXCEPT (stage)", "stage.node AS last_node", f"CASE {outcomes} ELSE 'INCOMPLETE' END AS outcome")
+    outcome = f"CASE {outcomes} ELSE 'INCOMPLETE' END AS outcome"
+    return runs.selectExpr("* EXCEPT (stage)", "stage.node AS last_node", outcome)
 
 
 def _payload_members(log: DataFrame, texts: tuple[str, ...]) -> DataFrame:

@@ -59,7 +59,8 @@ def cycle_groups(catalog: DataFrame) -> DataFrame:
         edges = alike.where("above != below").select(*NODE, "parent_table")
     members = aggregate(union_all(inside), [*NODE, "group_name"], "count(*) AS parents_in_group")
     sizes = aggregate(members, ["db_name", "group_name"], "count(*) AS group_size")
-    return lookup(members, sizes, ["db_name", "group_name"]).select(*NODE, "group_name", "group_size", "parents_in_group")
+    groups = lookup(members, sizes, ["db_name", "group_name"])
+    return groups.select(*NODE, "group_name", "group_size", "parents_in_group")
 
 
 def required_tables(catalog: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def required_tables(catalog: DataFrame) -> DataFrame:
             further.selectExpr(*NODE, "beyond AS parent_table", "distance + 1 AS distance")
         )
         is_new = f"distance = {len(frontiers) + 1}"
-        known, (found,) = materialize_counting(aggregate(reached, [*NODE, "parent_table"], "min(distance) AS distance"), is_new)
+        nearest = aggregate(reached, [*NODE, "parent_table"], "min(distance) AS distance")
+        known, (found,) = materialize_counting(nearest, is_new)
         frontiers.append(known.where(is_new))
     return union_all(frontiers).withColumnRenamed("parent_table", "required_table")
 
@@ -90,9 +92,9 @@ def _levels(catalog: DataFrame, with_sort_keys: bool = False) -> DataFrame:
 
     A table's sort key is the greatest key among its parents, without the names below its own, followed by its own
     name. It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which
-    "always the smallest free name" would place the tables. Keys can be as long as a chain, so they are empty unless asked for.
+    "always the smallest free name" would place the tables. A key can be as long as a chain, so it is made on request.
 
-    The state holds *paths*: a table is at least ``steps`` below ``parent_table``, through the ``names`` that end its key.
+    The state holds *paths*: a table lies ``steps`` below ``parent_table``, through the ``names`` that end its key.
     A path without a parent starts at the top. A table is settled when it has no other paths left.
     """
     tops = catalog.select(*NODE).distinct().selectExpr("*", "CAST(NULL AS STRING) AS parent_table", "0 AS steps")
@@ -118,7 +120,8 @@ def _levels(catalog: DataFrame, with_sort_keys: bool = False) -> DataFrame:
 
 def _by_table(paths: DataFrame, *keys: str) -> DataFrame:
     path = "struct(parent_table, steps, names)"
-    return aggregate(paths, [*NODE, *keys], "count(parent_table) AS waiting", f"min({path}) AS top", f"max({path}) AS link")
+    measures = "count(parent_table) AS waiting", f"min({path}) AS top", f"max({path}) AS link"
+    return aggregate(paths, [*NODE, *keys], *measures)
 
 
 def _lengthened(paths: DataFrame) -> DataFrame:
@@ -152,7 +155,8 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
 
     Names spread along the links, and along one ``hop`` per table whose reach doubles, which cuts long rings short.
     """
-    both_ways = "stack(2, true, parent_table, table_name, false, table_name, parent_table) AS (above, table_name, onward)"
+    both_ways = """stack(2, true, parent_table, table_name, false, table_name, parent_table)
+        AS (above, table_name, onward)"""
     routes = edges.selectExpr("db_name", both_ways)
     ends = routes.selectExpr("db_name", "above", "stack(2, onward, table_name, table_name, NULL) AS (table_name, hop)")
     labels = aggregate(ends, [*NODE, "above"], "table_name AS label", "true AS changed", "min(hop) AS hop")
@@ -169,6 +173,7 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
         offers = routes.join(labels.where("changed"), [*NODE, "above"]).selectExpr(
             "db_name", "onward AS table_name", "above", "label", "changed", "NULL AS hop"
         )
-        best = aggregate(held.unionByName(offers), [*NODE, "above"], "min(struct(label, changed)) AS best", "max(hop) AS hop")
+        measures = "min(struct(label, changed)) AS best", "max(hop) AS hop"
+        best = aggregate(held.unionByName(offers), [*NODE, "above"], *measures)
         labels, (changes,) = materialize_counting(best.selectExpr(*NODE, "above", "best.*", "hop"), "changed")
     return aggregate(labels, NODE, "min(IF(above, label, NULL)) AS above", "min(IF(above, NULL, label)) AS below")

@@ -181,7 +181,8 @@ def estimate_inclusion(tables: Tables, links: Sequence[Link], sampled_values: in
     """
     links, columns = list(dict.fromkeys(links)), _columns_of(links)
     children = sorted({link.child for link in links})
-    counts = estimate_cardinality({str(child): present_values(tables[child.table], [child.column]) for child in children})
+    present = {str(child): present_values(tables[child.table], [child.column]) for child in children}
+    counts = estimate_cardinality(present)
     sizes = dict(map(tuple, counts.select("table_name", "approx_distinct").collect()))
 
     rates = ", ".join(f"{sampled_values / max(sizes.get(str(column), 0), sampled_values)!r}D" for column in columns)

@@ -116,7 +116,7 @@ def column_statistics(tables: Tables) -> DataFrame:
 
 
 def frequency_statistics(tables: Tables, frequencies: DataFrame) -> DataFrame:
-    """``column_statistics`` from the tables' ``value_frequencies``, with the distinct spellings as ``exact_cardinality``."""
+    """``column_statistics`` from ``value_frequencies``, with the distinct spellings as ``exact_cardinality``."""
     counts = "IF(value_text IS NULL, 0, 1) AS value_count", "IF(value_text IS NULL, 0, spellings) AS spellings"
     groups = frequencies.selectExpr("column_no", "row_count", *counts)
     return _statistics(tables, groups, exact_cardinality="coalesce(sum(spellings), 0)")
@@ -200,7 +200,9 @@ def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: in
         f"row_number() OVER ({column} ORDER BY row_count DESC, value_text) AS by_count",
     )
     return ranked.where(f"is_complete OR by_text <= {size}").selectExpr(
-        *COLUMN, "IF(is_complete, by_count, by_text) AS sample_no", "value_text", "row_count", "spellings", "is_complete"
+        *COLUMN,
+        "IF(is_complete, by_count, by_text) AS sample_no",
+        *("value_text", "row_count", "spellings", "is_complete"),
     )
 
 

@@ -137,7 +137,8 @@ def with_readiness(mappings: DataFrame, name: str, threshold: float = CONFIDENCE
 def compile_rules(mappings: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """One rule per mapping, numbered within its table. One violation blocks all rules of its database."""
     needed = *SOURCE_COLUMN, *PROPOSAL_ORDER, *EDITABLE, "edge_cases", "confidence", "human_reviewed", "override_note"
-    numbered = number_rows(materialize(mappings.select(*needed)), ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no")
+    stored = materialize(mappings.select(*needed))
+    numbered = number_rows(stored, ["db_name", "source_table"], PROPOSAL_ORDER, "rule_no")
     return with_readiness(numbered, "rules_ready", threshold).selectExpr(
         "prompt_id",
         *SOURCE_COLUMN,
@@ -214,8 +215,10 @@ def stale_targets(proposals: DataFrame, decisions: DataFrame, threshold: float =
     none was ever pending. Edits that were undone, and edits of the remark on nulls, make nothing stale.
     """
     texts = ("target_column", "transformation_rule")
-    accepted = materialize(accepted_decisions(decisions).select("prompt_id", "decision_id", *(f"edited_{name}" for name in texts)))
-    first, gated = aggregate(accepted, ["prompt_id"], "min(decision_id) AS first_id"), f"confidence < {literal(threshold)}"
+    edits = (f"edited_{name}" for name in texts)
+    accepted = materialize(accepted_decisions(decisions).select("prompt_id", "decision_id", *edits))
+    first = aggregate(accepted, ["prompt_id"], "min(decision_id) AS first_id")
+    gated = f"confidence < {literal(threshold)}"
     exports = aggregate(
         proposals.join(first, "prompt_id", "left"),
         ["db_name"],

@@ -24,7 +24,8 @@ def plan_migrations(
     A database is ``unmapped``, ``paused`` for review, ``cyclic``, ``defective`` or ``ready``, whichever applies first.
     Ready ones get their load order and rules stored. For the others, the workspace lists what holds them.
     """
-    mappings, order = side_by_side(workspace.spark, [lambda: materialize(mappings), lambda: dependencies.load_order(catalog)])
+    jobs = partial(materialize, mappings), partial(dependencies.load_order, catalog)
+    mappings, order = side_by_side(workspace.spark, jobs)
     problems = workspace.tables.replace(RULE_PROBLEMS, review.rule_problems(mappings, catalog))
     tables = materialize(order.join(_rule_counts(mappings, problems), NODE, "left"))
     databases = materialize(_database_status(tables, review.review_gate(mappings, threshold)))
@@ -62,7 +63,8 @@ def _rule_counts(mappings: DataFrame, problems: DataFrame) -> DataFrame:
 
 
 def _database_status(tables: DataFrame, gate: DataFrame) -> DataFrame:
-    counts = "count_if(load_position IS NULL) AS unplaced_tables", "coalesce(sum(defective_rules), 0) AS defective_rules"
+    unplaced = "count_if(load_position IS NULL) AS unplaced_tables"
+    counts = unplaced, "coalesce(sum(defective_rules), 0) AS defective_rules"
     status = """CASE WHEN pending IS NULL THEN 'unmapped' WHEN pending > 0 THEN 'paused'
         WHEN unplaced_tables > 0 THEN 'cyclic' WHEN defective_rules > 0 THEN 'defective' ELSE 'ready' END"""
     databases = aggregate(tables, ["db_name"], *counts).join(gate.select("db_name", "pending"), "db_name", "left")

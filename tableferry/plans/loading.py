@@ -168,7 +168,7 @@ class Loader:
 
 
 def _recovered(stored: Mark, note: Mapping[str, str]) -> Mark:
-    """Where the target really ends. That is beyond the stored mark if a load stopped between publishing and finishing."""
+    """Where the target really ends: beyond the stored mark if a load stopped between publishing and finishing."""
     is_behind = (note.get("cursor"), note.get("stored")) == (stored.column, stored.value)
     return replace(stored, value=note["reached"]) if is_behind else stored
 

@@ -163,9 +163,11 @@ vouched AS (
       AND EXISTS (FROM saved_chain_heads h WHERE h.db_name = a.db_name AND head_hash = entry_hash)
     GROUP BY db_name)
 SELECT db_name, coalesce(c.entries, 0) AS entries, broken_at, reason, coalesce(saved, 0) AS saved_heads,
-       coalesce(lost, 0) AS lost_heads, if(saved > 0, greatest(longest - coalesce(c.entries, 0), 0), NULL) AS missing_entries,
+       coalesce(lost, 0) AS lost_heads,
+       if(saved > 0, greatest(longest - coalesce(c.entries, 0), 0), NULL) AS missing_entries,
        coalesce(confirmed, 0) AS confirmed_entries,
-       CASE WHEN c.entries IS NULL THEN 'missing' WHEN broken_at > 0 THEN 'broken' WHEN saved_heads = 0 THEN 'unanchored'
+       CASE WHEN c.entries IS NULL THEN 'missing' WHEN broken_at > 0 THEN 'broken'
+            WHEN saved_heads = 0 THEN 'unanchored'
             WHEN lost_heads > 0 AND missing_entries > 0 THEN 'truncated' WHEN lost_heads > 0 THEN 'rewritten'
             ELSE 'ok' END AS status
 FROM chains c FULL JOIN heads USING (db_name) LEFT JOIN vouched USING (db_name)"""

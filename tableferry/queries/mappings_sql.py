@@ -119,7 +119,8 @@ SELECT *, if(db_status != 'ready', 'hold', if(active_rules > 0, 'load', 'skip'))
            coalesce(inactive, 0) AS skipped_rules, coalesce(defective, 0) AS defective_rules,
            list_filter(['updated_ts', 'created_ts', 'enc_dt', 'admit_dt', 'discharge_dt'],
                        lambda c: list_contains(columns, c))[1] AS cursor_column,
-           CASE WHEN pending IS NULL THEN 'unmapped' WHEN pending > 0 THEN 'paused' WHEN NOT order_complete THEN 'cyclic'
+           CASE WHEN pending IS NULL THEN 'unmapped' WHEN pending > 0 THEN 'paused'
+                WHEN NOT order_complete THEN 'cyclic'
                 WHEN sum(defective) OVER (PARTITION BY db_name) > 0 THEN 'defective' ELSE 'ready' END AS db_status
     FROM ({LOAD_ORDER}) LEFT JOIN counted USING (db_name, table_name) LEFT JOIN ({GATE_STATUS}) USING (db_name))"""
 

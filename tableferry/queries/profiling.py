@@ -41,8 +41,10 @@ def profile_source_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_with_collation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cardinalities and value counts as a source that ignores case and accents reports them, beside the exact ones."""
-    stored = profile_database(read_core(spark, data_dir), CORE, Workspace.scratch(spark, "profile"), collation=LENIENT_COLLATION)
-    values = stored.selectExpr("*", "posexplode_outer(IF(value_counts IS NULL, NULL, sample_values)) AS (place, value_text)")
+    source, workspace = read_core(spark, data_dir), Workspace.scratch(spark, "profile")
+    stored = profile_database(source, CORE, workspace, collation=LENIENT_COLLATION)
+    all_values = "IF(value_counts IS NULL, NULL, sample_values)"
+    values = stored.selectExpr("*", f"posexplode_outer({all_values}) AS (place, value_text)")
     return values.selectExpr(
         *(*COLUMN, "cardinality", "exact_cardinality", "value_text"),
         "value_counts[value_text] AS row_count",

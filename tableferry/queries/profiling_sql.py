@@ -126,4 +126,5 @@ totals AS (
     FROM ({per_column(CORE_TABLES, n="count(#)")}) LEFT JOIN merged USING (table_name, column_name) GROUP BY ALL)
 SELECT t.*, value_text, row_count, spellings, if(spellings > 0, row_number() OVER (
            PARTITION BY t.table_name, t.column_name ORDER BY row_count DESC, value_text), NULL)::INT AS value_rank
-FROM totals t LEFT JOIN merged m ON m.table_name = t.table_name AND m.column_name = t.column_name AND cardinality <= 25"""
+FROM totals t
+LEFT JOIN merged m ON m.table_name = t.table_name AND m.column_name = t.column_name AND cardinality <= 25"""

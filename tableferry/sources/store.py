@@ -168,14 +168,15 @@ class Change:
         updates = self._next.get("updates", {"key": key, "version": list(version), "folders": []})
         if (updates["key"], updates["version"]) != (key, list(version)):
             raise MigrationError(f"{self._folder} has updates by another key or version; compact it first")
-        self._next = {**self._next, "updates": {**updates, "folders": [*updates["folders"], self._write(rows, "update")]}}
+        folders = [*updates["folders"], self._write(rows, "update")]
+        self._next = {**self._next, "updates": {**updates, "folders": folders}}
 
     def publish(self, note: dict | None = None) -> None:
         self._versions.write(self._number + 1, self._next | ({"note": note} if note else {}))
 
     def _write(self, rows: DataFrame, label: str) -> str:
         if StructType.fromJson(self._next["schema"]).simpleString() != rows.schema.simpleString():
-            raise MigrationError(f"the columns of {self._folder} have changed; replace the table instead of adding to it")
+            raise MigrationError(f"the columns of {self._folder} have changed; replace it instead of adding to it")
         folder = f"{re.sub('[^A-Za-z0-9]+', '-', label)[:60]}-{uuid.uuid4().hex}"
         rows.write.save(f"{self._folder}/{folder}", self._format, **self._options)
         return folder

@@ -115,7 +115,8 @@ def test_all_saved_heads_decide_what_a_chain_is_worth(table):
     edited(3, detail="nothing happened")(chains["broken"])
     kept = {"truncated": 3, "rewritten": 4, "missing": 0}
     log = log_of(table, [entry for name in names for entry in chains[name][: kept.get(name)]])
-    saved = table([head for head in heads if head[0] != "unanchored"], "db_name STRING, entry_count BIGINT, head_hash STRING")
+    layout = "db_name STRING, entry_count BIGINT, head_hash STRING"
+    saved = table([head for head in heads if head[0] != "unanchored"], layout)
     assert_same_rows(
         audit.verify_against_heads(log, saved),
         [
@@ -142,7 +143,8 @@ def test_runs_begin_at_the_first_entry_and_at_each_profile(table, step):
         ("h", "doc_generator", "ran"),
     ]
     rows = [("db", step * number - 2, *entry) for number, entry in enumerate(entries)]
-    history = audit.run_history(table(rows, "db_name STRING, line_id BIGINT, logged_at STRING, node STRING, status STRING"))
+    layout = "db_name STRING, line_id BIGINT, logged_at STRING, node STRING, status STRING"
+    history = audit.run_history(table(rows, layout))
     assert_same_rows(
         history.drop("db_name"),
         [

@@ -221,9 +221,10 @@ def test_scattered_changes_neither_read_nor_rewrite_the_table(spark, workspace,
     store, opened, read = workspace.store(), [], Change._read
     base_files = store.replace("t", spark.range(0, 400, numPartitions=20).selectExpr("id", "0 AS version")).inputFiles()
     with monkeypatch.context() as patched:
-        patched.setattr(Change, "_read", lambda change, folders, schema: opened.extend(folders) or read(change, folders, schema))
+        patched.setattr(Change, "_read", lambda change, *wanted: opened.extend(wanted[0]) or read(change, *wanted))
         for version in (1, 2):
-            merge_changes(store, "t", spark.range(0, 400, 10 * version).selectExpr("id", f"{version} AS version"), "id", ["version"])
+            changes = spark.range(0, 400, 10 * version).selectExpr("id", f"{version} AS version")
+            merge_changes(store, "t", changes, "id", ["version"])
     assert opened and all(folder.startswith("update-") for folder in opened)
     added = set(store.read("t").inputFiles()) - set(base_files)
     assert len(base_files) == 20 and spark.read.parquet(*map(unquote, added)).count() == 60

@@ -46,7 +46,7 @@ def test_a_collation_shows_each_value_in_its_most_frequent_spelling(table):
     frequencies = profile.value_frequencies({"t": table(zip(texts), "name STRING")}, profiling.LENIENT_COLLATION)
     assert_same_rows(
         frequencies.select("value_text", "row_count", "spellings"),
-        [("strasse", 4, 3), ("O", 2, 2), ("L", 2, 2), ("a b", 2, 2), ("ı", 1, 1), ("i", 1, 1), ("i ", 1, 1), ("", 1, 1)],
+        [("strasse", 4, 3), ("O", 2, 2), ("L", 2, 2), ("a b", 2, 2), *((text, 1, 1) for text in ("ı", "i", "i ", ""))],
     )
 
 

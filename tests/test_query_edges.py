@@ -1,5 +1,6 @@
 """Ready-made queries on a few made-up rows each, against results worked out by hand."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -25,11 +26,12 @@ def stored(tmp_path):
 
 @pytest.fixture
 def catalog(table):
-    """Builds a catalog from ``db.table.column`` names, each optionally followed by the ``table.column`` it refers to."""
+    """Builds a catalog from ``db.table.column`` names, each perhaps followed by the ``table.column`` it refers to."""
 
     def build(*names: str):
         rows = [(number, *[*name.replace(" ", ".").split("."), None, None][:5]) for number, name in enumerate(names)]
-        layout = "column_id BIGINT, db_name STRING, table_name STRING, column_name STRING, ref_table STRING, ref_column STRING"
+        layout = """column_id BIGINT, db_name STRING, table_name STRING, column_name STRING, ref_table STRING,
+            ref_column STRING"""
         declared = "'INT' AS data_type", "true AS is_nullable", "false AS is_primary_key", "array('') AS sample_values"
         return table(rows, layout).selectExpr("*", *declared)
 
@@ -50,18 +52,22 @@ def proposals(spark, table):
 
 
 def test_threshold_sweep(spark, stored):
-    forms = ("low", "override", "why"), ("low", "approve", "later"), ("at", "override", "why"), ("sure", "override", " ")
+    forms = [("low", "override", "why"), ("low", "approve", "later"), ("at", "override", "why")]
+    forms += [("sure", "override", "\N{NO-BREAK SPACE}")]
     folder = stored(
         mapping_proposals=proposals_of(spark, {"low": 0.5499, "at": 0.55, "sure": 1.0}),
         review_decisions=decisions_of(spark, *forms, ("sure", "Override", "why")),
     )
-    expected = [(50, 0, 3, 0, 2, 0.0), (55, 1, 2, 1, 1, 0.3333), *((at, 2, 1, 2, 0, 0.6667) for at in range(60, 101, 5))]
+    expected = [(50, 0, 3, 0, 2, 0.0), (55, 1, 2, 1, 1, 0.3333)]
+    expected += [(percent, 2, 1, 2, 0, 0.6667) for percent in range(60, 101, 5)]
     assert_same_rows(mappings.threshold_sweep(spark, folder), expected)
 
 
 def test_key_rename_conflicts(spark, stored, catalog, proposals):
     folder = stored(
-        source_catalog=catalog("d.p.id", "d.p.up p.id", "d.c.cased p.id", "d.c.fixed p.id", "d.c.blank p.id", "d.c.tied p.id"),
+        source_catalog=catalog(
+            "d.p.id", "d.p.up p.id", "d.c.cased p.id", "d.c.fixed p.id", "d.c.blank p.id", "d.c.tied p.id"
+        ),
         mapping_proposals=proposals(
             ("p", "d.p.id", "key", 0.9),
             ("up", "d.p.up", "other", 0.9),
@@ -71,7 +77,9 @@ def test_key_rename_conflicts(spark, stored, catalog, proposals):
             ("Z", "d.c.tied", "key", 0.9),
             ("a", "d.c.tied", "later", 0.9),
         ),
-        review_decisions=decisions_of(spark, ("fixed", "override", "why", " key\t"), ("cased", "approve", "why", "key")),
+        review_decisions=decisions_of(
+            spark, ("fixed", "override", "why", " key\t"), ("cased", "approve", "why", "key")
+        ),
     )
     expected = [("d", "c", "cased", "p", "id", "KEY", "key"), ("d", "c", "tied", "p", "id", "later", "key")]
     assert_same_rows(mappings.key_rename_conflicts(spark, folder), expected)
@@ -137,10 +145,10 @@ def test_migration_plan(spark, stored, catalog, proposals):
 
 def test_reports_from_the_audit_log(spark, stored, table):
     entries = [
-        (1, "db", "human_decision", '{"prompt_id": "a", "override_note": " \\u00e9\\n", "confidence": 0.5, "__end__": 1}'),
+        (1, "db", "human_decision", json.dumps({"prompt_id": "a", "override_note": " é\n", "confidence": 0.5})),
         (2, "db", "human_decision", '{"prompt_id": "a"} and more'),
         (3, "db", "human_decision", '{"prompt_id": 7, "confidence": "0.5", "nested": {"target_column": "x"}}'),
-        (4, "db", None, '{"prompt_id": "a", "confidence": "0.1"}'),
+        (4, "db", None, '{"prompt_id": "a", "confidence": "0.1", "__end__": 1}'),
         (5, "db", "Human_Decision", '{"prompt_id": "b", "confidence": 1}'),
         (6, "other", "human_decision", None),
         (7, "other", None, '{"prompt_id": "c", "confidence": 0}'),
@@ -148,7 +156,9 @@ def test_reports_from_the_audit_log(spark, stored, table):
     folder = stored(
         audit_log=table(entries, LOG),
         mapping_proposals=proposals_of(spark, dict.fromkeys("abc", 0.5)),
-        review_decisions=decisions_of(spark, ("a", "override", "why", None, " x "), ("a", "approve", " ok ", None, "y")),
+        review_decisions=decisions_of(
+            spark, ("a", "override", "why", None, " x "), ("a", "approve", " ok ", None, "y")
+        ),
     )
     assert_same_rows(
         lineage.audit_summary(spark, folder),
@@ -162,7 +172,10 @@ def test_reports_from_the_audit_log(spark, stored, table):
     )
     assert_same_rows(
         lineage.logged_human_decisions(spark, folder),
-        [(1, "db", "a", None, None, None, None, " é\n", 0.5), *((*key, *[None] * 7) for key in ((2, "db"), (3, "db"), (6, "other")))],
+        [
+            (1, "db", "a", None, None, None, None, " é\n", 0.5),
+            *((*entry, *[None] * 7) for entry in ((2, "db"), (3, "db"), (6, "other"))),
+        ],
     )
     assert_same_rows(
         lineage.decision_trace(spark, folder).drop("db_name", "source_table", "source_column", "confidence"),
@@ -212,16 +225,18 @@ def test_reports_from_the_dictionary(spark, stored, catalog, proposals):
 
 def test_profiles_of_the_core_tables(spark, stored, table):
     # The addresses and numbers are made up for this test.
-    texts = ["a@example.org", " a@example.org ", "A@example.org", "see a@example.org", "000-12-3456", "5550100123"]
-    texts += ["+1 (555) 010-0123", "2024-01-02@example.org", "555-0100", "", None]
-    rows = table([(texts[min(n, 10)] if n != 31 else "", n % 26, None if n == 0 else " ß"[n % 2 :]) for n in range(32)], "note STRING, many INT, code STRING")
+    texts = ["a@example.org", "\N{EM SPACE}a@example.org ", "A@example.org", "see a@example.org"]
+    texts += ["000-12-3456", "5550100123", "+1 (555) 010-0123", "2024-01-02@example.org", "555-0100", "", None]
+    notes, codes = [*texts, *[None] * 20, ""], [None, *["ß"] * 16, *[" ß"] * 15]
+    rows = table(zip(notes, [*range(26), *range(6)], codes, strict=True), "note STRING, many INT, code STRING")
     folder = stored(**dict.fromkeys(CORE_TABLES, table([], "id INT")) | {"enc_log": rows})
     assert_same_rows(
         profiling.null_profile(spark, folder).where("table_name IN ('enc_log', 'prv_tbl')").drop("table_name"),
         [("note", 32, 21, 0.6563), ("many", 32, 0, 0.0), ("code", 32, 1, 0.0313), ("id", 0, 0, 0.0)],
     )
     assert_same_rows(
-        profiling.code_columns(spark, folder), [("enc_log", "note", 10, 0.6563, 8, 5), ("enc_log", "code", 2, 0.0313, 1, 31)]
+        profiling.code_columns(spark, folder),
+        [("enc_log", "note", 10, 0.6563, 8, 5), ("enc_log", "code", 2, 0.0313, 1, 31)],
     )
     assert_same_rows(
         profiling.pii_full_scan(spark, folder).drop("table_name"),
@@ -255,10 +270,11 @@ def test_comparisons_with_the_warehouse(spark, stored, table):
     right = ("Ann\t", "Lee", "1980-01-02", None)
     loaded = [("1", "A", *right), ("2", None, "Ann", "Lee", "1980-01-02", ""), ("4", None, *right), ("4", "x", *right)]
     loaded += [("5", None, *right), ("6", "Active", *right), ("03", "A", *right), *[(None, "A", *right)] * 2]
+    layout = "pat_id BIGINT, pat_st_cd STRING, fst_nm STRING, lst_nm STRING, dob DATE, sex_cd STRING"
     names = ["patient_id", *validation.COMPARED_COLUMNS]
     folder = stored(
-        patient_records=table(patients, "pat_id BIGINT, pat_st_cd STRING, fst_nm STRING, lst_nm STRING, dob DATE, sex_cd STRING").selectExpr(
-            "*", *(f"timestamp_ntz '2020-01-01' AS {name}" for name in ("admit_dt", "discharge_dt", "created_ts", "updated_ts"))
+        patient_records=table(patients, layout).selectExpr(
+            "*", *(f"dob AS {name}" for name in ("admit_dt", "discharge_dt", "created_ts", "updated_ts"))
         ),
         wh_patients=table(loaded, ", ".join(f"{name} STRING" for name in names)),
     )
@@ -294,7 +310,10 @@ def test_gaps_of_a_load_by_mark(spark, stored, table):
     changes = [(1, 1, 1, 9), (2, 1, 1, 1), *[(3, 1, 2, 6)] * 2, (4, 1, 3, 5), (9, 1, 4, 7), (5, 2, 4, 7), (6, 2, 5, 8)]
     folder = stored(
         enc_log=table([(1, on(1)), (2, on(5))], "enc_id BIGINT, enc_dt TIMESTAMP_NTZ"),
-        enc_changes=table([(*ids, on(day)) for *ids, day in changes], "change_id BIGINT, batch_no INT, enc_id BIGINT, enc_dt TIMESTAMP_NTZ"),
+        enc_changes=table(
+            [(*ids, on(day)) for *ids, day in changes],
+            "change_id BIGINT, batch_no INT, enc_id BIGINT, enc_dt TIMESTAMP_NTZ",
+        ),
     )
     assert_same_rows(
         validation.reconcile_incremental_load(spark, folder),

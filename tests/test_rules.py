@@ -119,7 +119,8 @@ def test_stored_rules_null_what_cannot_be_cast_and_keep_times(spark, table, tmp_
     proposals = proposals_of(spark, dict.fromkeys(outcomes, 0.9), "core", "patient_records")
     proposals.write.parquet(f"{tmp_path}/mapping_proposals.parquet")
     decisions_of(spark).write.parquet(f"{tmp_path}/review_decisions.parquet")
-    assert_same_rows(transforms.apply_stored_rules(spark, str(tmp_path)).select("prompt_id", "value_text"), outcomes.items())
+    applied = transforms.apply_stored_rules(spark, str(tmp_path))
+    assert_same_rows(applied.select("prompt_id", "value_text"), outcomes.items())
 
     stored = {"t": spark.read.parquet(f"{tmp_path}/patient_records.parquet")}
     preview = preview_rules(stored, {"t": [Rule("code", None, logic, logic) for logic in outcomes]})

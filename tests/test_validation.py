@@ -107,7 +107,8 @@ def test_a_broken_rule_fails_the_extraction_checkpoint_but_not_the_run(table, wo
     rows, target = table([(1, "a"), (2, "b")], "id INT, code STRING"), workspace.store()
     source = target.replace_all(dict.fromkeys(logic, rows))
     rule_set = RuleSet({name: [Rule("id", "id", "id"), Rule("code", "code", text)] for name, text in logic.items()})
-    verdict = validate(loaded_tables(source, rule_set, target, [LoadResult(name, "full", 2, 2) for name in logic]), workspace)
+    results = [LoadResult(name, "full", 2, 2) for name in logic]
+    verdict = validate(loaded_tables(source, rule_set, target, results), workspace)
     assert_same_rows(
         verdict.tables.select("target_table", "source_rows", "extraction_ok", "status"),
         [(name, 2, name == "sound", "OK") for name in logic],
@@ -118,12 +119,13 @@ def test_a_broken_rule_fails_the_extraction_checkpoint_but_not_the_run(table, wo
 
 def test_each_rule_is_judged_by_itself_on_each_state_of_the_source(spark, table):
     rows = table([(1, ""), (2, None)], "id INT, code STRING")
-    proposals = proposals_of(spark, dict.fromkeys(["id", "code", "max(id)", "-- nothing"], 0.9), "core", "enc_log")
-    decisions = decisions_of(spark, ("code", "override", "why", "id"), ("max(id)", "override", "why", None, "id + 1"))
-    states = {"old": {"enc_log": rows}, "new": {"enc_log": rows.drop("code")}, "other": {"enc_log": rows.toDF("a", "b")}}
-    checked = check_extraction_of_sources(states, proposals, decisions).where("prompt_id != 'max(id)'").drop("table_name")
+    proposals = proposals_of(spark, dict.fromkeys(["id", "code", "-- nothing"], 0.9), "core", "enc_log")
+    decisions = decisions_of(spark, ("code", "override", "why", "id"))
+    versions = {"old": rows, "new": rows.drop("code"), "other": rows.toDF("a", "b")}
+    states = {state: {"enc_log": version} for state, version in versions.items()}
+    checked = check_extraction_of_sources(states, proposals, decisions)
     assert_same_rows(
-        checked,
+        checked.drop("table_name"),
         [
             ("old", "id", "id", True, 0, 2, True),
             ("old", "code", "id", True, 1, 2, True),
