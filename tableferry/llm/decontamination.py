@@ -8,7 +8,7 @@ then compared with the whole document, its question and its answer separately. C
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise, repeat
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -233,16 +233,18 @@ class _Searcher:
 
 
 class _Runs:
-    """A document's runs of consecutive terms."""
+    """A document's runs of consecutive terms, hashed once however many items it is compared with."""
 
     def __init__(self, terms: list[bytes], length: int):
-        self._text, self._length = b" ".join([b"", *terms, b""]), length
+        self._length = length
+        self._text, self._hashes = b" ".join([b"", *terms, b""]), set(self._hashed(terms))
 
     def found(self, terms: list[bytes]) -> int:
         """How many of ``terms`` lie in a run that the document has too. Fewer terms than a run must match whole."""
-        length = min(self._length, len(terms))
-        covered = set()
-        for start in range(len(terms) - length + 1):
-            if b" ".join([b"", *terms[start : start + length], b""]) in self._text:
-                covered.update(range(start, start + length))
-        return len(covered)
+        if len(terms) < self._length:
+            return len(terms) if b" ".join([b"", *terms, b""]) in self._text else 0
+        starts = (start for start, run in enumerate(self._hashed(terms)) if run in self._hashes)
+        return len({start + step for start in starts for step in range(self._length)})
+
+    def _hashed(self, terms: list[bytes]) -> Iterator[int]:
+        return map(hash, zip(*(islice(terms, skip, None) for skip in range(self._length))))
