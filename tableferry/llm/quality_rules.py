@@ -78,23 +78,23 @@ def _verdicts(measured: DataFrame, rules: Sequence[RejectionRule]) -> DataFrame:
 
 
 def _measure(docs: DataFrame, text_column: str, *carried: str) -> DataFrame:
-    text = whole_text(text_column)
+    texts = docs.selectExpr(*carried, f"{whole_text(text_column)} AS text")
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
-        "n_symbols": f"regexp_count({text}, '[#*$%&|<>]')",
+        "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"IF(size(words) > {REPEAT_WINDOW}, {_words_in_repeated_windows('words')}, 0)",
         "n_distinct_words": "size(array_distinct(words))",
-        "n_stops": f"regexp_count({text}, '[.!?]')",
-        "n_digits": f"regexp_count({text}, '[0-9]')",
+        "n_stops": "regexp_count(text, '[.!?]')",
+        "n_digits": "regexp_count(text, '[0-9]')",
         "n_lines": "size(lines)",
     }
     fields = ", ".join(f"'{name}', CAST({count} AS BIGINT)" for name, count in counts.items())
-    lines = rf"filter(split({text}, '\n'), line -> line RLIKE {literal(WORD)})"
-    measures = f"zip_with(array({words_of(text)}), array({lines}), (words, lines) -> named_struct({fields}))"
+    lines = rf"filter(split(text, '\n'), line -> line RLIKE {literal(WORD)})"
+    measures = f"zip_with(array({words_of('text')}), array({lines}), (words, lines) -> named_struct({fields}))"
     # A generator keeps Spark from copying the measures into every condition that is applied later.
-    return docs.selectExpr(*carried, f"inline({measures})").selectExpr(
+    return texts.selectExpr("* EXCEPT (text)", f"inline({measures})").selectExpr(
         "*",
         *(f"{part} / greatest({whole}, 1) AS {name}" for name, (part, whole) in RATIOS.items()),
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed",

@@ -31,7 +31,8 @@ def read_warc(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20)
     ``fields`` by lower-case name, the ``http_header`` if any, and the ``payload`` as stored, with its SHA-1 in base 32.
 
     Where a file's chain of records breaks, nothing after it can be verified. The rest of that file is then reported
-    as one row of the type ``damaged``. A folder without archives gives no rows.
+    as one row of the type ``damaged``. A folder without archives gives no rows. Records should be compressed one by
+    one, as the standard advises: a file that is compressed as a whole cannot be divided, and has to fit one task.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     ranges = files.where("length > 0").selectExpr(
