@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, lookup
-from tableferry.session import materialize
+from tableferry.session import materialize, materialize_counting
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,8 +15,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     links = materialize(links.select("high", "low").distinct())
     while True:
         ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes = materialize(aggregate(ends, ["node"], "least(node, min(other)) AS root", "count(*) AS degree"))
-        if nodes.where("root < node AND degree > 1").count() == 0:
+        nodes = aggregate(ends, ["node"], "least(node, min(other)) AS root", "count(*) AS degree")
+        nodes, (inner_nodes,) = materialize_counting(nodes, "root < node AND degree > 1")
+        if not inner_nodes:
             return links.selectExpr("high AS node", "low AS root")
         lowered = lookup(links.selectExpr("high", "low AS node"), nodes, ["node"]).selectExpr("high", "root AS low")
         lowest = aggregate(lowered, ["high"], "min(low) AS root")

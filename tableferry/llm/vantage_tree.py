@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, lookup
-from tableferry.session import materialize
+from tableferry.session import materialize, materialize_counting
 
 MIN_SHARD_SIZE = 4096
 MAX_SHARD_SIZE = 1 << 20
@@ -66,17 +66,18 @@ def _shards(points: DataFrame, max_distance: int, shard_size: int | None) -> Dat
     """
     if not 0 <= max_distance <= 64:
         raise ValueError("fingerprints differ in 0 to 64 bits")
+    placed, (size,) = materialize_counting(points.selectExpr("fingerprint", "1L AS node", "0L AS guest_levels"), "true")
     if shard_size is None:
-        share = points.count() // points.sparkSession.sparkContext.defaultParallelism
+        share = size // points.sparkSession.sparkContext.defaultParallelism
         shard_size = min(max(share, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
     distance = "bit_count(fingerprint ^ xxhash64(node))"
-    placed = points.selectExpr("fingerprint", "1L AS node", "0L AS guest_levels")
     for level in range(62):
         nodes = aggregate(placed, ["node"], "count(*) AS size", f"percentile({distance}, array(.1, .5, .9)) AS spread")
         # Where nearly all distances lie within the overlap, both children would repeat the node.
         large = nodes.where(f"size > {shard_size} AND spread[2] - spread[0] > {max_distance}")
-        splits = materialize(large.selectExpr("node", f"int(spread[1]) - {(max_distance + 1) // 2} AS radius"))
-        if splits.count() == 0:
+        radius = f"int(spread[1]) - {(max_distance + 1) // 2} AS radius"
+        splits, (splitting,) = materialize_counting(large.selectExpr("node", radius), "true")
+        if not splitting:
             break
         children = f"""array_compact(array(
             IF(radius IS NULL, node, NULL),
