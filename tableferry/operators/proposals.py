@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.json_text import json_members, number_member, string_member
 from tableferry.functions.sql import literal, names_where
 from tableferry.functions.text import decode, is_present
@@ -70,16 +70,13 @@ def mapping_context(columns: DataFrame) -> DataFrame:
         ["db_name", "ref_table", "ref_column"],
         "sort_array(collect_list(concat(table_name, '.', column_name))) AS children",
     ).toDF(*table, "column_name", "children")
-    return (
-        columns.join(inbound, [*table, "column_name"], "left")
-        .join(aggregate(columns, table, names), table)
-        .selectExpr(
-            "* EXCEPT (sample_values, table_columns, children)",
-            "coalesce(sample_values, array()) AS sample_values",
-            "array_remove(table_columns, column_name) AS sibling_columns",
-            "concat(ref_table, '.', ref_column) AS refers_to",
-            "coalesce(children, array()) AS referred_by",
-        )
+    referred = columns.join(inbound, [*table, "column_name"], "left")
+    return lookup(referred, aggregate(columns, table, names), table).selectExpr(
+        "* EXCEPT (sample_values, table_columns, children)",
+        "coalesce(sample_values, array()) AS sample_values",
+        "array_remove(table_columns, column_name) AS sibling_columns",
+        "concat(ref_table, '.', ref_column) AS refers_to",
+        "coalesce(children, array()) AS referred_by",
     )
 
 
