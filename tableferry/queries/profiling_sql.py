@@ -110,9 +110,11 @@ SELECT table_name, column_name, {value_category("v")} AS category, count(*) AS m
        count(DISTINCT v) AS matching_values, scanned_rows
 FROM scanned WHERE category IS NOT NULL GROUP BY ALL"""
 
-# DuckDB has no primary-strength collation, so the letters of the hospital's data that do not decompose are listed.
+# DuckDB has no primary-strength collation. This imitates it for the characters that the hospital's data holds.
+_ARABIC_DIGITS = "".join(map(chr, range(0x660, 0x66A)))
 _VISIBLE = r"regexp_replace(value_text, '[\x00-\x08\x0e-\x1f\x7f\p{Cf}]', '', 'g')"
-_FOLDED = f"replace(translate(lower(strip_accents({_VISIBLE})), 'đłø' || chr(160), 'dlo '), 'ß', 'ss')"
+_PLAIN = f"translate(lower(strip_accents({_VISIBLE})), 'đłø{_ARABIC_DIGITS}' || chr(160), 'dlo0123456789 ')"
+_FOLDED = f"replace({_PLAIN}, 'ß', 'ss')"
 
 COLLATED_PROFILE = f"""
 WITH {_FREQUENCIES},

@@ -236,7 +236,7 @@ def test_profiles_of_the_core_tables(spark, stored, table):
     )
     assert_same_rows(
         profiling.code_columns(spark, folder),
-        [("enc_log", "note", 10, 0.6563, 8, 5), ("enc_log", "code", 2, 0.0313, 1, 31)],
+        [("enc_log", "note", 10, 0.6563, 9, 5), ("enc_log", "code", 2, 0.0313, 1, 31)],
     )
     assert_same_rows(
         profiling.pii_full_scan(spark, folder).drop("table_name"),
