@@ -15,6 +15,7 @@ NODE = ["db_name", "table_name"]
 PARENT = ["db_name", "parent_table"]
 
 _LONGEST_PATH = 2**30 - 1
+_WIDEST_FORK = 4
 
 
 def parent_links(catalog: DataFrame) -> DataFrame:
@@ -109,42 +110,34 @@ def _levels(catalog: DataFrame, with_sort_keys: bool = False) -> DataFrame:
         unsettled.append(waiting)
 
     history = union_all(state.selectExpr("*", f"{number} AS state") for number, state in enumerate(states))
-    settled = "FILTER (WHERE waiting = 0)"
+    by_state = "count(parent_table) AS waiting", "max(steps) AS steps", "max(names) AS names"
     figures = (
         "int(max(IF(state = 0, waiting, 0))) AS parent_count",
-        f"max(top.steps) {settled} AS load_level",
-        f"max(top.names) {settled} AS sort_key",
+        "max(steps) FILTER (WHERE waiting = 0) AS load_level",
+        "max(names) FILTER (WHERE waiting = 0) AS sort_key",
     )
-    return materialize(aggregate(_by_table(history, "state"), NODE, *figures))
-
-
-def _by_table(paths: DataFrame, *keys: str) -> DataFrame:
-    path = "struct(parent_table, steps, names)"
-    measures = "count(parent_table) AS waiting", f"min({path}) AS top", f"max({path}) AS link"
-    return aggregate(paths, [*NODE, *keys], *measures)
+    return materialize(aggregate(aggregate(history, [*NODE, "state"], *by_state), NODE, *figures))
 
 
 def _lengthened(paths: DataFrame) -> DataFrame:
-    """Continue each path through a parent that waits for at most one table, so that a chain halves with every step.
+    """Continue each path along those of its parent, so that a chain halves with every step.
 
-    A settled table stays in the state only as long as some path ends at it.
+    Paths wait at a parent that still has many of its own, where they would multiply. A settled table stays in the
+    state only as long as some path ends at it.
     """
-
-    def continued(path: str) -> str:
-        names = f"concat(filter({path}.names, name -> name > names[0]), names)"
-        return f"table_name, {path}.parent_table, least(steps + {path}.steps, {_LONGEST_PATH}), {names}"
-
-    tables = _by_table(paths)
-    passable = _as_parent(tables.where("waiting <= 1"), "waiting", "top", "link")
-    outcomes = f"""stack(4,
-        waiting IS NULL, table_name, parent_table, steps, names,
-        waiting <= 1, {continued("top")},
-        waiting = 1, {continued("link")},
-        waiting = 0, parent_table, NULL, top.steps, top.names) AS (holds, table_name, parent_table, steps, names)"""
-    joined = lookup(paths.where("parent_table IS NOT NULL"), passable, PARENT).selectExpr("db_name", outcomes)
-    held = tables.where("waiting > 0").selectExpr(*NODE, "top.*", "true AS was_waiting")
+    counted = lookup(paths, aggregate(paths, NODE, "count(parent_table) AS waiting"), NODE)
+    passable = counted.where(f"waiting <= {_WIDEST_FORK}")
+    onward = _as_parent(passable, "struct(parent_table, steps, names, waiting) AS far")
+    outcomes = f"""stack(3,
+        far IS NULL, table_name, parent_table, steps, names,
+        far IS NOT NULL, table_name, far.parent_table, least(steps + far.steps, {_LONGEST_PATH}),
+            concat(filter(far.names, name -> name > names[0]), names),
+        far.waiting = 0, parent_table, NULL, far.steps, far.names) AS (holds, table_name, parent_table, steps, names)"""
+    joined = paths.where("parent_table IS NOT NULL").join(onward, PARENT, "left").selectExpr("db_name", outcomes)
+    held = counted.where("parent_table IS NULL AND waiting > 0")
+    path = [*NODE, "parent_table", "steps", "names"]
     return aggregate(
-        held.unionByName(joined.where("holds").selectExpr("* EXCEPT (holds)", "false AS was_waiting")),
+        held.selectExpr(*path, "true AS was_waiting").union(joined.where("holds").selectExpr(*path, "false")),
         [*NODE, "parent_table"],
         *(f"max({name}) AS {name}" for name in ("steps", "names", "was_waiting")),
     )
