@@ -19,6 +19,7 @@ from tableferry.llm.documents import WORD, bind, document_key, keyed_rows, whole
 from tableferry.session import materialize
 
 _SWAPS = 32
+_SLOTS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Mixture:
     text_column: str
 
     def usage(self) -> DataFrame:
-        """Per input row: id, ``size``, ``source_size``, its source's ``target``, the words ``taken``, and ``source``."""
+        """Per input row: id, ``size``, ``source_size``, its source's ``target``, words ``taken``, and ``source``."""
         facts = ["key", "size", "source_size", "target", "source"]
         used = aggregate(self._spans("left"), [*facts, "position"], "sum(greatest(stop - start, 0)) AS taken")
         wordless = self.layout.where("size = 0").selectExpr(*facts, "position", "0L AS taken")
@@ -98,7 +99,7 @@ def mix_sources(
     text_column: str = "text",
     source_column: str = "source",
 ) -> Mixture:
-    """Plan a mix of ``total_share`` times the corpus's words, shared out by the ``weight`` of each source in ``weights``.
+    """Plan a mix of ``total_share`` times the corpus's words, shared out by each source's ``weight`` in ``weights``.
 
     No source gives more than ``max_epochs`` times its size; the excess goes to the others by weight. Each source
     gives its target to the nearest word. The same input and ``seed`` give the same mix however they are partitioned.
@@ -116,7 +117,8 @@ def mix_sources(
     sources = lookup(aggregate(sizes, ["source"], "sum(size) AS source_size"), given, ["source"]).fillna({"weight": 0})
     targets = materialize(_targets(sources, float(total_share), float(max_epochs)))
     layout = materialize(_layout(sizes, targets, seed))
-    slots = _slots(_shard_counts(_quotas(targets, block_words), shard_blocks, seed), block_words, seed)
+    # Spark would size the slots by the few counts that they are made from, and broadcast however many there are.
+    slots = materialize(_slots(_shard_counts(_quotas(targets, block_words), shard_blocks, seed), block_words, seed))
     return Mixture(keyed_rows(docs, key), layout, slots, block_words, id_column, text_column)
 
 
@@ -168,11 +170,12 @@ def _layout(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 
 def _quotas(targets: DataFrame, width: int) -> DataFrame:
     """The words and slots that each source owes. It holds as many lottery tickets as slots."""
+    last_epoch_slots = f"(quota % source_size + {width - 1}) DIV {width}"
     return (
         targets.selectExpr("source", "stream", "source_size", "bigint(round(target)) AS quota")
         .where("quota > 0")
         .selectExpr("*", f"(source_size + {width - 1}) DIV {width} AS n_blocks")
-        .selectExpr("*", f"quota DIV source_size * n_blocks + (quota % source_size + {width - 1}) DIV {width} AS n_slots")
+        .selectExpr("*", f"quota DIV source_size * n_blocks + {last_epoch_slots} AS n_slots")
         .selectExpr("*", "sum(n_slots) OVER (ORDER BY stream) - n_slots AS first_ticket")
     )
 
@@ -203,9 +206,10 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         "sum(drawn) OVER (PARTITION BY stream ORDER BY shard) AS so_far",
         "sum(drawn) OVER (PARTITION BY stream) AS in_all",
     )
-    return counts.selectExpr(
+    ranges = counts.selectExpr(
         "*", "floor((so_far - drawn) / in_all * n_slots) AS first_slot", "floor(so_far / in_all * n_slots) AS end_slot"
-    ).where("end_slot > first_slot")
+    )
+    return ranges.where("end_slot > first_slot").repartition(math.ceil(tickets / _SLOTS_PER_TASK))
 
 
 def _slots(counts: DataFrame, width: int, seed: int) -> DataFrame:
@@ -213,8 +217,7 @@ def _slots(counts: DataFrame, width: int, seed: int) -> DataFrame:
     whole_blocks = f"source_size DIV {width}"
     shuffled = permuted("turn", whole_blocks, f"xxhash64({seed}, source, epoch)")
     return (
-        counts.repartition("stream", "shard")
-        .selectExpr("*", "explode(sequence(first_slot, end_slot - 1)) AS number")
+        counts.selectExpr("*", "explode(sequence(first_slot, end_slot - 1)) AS number")
         .selectExpr("*", "number DIV n_blocks AS epoch", "number % n_blocks AS turn")
         .selectExpr(
             "shard",
