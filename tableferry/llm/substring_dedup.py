@@ -33,7 +33,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     *,
     window: int = 35,
-    block_words: int = 100_000,
+    block_words: int = 40_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
