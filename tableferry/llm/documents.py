@@ -39,7 +39,9 @@ def document_key(id_column: str, text_column: str, *more: str) -> str:
 
 def keyed_rows(docs: DataFrame, key: str) -> DataFrame:
     """Each ``row`` as one struct beside its ``key``, so that none of its names can clash with a working column."""
-    return docs.selectExpr(f"{key} AS key", "struct(*) AS row")
+    keyed = docs.selectExpr(f"{key} AS key", "struct(*) AS row")
+    # A stored key has nullable fields. Were it left to a join to cast this one, grouped rows would be shuffled again.
+    return keyed.selectExpr(f"CAST(key AS {type_of(keyed, 'key')}) AS key", "row")
 
 
 def labelled_sample(

@@ -9,7 +9,7 @@ from tableferry.llm.components import component_roots
 from tableferry.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tableferry.llm.vantage_tree import close_pairs, spanning_links
 from tests.llm.corpus import ODD_ROWS, components, prose, simhash, table_rows
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, plan_of
 
 
 def expected_groups(rows, max_distance: int = 2, length: int = 3) -> list[tuple]:
@@ -70,7 +70,7 @@ def test_odd_rows_and_near_copies(documents):
     assert {group for doc_id, _, group in expected if doc_id in (3, 4, 5)} == {3}
 
     kept = drop_near_duplicates(documents(rows))
-    assert kept.columns == documents(rows).columns
+    assert kept.columns == documents(rows).columns and "cast(key" not in plan_of(kept)
     dropped = {(901, ""), ODD_ROWS[2], (None, None), (None, base), rows[-3], rows[-2]}
     assert_same_rows(kept.select("doc_id", "text"), set(rows) - dropped)
 
