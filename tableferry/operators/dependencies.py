@@ -5,6 +5,8 @@ names will do. All databases are solved together by iterated joins, whatever the
 shared folder and keeps only the tables that are still open, so the work shrinks as tables and databases finish.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, lookup, union_all
@@ -15,7 +17,25 @@ NODE = ["db_name", "table_name"]
 PARENT = ["db_name", "parent_table"]
 
 _LONGEST_PATH = 2**30 - 1
-_WIDEST_FORK = 4
+_WIDEST_FORK = 8
+
+
+class _PathMeasure(NamedTuple):
+    """SQL for the value of a table by ``itself``, of one ``link``, and of an upper path ``joined`` to a lower one."""
+
+    name: str
+    itself: str
+    link: str
+    joined: str
+
+
+_LOAD_LEVEL = _PathMeasure("load_level", "0", "1", f"least({{upper}} + {{lower}}, {_LONGEST_PATH})")
+# A table's sort key is the greatest key among its parents, without the names below its own, followed by its own name.
+# It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which "always the
+# smallest free name" would place the tables.
+_SORT_KEY = _PathMeasure(
+    "sort_key", "array(table_name)", "array(table_name)", "concat(filter({upper}, name -> name > {lower}[0]), {lower})"
+)
 
 
 def parent_links(catalog: DataFrame) -> DataFrame:
@@ -26,7 +46,7 @@ def parent_links(catalog: DataFrame) -> DataFrame:
 
 def load_order(catalog: DataFrame) -> DataFrame:
     """Number each database's tables, parents first and otherwise by name. Null on and below a cycle."""
-    levels = _levels(catalog, with_sort_keys=True).selectExpr("*", "load_level IS NULL AS is_unplaced")
+    levels = _greatest_paths(catalog, _SORT_KEY).selectExpr("*", "sort_key IS NULL AS is_unplaced")
     numbered = number_rows(levels, ["db_name"], ["is_unplaced", "sort_key", "table_name"], "position")
     databases = aggregate(levels, ["db_name"], "NOT bool_or(is_unplaced) AS order_complete")
     position = "IF(is_unplaced, NULL, CAST(position AS INT)) AS load_position"
@@ -35,7 +55,7 @@ def load_order(catalog: DataFrame) -> DataFrame:
 
 def load_waves(catalog: DataFrame) -> DataFrame:
     """Put each table one level above its highest parent. The tables of a level can load side by side."""
-    levels = _levels(catalog)
+    levels = _greatest_paths(catalog, _LOAD_LEVEL)
     waves = aggregate(levels, ["db_name", "load_level"], "nullif(count(load_level), 0) AS wave_size")
     return lookup(levels, waves, ["db_name", "load_level"]).selectExpr(
         *NODE, "load_level", "load_level IS NOT NULL AS is_resolved", "wave_size"
@@ -49,7 +69,7 @@ def cycle_groups(catalog: DataFrame) -> DataFrame:
     between unlike tables can go, and a table whose smallest ancestor is also its smallest descendant is in that
     table's group. Each pass settles at least one group in every connected part, and cuts the rest apart.
     """
-    unplaced = _as_parent(_levels(catalog).where("load_level IS NULL"))
+    unplaced = _as_parent(_greatest_paths(catalog, _LOAD_LEVEL).where("load_level IS NULL"))
     edges, (open_links,) = materialize_counting(lookup(parent_links(catalog), unplaced, PARENT, "left_semi"), "true")
     inside = [edges.where("false").selectExpr(*NODE, "parent_table AS group_name")]
     while open_links:
@@ -88,59 +108,48 @@ def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
     return nodes.selectExpr("db_name", "table_name AS parent_table", *values)
 
 
-def _levels(catalog: DataFrame, with_sort_keys: bool = False) -> DataFrame:
-    """Each table's ``parent_count``, and unless it lies on or below a cycle, its ``load_level`` and ``sort_key``.
-
-    A table's sort key is the greatest key among its parents, without the names below its own, followed by its own
-    name. It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which
-    "always the smallest free name" would place the tables. A key can be as long as a chain, so it is made on request.
+def _greatest_paths(catalog: DataFrame, measure: _PathMeasure) -> DataFrame:
+    """Each table's ``parent_count`` and the greatest ``measure`` of a path down to it, null on and below a cycle.
 
-    The state holds *paths*: a table lies ``steps`` below ``parent_table``, through the ``names`` that end its key.
-    A path without a parent starts at the top. A table is settled when it has no other paths left.
+    The state has a row per table, with the ``best`` value found so far and the ``paths`` that are still to be followed,
+    each from a ``parent_table`` and with a ``value``. A table is settled when it has no such path left.
     """
-    tops = catalog.select(*NODE).distinct().selectExpr("*", "CAST(NULL AS STRING) AS parent_table", "0 AS steps")
-    paths = tops.unionByName(parent_links(catalog).selectExpr("*", "1 AS steps"))
-    paths = paths.selectExpr("*", f"array_repeat(table_name, {int(with_sort_keys)}) AS names")
-    paths, (linked,) = materialize_counting(paths, "parent_table IS NOT NULL")
-    states, unsettled = [paths], [None]
+    is_open = "size(paths) > 0"
+    links = parent_links(catalog).selectExpr(*NODE, f"struct(parent_table, {measure.link} AS value) AS path")
+    rows = catalog.select(*NODE).unionByName(links, allowMissingColumns=True)
+    tables = aggregate(rows, NODE, f"{measure.itself} AS best", "collect_list(path) AS paths")
+    tables, (waiting,) = materialize_counting(tables, is_open)
+    found = [tables.selectExpr(*NODE, "size(paths) AS parent_count", f"IF({is_open}, NULL, best) AS best")]
+    waiting_before = None
     # Without a cycle, every step settles a table.
-    while linked and unsettled[-1] not in unsettled[:-1]:
-        paths, (linked, waiting) = materialize_counting(_lengthened(paths), "parent_table IS NOT NULL", "was_waiting")
-        states.append(paths.drop("was_waiting"))
-        unsettled.append(waiting)
-
-    history = union_all(state.selectExpr("*", f"{number} AS state") for number, state in enumerate(states))
-    by_state = "count(parent_table) AS waiting", "max(steps) AS steps", "max(names) AS names"
-    figures = (
-        "int(max(IF(state = 0, waiting, 0))) AS parent_count",
-        "max(steps) FILTER (WHERE waiting = 0) AS load_level",
-        "max(names) FILTER (WHERE waiting = 0) AS sort_key",
-    )
-    return materialize(aggregate(aggregate(history, [*NODE, "state"], *by_state), NODE, *figures))
+    while waiting and waiting != waiting_before:
+        waiting_before = waiting
+        tables, (waiting,) = materialize_counting(_lengthened(tables, measure), is_open)
+        found.append(tables.where(f"NOT {is_open}").selectExpr(*NODE, "0 AS parent_count", "best"))
+    figures = "max(parent_count) AS parent_count", f"max(best) AS {measure.name}"
+    return materialize(aggregate(union_all(found), NODE, *figures))
 
 
-def _lengthened(paths: DataFrame) -> DataFrame:
-    """Continue each path along those of its parent, so that a chain halves with every step.
+def _lengthened(tables: DataFrame, measure: _PathMeasure) -> DataFrame:
+    """Continue each path along those of its parent, by one join and one aggregation. A chain halves with every step.
 
     Paths wait at a parent that still has many of its own, where they would multiply. A settled table stays in the
-    state only as long as some path ends at it.
+    state only as long as some path ends at it. A table's children are never gathered, however many there are.
     """
-    counted = lookup(paths, aggregate(paths, NODE, "count(parent_table) AS waiting"), NODE)
-    passable = counted.where(f"waiting <= {_WIDEST_FORK}")
-    onward = _as_parent(passable, "struct(parent_table, steps, names, waiting) AS far")
-    outcomes = f"""stack(3,
-        far IS NULL, table_name, parent_table, steps, names,
-        far IS NOT NULL, table_name, far.parent_table, least(steps + far.steps, {_LONGEST_PATH}),
-            concat(filter(far.names, name -> name > names[0]), names),
-        far.waiting = 0, parent_table, NULL, far.steps, far.names) AS (holds, table_name, parent_table, steps, names)"""
-    joined = paths.where("parent_table IS NOT NULL").join(onward, PARENT, "left").selectExpr("db_name", outcomes)
-    held = counted.where("parent_table IS NULL AND waiting > 0")
-    path = [*NODE, "parent_table", "steps", "names"]
-    return aggregate(
-        held.selectExpr(*path, "true AS was_waiting").union(joined.where("holds").selectExpr(*path, "false")),
-        [*NODE, "parent_table"],
-        *(f"max({name}) AS {name}" for name in ("steps", "names", "was_waiting")),
-    )
+
+    def through(upper: str) -> str:
+        return measure.joined.format(upper=upper, lower="value")
+
+    onward = _as_parent(tables.where(f"size(paths) <= {_WIDEST_FORK}"), "struct(best, paths) AS far")
+    joined = tables.selectExpr(*NODE, "best", "inline(paths)").join(onward, PARENT, "left")
+    longer = f"named_struct('parent_table', path.parent_table, 'value', {through('path.value')})"
+    child = f"""struct(table_name, IF(far IS NULL, best, greatest(best, {through("far.best")})) AS best,
+        IF(far IS NULL, array(struct(parent_table, value)), transform(far.paths, path -> {longer})) AS paths)"""
+    settled_parent = "IF(size(far.paths) = 0, struct(parent_table AS table_name, far.best, far.paths), NULL)"
+    outcomes = joined.selectExpr("db_name", f"inline(array_compact(array({child}, {settled_parent})))")
+    gathered = aggregate(outcomes, NODE, "max(best) AS best", "sort_array(flatten(collect_set(paths))) AS paths")
+    greatest_by_parent = "filter(paths, (path, k) -> NOT path.parent_table <=> get(paths, k + 1).parent_table)"
+    return gathered.selectExpr(*NODE, "best", f"{greatest_by_parent} AS paths")
 
 
 def _smallest_relatives(edges: DataFrame) -> DataFrame:
