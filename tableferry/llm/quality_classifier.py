@@ -14,6 +14,9 @@ from tableferry.llm.ordinal import fit_cumulative_link
 from tableferry.llm.tasks import map_rows
 from tableferry.llm.terms import terms_of
 
+STEM_BYTES = 5
+
+_STEM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = string.ascii_letters.encode() + bytes(range(0xC0, 0x100))
 _SHAPES = bytes.maketrans(_LETTERS + string.digits.encode(), b"A" * len(_LETTERS) + b"D" * len(string.digits))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -29,16 +32,20 @@ class GradeModel:
 
 
 def hashed_features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and amounts for a whole text's length, terms, word shapes and how often its term pairs recur.
+    """Buckets and amounts for a whole text's length, terms, stems, word shapes and how often its term pairs recur.
 
-    Each of the four kinds has the same Euclidean length, however long the text is.
+    A stem is the start of a term, and carries what is learned about a word over to its unseen inflections. Each of the
+    five kinds has the same Euclidean length, however long the text is.
     """
-    terms = np.fromiter(map(zlib.crc32, terms_of(text.decode())), np.int64)
+    spelled = terms_of(text.decode())
+    terms = np.fromiter(map(zlib.crc32, spelled), np.int64)
+    stems = np.array(spelled, f"S{STEM_BYTES}").astype("S8").view("<u8") * _STEM_MULTIPLIER >> 32
     shapes = np.fromiter(map(zlib.crc32, text.translate(_SHAPES, _CONTINUATION_BYTES).split()), np.int64)
     _, recurrences = np.unique(terms[1:] << 31 ^ terms[:-1], return_counts=True)
     kinds = (
         np.array([zlib.crc32(b"Length") + len(shapes).bit_length()]),
         terms,
+        stems.astype(np.int64),
         shapes,
         zlib.crc32(b"Recurrence") + np.repeat(np.frexp(recurrences)[1].astype(np.int64), recurrences),
     )

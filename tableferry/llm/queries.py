@@ -27,7 +27,9 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
-JUNK, OFFENSIVE, CLEAN = range(3)
+# Harmful text ranks below useless text. As a middle grade it would need a score between two thresholds, so that a few
+# insults could not count for much without many of them counting for too much.
+OFFENSIVE, JUNK, CLEAN = range(3)
 
 
 def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
@@ -37,6 +39,12 @@ def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
     return mixing.mix_sources(docs, weights, total_share=1.5, max_epochs=2)
 
 
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """The ``grade`` that the flags ``toxic`` and ``quality`` give a document, or null if a null flag leaves it open."""
+    grade = f"CASE WHEN toxic = 1 THEN {OFFENSIVE} WHEN quality = 0 THEN {JUNK} WHEN quality > toxic THEN {CLEAN} END"
+    return labels.selectExpr("doc_id", f"{grade} AS grade")
+
+
 def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
     """Write token shards into ``folder``, and return each document's place, length and CRC-32 as read back."""
     write_tokens(docs, folder, tokenizer_file())
@@ -56,11 +64,9 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's expected grade (0 junk, 1 well-formed but toxic, 2 clean), kept if it is probably clean."""
+    """Each document's expected grade (0 toxic, 1 junk, 2 clean), kept if it is probably clean."""
     docs = read_table(spark, sf_dir, "documents")
-    well_formed = f"CASE toxic WHEN 1 THEN {OFFENSIVE} WHEN 0 THEN {CLEAN} END"
-    grade = f"CASE quality WHEN 0 THEN {JUNK} WHEN 1 THEN {well_formed} END"
-    ratings = read_table(spark, sf_dir, "labels").selectExpr("doc_id", f"{grade} AS grade")
+    ratings = graded_labels(read_table(spark, sf_dir, "labels"))
     return quality_classifier.grade_documents(docs, quality_classifier.train_grader(docs, ratings), CLEAN)
 
 

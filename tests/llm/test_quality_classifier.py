@@ -38,6 +38,28 @@ def test_grades_of_documents_left_out(spark):
     assert kept[0] < 0.05 and kept[1] < 0.2 and kept[2] > 0.98
 
 
+def test_toxic_documents_left_out_are_caught_and_clean_ones_kept(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    ratings = queries.graded_labels(labels)
+    model = train_grader(docs, ratings.where("doc_id % 4 > 0"))
+    graded = grade_documents(docs.where("doc_id % 4 = 0"), model, queries.CLEAN).join(ratings, "doc_id").collect()
+    kept = {grade: statistics.mean(float(row.kept) for row in graded if row.grade == grade) for grade in range(3)}
+    assert kept[queries.OFFENSIVE] < 0.02 and kept[queries.JUNK] < 0.1 and kept[queries.CLEAN] > 0.98
+
+
+def test_grades_from_flags_that_may_be_null(table):
+    flags = [(1, 0), (1, 1), (0, 1), (None, 1), (0, 0), (0, None), (1, None), (None, 0), (None, None)]
+    labels = table([(number, *pair) for number, pair in enumerate(flags)], "doc_id BIGINT, quality INT, toxic INT")
+    assert_same_rows(queries.graded_labels(labels), list(enumerate([2, 0, 0, 0, 1, 1, None, None, None])))
+
+
+def test_a_word_is_recognized_under_a_new_ending(documents, table):
+    rows = [(n, f"{prose(n, 10)} {('dread', 'splendid')[n % 2]}{prose(f'ending {n}', 1)}") for n in range(240)]
+    model = train_grader(documents(rows), table([(n, n % 2) for n in range(200)], RATINGS))
+    graded = grade_documents(documents(rows[200:]), model, 1).select("doc_id", "kept")
+    assert_same_rows(graded, [(n, n % 2 == 1) for n in range(200, 240)])
+
+
 def test_uneven_grades_odd_rows_and_a_bounded_sample(documents, table):
     markers = {-1: "awful", 2.5: "decent", 10: "superb"}
     rated = [(n, list(markers)[n % 3]) for n in range(120)]
