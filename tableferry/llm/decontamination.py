@@ -8,7 +8,7 @@ then compared with the whole document, its question and its answer separately. C
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice, pairwise, repeat
+from itertools import chain, groupby, islice, pairwise, repeat
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -47,8 +47,9 @@ class LeakCriteria:
     below ``min_overlap``, since half of an item's terms may well carry less than half of its weight.
 
     A term of an item is *found* if it lies in a run of ``run_terms`` that the document has too. The item has leaked if
-    ``min_question_overlap`` of its question is found, or ``min_overlap`` of question and answer together. Less than
-    one run is no evidence, so shorter items are never reported.
+    ``min_question_overlap`` of its question is found, or ``min_overlap`` of question and answer together, or, however
+    long the item is, an unbroken excerpt of ``min_excerpt_terms``. An excerpt as long as a part holds at least half of
+    one, by which it is retrieved. Less than one run is no evidence, so shorter items are never reported.
     """
 
     part_terms: int = 64
@@ -56,6 +57,7 @@ class LeakCriteria:
     run_terms: int = 5
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
+    min_excerpt_terms: int = 64
 
     def __post_init__(self):
         if self.min_score <= 0 or not 0 < self.run_terms <= self.part_terms:
@@ -227,7 +229,8 @@ class _Searcher:
         asked, answered = document.found(question), document.found(answer)
         overlap = document.found(question + answer) / (len(question) + len(answer))
         has_question = asked >= max(self._criteria.run_terms, self._criteria.min_question_overlap * len(question))
-        if not has_question and overlap < self._criteria.min_overlap:
+        has_enough = has_question or overlap >= self._criteria.min_overlap
+        if not has_enough and document.longest_excerpt(question + answer) < self._criteria.min_excerpt_terms:
             return None
         return overlap, asked / len(question) if question else None, answered / len(answer) if answer else None
 
@@ -246,5 +249,10 @@ class _Runs:
         starts = (start for start, run in enumerate(self._hashed(terms)) if run in self._hashes)
         return len({start + step for start in starts for step in range(self._length)})
 
+    def longest_excerpt(self, terms: list[bytes]) -> int:
+        """The length of the longest stretch of ``terms`` of which the document has every run."""
+        stretches = groupby(run in self._hashes for run in self._hashed(terms))
+        return max((sum(runs) + self._length - 1 for is_shared, runs in stretches if is_shared), default=0)
+
     def _hashed(self, terms: list[bytes]) -> Iterator[int]:
         return map(hash, zip(*(islice(terms, skip, None) for skip in range(self._length))))

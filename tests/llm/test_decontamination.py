@@ -87,6 +87,16 @@ def test_half_of_an_item_is_enough(spark, documents):
     assert_same_rows(leaks.pairs().select("doc_id", "item_id"), [(item_id, item_id) for item_id, _ in rows])
 
 
+def test_an_excerpt_of_a_long_item_leaks_but_its_scattered_phrases_do_not(documents, table):
+    story = words(prose("story", 1500))
+    starts = range(0, len(story) - 64, 41)
+    excerpts = [(start, " ".join([prose(start, start % 90), *story[start : start + 64], "end"])) for start in starts]
+    phrases = " and ".join(" ".join(story[start : start + 8]) for start in range(0, 400, 8))
+    benchmark = Benchmark(table([(7, " ".join(story))], "item_id BIGINT, text STRING"))
+    leaks = find_leaks(documents([*excerpts, (-1, phrases), (-2, " ".join(story[:63]))]), benchmark)
+    assert_same_rows(leaks.pairs().select("doc_id", "item_id"), [(start, 7) for start in starts])
+
+
 def test_empty_tables(documents, table):
     layout = "item_id BIGINT, text STRING"
     assert find_leaks(documents(ODD_ROWS), Benchmark(table([], layout))).clean_documents().count() == len(ODD_ROWS)
