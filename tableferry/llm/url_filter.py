@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident, literal, text_array
 from tableferry.llm.documents import whole_text
+from tableferry.session import materialize
 
 # Terms that mark adult, gambling, drug, piracy and spam sites on their own.
 STRICT_TERMS = (
@@ -57,7 +59,7 @@ DEFAULT_VOCABULARY = Vocabulary(STRICT_TERMS, SOFT_TERMS)
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     *,
     id_column: str = "page_id",
@@ -71,6 +73,9 @@ def judge_urls(
     Without a rule the vocabulary decides. Terms are sought in the whole URL after percent-decoding, whatever their
     case and whichever punctuation joins their words. A term counts only if no letter adjoins it, so ``essex`` is no
     hit for ``sex`` while ``casino24`` is one for ``casino``. Rows are judged one by one, without a shuffle.
+
+    A block list too long for one expression can be given as a table with the columns of ``UrlRule``, and is joined. Its
+    rows without a host or verdict are ignored, a null path stands for ``/``, and repeated rows count once.
     """
     url = whole_text(url_column)
     host, path = (f"regexp_extract({url}, '://([^/?#]*)([^?#]*)', {group})" for group in (1, 2))
@@ -83,9 +88,12 @@ def judge_urls(
     strict = text_array(vocabulary.strict)
     pairs = ", ".join(f"{literal(term)}, {literal(float(weight))}" for term, weight in vocabulary.soft.items())
     weights = f"CAST(map({pairs}) AS MAP<STRING, DOUBLE>)"
-    evidence = parsed.selectExpr(
+    if isinstance(rules, DataFrame):
+        ruled = lookup(parsed, _longest_listed_rules(parsed.select("host", "path"), rules), ["host", "path"])
+    else:
+        ruled = parsed.selectExpr("*", f"{_longest_rule(rules)} AS fit")
+    evidence = ruled.selectExpr(
         "*",
-        f"{_longest_rule(rules)} AS fit",
         f"array_intersect(terms, {strict}) AS strict_terms",
         f"array_except(terms, {strict}) AS soft_terms",
     ).selectExpr("*", f"round(aggregate(soft_terms, 0D, (total, term) -> total + {weights}[term]), 6) AS soft_weight")
@@ -112,6 +120,29 @@ def _longest_rule(rules: Sequence[UrlRule]) -> str:
     return f"CASE {' '.join(branches)} END" if rules else "CAST(NULL AS STRUCT<rule: STRING, verdict: STRING>)"
 
 
+def _longest_listed_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The best ``fit`` of each distinct host and path that has one.
+
+    An address is cut at the path lengths that its domains have rules for, and the cuts are looked up. It never meets
+    the other rules of its host, however many pages and rules that host has.
+    """
+    given = rules.selectExpr("verdict", "lower(host) AS domain", "coalesce(path, '/') AS prefix")
+    rules = materialize(given.dropna().distinct())
+    depth, invalid = rules.selectExpr(
+        "coalesce(max(regexp_count(domain, '[.]')), 0) + 1", "count_if(verdict NOT IN ('allow', 'block'))"
+    ).first()
+    if invalid:
+        raise ValueError(f"{invalid} rule(s) have a verdict other than allow or block")
+    lengths = aggregate(rules, ["domain"], "collect_set(length(prefix)) AS lengths")
+    domains = f"array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels)))"
+    listed = lookup(addresses.selectExpr("*", f"explode({domains}) AS domain"), lengths, ["domain"], "inner")
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    cuts = listed.selectExpr("host", "path", "domain", f"explode({prefixes}) AS prefix")
+    precedence = "struct(-length(domain || prefix), verdict != 'block', domain)"
+    best = f"min_by(struct(domain || prefix AS rule, verdict), {precedence}) AS fit"
+    return aggregate(cuts.join(rules, ["domain", "prefix"]), ["host", "path"], best)
+
+
 def _spelled_plainly(text: str) -> str:
     return _BETWEEN_WORDS.sub(" ", text.casefold()).strip()
 
