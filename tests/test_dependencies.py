@@ -22,6 +22,9 @@ def links():
         for place, name in enumerate(names):
             choices = [*(names if number % 2 else names[:place]), None, "gone"]
             rows += [(f"db{number}", name, parent) for parent in rng.choices(choices, k=rng.randint(1, 3))]
+    wide = [f"t{number}" for number in rng.sample(range(40), 40)]
+    for place, name in enumerate(wide):
+        rows += [("wide", name, parent) for parent in [None, *wide[: place // 10 * 10]]]
     return rows
 
 
