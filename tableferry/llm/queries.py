@@ -1,10 +1,14 @@
-"""Ready-made corpus jobs over a folder with the tables documents, labels, benchmark and pages."""
+"""Ready-made corpus jobs over a folder with the tables documents, labels, benchmark and pages, or over given rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.llm import decontamination, mixing, quality_classifier, quality_rules, simhash
+from tableferry.frames import lookup
+from tableferry.llm import bpe, decontamination, mixing, quality_classifier, quality_rules, simhash
+from tableferry.llm.conversation_repair import FAULTS, repair_conversations
 from tableferry.llm.encoding import tokenizer_file
+from tableferry.llm.hard_negatives import mine_hard_negatives
 from tableferry.llm.substring_dedup import remove_repeated_passages
+from tableferry.llm.token_counts import apply_edits, count_tokens
 from tableferry.llm.token_output import read_tokens, write_tokens
 from tableferry.llm.url_filter import UrlRule, judge_urls
 from tableferry.llm.warc_reader import read_warc
@@ -15,6 +19,7 @@ from tableferry.sources.files import read_table
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEATED_PASSAGE_WORDS = 35
+ANCHOR_EVERY = 50
 
 # Sources in code point order take these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -113,3 +118,37 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     docs = read_table(spark, sf_dir, "documents")
     return simhash.near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
+
+
+def token_counts_after(docs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each document's token count, its count after the edits, and the characters that had to be encoded again."""
+    edited = apply_edits(count_tokens(docs, tokenizer_file()), edits, tokenizer_file())
+    return edited.selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_edited", "n_edits", "reencoded_chars"
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Five positives for every fiftieth id, and for each of them three negatives at 50% to 95% of its score."""
+    return mine_hard_negatives(embeddings, f"vec_id % {ANCHOR_EVERY} = 0")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document: its token count, the SHA-256 of its ids and that of the text they give."""
+    encoded = bpe.encode_texts(read_table(spark, sf_dir, "documents"), tokenizer_file())
+    digest = "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256"
+    measured = encoded.selectExpr("*", "bigint(size(token_ids)) AS n_tokens", digest)
+    return bpe.decode_tokens(measured, tokenizer_file()).selectExpr(
+        "doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256", "n_words", "n_merged_words"
+    )
+
+
+def conversation_repair_report(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, cost, audit and digest of the repair of every ``conv_id`` in ``known``, also of one without turns."""
+    reports = lookup(known.select("conv_id").distinct(), repair_conversations(turns).report(), ["conv_id"])
+    return reports.selectExpr(
+        "conv_id",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("gaps", *FAULTS, "illegal", "cost")),
+        "coalesce(audit, '') AS audit",
+        "coalesce(repaired_sha256, sha2('', 256)) AS repaired_sha256",
+    )

@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,19 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
     return map_columns(frame, lambda batches: work(row for columns in batches for row in zip(*columns)), schema)
 
 
+class PerWorker:
+    """Broadcasts a plain ``value``, from which each Python worker builds something once for all of its tasks."""
+
+    def __init__(self, spark: SparkSession, value: object, build: Callable):
+        self._broadcast, self._build = spark.sparkContext.broadcast({"value": value}), build
+
+    def local(self):
+        state = self._broadcast.value
+        if "built" not in state:
+            state["built"] = self._build(state["value"])
+        return state["built"]
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Paths are spelled as Spark spells them, without percent escapes."""
     plain = re.sub("^file:(//)?", "", path)

@@ -1,12 +1,16 @@
 """Made-up texts, and plain Python versions of what the operators compute."""
 
+import heapq
+import math
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import xxhash
 
+from tableferry.llm.repair_tables import Costs
 from tests.support import data_dir
 
 CLASHING_NAMES = (
@@ -78,3 +82,72 @@ def components(nodes, links) -> dict:
             merged = groups[left] | groups[right]
             groups.update(dict.fromkeys(merged, merged))
     return groups
+
+
+def training_triples(rows: list[tuple], every: int) -> list[tuple]:
+    """Hard negatives for ``(id, vector, label)`` rows, by scoring every pair."""
+    usable = [
+        (row_id, [math.floor(256 * x) for x in vector], label)
+        for row_id, vector, label in rows
+        if None not in (vector, label) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    triples = []
+    for anchor, own, own_label in (row for row in usable if row[0] % every == 0):
+        ranked = sorted((-sum(map(int.__mul__, own, vector)), row_id, label) for row_id, vector, label in usable)
+        positives = [(row_id, -score) for score, row_id, label in ranked if label == own_label and row_id != anchor]
+        others = [(row_id, -score) for score, row_id, label in ranked if label != own_label]
+        for positive, high in positives[:5]:
+            band = [other for other in others if 50 * high <= 100 * other[1] <= 95 * high][:3]
+            triples += [(anchor, positive, rank, row_id, high, low) for rank, (row_id, low) in enumerate(band, 1)]
+    return triples
+
+
+def cheapest_repair(rows: list[tuple], costs: Costs = Costs()) -> tuple[int, str, str]:
+    """Cost, audit and role initials for ``(initial, fault)`` rows, by a search that tries the cheapest edits first."""
+    queue, seen = [(0, "", "", 0)], set()
+    while True:
+        cost, audit, roles, at = heapq.heappop(queue)
+        if not re.fullmatch("s?(ua)*u?", roles) or (at, roles[-1:]) in seen:
+            continue
+        if at == len(rows) and roles[-1:] in ("", "a"):
+            return cost, audit, roles
+        seen.add((at, roles[-1:]))
+        edits = [(costs.insert, "I", role) for role in "ua"]
+        for initial, fault in rows[at : at + 1]:
+            edits.append((costs.delete, "D", ""))
+            if fault in (None, "truncated"):
+                extra = costs.truncated if fault else 0
+                edits += [(extra, "K", initial or "?"), *((extra + costs.rerole, "R", role) for role in "ua")]
+        for paid, edit, role in edits:
+            heapq.heappush(queue, (cost + paid, audit + edit, roles + role, at + (edit != "I")))
+
+
+def repair_report(rows: list[tuple], conv_ids=None) -> list[tuple]:
+    """The report on ``(conv_id, turn, role, text)`` rows."""
+    report = []
+    for conv_id in conv_ids or {row[0] for row in rows}:
+        own = (row[1:] for row in rows if row[0] == conv_id)
+        own = sorted((-math.inf if turn is None else turn, role or "", text or "") for turn, role, text in own)
+        said, turns = [row[1:] for row in own], {row[0] for row in own} - {-math.inf}
+        faults = [_fault(said, place) for place in range(len(said))]
+        initials = [role[:1] for role, _ in said]
+        cost, audit, roles = cheapest_repair(list(zip(initials, faults)))
+        waiting, new_roles, lines = iter(said), map({"u": "user", "a": "assistant"}.get, roles), []
+        for edit in audit:
+            role, text = ("", "") if edit == "I" else next(waiting)
+            if edit != "D":
+                new_role = next(new_roles)
+                lines.append(f"{role if edit == 'K' else new_role}:{text}")
+        gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+        illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+        counts = map(faults.count, ("blank", "duplicate", "truncated"))
+        report.append((conv_id, gaps, *counts, illegal, cost, audit, sha256("\n".join(lines).encode()).hexdigest()))
+    return report
+
+
+def _fault(said: list[tuple[str, str]], place: int) -> str | None:
+    if not (spoken := words(said[place][1])):
+        return "blank"
+    if said[place] in said[:place]:
+        return "duplicate"
+    return None if spoken[-1][-1] in ".!?" else "truncated"
