@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tableferry.frames import aggregate, lookup, union_all
+from tableferry.operators.forests import NODE, PARENT, forest_ranks
 from tableferry.operators.ordering import number_rows
 from tableferry.session import materialize, materialize_counting
 
-NODE = ["db_name", "table_name"]
-PARENT = ["db_name", "parent_table"]
+KEY_NAMES = 24
 
 _LONGEST_PATH = 2**30 - 1
 _WIDEST_FORK = 8
@@ -30,12 +30,16 @@ class _PathMeasure(NamedTuple):
 
 
 _LOAD_LEVEL = _PathMeasure("load_level", "0", "1", f"least({{upper}} + {{lower}}, {_LONGEST_PATH})")
-# A table's sort key is the greatest key among its parents, without the names below its own, followed by its own name.
-# It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which "always the
-# smallest free name" would place the tables.
-_SORT_KEY = _PathMeasure(
-    "sort_key", "array(table_name)", "array(table_name)", "concat(filter({upper}, name -> name > {lower}[0]), {lower})"
-)
+
+
+def _sort_key(names: int) -> _PathMeasure:
+    """A table's key is the greatest key among its parents, without the names below its own, and then its own name.
+
+    It lists the ancestors that the table has to wait for longest, so sorting by it gives the order in which "always the
+    smallest free name" would place the tables. Only its first ``names`` are kept, which do not depend on the others.
+    """
+    joined = f"slice(concat(filter({{upper}}, name -> name > {{lower}}[0]), {{lower}}), 1, {names})"
+    return _PathMeasure("sort_key", "array(table_name)", "array(table_name)", joined)
 
 
 def parent_links(catalog: DataFrame) -> DataFrame:
@@ -44,10 +48,16 @@ def parent_links(catalog: DataFrame) -> DataFrame:
     return lookup(links.distinct(), _as_parent(catalog).distinct(), PARENT, "left_semi")
 
 
-def load_order(catalog: DataFrame) -> DataFrame:
-    """Number each database's tables, parents first and otherwise by name. Null on and below a cycle."""
-    levels = _greatest_paths(catalog, _SORT_KEY).selectExpr("*", "sort_key IS NULL AS is_unplaced")
-    numbered = number_rows(levels, ["db_name"], ["is_unplaced", "sort_key", "table_name"], "position")
+def load_order(catalog: DataFrame, key_names: int = KEY_NAMES) -> DataFrame:
+    """Number each database's tables, parents first and otherwise by name. Null on and below a cycle.
+
+    Tables are sorted by a key of at most ``key_names`` names. Those far down a chain of falling names share their
+    key, and are told apart by a rank. The order is the same for any length of key.
+    """
+    levels = _greatest_paths(catalog, _sort_key(key_names)).selectExpr("*", "sort_key IS NULL AS is_unplaced")
+    tied = levels.where(f"size(sort_key) = {key_names}").selectExpr(*NODE, "element_at(sort_key, -1) AS head")
+    ranked = levels.selectExpr("*", "0L AS rank") if tied.isEmpty() else lookup(levels, _ranks(tied, catalog), NODE)
+    numbered = number_rows(ranked, ["db_name"], ["is_unplaced", "sort_key", "rank", "table_name"], "position")
     databases = aggregate(levels, ["db_name"], "NOT bool_or(is_unplaced) AS order_complete")
     position = "IF(is_unplaced, NULL, CAST(position AS INT)) AS load_position"
     return lookup(numbered.selectExpr(*NODE, "parent_count", position), databases, ["db_name"])
@@ -108,6 +118,30 @@ def _as_parent(nodes: DataFrame, *values: str) -> DataFrame:
     return nodes.selectExpr("db_name", "table_name AS parent_table", *values)
 
 
+def _ranks(tied: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A ``rank`` that orders the tables with the same ``head``. These are placed in a row, so only their links count.
+
+    Each table keeps a single parent, and that forest is ranked. If no table then precedes one of its other parents, the
+    order is the smallest under all links, as it was under fewer. Otherwise each table takes the parent that came last,
+    which only ever makes keys greater. The first choice is the deepest parent, which mostly proves right.
+    """
+    outgoing = lookup(parent_links(catalog), tied, NODE, "inner")
+    within = lookup(outgoing, _as_parent(tied, "head"), [*PARENT, "head"], "left_semi")
+    links = materialize(within.select(*NODE, "parent_table"))
+    graph = tied.select(*NODE).unionByName(links.toDF(*NODE, "ref_table"), allowMissingColumns=True)
+
+    def last_parents(ranks: DataFrame) -> tuple[DataFrame, list[int]]:
+        parents = lookup(links, _as_parent(ranks, "rank AS parent_rank"), PARENT)
+        last = aggregate(parents, NODE, "max(struct(parent_rank, parent_table)) AS last")
+        return materialize_counting(lookup(ranks, last, NODE).select(*NODE, "rank", "last.*"), "parent_rank > rank")
+
+    forest, _ = last_parents(_greatest_paths(graph, _LOAD_LEVEL).selectExpr(*NODE, "load_level AS rank"))
+    too_early = True
+    while too_early:
+        forest, (too_early,) = last_parents(forest_ranks(forest))
+    return forest.select(*NODE, "rank")
+
+
 def _greatest_paths(catalog: DataFrame, measure: _PathMeasure) -> DataFrame:
     """Each table's ``parent_count`` and the greatest ``measure`` of a path down to it, null on and below a cycle.
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from tableferry.operators import dependencies
+from tableferry.operators.forests import forest_ranks
 from tableferry.plans import mapping
 from tableferry.queries import hospital
 from tests.support import assert_same_rows
@@ -53,13 +54,38 @@ def naive_distances(parents, name):
     return distances
 
 
-def test_load_order(table, links, graphs):
+@pytest.mark.parametrize("key_names", [dependencies.KEY_NAMES, 1])
+def test_load_order(table, links, graphs, key_names):
     expected = []
     for db_name, parents in graphs.items():
         positions = {name: position for position, name in enumerate(naive_order(parents), 1)}
         is_complete = len(positions) == len(parents)
         expected += [(db_name, name, len(parents[name]), positions.get(name), is_complete) for name in parents]
-    assert_same_rows(dependencies.load_order(table(links, LAYOUT)), expected)
+    assert_same_rows(dependencies.load_order(table(links, LAYOUT), key_names), expected)
+
+
+def test_deep_forests_are_ranked_as_placing_one_by_one_does(table):
+    rng, rows, expected = random.Random(3), [], []
+    for db_name, reach in (("chain", 1), ("deep", 3), ("bushy", 60)):
+        names = rng.sample([f"t{number}" for number in range(60)], 60)
+        parents = {name: rng.choice([None, *names[:place]][-reach:]) for place, name in enumerate(names)}
+        rows += [(db_name, *link) for link in parents.items()]
+        placed = naive_order({name: {parent} - {None} for name, parent in parents.items()})
+        expected += [(db_name, name, rank) for rank, name in enumerate(placed, 1)]
+    assert_same_rows(forest_ranks(table(rows, LAYOUT).toDF("db_name", "table_name", "parent_table")), expected)
+
+
+def test_a_very_long_chain_of_falling_names_keeps_its_rows_narrow(spark, monkeypatch):
+    size, widths, number_rows = 100_000, [], dependencies.number_rows
+
+    def measuring(rows, *how):
+        widths.append(rows.selectExpr("max(length(to_json(struct(*))))").first()[0])
+        return number_rows(rows, *how)
+
+    monkeypatch.setattr(dependencies, "number_rows", measuring)
+    names = "lpad(id, 6, '0') AS table_name", "lpad(id + 1, 6, '0') AS ref_table"
+    order = dependencies.load_order(spark.range(size).selectExpr("'db' AS db_name", *names))
+    assert order.where(f"load_position = {size} - int(table_name)").count() == size and max(widths) < 400
 
 
 def test_load_waves(table, links, graphs):
