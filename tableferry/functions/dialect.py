@@ -5,7 +5,7 @@ and casts such as ``AS DATETIME`` or ``AS VARCHAR(10)``. Only that spelling chan
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql.types import DataType
 
@@ -15,12 +15,16 @@ from tableferry.functions.casts import convert, to_integer
 _QUOTED = r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _PIECES = re.compile(rf"{_QUOTED}|--[^\r\n]*|/\*.*?\*/|\w+|.", re.DOTALL)
 _WHOLE_SELECT = re.compile(r"SELECT\b(.*?)(?:\bFROM\s+[\w.`]+)?\s*;?", re.DOTALL | re.IGNORECASE)
+_TYPE_NAME = r"`?\w+`?(?:\s+(?:PRECISION|VARYING|INTEGER)\b)?(?:\s*\([\d\s,]*\))?"
+_CAST_TYPE = re.compile(rf"{_QUOTED}|::\s*({_TYPE_NAME})|\bAS\s+({_TYPE_NAME})\s*\)", re.DOTALL | re.IGNORECASE)
 
 # Ways to call into the JVM. Inside a string literal they are only text.
 _ESCAPES = re.compile(r"(?:reflect|java_method|\bidentifier)[`\s]*(?:\(|/\*|--)", re.IGNORECASE)
 
 # Integer types that keep the range they have in Spark. Every other integer name means 64 bits.
 _SPARK_INTEGERS = {"TINYINT", "BYTE", "SMALLINT", "SHORT", "LONG"}
+# Functions that are casts to integers, and would wrap around like them.
+_CAST_FUNCTIONS = {"TINYINT", "SMALLINT", "INT", "BIGINT"}
 
 
 def without_comments(logic: str | None) -> str:
@@ -29,13 +33,15 @@ def without_comments(logic: str | None) -> str:
     return "".join(" " if piece.startswith(("--", "/*")) else piece for piece in pieces).strip()
 
 
-def to_spark_sql(logic: str, column_types: Mapping[str, DataType]) -> str:
-    """The rule as one Spark expression whose casts give null for values that do not convert."""
+def to_spark_sql(logic: str, column_types: Mapping[str, DataType], respell: Callable[[str], str]) -> str:
+    """The rule as one Spark expression whose casts, however spelled, give null for values that do not convert.
+
+    ``respell`` has Spark parse an expression and write it out again.
+    """
     text = without_comments(logic)
     if statement := _WHOLE_SELECT.fullmatch(text):
         text = statement[1]
-    if "${" in text or _ESCAPES.search("".join(piece for piece in _PIECES.findall(text) if piece[-1] not in "'\"")):
-        raise UnsupportedSql("a rule may not call into the JVM or read settings")
+    text = _harmless(_with_plain_casts(_without_alias(_harmless(text)), respell))
 
     levels: list[list[str]] = [[]]
     for piece in _PIECES.findall(text):
@@ -48,16 +54,51 @@ def to_spark_sql(logic: str, column_types: Mapping[str, DataType]) -> str:
             levels[-1].append(piece)
     if len(levels) > 1:
         raise UnsupportedSql("a parenthesis is never closed")
-    expression, alias = _split_at_as(levels[0])
-    return expression if len(_PIECES.findall(alias)) == 1 else "".join(levels[0]).strip()
+    return "".join(levels[0]).strip()
+
+
+def _outside_quotes(text: str) -> str:
+    return "".join(piece for piece in _PIECES.findall(text) if piece[-1] not in "'\"")
+
+
+def _harmless(text: str) -> str:
+    if "${" in text or _ESCAPES.search(_outside_quotes(text)):
+        raise UnsupportedSql("a rule may not call into the JVM or read settings")
+    return text
+
+
+def _without_alias(text: str) -> str:
+    pieces = [found for found in _PIECES.finditer(text) if not found[0].isspace()]
+    return text[: pieces[-2].start()] if len(pieces) > 2 and pieces[-2][0].upper() == "AS" else text
+
+
+def _with_plain_casts(text: str, respell: Callable[[str], str]) -> str:
+    """Have Spark spell ``x::T`` as ``CAST(x AS T)``. It might not know the types, so they pass as stand-ins."""
+    if "::" not in _outside_quotes(text):
+        return text
+    if "->" in _outside_quotes(text):
+        raise UnsupportedSql("beside a lambda, a cast with :: cannot be made safe; write CAST(... AS ...)")
+    declared = []
+
+    def stand_in(found: re.Match) -> str:
+        if not found.lastindex:
+            return found[0]
+        declared.append(found[found.lastindex])
+        return f"{'::VOID' if found[1] else 'AS VOID)'}[{len(declared) - 1}]"
+
+    spelled = respell(_CAST_TYPE.sub(stand_in, text))
+    return re.sub(r"AS VOID\)\[(\d+)\]", lambda found: f"AS {declared[int(found[1])]})", spelled)
 
 
 def _close(outer: list[str], inner: list[str], column_types: Mapping[str, DataType]) -> None:
     """Add a finished parenthesis to the pieces before it, respelled if it belongs to a cast."""
     while outer and outer[-1].isspace():
         outer.pop()
-    value, declared = _split_at_as(inner)
-    if not (declared and outer and outer[-1].upper() in ("CAST", "TRY_CAST")):
+    (value, declared), called = _split_at_as(inner), outer[-1].strip("`").upper() if outer else None
+    # After AS, the parenthesis holds a display width, as in INT(11).
+    if called in _CAST_FUNCTIONS and not declared and not _split_at_as(outer)[1]:
+        declared = called
+    elif not (declared and called in ("CAST", "TRY_CAST")):
         outer.append(f"({''.join(inner)})")
         return
     source_type = column_types.get(value.strip("`"))

@@ -1,9 +1,8 @@
 """The settings under which rules get their meaning, whatever the caller's session says."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
-from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 # Conversions give null instead of failing, and times have no zone, so no daylight-saving gap can move them.
@@ -31,12 +30,10 @@ class RuleSession:
             result = step(_moved(source, self._session))
         return _moved(result, source.sparkSession)
 
-    def with_plain_casts(self, logic: str) -> str:
-        """Have Spark spell ``x::INT`` as ``CAST(x AS INT)``, which is then made to give null on overflow too."""
-        if "::" in logic and "->" not in logic and "${" not in logic:
-            with self._active(), suppress(ParseException):
-                return self._session._jsparkSession.sessionState().sqlParser().parseExpression(logic).sql()
-        return logic
+    def respell(self, expression: str) -> str:
+        """An expression as Spark writes it after parsing it."""
+        with self._active():
+            return self._session._jsparkSession.sessionState().sqlParser().parseExpression(expression).sql()
 
     @contextmanager
     def _active(self) -> Iterator[None]:

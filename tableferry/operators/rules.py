@@ -161,7 +161,7 @@ def check_rules(table: str, source: DataFrame, rules: Iterable[Rule]) -> Project
 
 def _resolve(source: DataFrame, rules: Sequence[Rule], session: RuleSession) -> list[Column]:
     types = {field.name: field.dataType for field in source.schema}
-    values = [F.expr(to_spark_sql(session.with_plain_casts(rule.logic), types)) for rule in rules]
+    values = [F.expr(to_spark_sql(rule.logic, types, session.respell)) for rule in rules]
 
     def select(rows: DataFrame) -> DataFrame:
         # Inside a filter's lambda, Spark admits no aggregates, windows, generators, subqueries or sibling results.

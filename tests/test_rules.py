@@ -46,6 +46,13 @@ def visits(table):
         ("id::SMALLINT AS narrow", None),
         ("(amount + 1)::INT -- rounded like any cast", 4),
         ("'a::b' || id::STRING", f"a::b{2**40}"),
+        ("TRIM(`the code`)::VARCHAR(2) AS 'short code'", "ab"),
+        ("seen::TEXT::DATETIME", SKIPPED_HOUR),
+        ("amount::double precision * 2", 5.0),
+        ("CASE WHEN id > 0 THEN id END::TINYINT", None),
+        ("CAST(id::CHAR AS VARCHAR(3)) || CAST(seen AS DATETIME)::YEAR", "1092024"),
+        ("CAST(id AS INT(11))", 2**40),
+        ("transform(array(id), n -> SMALLINT(n))[0]", None),
         ("DATE(`the code`)", None),
         ("TO_DATE(`the code`)", None),
         ("TO_TIMESTAMP(`the code`, 'dd/MM/yyyy')", None),
@@ -82,6 +89,9 @@ def test_rules_from_other_dialects(visits, logic, expected):
         "id IN (VALUES (1))",
         "'${env:HOME}'",
         "CAST(id AS POINT)",
+        "id::POINT",
+        "array(id)::ARRAY<INT>",
+        "transform(array(id), n -> n::INT)",
         "TRIM(id",
         "id) + (1",
         "no_such_function(id)",
@@ -103,6 +113,20 @@ def test_rules_see_the_sessions_functions_but_leave_its_settings_alone(spark, vi
         result.selectExpr("code::INT").collect()
 
 
+def test_no_spelling_of_a_cast_wraps_around_and_no_comment_matters(spark, table, tmp_path):
+    wide = ["CAST(i AS INT)", "i::INT", "i :: integer", "i::SIGNED", "INT(i)", "`int` (i)", "BIGINT(string(i))"]
+    narrow = ["CAST(i AS SMALLINT)", "i::SMALLINT", "SMALLINT(i)", "TINYINT(i)", "i::BYTE", "BIGINT(i * 1E30)"]
+    forms = ["{}", "{} -- id -> number", "/* a -> ${{b}} */ {} AS n", "SELECT {} AS 'n' FROM patient_records"]
+    values = dict.fromkeys(wide, "5000000000") | dict.fromkeys(narrow) | {"IF('->' = '', 0, i::INT)": "5000000000"}
+    outcomes = {form.format(cast): value for cast, value in values.items() for form in forms}
+    table([(1, 5_000_000_000)], "pat_id BIGINT, i BIGINT").write.parquet(f"{tmp_path}/patient_records.parquet")
+    proposals = proposals_of(spark, dict.fromkeys(outcomes, 0.9), "core", "patient_records")
+    proposals.write.parquet(f"{tmp_path}/mapping_proposals.parquet")
+    decisions_of(spark).write.parquet(f"{tmp_path}/review_decisions.parquet")
+    applied = transforms.apply_stored_rules(spark, str(tmp_path))
+    assert_same_rows(applied.select("prompt_id", "value_text"), outcomes.items())
+
+
 def test_stored_rules_null_what_cannot_be_cast_and_keep_times(spark, table, tmp_path):
     outcomes = {
         "code::INT": None,
