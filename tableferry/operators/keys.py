@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField
 from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
 from tableferry.functions.sql import ident
 from tableferry.functions.text import as_text, is_present
+from tableferry.operators.constraints import column_pairs
 from tableferry.operators.profile import COLUMN, column_statistics, null_profile
 from tableferry.operators.sketches import estimate_cardinality
 from tableferry.session import materialize
@@ -228,15 +229,11 @@ def discover_foreign_keys(tables: Tables, keys: Mapping[str, Key | None]) -> Dat
     )
 
 
-def declared_foreign_keys(catalog: DataFrame) -> DataFrame:
-    """The catalog's foreign keys as edges, with flags for those that point nowhere or not to a key."""
-    edges = catalog.where("ref_table IS NOT NULL").selectExpr(
-        "db_name",
-        "table_name AS from_table",
-        "column_name AS from_column",
-        "ref_table AS to_table",
-        "ref_column AS to_column",
-    )
+def declared_foreign_keys(catalog: DataFrame, constraints: DataFrame | None = None) -> DataFrame:
+    """The ``constraints``, or else the catalog's foreign keys, as edges; flagged if they point nowhere or to no key."""
+    ends = "table_name AS from_table", "column_name AS from_column", "ref_table AS to_table", "ref_column AS to_column"
+    own = catalog.where("ref_table IS NOT NULL").selectExpr("db_name", *ends)
+    edges = own if constraints is None else column_pairs(constraints)
     known_tables = catalog.selectExpr("db_name", "table_name AS to_table", "true AS has_table").distinct()
     known_columns = catalog.selectExpr(
         "db_name", "table_name AS to_table", "column_name AS to_column", "is_primary_key"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import text_array
 from tableferry.operators import dependencies, review
+from tableferry.operators.constraints import table_links
 from tableferry.operators.dependencies import NODE
 from tableferry.plans import mapping
 from tableferry.plans.loading import CURSOR_CANDIDATES
@@ -19,14 +20,19 @@ HELD = "held_databases"
 
 
 def plan_migrations(
-    catalog: DataFrame, mappings: DataFrame, workspace: Workspace, threshold: float = review.CONFIDENCE_THRESHOLD
+    catalog: DataFrame,
+    mappings: DataFrame,
+    workspace: Workspace,
+    threshold: float = review.CONFIDENCE_THRESHOLD,
+    constraints: DataFrame | None = None,
 ) -> DataFrame:
     """Store and return how each table of the catalog would load, or that its database is held.
 
     A database is ``unmapped``, ``paused`` for review, ``cyclic``, ``defective`` or ``ready``, whichever applies first.
     Ready ones get their load order and rules stored. For the others, the workspace lists what holds them.
     """
-    jobs = partial(materialize, mappings), partial(dependencies.load_order, catalog)
+    links = catalog if constraints is None else table_links(catalog, constraints)
+    jobs = partial(materialize, mappings), partial(dependencies.load_order, links)
     mappings, order = side_by_side(workspace.spark, jobs)
     problems = workspace.tables.replace(RULE_PROBLEMS, review.rule_problems(mappings, catalog))
     tables = materialize(order.join(_rule_counts(mappings, problems), NODE, "left"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import local_frame
-from tableferry.operators import dependencies, keys
+from tableferry.operators import constraints, dependencies, keys
 from tableferry.operators.keys import Link
-from tableferry.plans.mapping import store_load_order
+from tableferry.plans.mapping import order_by_constraints, store_load_order
 from tableferry.queries.hospital import CORE_TABLES, KEYS, RELATIONSHIPS
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.workspace import Workspace
@@ -73,6 +73,12 @@ def resolve_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_load_order(read_table(spark, data_dir, "source_catalog"), Workspace.scratch(spark, "load-order"))
 
 
+def constraints_in_load_order(references: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Store one constraint per reference, and show each with the load positions that they give its two tables."""
+    workspace = Workspace.scratch(catalog.sparkSession, "constraints")
+    return order_by_constraints(catalog, constraints.from_references(references, catalog), workspace)
+
+
 def dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every database's tables in waves that can load side by side."""
     return dependencies.load_waves(read_table(spark, data_dir, "source_catalog"))
