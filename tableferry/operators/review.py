@@ -28,6 +28,9 @@ DECISION_SCHEMA = (
 )
 
 _DECISIONS_PER_BLOCK = 1 << 16
+_BLOCK_COMMENT = literal(r"(?s)/\*.*?\*/")
+_LOGIC = f"substring_index(regexp_replace(transformation_rule, {_BLOCK_COMMENT}, ' '), '--', 1)"
+_TRAILING_ALIAS = literal(r"(?iU)(?<!\s)\s+AS\s+\w+\z")
 
 
 def _is_pending(threshold: float) -> str:
@@ -246,6 +249,31 @@ def stale_targets(proposals: DataFrame, decisions: DataFrame, threshold: float =
     )
 
 
+def compare_rounds(mappings: DataFrame, answers: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """What each source column's latest typed answer would change against its latest reviewed mapping.
+
+    The ``outcome`` is error, new, rewritten, renamed or same; comments and aliases make no rewrite. A review does not
+    carry over to a new answer, so a change that is confident enough to pass the gate ``undoes_review`` unseen.
+    """
+    logic = f"regexp_replace({stripped(_LOGIC)}, {_TRAILING_ALIAS}, '')"
+
+    def latest(rows: DataFrame, age: str, *facts: str) -> DataFrame:
+        compared = f"prompt_id AS {age}_prompt_id", f"target_column AS {age}_target", f"{logic} AS {age}_logic"
+        newest = latest_mappings(rows, "prompt_id", "target_column", "transformation_rule", *facts)
+        return newest.selectExpr(*SOURCE_COLUMN, *compared, *facts)
+
+    new, old = latest(answers, "new", "confidence", "is_error"), latest(mappings, "old", "human_reviewed")
+    outcome = """CASE WHEN is_error THEN 'error' WHEN old_prompt_id IS NULL THEN 'new'
+        WHEN NOT old_logic <=> new_logic THEN 'rewritten' WHEN NOT old_target <=> new_target THEN 'renamed'
+        ELSE 'same' END AS outcome"""
+    needs_review = f"confidence < {literal(threshold)} AS needs_review"
+    judged = new.join(old, SOURCE_COLUMN, "left").selectExpr("*", outcome, needs_review)
+    return judged.selectExpr(
+        *(*SOURCE_COLUMN, "old_prompt_id", "new_prompt_id", "old_target", "new_target", "outcome", "needs_review"),
+        "outcome IN ('rewritten', 'renamed') AND human_reviewed AND NOT needs_review AS undoes_review",
+    )
+
+
 def threshold_sweep(mappings: DataFrame, percentages: Iterable[int] = range(50, 101, 5)) -> DataFrame:
     """What each threshold would cost in reviews, and how many corrected mappings it would let through."""
     outcomes = []
@@ -276,12 +304,11 @@ def as_source_columns(catalog: DataFrame, *values: str) -> DataFrame:
 def rule_problems(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per rule and defect that shows without connecting to its source."""
     target = ["db_name", "source_table", "target"]
-    without_blocks = "regexp_replace(transformation_rule, " + literal(r"(?s)/\*.*?\*/") + ", ' ')"
     rules = mappings.selectExpr(
         "prompt_id",
         *SOURCE_COLUMN,
         "lower(coalesce(target_column, '')) AS target",
-        f"substring_index({without_blocks}, '--', 1) AS logic",
+        f"{_LOGIC} AS logic",
     )
     repeated = aggregate(rules, target, "count(*) AS uses").where("uses > 1")
     problems = {

@@ -47,6 +47,12 @@ def apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_mapping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which names and rules the newer model answers would change, and where that would undo a decision unseen."""
+    mappings, responses = read_mappings(spark, data_dir, "mapper_responses")
+    return review.compare_rounds(mappings, proposals.normalize_responses(responses))
+
+
 def review_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which databases may proceed. The mappings that hold up the others are stored as a work list."""
     (mappings,) = read_mappings(spark, data_dir)

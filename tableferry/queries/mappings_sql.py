@@ -2,7 +2,7 @@
 
 from tableferry.functions.casts import REFUSED_TYPES
 from tableferry.queries.keys_sql import LOAD_ORDER
-from tableferry.queries.shared_sql import MAPPINGS, STEPS, present, rate
+from tableferry.queries.shared_sql import MAPPINGS, STEPS, present, rate, strip
 
 MAPPING_CONTEXT = """
 SELECT column_id, db_name, table_name, column_name, data_type, is_primary_key,
@@ -142,3 +142,23 @@ SELECT db_name, source_table, export_decision_id,
        list(DISTINCT source_column ORDER BY source_column) AS source_columns
 FROM mappings JOIN exported USING (prompt_id)
 WHERE target_column IS DISTINCT FROM old_target OR transformation_rule IS DISTINCT FROM old_rule GROUP BY 1, 2, 3"""
+
+_LOGIC = strip(r"split_part(regexp_replace(transformation_rule, '(?s)/\*.*?\*/', ' ', 'g'), '--', 1)")
+_COMPARED = rf"""db_name, source_table, source_column, prompt_id, target_column, if(transformation_rule IS NULL, NULL,
+    regexp_replace({_LOGIC}, '[\s\pZ]+AS[\s\pZ]+[\pL\pM\pN_]+$', '', 'i')) AS logic"""
+
+MAPPING_CHANGES = f"""
+WITH {MAPPINGS},
+answers AS (
+    SELECT {_COMPARED}, confidence, is_error FROM mapper_responses JOIN ({TYPED_RESPONSES}) USING (prompt_id)
+    QUALIFY row_number()
+        OVER (PARTITION BY db_name, source_table, source_column ORDER BY received_at DESC, prompt_id DESC) = 1)
+SELECT db_name, source_table, source_column, o.prompt_id AS old_prompt_id, n.prompt_id AS new_prompt_id,
+       o.target_column AS old_target, n.target_column AS new_target,
+       CASE WHEN is_error THEN 'error' WHEN o.prompt_id IS NULL THEN 'new'
+            WHEN o.logic IS DISTINCT FROM n.logic THEN 'rewritten'
+            WHEN old_target IS DISTINCT FROM new_target THEN 'renamed' ELSE 'same' END AS outcome,
+       confidence < 0.8::DOUBLE AS needs_review,
+       coalesce(human_reviewed AND outcome LIKE 're%' AND NOT needs_review, false) AS undoes_review
+FROM answers n
+LEFT JOIN (SELECT {_COMPARED}, human_reviewed FROM newest) o USING (db_name, source_table, source_column)"""

@@ -96,3 +96,37 @@ def test_recorded_decisions_are_checked_and_numbered(spark, workspace):
         [(1, "a", "approve"), (2, "b", "approve"), (3, "a", "override")],
     )
     assert log.first().reviewed_at > datetime(2025, 1, 1)
+
+
+def test_new_answers_are_compared_with_the_reviewed_mappings(spark, table):
+    reviewed = ["same", "aliased", "renamed", "rewritten", "doubtful", "broken"]
+    old = proposals_of(spark, dict.fromkeys([*reviewed, "unreviewed"], 0.5))
+    mappings = review.apply_reviews(old, decisions_of(spark, *((name, "approve", "fine") for name in reviewed)))
+    answers = [
+        ("same", "older", "superseded", 0.9),
+        ("same", "same", "same", 0.9),
+        ("aliased", "aliased", "/* as is */ aliased\u00a0as\tnéw -- kept", 0.9),
+        ("renamed", "other", "renamed", 0.8),
+        ("rewritten", "other", "TRIM(rewritten)", 0.9),
+        ("doubtful", "other", "doubtful", 0.79),
+        ("broken", None, None, 0.0),
+        ("unreviewed", "other", "unreviewed", 0.9),
+        ("unknown", "unknown", "unknown", 0.9),
+    ]
+    rows = [(f"n{number}", *answer) for number, answer in enumerate(answers)]
+    texts = "prompt_id STRING, source_column STRING, target_column STRING, transformation_rule STRING"
+    fixed = "'db' AS db_name", "'t' AS source_table", "0 AS generated_at", "confidence = 0 AS is_error"
+    compared = review.compare_rounds(mappings, table(rows, f"{texts}, confidence DOUBLE").selectExpr("*", *fixed))
+    assert_same_rows(
+        compared.select("source_column", "outcome", "needs_review", "undoes_review"),
+        [
+            ("same", "same", False, False),
+            ("aliased", "same", False, False),
+            ("renamed", "renamed", False, True),
+            ("rewritten", "rewritten", False, True),
+            ("doubtful", "renamed", True, False),
+            ("broken", "error", True, False),
+            ("unreviewed", "renamed", False, False),
+            ("unknown", "new", False, False),
+        ],
+    )
