@@ -1,11 +1,21 @@
-"""A schema of a Spark catalog as source or target, whatever table format stands behind it."""
+"""A schema of a Spark catalog as source or target, whatever table format stands behind it.
 
-from collections.abc import Callable
+A replacement is written as an external table in a new folder of the schema, and then takes the old table's name.
+No file is deleted: the old table's folder stays, for a retention job.
+"""
+
+import logging
+import re
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.sql import ident
+from tableferry.session import materialize
+from tableferry.sources.target import Staged
+
+logger = logging.getLogger(__name__)
 
 
 class CatalogSchema:
@@ -15,20 +25,74 @@ class CatalogSchema:
         self._format = table_format
 
     def table_names(self) -> list[str]:
-        return sorted(table.name for table in self._spark.catalog.listTables(self._schema) if not table.isTemporary)
+        names = (table.name for table in self._spark.catalog.listTables(self._schema) if not table.isTemporary)
+        return sorted({name.removesuffix("__retired") for name in names if not _is_staged(name)})
 
     def exists(self, table: str) -> bool:
-        return self._spark.catalog.tableExists(self._name(table))
+        return self._has(table) or self._has(_retired(table))
 
     def read(self, table: str) -> DataFrame:
-        return self._spark.table(self._name(table))
+        """The table or, if a swap stopped between its two renames, its retired predecessor."""
+        is_retired = not self._has(table) and self._has(_retired(table))
+        return self._spark.table(self._name(_retired(table) if is_retired else table))
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Callable[[], None]:
-        mode = "overwrite" if increment is None else "append"
-        return partial(rows.write.saveAsTable, self._name(table), self._format, mode)
+    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Staged:
+        if increment is not None:
+            return Staged(partial(self._append, table, materialize(rows)))
+        staged = _unused_name(table)
+        folder = f"{self._spark.catalog.getDatabase(self._schema).locationUri}/{staged}"
+        rows.write.saveAsTable(self._name(staged), self._format, path=folder)
+        return Staged(partial(self._swap, table, staged), partial(self._forget, staged))
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        self._settle(table)
+        rows.write.saveAsTable(self._name(table), self._format, "append")
+
+    def _swap(self, table: str, staged: str) -> None:
+        self._settle(table)
+        try:
+            if self._has(table):
+                self._rename(table, _retired(table))
+            self._rename(staged, table)
+        finally:
+            self._settle(table)
+
+    def _settle(self, table: str) -> None:
+        """End a swap: the retired table goes if its successor is in place, and comes back otherwise."""
+        if not self._has(table) and self._has(_retired(table)):
+            self._rename(_retired(table), table)
+        self._forget(_retired(table))
+
+    def _forget(self, table: str) -> None:
+        """Take a table out of the catalog, unless that would delete its files."""
+        if not self._has(table):
+            return
+        if self._spark.catalog.getTable(self._name(table)).tableType == "EXTERNAL":
+            self._spark.sql(f"DROP TABLE {self._name(table)}")
+        else:
+            self._rename(table, kept := _unused_name(table))
+            logger.warning("%s holds replaced rows; drop it once nobody needs them", self._name(kept))
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self._name(table)} RENAME TO {self._name(new_name)}")
+
+    def _has(self, table: str) -> bool:
+        return self._spark.catalog.tableExists(self._name(table))
 
     def _name(self, table: str) -> str:
         return f"{self._schema}.{ident(table)}"
+
+
+def _retired(table: str) -> str:
+    return f"{table}__retired"
+
+
+def _unused_name(table: str) -> str:
+    return f"{table}__{uuid.uuid4().hex[:16]}"
+
+
+def _is_staged(name: str) -> bool:
+    return bool(re.fullmatch(".*__[0-9a-f]{16}", name))

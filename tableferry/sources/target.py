@@ -1,11 +1,18 @@
 """What a load needs from the place that it writes to."""
 
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 
+class Staged(NamedTuple):
+    """Rows that are written, but not yet part of their table. Either ``publish`` them or ``discard`` them."""
+
+    publish: Callable[[], None]
+    discard: Callable[[], None] = lambda: None
+
+
 class Target(Protocol):
     def exists(self, table: str) -> bool: ...
 
@@ -13,8 +20,8 @@ class Target(Protocol):
 
     def count(self, table: str) -> int: ...
 
-    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Callable[[], None]:
-        """Do as much of a write as can stay invisible, and return the step that publishes it.
+    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Staged:
+        """Write rows where no reader sees them yet. If that or their publication fails, the table stays as it was.
 
         The rows replace the table, or are added to it if they are labelled as an ``increment``.
         """
