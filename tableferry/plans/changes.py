@@ -1,6 +1,7 @@
 """Loads that match keys, for sources whose rows arrive late or get corrected."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tableferry.frames import aggregate
-from tableferry.functions.sql import ident
+from tableferry.functions.sql import ident, names_where
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.rules import Projection
-from tableferry.plans.loading import mark_as_value, mark_to_text
-from tableferry.session import materialize_counting
+from tableferry.plans.compaction import tidy
+from tableferry.plans.loading import mark_as_value, mark_note, mark_to_text, published_mark
+from tableferry.session import materialize, materialize_counting
+from tableferry.sources.clustering import Clustering
 from tableferry.sources.store import TableStore
 from tableferry.sources.workspace import Mark, Marks
 
@@ -34,14 +37,16 @@ def split_batches(changes: DataFrame, batch: str) -> dict[object, DataFrame]:
 def merge_changes(store: TableStore, table: str, changes: DataFrame, key: str, version: Sequence[str]) -> None:
     """Insert new keys, and replace whole rows by changes with a higher ``version``; a null version is lowest.
 
-    The changes are stored beside the table, which is neither read nor rewritten, and readers resolve
-    them. Changes that earlier merges have overtaken or already made are not stored again. Readers see
-    all of a merge or none, and of two overlapping merges the later fails. Every change must have a key.
+    The changes are stored beside the table, and readers resolve them. The table itself is neither read nor
+    rewritten until they amount to a good share of it. Changes that earlier merges have overtaken or already
+    made are not stored again. Readers see all of a merge or none, and of two overlapping merges the later
+    fails. Every change must have a key.
     """
     merge, winners = store.change(table), latest_per_key(changes, [key], version)
-    if (earlier := merge.updates_before()) is not None:
+    keys = changes.select(ident(key))
+    if (earlier := merge.updates_before(keys)) is not None:
         order = f"struct({', '.join(map(ident, version))})"
-        merged = aggregate(earlier, [ident(key)], f"max({order}) AS _merged")
+        merged = aggregate(earlier.join(keys, [key], "left_semi"), [ident(key)], f"max({order}) AS _merged")
         newer = winners.join(merged, [key], "left").where(f"_merged IS NULL OR {order} > _merged")
         winners, (count,) = materialize_counting(newer.select(*map(ident, changes.columns)), "true")
         if not count:
@@ -51,14 +56,21 @@ def merge_changes(store: TableStore, table: str, changes: DataFrame, key: str, v
     else:
         merge.update(winners, key, version)
     merge.publish()
+    tidy(store, table)
 
 
-def compact(store: TableStore, table: str) -> None:
-    """Fold the merged changes into the table, so that reading it is a plain scan again. Its rows stay the same."""
-    change = store.change(table)
-    if change.updates_before() is not None:
-        change.add(change.before(), "compacted", keep_others=False)
-        change.publish(change.note)
+def preview_merge(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """For rows with distinct keys: whether each would ``insert``, ``update`` or leave ``unchanged``, and which columns.
+
+    Nothing is written. Of a table that is clustered by the key, only the files that can hold these keys are read.
+    """
+    rows = materialize(rows)
+    stored = store.read_matching(table, rows.select(ident(key))).selectExpr(ident(key), "struct(*) AS _stored")
+    differs = {name: f"_stored IS NOT NULL AND NOT {ident(name)} <=> _stored.{ident(name)}" for name in rows.columns}
+    changed = names_where(differs)
+    action = f"CASE WHEN _stored IS NULL THEN 'insert' WHEN size({changed}) > 0 THEN 'update' ELSE 'unchanged' END"
+    compared = rows.join(stored, [key], "left")
+    return compared.selectExpr(ident(key), f"{action} AS action", f"{changed} AS changed_columns")
 
 
 def load_with_lookback(
@@ -74,20 +86,22 @@ def load_with_lookback(
     """Extract from ``lookback`` before the mark, and insert the rows whose target ``key`` is not loaded yet.
 
     That recovers late and tied rows without making second copies, and repeating a run adds nothing.
-    The source must hold each key once.
+    The source must hold each key once. A table that this load creates is clustered by the key, so that
+    later runs read only the files in which their keys can lie.
     """
     table, field = projection.table, source.schema[cursor]
-    change, mark = store.change(table), marks.get(table)
-    if mark and (change.is_new or mark.column != cursor):
+    change = store.change(table)
+    mark = published_mark(change)
+    if mark and mark.column != cursor:
         mark = None
-        marks.put(table, None)
     bound = mark_as_value(mark, field) if mark else "NULL"
     if mark:
         source = source.where(f"{ident(cursor)} >= {bound} - INTERVAL {lookback.total_seconds():f} SECONDS")
 
     rows = projection.apply(source, keep=[F.expr(f"{ident(cursor)} AS _cursor")])
     if not change.is_new:
-        known = change.before().join(rows.selectExpr(ident(key)), [key], "left_semi")
+        rows = materialize(rows)
+        known = change.matching(rows.select(ident(key)))
         rows = rows.join(known.selectExpr(ident(key), "true AS _known").distinct(), [key], "left")
     else:
         rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _known")
@@ -101,13 +115,15 @@ def load_with_lookback(
         f"{highest} AS mark",
     )
     inserts = rows.observe(seen, *map(F.expr, measures)).where(new)
-    change.add(inserts.selectExpr(*(ident(rule.target_column) for rule in projection.rules)))
-    change.publish()
-
-    figures, rows_in_target = seen.get, store.count(table)
-    if figures["mark"] is not None:
-        digest = mark.rules_digest if mark else projection.digest
-        marks.put(table, Mark(cursor, figures["mark"], rows_in_target, digest))
+    columns = (ident(rule.target_column) for rule in projection.rules)
+    change.add(inserts.selectExpr(*columns), clustering=Clustering(key))
+    figures, digest = seen.get, mark.rules_digest if mark else projection.digest
+    reached = None if figures["mark"] is None else Mark(cursor, figures["mark"], None, digest)
+    change.publish(mark_note(reached))
+
+    rows_in_target = store.count(table)
+    marks.put(table, reached and replace(reached, rows_in_target=rows_in_target))
+    tidy(store, table)
     return LookbackResult(
         figures["extracted"], figures["inserted"], figures["recovered"], rows_in_target, figures["mark"]
     )

@@ -2,13 +2,14 @@
 
 A table's load is one Spark job without a shuffle: scan, filter, select, write. The row count and the
 new mark are observed during that job, so they describe exactly the rows written even if the source
-moves on. The mark is stored last; a load that dies before that is simply run again. A folder target
-publishes the new mark together with an increment, so the next load continues behind it whatever it is offered.
+moves on. A folder target publishes the mark with every version of a table, and only that mark is trusted; so it is
+right after a stop, after a restore, and where targets share a workspace. For other targets the workspace's mark
+counts, as long as the table has the size noted with it. It is stored last; a load that dies before that is run again.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -22,9 +23,10 @@ from tableferry.functions.sql import ident, literal
 from tableferry.operators.conform import to_text
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.rules import Projection, RuleSet, check_rules
+from tableferry.plans.compaction import tidy
 from tableferry.session import side_by_side
-from tableferry.sources.store import TableStore
-from tableferry.sources.target import Target
+from tableferry.sources.store import Change, TableStore
+from tableferry.sources.target import Staged, Target
 from tableferry.sources.workspace import Mark, Marks, Workspace
 
 logger = logging.getLogger(__name__)
@@ -50,6 +52,15 @@ class LoadResult(NamedTuple):
     note: str | None = None
 
 
+class LoadFailed(Exception):
+    """A run has stopped at ``table``. The tables before it are ``completed`` and keep their rows and marks."""
+
+    def __init__(self, table: str, completed: Sequence[LoadResult]):
+        done = ", ".join(result.table_name for result in completed) or "none"
+        super().__init__(f"loading {table} failed, and it keeps its earlier rows; completed before it: {done}")
+        self.table, self.completed = table, list(completed)
+
+
 def results_frame(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:
     return local_frame(spark, [(position, *result) for position, result in enumerate(results, 1)], _RESULT_SCHEMA)
 
@@ -75,12 +86,23 @@ def mark_as_value(mark: Mark, cursor: StructField) -> str:
     return f"CAST({literal(mark.value)} AS {cursor.dataType.simpleString()})"
 
 
+def published_mark(change: Change) -> Mark | None:
+    """The mark that belongs to the version of a folder table from which a change begins."""
+    return Mark(**change.note["mark"]) if change.note.get("mark") else None
+
+
+def mark_note(mark: Mark | None, stored: Mark | None = None) -> dict:
+    """What to publish with the rows: their mark, and the value that the workspace holds until the load has finished."""
+    return {"mark": mark and asdict(mark), "stored": stored and stored.value}
+
+
 @dataclass(frozen=True)
 class PreparedLoad:
-    """A load with two steps left: ``publish`` the rows, then ``finish`` by storing the mark."""
+    """A load with two steps left: ``publish`` the rows, then ``finish`` by storing the mark. Or ``discard`` it."""
 
     publish: Callable[[], None]
     finish: Callable[[], LoadResult]
+    discard: Callable[[], None]
 
 
 @dataclass(frozen=True)
@@ -112,65 +134,72 @@ class Loader:
             raise MigrationError(f"{table} has no column {cursor} to use as its cursor")
         if cursor and _is_text(source, cursor):
             raise MigrationError(f"{table}.{cursor} is text, in which 10 sorts before 9; give the cursor its real type")
-        change = self.target.change(table) if isinstance(self.target, TableStore) else None
-        stored, note = (None, None) if full_reload else self._trusted_mark(table, cursor)
-        mark = _recovered(stored, change.note) if stored and change else stored
+        change, stored = self._change(table), None if full_reload else self.marks.get(table)
+        mark, note = (None, None) if full_reload else self._trusted_mark(table, stored, change)
+        if mark and mark.column != cursor:
+            mark, note = None, f"mark dropped: it belongs to the column {mark.column}"
         if mark and mark.rules_digest != projection.digest:
             note = "earlier rows were loaded under other rules; only a full reload changes them"
+        if not cursor and (untyped := [name for name in CURSOR_CANDIDATES if name in source.columns]):
+            note = f"no cursor: {untyped[0]} is text; give the source its declared types to load incrementally"
         if note:
             logger.warning("%s: %s", table, note)
         if mark:
             source = source.where(f"{ident(cursor)} > {mark_as_value(mark, source.schema[cursor])}")
+        # A load that takes up after a stopped one reports the mark from which that one had begun.
+        was_stopped = mark and change and stored and stored.value == change.note.get("stored")
+        before = stored if was_stopped else mark
 
         written = Observation()
         highest = mark_to_text(f"max({ident(cursor)})", source.schema[cursor]) if cursor else "CAST(NULL AS STRING)"
         reached = f"coalesce({highest}, {literal(mark and mark.value)}) AS mark"
         rows = projection.apply(source.observe(written, F.expr("count(*) AS rows"), F.expr(reached)))
-        rows, increment = to_text(rows) if self.as_text else rows, f"after {mark.value}" if mark else None
+        rows = to_text(rows) if self.as_text else rows
+
+        def new_mark() -> Mark | None:
+            value, digest = written.get["mark"], mark.rules_digest if mark else projection.digest
+            return None if value is None else Mark(cursor, value, None, digest)
+
         with projection.naming_failures(source):
             if change:
                 change.add(rows, None if mark else "full", keep_others=mark is not None)
+                staged = Staged(lambda: change.publish(mark_note(new_mark(), stored)))
             else:
-                commit = self.target.prepare(table, rows, increment)
+                staged = self.target.prepare(table, rows, f"after {mark.value}" if mark else None)
 
         def publish() -> None:
             if not mark:
                 self.marks.put(table, None)
-            if change:
-                change.publish(mark and {"cursor": cursor, "stored": stored.value, "reached": written.get["mark"]})
-            else:
-                with projection.naming_failures(source):
-                    commit()
+            staged.publish()
 
         def finish() -> LoadResult:
-            figures, rows_in_target = written.get, self.target.count(table)
-            before, after = stored and stored.value, figures["mark"]
-            if after is not None:
-                digest = mark.rules_digest if mark else projection.digest
-                self.marks.put(table, Mark(cursor, after, rows_in_target, digest))
-            mode = "incremental" if mark else "full"
-            return LoadResult(table, mode, figures["rows"], rows_in_target, cursor, before, after, note)
-
-        return PreparedLoad(publish, finish)
-
-    def _trusted_mark(self, table: str, cursor: str | None) -> tuple[Mark | None, str | None]:
-        """The stored mark if it still describes the target, or else why it was dropped."""
-        mark = self.marks.get(table)
-        if mark is None:
+            after, rows_in_target = new_mark(), self.target.count(table)
+            self.marks.put(table, after and replace(after, rows_in_target=rows_in_target))
+            if change and mark:
+                tidy(self.target, table)
+            mode, marks = "incremental" if mark else "full", (before and before.value, after and after.value)
+            return LoadResult(table, mode, written.get["rows"], rows_in_target, cursor, *marks, note)
+
+        return PreparedLoad(publish, finish, staged.discard)
+
+    def mark_of(self, table: str) -> Mark | None:
+        """The mark above which the table's next load would begin, if its cursor stays the same."""
+        return self._trusted_mark(table, self.marks.get(table), self._change(table))[0]
+
+    def _change(self, table: str) -> Change | None:
+        return self.target.change(table) if isinstance(self.target, TableStore) else None
+
+    def _trusted_mark(self, table: str, stored: Mark | None, change: Change | None) -> tuple[Mark | None, str | None]:
+        """The mark that describes the target as it is, or else why the ``stored`` one was dropped."""
+        if change and (own := published_mark(change)):
+            return own, None
+        if stored is None:
             return None, None
-        if mark.column != cursor:
-            return None, f"mark dropped: it belongs to the column {mark.column}"
         if not self.target.exists(table):
             return None, "mark dropped: the target table is missing"
-        if not isinstance(self.target, TableStore) and self.target.count(table) != mark.rows_in_target:
+        if change or self.target.count(table) != stored.rows_in_target:
             return None, "mark dropped: the target has changed since the mark was stored"
-        return mark, None
-
-
-def _recovered(stored: Mark, note: Mapping[str, str]) -> Mark:
-    """Where the target really ends: beyond the stored mark if a load stopped between publishing and finishing."""
-    is_behind = (note.get("cursor"), note.get("stored")) == (stored.column, stored.value)
-    return replace(stored, value=note["reached"]) if is_behind else stored
+        return stored, None
 
 
 def select_tables(order: Sequence[str], selection: str | Iterable[str] | None) -> list[str]:
@@ -216,32 +245,53 @@ def migrate_tables(
 ) -> list[LoadResult]:
     """Load a database, or the selected tables of it, and add the results to the workspace's history.
 
-    Nothing is written unless the rule set is ready and all of its rules check out. Tables enter the
-    target in ``order``, parents first. Where the target can hold rows back, they are prepared side by
-    side before that, and a rule that fails on some value leaves the whole target as it was.
+    Nothing is written unless the rule set is ready and all of its rules check out. Tables are prepared side by side,
+    and then enter the target in ``order``, parents first. A rule that fails on some value leaves the whole target as it
+    was. After any other failure, such as an outage, the tables before the failed one are completed and recorded, and
+    ``LoadFailed`` is raised.
     """
     projections = check_rule_set(source, rule_set, select_tables(order, selection))
     loader, cursors = Loader(target, workspace.marks, as_text), cursors or {}
-    prepared = side_by_side(
-        workspace.spark,
-        (
-            partial(loader.prepare, source[projection.table], projection, full_reload, cursors.get(projection.table))
-            for projection in projections
-        ),
-    )
-    published = []
+    prepared: dict[str, PreparedLoad] = {}
+    failures: dict[str, Exception] = {}
+
+    def prepare(projection: Projection) -> None:
+        table = projection.table
+        try:
+            prepared[table] = loader.prepare(source[table], projection, full_reload, cursors.get(table))
+        except Exception as failure:
+            failures[table] = failure
+
+    tables, published = [projection.table for projection in projections], []
     try:
-        for load in prepared:
-            load.publish()
-            published.append(load)
+        side_by_side(workspace.spark, (partial(prepare, projection) for projection in projections))
+        if refusals := [failures[table] for table in tables if isinstance(failures.get(table), MigrationError)]:
+            raise refusals[0]
+        for table in tables:
+            if table in failures:
+                raise failures[table]
+            prepared[table].publish()
+            published.append(prepared.pop(table))
+    except Exception as failure:
+        if isinstance(failure, MigrationError) and not published:
+            raise
+        raise LoadFailed(tables[len(published)], _finish(published, workspace) if published else []) from failure
     finally:
-        results = side_by_side(workspace.spark, (load.finish for load in published))
-    report = results_frame(workspace.spark, results).coalesce(1)
-    workspace.record(LOAD_RESULTS, workspace.next_run_id(LOAD_RESULTS), report)
+        for load in prepared.values():
+            load.discard()
+    return _finish(published, workspace)
+
+
+def _finish(published: Sequence[PreparedLoad], workspace: Workspace) -> list[LoadResult]:
+    results = side_by_side(workspace.spark, (load.finish for load in published))
+    report, tables = results_frame(workspace.spark, results).coalesce(1), (result.table_name for result in results)
+    workspace.record(LOAD_RESULTS, workspace.next_run_id(LOAD_RESULTS), report, tables)
     return results
 
 
 def last_results(workspace: Workspace) -> list[LoadResult]:
-    """The most recent stored result of each table, whichever run loaded it."""
-    latest = latest_per_key(workspace.reports.read(LOAD_RESULTS), ["table_name"], ["run_id"])
+    """The most recent stored result of each table. Only the runs that last loaded some table are read."""
+    runs = workspace.latest_runs(LOAD_RESULTS).values()
+    recent = workspace.read_runs(LOAD_RESULTS, *runs) if runs else workspace.reports.read(LOAD_RESULTS)
+    latest = latest_per_key(recent, ["table_name"], ["run_id"])
     return sorted(LoadResult(*row) for row in latest.select(*LoadResult._fields).collect())

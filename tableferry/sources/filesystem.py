@@ -1,9 +1,9 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
 import json
-import re
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in a folder and all below it."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority that Spark's own readers and writers would give it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    if location.toUri().getScheme() and location.toUri().getAuthority():
+        return location.toString()
+    return _locate(spark, path)[0].makeQualified(location).toString()
+
+
 class Journal:
     """Numbered JSON documents in one folder. A document appears whole or not at all, and never changes."""
 
@@ -31,9 +45,15 @@ class Journal:
         self._folder = folder
 
     def latest(self) -> tuple[int, dict | None]:
-        """The highest number and its document, or ``(0, None)``."""
-        names = list_names(self._spark, self._folder)
-        number = max((int(name[:-5]) for name in names if re.fullmatch(r"[0-9]+\.json", name)), default=0)
+        """The highest number and its document, or ``(0, None)``.
+
+        Numbers have no gaps, so a long history is searched in doubling and halving steps instead of being listed.
+        """
+        number, step = 0, 1
+        while self._has(number + step):
+            number, step = number + step, step * 2
+        while step := step // 2:
+            number += step * self._has(number + step)
         return number, self.read(number) if number else None
 
     def read(self, number: int) -> dict:
@@ -49,5 +69,14 @@ class Journal:
         if system.exists(location) or not system.rename(draft, location):
             raise MigrationError(f"another job wrote to {self._folder} at the same time")
 
+    def _has(self, number: int) -> bool:
+        system, location = self._document(number)
+        return system.exists(location)
+
     def _document(self, number: int):
-        return _locate(self._spark, f"{self._folder}/{number:08d}.json")
+        system, folder = self._located
+        return system, folder.suffix(f"/{number:08d}.json")
+
+    @cached_property
+    def _located(self):
+        return _locate(self._spark, self._folder)

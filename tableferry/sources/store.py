@@ -6,9 +6,10 @@ snapshot is just a document's number. One job at a time should write to a table;
 another published in the meantime fails.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -16,11 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError, MissingTable
-from tableferry.frames import Tables
+from tableferry.frames import Tables, local_frame
 from tableferry.functions.sql import ident
 from tableferry.operators.ordering import latest_per_key
 from tableferry.session import side_by_side
-from tableferry.sources.filesystem import Journal, list_names
+from tableferry.sources.clustering import Clustering, file_ranges, files_holding, write_clustered
+from tableferry.sources.filesystem import Journal, list_names, size_of
+from tableferry.sources.labels import holds, with_labels
+from tableferry.sources.target import Staged
+
+MERGED_FILE_BYTES = 128 << 20
 
 _DATA_FOLDER = re.compile(r".*-[0-9a-f]{32}")
 _TIMES_TO_THE_MICROSECOND = {
@@ -44,7 +50,7 @@ class TableStore:
         return self._versions(table).latest()[1] is not None
 
     def labels(self, table: str) -> list[str]:
-        """The labels of the writes that make up the table, oldest first."""
+        """The labels of the writes that make up the table, oldest first, except those merged by a compaction."""
         version = self._versions(table).latest()[1]
         return list(version["parts"]) if version else []
 
@@ -52,6 +58,14 @@ class TableStore:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self.change(table).before(schema)
 
+    def read_labelled(self, table: str, labels: Iterable[str], schema: str | StructType | None = None) -> DataFrame:
+        """The rows of some writes. No other file of the table is listed or opened."""
+        return self.change(table).labelled(labels, schema)
+
+    def read_matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows whose value in the single column of ``keys`` is among these; see ``Change.matching``."""
+        return self.change(table).matching(keys)
+
     def read_if_exists(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
 
@@ -62,21 +76,23 @@ class TableStore:
         """Begin a change of the table as it is now."""
         return Change(self.spark, self._folder(table), self._format, f"{self.root} has no table {table}")
 
-    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Callable[[], None]:
+    def prepare(self, table: str, rows: DataFrame, increment: str | None = None) -> Staged:
         change = self.change(table)
         change.add(rows, increment or "full", keep_others=increment is not None)
-        return change.publish
+        return Staged(change.publish)
 
-    def replace(self, table: str, rows: DataFrame, label: str = "full") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(table, rows, label, keep_others=False)
+    def replace(
+        self, table: str, rows: DataFrame, label: str = "full", clustering: Clustering | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back. A ``clustering`` holds for later writes too."""
+        return self._write(table, rows, label, keep_others=False, clustering=clustering)
 
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         stored = side_by_side(self.spark, (partial(self.replace, name, rows) for name, rows in tables.items()))
         return dict(zip(tables, stored))
 
     def append(self, table: str, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as read back. They take the place of earlier rows with the same label."""
+        """Add ``rows`` and return them as read back. Repeating a label never doubles rows; see ``Change.add``."""
         return self._write(table, rows, label, keep_others=True)
 
     def snapshot(self, table: str) -> int:
@@ -90,8 +106,7 @@ class TableStore:
     def superseded_folders(self, table: str) -> list[str]:
         """Folders that only old snapshots use, for a retention job to remove while nothing is writing."""
         _, version = self._current(table)
-        parts = [*version["parts"].values(), version.get("updates", {}).get("folders", [])]
-        in_use = {path.partition("/")[0] for part in parts for path in part}
+        in_use = {*_part_folders(version), *_update_folders(version)}
         written = filter(_DATA_FOLDER.fullmatch, list_names(self.spark, self._folder(table)))
         return [f"{self._folder(table)}/{name}" for name in written if name not in in_use]
 
@@ -107,9 +122,9 @@ class TableStore:
             raise MissingTable(f"{self.root} has no table {table}")
         return number, version
 
-    def _write(self, table: str, rows: DataFrame, label: str | None, keep_others: bool) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, label: str | None, **how) -> DataFrame:
         change = self.change(table)
-        written = change.add(rows, label, keep_others)
+        written = change.add(rows, label, **how)
         change.publish()
         return written
 
@@ -128,35 +143,70 @@ class Change:
     def is_new(self) -> bool:
         return self._base is None
 
+    @property
+    def has_writes(self) -> bool:
+        return bool(self._next["parts"]) and self._next is not self._base
+
     @property
     def note(self) -> dict:
         """What was last published along with the rows. Replacing the table discards it."""
         return (self._base or {}).get("note", {})
 
-    def before(self, schema: str | StructType | None = None) -> DataFrame:
-        """The table as it was when the change began. Only rows whose key has updates are shuffled to resolve them."""
-        if self.is_new:
-            raise MissingTable(self._if_missing)
-        schema = schema or StructType.fromJson(self._base["schema"])
-        rows = self._read([folder for part in self._base["parts"].values() for folder in part], schema)
-        if (updates := self.updates_before()) is None:
-            return rows
-        key, version = self._base["updates"]["key"], self._base["updates"]["version"]
-        keys = updates.select(ident(key))
-        rivals = rows.join(keys, [key], "left_semi").selectExpr("*", "true AS _is_older")
-        latest = latest_per_key(rivals.unionByName(updates, allowMissingColumns=True), [key], [*version, "_is_older"])
-        current = rows.join(keys, [key], "left_anti").unionByName(latest.select(*map(ident, rows.columns)))
-        return current.select(*map(ident, rows.columns))
+    @property
+    def clustering(self) -> Clustering | None:
+        return Clustering(*self._next["clustering"]) if self._next.get("clustering") else None
 
-    def updates_before(self) -> DataFrame | None:
-        """The updates that had been added since the table was last replaced, if any."""
-        updates = (self._base or {}).get("updates")
-        return updates and self._read(updates["folders"], StructType.fromJson(self._base["schema"]))
+    @property
+    def part_sizes(self) -> dict[str, int]:
+        """The bytes of each folder of rows, with the writes of this change."""
+        return self._sizes(_part_folders(self._next))
 
-    def add(self, rows: DataFrame, label: str | None = None, keep_others: bool = True) -> DataFrame:
-        """Write ``rows`` in the place of any with the same label, or of all others, and return them as read back."""
+    @property
+    def update_sizes(self) -> dict[str, int]:
+        """The bytes of each folder of updates, with the writes of this change."""
+        return self._sizes(_update_folders(self._next))
+
+    def before(self, schema: str | StructType | None = None) -> DataFrame:
+        """The table as it was when the change began. Only rows whose key has updates are shuffled to resolve them."""
+        return self._resolved(self._read(_part_folders(self._existing), schema), self.updates_before())
+
+    def labelled(self, labels: Iterable[str], schema: str | StructType | None = None) -> DataFrame:
+        parts, labels = self._existing["parts"], list(labels)
+        if unknown := [label for label in labels if label not in parts]:
+            raise MissingTable(f"{self._folder} has no write labelled {', '.join(unknown)}")
+        return self._read([folder for label in labels for folder in parts[label]], schema)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``before`` whose value in the single column of ``keys`` is among these.
+
+        If the table is clustered by that column, only the files that can hold one of them are read. The ``keys`` are
+        then read twice, so store them first if their source may change.
+        """
+        (column,), version = keys.columns, self._existing
+        # An update by another key could move a row out of the file in which it is looked for.
+        pruning = keys if version.get("updates", {}).get("key", column) == column else None
+        rows = self._read(self._holding(_part_folders(version), pruning))
+        current = self._resolved(rows, self.updates_before(pruning))
+        return current.join(keys, [column], "left_semi").select(*map(ident, rows.columns))
+
+    def updates_before(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The updates that wait to be folded in, if any; without the files that cannot hold one of the ``keys``."""
+        folders = _update_folders(self._base or {})
+        return self._read(self._holding(folders, keys)) if folders else None
+
+    def add(
+        self, rows: DataFrame, label: str | None = None, keep_others: bool = True, clustering: Clustering | None = None
+    ) -> DataFrame:
+        """Write ``rows`` in the place of any with the same label, or of all others, and return them as read back.
+
+        If the rows of that label have been compacted since, they stay, and nothing is written. A new or replaced
+        table takes the given ``clustering``, or else keeps its own for as long as it has the column.
+        """
         if not (keep_others and self._next["parts"]):
-            self._next = {"schema": rows.schema.jsonValue(), "parts": {}}
+            kept = self.clustering if self.clustering and self.clustering.column in rows.columns else None
+            self._next = {"schema": rows.schema.jsonValue(), "parts": {}, "clustering": clustering or kept}
+        if label and holds(self._next.get("compacted", {}), label):
+            return rows
         if "updates" in self._next:
             raise MigrationError(f"{self._folder} has updates that could hide added rows; compact it first")
         folder = self._write(rows, label or "append")
@@ -171,16 +221,90 @@ class Change:
         folders = [*updates["folders"], self._write(rows, "update")]
         self._next = {**self._next, "updates": {**updates, "folders": folders}}
 
+    def merge_parts(self, folders: Sequence[str]) -> None:
+        """Write the rows of some folders as one."""
+        files = math.ceil(sum(self._sizes(folders).values()) / MERGED_FILE_BYTES)
+        self._supersede(folders, self._read(folders).coalesce(max(files, 1)))
+
+    def merge_updates(self, folders: Sequence[str]) -> None:
+        """Write the latest update of each key in some folders as one."""
+        updates = self._next["updates"]
+        merged = self._write(latest_per_key(self._read(folders), [updates["key"]], updates["version"]), "update")
+        others = [folder for folder in updates["folders"] if folder not in folders]
+        self._next = {**self._next, "updates": {**updates, "folders": [*others, merged]}}
+
+    def rewrite(self, clustering: Clustering | None = None) -> None:
+        """Write the rows of ``before`` as one folder without updates, under the same or a new ``clustering``."""
+        rows = self.before()
+        self._next = {name: value for name, value in self._next.items() if name != "updates"}
+        self._next["clustering"] = clustering or self.clustering
+        self._supersede(_part_folders(self._next), rows)
+
     def publish(self, note: dict | None = None) -> None:
-        self._versions.write(self._number + 1, self._next | ({"note": note} if note else {}))
+        sizes = self.part_sizes | self.update_sizes
+        self._versions.write(self._number + 1, self._next | {"bytes": sizes} | ({"note": note} if note else {}))
+
+    @property
+    def _existing(self) -> dict:
+        if self.is_new:
+            raise MissingTable(self._if_missing)
+        return self._base
+
+    def _resolved(self, rows: DataFrame, updates: DataFrame | None) -> DataFrame:
+        if updates is None:
+            return rows
+        key, version = self._base["updates"]["key"], self._base["updates"]["version"]
+        keys = updates.select(ident(key))
+        rivals = rows.join(keys, [key], "left_semi").selectExpr("*", "true AS _is_older")
+        latest = latest_per_key(rivals.unionByName(updates, allowMissingColumns=True), [key], [*version, "_is_older"])
+        current = rows.join(keys, [key], "left_anti").unionByName(latest.select(*map(ident, rows.columns)))
+        return current.select(*map(ident, rows.columns))
+
+    def _holding(self, folders: Sequence[str], keys: DataFrame | None) -> Sequence[str]:
+        """The files of these folders that can hold one of the ``keys``, or the folders if nothing tells."""
+        column = (self._base.get("clustering") or [None])[0]
+        if keys is None or keys.columns != [column]:
+            return folders
+        data_type = StructType.fromJson(self._base["schema"])[column].dataType
+        return files_holding(file_ranges(self._spark, self._folder, folders, data_type), keys)
+
+    def _supersede(self, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of these folders. The labels that they were given are remembered."""
+        merged, parts = self._write(rows, "compacted"), self._next["parts"]
+        labels = [label for label, part in parts.items() if part[0] in folders and label != part[0]]
+        others = {label: part for label, part in parts.items() if part[0] not in folders}
+        compacted = with_labels(self._next.get("compacted", {}), labels)
+        self._next = {**self._next, "parts": {merged: [merged], **others}, "compacted": compacted}
+
+    def _sizes(self, folders: Iterable[str]) -> dict[str, int]:
+        known = self._next.get("bytes", {})
+        return {name: known[name] if name in known else size_of(self._spark, self._path(name)) for name in folders}
 
     def _write(self, rows: DataFrame, label: str) -> str:
         if StructType.fromJson(self._next["schema"]).simpleString() != rows.schema.simpleString():
             raise MigrationError(f"the columns of {self._folder} have changed; replace it instead of adding to it")
         folder = f"{re.sub('[^A-Za-z0-9]+', '-', label)[:60]}-{uuid.uuid4().hex}"
-        rows.write.save(f"{self._folder}/{folder}", self._format, **self._options)
+        if not self.clustering:
+            rows.write.save(self._path(folder), self._format, **self._options)
+        elif self._format == "parquet" and self.clustering.column in rows.columns:
+            write_clustered(rows, self._folder, folder, self.clustering)
+        else:
+            raise MigrationError(f"{self._folder} is no Parquet table with a column {self.clustering.column}")
         return folder
 
-    def _read(self, folders: Iterable[str], schema: str | StructType) -> DataFrame:
-        paths = [f"{self._folder}/{folder}" for folder in folders]
+    def _read(self, names: Iterable[str], schema: str | StructType | None = None) -> DataFrame:
+        paths, schema = list(map(self._path, names)), schema or StructType.fromJson(self._existing["schema"])
+        if not paths:
+            return local_frame(self._spark, [], schema)
         return self._spark.read.load(paths, self._format, schema, **self._options, **_WHOLE_OR_FAIL)
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+
+def _part_folders(version: dict) -> list[str]:
+    return [folder for part in version["parts"].values() for folder in part]
+
+
+def _update_folders(version: dict) -> list[str]:
+    return version.get("updates", {}).get("folders", [])

@@ -1,5 +1,6 @@
 """The working folder of a migration: what each stage leaves for the next, reports, and high-water marks."""
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import quote
@@ -15,11 +16,14 @@ from tableferry.sources.store import TableStore
 
 @dataclass(frozen=True)
 class Mark:
-    """The largest value of ``column`` loaded so far, as text, with the target's size and its rules' digest."""
+    """The largest value of ``column`` loaded so far, as text, with the target's size and its rules' digest.
+
+    A mark that is published together with its rows needs no size to vouch for it, and has none.
+    """
 
     column: str
     value: str
-    rows_in_target: int
+    rows_in_target: int | None
     rules_digest: str
 
 
@@ -70,10 +74,23 @@ class Workspace:
         """Where a streaming job keeps its checkpoint."""
         return f"{self.folder}/progress/{stream}"
 
-    def record(self, report: str, run_id: int | str, rows: DataFrame) -> DataFrame:
-        """Add one run to a report's JSON history. Recording a run again replaces only that run."""
-        tagged = rows.selectExpr(f"{literal(run_id)} AS run_id", "*")
-        return self.reports.append(report, tagged, f"run-{run_id}").drop("run_id")
+    def record(self, report: str, run_id: int | str, rows: DataFrame, subjects: Iterable[str] = ()) -> DataFrame:
+        """Add one run to a report's JSON history. Recording a run again replaces only that run.
+
+        The run becomes the latest on its ``subjects``, such as the tables that it has loaded.
+        """
+        change = self.reports.change(report)
+        written = change.add(rows.selectExpr(f"{literal(run_id)} AS run_id", "*"), f"run-{run_id}")
+        change.publish(change.note | dict.fromkeys(subjects, run_id))
+        return written.drop("run_id")
+
+    def read_runs(self, report: str, *run_ids: int | str) -> DataFrame:
+        """Some runs of a report. Only their own files are opened, however long the history is."""
+        return self.reports.read_labelled(report, (f"run-{run_id}" for run_id in dict.fromkeys(run_ids)))
+
+    def latest_runs(self, report: str) -> dict[str, int | str]:
+        """The run that last reported on each subject. No report is read for that."""
+        return self.reports.change(report).note
 
     def record_all(self, run_id: int | str, reports: Tables) -> dict[str, DataFrame]:
         stored = side_by_side(self.spark, (partial(self.record, name, run_id, rows) for name, rows in reports.items()))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tableferry.frames import aggregate
+from tableferry.plans.compaction import tidy
 from tableferry.sources.store import TableStore
 
 
@@ -46,6 +47,12 @@ def run_available(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def append_batch(store: TableStore, table: str, batch: DataFrame, label: str) -> None:
+    """Add a micro-batch once, however often it is replayed, and keep the table's folders few."""
+    store.append(table, batch, label)
+    tidy(store, table)
+
+
 def add_to_totals(
     store: TableStore, table: str, label: str, batch_totals: DataFrame, keys: Sequence[str], *measures: str
 ) -> None:

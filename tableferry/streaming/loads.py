@@ -1,6 +1,7 @@
 """Load arriving rows under a table's rules."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.operators.rules import Rule, apply_rules
 from tableferry.plans.changes import merge_changes
 from tableferry.sources.store import TableStore
-from tableferry.streaming.arrivals import for_each_batch
+from tableferry.streaming.arrivals import append_batch, for_each_batch
 
 
 def append_arrivals(
@@ -16,7 +17,7 @@ def append_arrivals(
 ) -> DataStreamWriter:
     """Append one target row per arriving row, however late it is. A restart neither loses nor adds any."""
     rows = apply_rules(arrivals, rules, table)
-    return for_each_batch(rows, progress, lambda batch, label: target.append(table, batch, label))
+    return for_each_batch(rows, progress, partial(append_batch, target, table))
 
 
 def merge_arrivals(

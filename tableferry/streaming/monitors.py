@@ -13,7 +13,7 @@ from tableferry.plans.changes import merge_changes
 from tableferry.plans.mapping import REJECTED
 from tableferry.session import checkpoint, side_by_side
 from tableferry.sources.store import TableStore
-from tableferry.streaming.arrivals import add_to_totals, for_each_batch
+from tableferry.streaming.arrivals import add_to_totals, append_batch, for_each_batch
 
 DAILY_QUALITY = "daily_quality"
 CHAIN_STATUS = "chain_status"
@@ -96,7 +96,7 @@ def watch_audit_log(entries: DataFrame, store: TableStore, progress: str) -> Dat
             "max(last_stage_line) AS last_stage_line",
         )
         writes = (
-            lambda: store.append(ALTERED_ENTRIES, checked.where("is_altered").drop("is_altered"), label),
+            lambda: append_batch(store, ALTERED_ENTRIES, checked.where("is_altered").drop("is_altered"), label),
             lambda: add_to_totals(store, CHAIN_STATUS, label, figures, ["db_name"], *measures),
         )
         side_by_side(store.spark, writes)
@@ -118,7 +118,7 @@ def track_reviews(
         merge_changes(store, DECIDED_MAPPINGS, mappings, "prompt_id", ["decision_count"])
 
     def store_rejected(batch: DataFrame, label: str) -> None:
-        store.append(REJECTED, review.rejected_decisions(proposals, batch), label)
+        append_batch(store, REJECTED, review.rejected_decisions(proposals, batch), label)
 
     return (
         for_each_batch(review.fold_decisions(decisions), f"{progress}/state", store_state).outputMode("update"),

@@ -3,14 +3,16 @@ from urllib.parse import unquote
 
 import pytest
 
-from tableferry.errors import MigrationError, MissingTable, RuleError
+from tableferry.errors import JOB_ERRORS, MigrationError, MissingTable, RuleError
 from tableferry.operators.rules import Rule, RuleSet, bind_rules
-from tableferry.plans.changes import compact, load_with_lookback, merge_changes
-from tableferry.plans.loading import Loader, last_results, migrate_tables
+from tableferry.plans.changes import load_with_lookback, merge_changes
+from tableferry.plans.compaction import compact
+from tableferry.plans.loading import Loader, LoadFailed, last_results, migrate_tables
+from tableferry.plans.recovery import Snapshot
 from tableferry.sources.catalog import CatalogSchema
 from tableferry.sources.files import read_path
 from tableferry.sources.filesystem import Journal
-from tableferry.sources.jdbc import configured_or_embedded
+from tableferry.sources.jdbc import Database, configured_or_embedded
 from tableferry.sources.store import Change
 from tableferry.sources.workspace import Workspace
 from tests.support import assert_same_rows, plan_of
@@ -181,6 +183,131 @@ def test_a_selection_keeps_the_order_and_leaves_other_tables_alone(source, works
     assert [result.mark for result in last_results(workspace)] == [str(day(3)), str(day(3)), str(day(5))]
 
 
+def up_to(source, last: int):
+    return source({key: key for key in range(1, last + 1)})
+
+
+def with_outage(rows):
+    """The same rows from a source that breaks off after them."""
+    outage = rows.sparkSession.range(1).selectExpr("CAST(raise_error('made-up outage') AS INT) AS id")
+    return rows.unionByName(outage, allowMissingColumns=True)
+
+
+def working_tables(target) -> list[str]:
+    if isinstance(target, Database):
+        return [name for name in target._stored_names() if name.lower() not in target.table_names()]
+    if isinstance(target, CatalogSchema):
+        return [table.name for table in target._spark.catalog.listTables("trial") if "__" in table.name]
+    return []
+
+
+@pytest.mark.parametrize("by_lookback", [False, True])
+def test_a_mark_that_is_ahead_of_a_folder_target_loses_no_rows(source, projection, workspace, by_lookback):
+    def load(target, last):
+        if by_lookback:
+            settings = {"key": "key", "cursor": "updated_ts", "lookback": timedelta(0)}
+            return load_with_lookback(up_to(source, last), projection, target, workspace.marks, **settings)[1]
+        return Loader(target, workspace.marks).load(up_to(source, last), projection).rows_migrated
+
+    restored, neighbour = workspace.store("restored"), workspace.store("neighbour")
+    assert load(neighbour, 3) == load(restored, 3) == 3
+    snapshot = restored.snapshot("t")
+    load(restored, 6)
+    restored.restore("t", snapshot)
+    assert load(restored, 7) == load(neighbour, 7) == 4
+    assert keys_in(restored) == keys_in(neighbour) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_table_that_something_else_has_replaced_is_loaded_in_full(source, projection, target, workspace):
+    loader = Loader(target, workspace.marks)
+    loader.load(up_to(source, 3), projection)
+    target.prepare("t", projection.apply(up_to(source, 1))).publish()
+    assert loader.mark_of("t") is None
+    assert "has changed" in loader.load(up_to(source, 4), projection).note and keys_in(target) == [1, 2, 3, 4]
+
+
+def test_a_failed_run_keeps_what_it_completed_and_can_be_rolled_back(source, target, workspace):
+    order = ["parent", "child", "last"]
+    rule_set, loader = RuleSet(dict.fromkeys(order, RULES[:1])), Loader(target, workspace.marks)
+
+    def run(last, through=lambda rows: rows, selection=None):
+        tables = dict.fromkeys(order, up_to(source, last).coalesce(1))
+        tables["child"] = through(tables["child"].select("id"))
+        return migrate_tables(tables, rule_set, order, target, workspace, selection=selection)
+
+    run(2, selection="parent, child")
+    Snapshot("monday / 1", target, workspace).take(order)
+    with pytest.raises(LoadFailed, match="child") as failure:
+        run(4, with_outage)
+    assert [result[:3] for result in failure.value.completed] == [("parent", "incremental", 2)]
+    assert (keys_in(target, "parent"), keys_in(target, "child"), target.exists("last")) == ([1, 2, 3, 4], [1, 2], False)
+    assert loader.mark_of("parent").value == last_results(workspace)[1].mark == str(day(4))
+
+    run(5, selection="last")
+    assert Snapshot("monday / 1", target, workspace).restore() == order
+    assert [keys_in(target, table) for table in order] == [[1, 2], [1, 2], []]
+    assert [result[1:4] for result in run(4)] == [("incremental", 2, 4), ("full", 4, 4), ("full", 4, 4)]
+    assert working_tables(target) == []
+
+
+def test_a_snapshot_is_neither_overwritten_nor_applied_to_another_target(workspace):
+    Snapshot("first", workspace.store(), workspace).take(["t"])
+    with pytest.raises(MigrationError, match="already"):
+        Snapshot("first", workspace.store(), workspace).take(["t"])
+    for name, store in (("first", "other"), ("second", "target")):
+        with pytest.raises(MigrationError, match="no snapshot"):
+            Snapshot(name, workspace.store(store), workspace).restore()
+
+
+def test_staged_rows_are_invisible_and_a_write_that_dies_leaves_the_table(source, target):
+    target.prepare("t", up_to(source, 2)).publish()
+    for increment in (None, "more"):
+        with pytest.raises(JOB_ERRORS):
+            target.prepare("t", with_outage(up_to(source, 9)), increment)
+        staged = target.prepare("t", up_to(source, 5), increment)
+        assert target.count("t") == 2 and target.table_names() == ["t"]
+        staged.discard()
+    target.prepare("t", target.read("t").selectExpr("id + 10 AS key")).publish()
+    assert keys_in(target) == [11, 12] and working_tables(target) == []
+
+
+@pytest.mark.parametrize("target", ["database", "catalog"], indirect=True)
+def test_a_process_that_dies_between_the_two_renames_leaves_the_old_rows_readable(source, target, monkeypatch):
+    target.prepare("t", up_to(source, 2)).publish()
+    staged, step = target.prepare("t", up_to(source, 5)), "execute" if isinstance(target, Database) else "_rename"
+    real = getattr(target, step)
+
+    def first_rename_only(*arguments):
+        real(*arguments[: 1 if step == "execute" else 2])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(target, step, first_rename_only)
+        patched.setattr(target, "_settle", lambda table: None)
+        staged.publish()
+    assert target.exists("t") and target.read("t").count() == 2
+    staged.publish()
+    assert target.count("t") == 5 and working_tables(target) == []
+
+
+@pytest.mark.parametrize("target", ["catalog"], indirect=True)
+def test_replacing_a_managed_table_deletes_none_of_its_files(spark, source, target):
+    up_to(source, 2).write.saveAsTable("trial.t")
+    target.prepare("t", up_to(source, 3)).publish()
+    (kept,) = working_tables(target)
+    assert (target.count("t"), spark.table(f"trial.{kept}").count(), target.table_names()) == (3, 2, ["t"])
+
+
+def test_the_last_results_come_from_the_runs_that_last_loaded_each_table(source, workspace, monkeypatch):
+    rule_set, opened, read = RuleSet(dict.fromkeys("ab", RULES)), [], Change._read
+    for last, selection in enumerate(["a, b", "a", "b", "b"], 1):
+        tables = dict.fromkeys("ab", up_to(source, last))
+        migrate_tables(tables, rule_set, ["a", "b"], workspace.store(), workspace, selection=selection)
+    monkeypatch.setattr(Change, "_read", lambda change, *wanted: opened.extend(wanted[0]) or read(change, *wanted))
+    assert [result.rows_in_target for result in last_results(workspace)] == [2, 4]
+    assert sorted(folder[:5] for folder in opened) == ["run-2", "run-4"]
+
+
 def test_lookback_recovers_late_rows_once(source, projection, workspace):
     def run(rows):
         settings = {"key": "key", "cursor": "updated_ts", "lookback": timedelta(hours=72)}

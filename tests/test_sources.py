@@ -1,7 +1,10 @@
 import os
+import re
 import uuid
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
@@ -9,8 +12,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tableferry.errors import MigrationError, MissingTable
+from tableferry.frames import local_frame
 from tableferry.session import scratch_folder, shared_folder
 from tableferry.sources.files import CSV_LINE_BREAKS, read_path, read_tables
+from tableferry.sources.filesystem import Journal
 from tableferry.sources.jdbc import Database, configured_or_embedded
 from tests.support import assert_same_rows
 
@@ -83,7 +88,7 @@ def test_snapshots_outlive_a_replacement(spark, workspace):
 
 
 def test_of_two_overlapping_writes_the_later_is_refused(spark, workspace):
-    first, second = (workspace.tables.prepare("t", spark.range(rows)) for rows in (1, 2))
+    first, second = (workspace.tables.prepare("t", spark.range(rows)).publish for rows in (1, 2))
     first()
     with pytest.raises(MigrationError, match="same time"):
         second()
@@ -98,6 +103,24 @@ def test_json_reports_keep_values_and_types(table, workspace):
     assert_same_rows(workspace.reports.read("report"), [(run_id, *row) for run_id in (1, 2) for row in rows])
 
 
+def test_reading_a_run_opens_only_its_own_files(spark, workspace):
+    for run_id in (1, 2, 11, 1):
+        workspace.record("report", run_id, spark.range(0, run_id, numPartitions=1))
+    assert_same_rows(workspace.read_runs("report", 2, 1, 2), [(1, 0), (2, 0), (2, 1)])
+    (opened,) = workspace.read_runs("report", 1).inputFiles()
+    assert "/run-1-" in opened
+    with pytest.raises(MissingTable, match="run-3"):
+        workspace.read_runs("report", 3)
+
+
+def test_a_journal_finds_its_latest_document_at_every_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "a journal"))
+    assert journal.latest() == (0, None)
+    for number in range(1, 20):
+        journal.write(number, {"number": number})
+        assert journal.latest() == (number, {"number": number})
+
+
 def test_values_survive_a_trip_through_a_database(table, database):
     rows = [
         (2**62, " é😀\n", Decimal("-0.50"), True, date(1900, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 7)),
@@ -115,11 +138,11 @@ def test_values_survive_a_trip_through_a_database(table, database):
 
 
 def test_rows_that_a_repeated_task_committed_twice_cause_a_fresh_load(spark, database, monkeypatch):
-    count, repeats = database.count, ["INSERT INTO t SELECT * FROM t"]
+    count, repeats = database.count, ["INSERT INTO {0} SELECT * FROM {0}"]
 
     def count_after_a_repeat(table):
         if repeats:
-            database.execute(repeats.pop())
+            database.execute(repeats.pop().format(table))
         return count(table)
 
     monkeypatch.setattr(database, "count", count_after_a_repeat)
@@ -177,6 +200,53 @@ def test_a_table_without_integers_is_read_in_ranges_of_text(spark, table):
     assert max(row["count"] for row in sizes) <= 506 and len(sizes) < 12
 
 
+_MINUTES = "TIMESTAMP_NTZ '2024-03-09 00:00:00.000001' + make_dt_interval(0, 0, int(id))"
+
+
+@pytest.mark.parametrize(
+    "declared, values",
+    [
+        ("a TIMESTAMP", [f"IF(id = 7, TIMESTAMP_NTZ '9999-12-31 23:59:59', {_MINUTES})"]),
+        ("a TIMESTAMP", ["TIMESTAMP_NTZ '1969-12-31 23:59:59.999' + make_dt_interval(0, 0, 0, id / 1000000)"]),
+        ("a DATE", ["IF(id % 100 = 0, NULL, DATE '1900-01-01' + int(id % 40))"]),
+        ("a DECIMAL(9, 2)", ["CAST(id / 100 - 9 AS DECIMAL(9, 2))"]),
+        ("a DOUBLE", ["pow(1.01, id) * IF(id % 2 = 0, 1, -1)"]),
+        ("a BIGINT, b TIMESTAMP", ["CASE id % 3 WHEN 0 THEN 1500 WHEN 1 THEN id END", _MINUTES]),
+        ("a DATE, b VARCHAR(40)", ["DATE '2024-01-01' + int(id % 2)", "md5(string(id))"]),
+        ("a VARCHAR(9), b VARCHAR(9)", ["array('A', 'AB', 'it\\'s', NULL)[id % 4]", "string(id)"]),
+        ("a INT, b INT, c INT", ["int(id % 2)", "int(id % 3 DIV 2)", "int(id % 25)"]),
+    ],
+)
+def test_times_fractions_and_frequent_values_are_read_by_even_tasks(spark, declared, values):
+    columns = dict(column.split(" ", 1) for column in re.split(r", (?=[a-z] )", declared))
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr(*values).toDF(*columns)
+    with configured_or_embedded(spark, "trial", rows_per_task=300) as database:
+        database.replace("given", rows)
+        typed = ", ".join(f"CAST({name} AS {data_type})" for name, data_type in columns.items())
+        database.execute(f"CREATE TABLE t ({declared})", f"INSERT INTO t SELECT {typed} FROM given")
+        extracted = database.read("t").selectExpr("spark_partition_id() AS task", "*").collect()
+    assert_same_rows([row[1:] for row in extracted], rows)
+    sizes = Counter(row.task for row in extracted)
+    assert max(sizes.values()) <= 300 and len(sizes) <= 20
+
+
+def test_rows_that_arrive_after_the_ranges_were_chosen_are_read_once(spark):
+    with configured_or_embedded(spark, "trial", rows_per_task=100) as database:
+        database.execute("CREATE TABLE t (a BIGINT, b BIGINT)")
+        database.append("t", spark.range(0, 900, numPartitions=1).selectExpr("least(id, 400) AS a", "id AS b"))
+        extracted, late = database.read("t"), list(product([None, -5, 400, 10**9], repeat=2))
+        database.append("t", local_frame(spark, late, "a BIGINT, b BIGINT"))
+        assert_same_rows(extracted, [*((min(n, 400), n) for n in range(900)), *late])
+
+
+def test_a_swap_that_the_database_refuses_leaves_the_table(spark, database):
+    database.replace("t", spark.range(3))
+    database.execute("CREATE VIEW v AS SELECT * FROM t")
+    with pytest.raises(Py4JJavaError):
+        database.replace("t", spark.range(5))
+    assert database.count("t") == 3 and database._stored_names() == ["T"]
+
+
 def test_a_failed_connection_does_not_show_its_password(spark):
     # A made-up password.
     secret = uuid.uuid4().hex
