@@ -1,13 +1,15 @@
 """Exact column profiles.
 
-Every function scans each table once for all of its columns. Values are counted within each task
-before the shuffle, so a value that fills a third of a table costs no more than any other.
+A scan serves all columns of a table. Values are counted within each task before the shuffle, so a value
+that fills a third of a table costs no more than any other. Where samples are wanted, a first, light scan
+bounds the values that can become one, and only those are shuffled as text.
 """
 
 from collections.abc import Container, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
@@ -22,6 +24,11 @@ COLUMN = ["table_name", "column_name"]
 _DIGEST_LENGTH = 64
 _DIGITS_OF_A_BIGINT = 18
 
+# A bound is taken from each task's first rows and one in so many of the others, by the minima of this many buckets.
+_BOUNDING_ROWS = 1024
+_BOUNDING_STRIDE = 64
+_BUCKETS_PER_VALUE = 4
+
 
 def column_catalog(tables: Tables) -> DataFrame:
     """One row per column, as the tables' own schemas describe it."""
@@ -95,11 +102,43 @@ def value_frequencies(tables: Tables, collation: str | None = None) -> DataFrame
     Text compares exactly unless a ``collation`` such as ``UNICODE_CI_AI`` says how the source database
     compares it. The ``spellings`` that are then equal appear as the most frequent one, or on a tie the smallest.
     """
-    counts = aggregate(text_cells(tables), ["column_no", "value_text"], "count(*) AS row_count", "1L AS spellings")
+    return _frequencies(tables, text_cells(tables), collation)
+
+
+def smallest_frequencies(tables: Tables, collation: str | None = None, count: int = LOW_CARDINALITY + 1) -> DataFrame:
+    """The part of ``value_frequencies`` that samples need: at least the ``count`` smallest values of each column."""
+    cells = _with_candidates(text_cells(tables), tables, collation, count)
+    return _frequencies(tables, cells.where("is_candidate"), collation)
+
+
+def _collated(text: str, collation: str | None) -> str:
+    return f"{text} COLLATE {ident(collation)}" if collation else text
+
+
+def _with_candidates(cells: DataFrame, tables: Tables, collation: str | None, count: int) -> DataFrame:
+    """Flag as ``is_candidate`` the cells that may hold one of the ``count`` smallest values of their column.
+
+    The largest of any ``count`` different values is a bound for these. Which values are tried decides only how
+    tight it is: some two thousand stay below it, however large the column. One bound per column is broadcast.
+    """
+    place = "monotonically_increasing_id()"
+    is_tried = f"({place} & {2**33 - 1}) < {_BOUNDING_ROWS} OR pmod(xxhash64({place}), {_BOUNDING_STRIDE}) = 0"
+    tried = text_cells({table: frame.where(is_tried) for table, frame in tables.items()})
+    bucket = f"pmod(xxhash64(value_text), {_BUCKETS_PER_VALUE * count})"
+    smallest = f"min({_collated('value_text', collation)}) AS bound"
+    minima = aggregate(tried.where("value_text IS NOT NULL"), ["column_no", bucket], smallest)
+    ranked = minima.selectExpr("*", "dense_rank() OVER (PARTITION BY column_no ORDER BY bound) AS rank")
+    bounds = aggregate(ranked.where(f"rank = {count}"), ["column_no"], "min(bound) AS bound")
+    is_candidate = f"coalesce({_collated('value_text', collation)} <= bound, value_text IS NOT NULL) AS is_candidate"
+    return cells.join(F.broadcast(bounds), "column_no", "left").selectExpr("* EXCEPT (bound)", is_candidate)
+
+
+def _frequencies(tables: Tables, cells: DataFrame, collation: str | None) -> DataFrame:
+    counts = aggregate(cells, ["column_no", "value_text"], "count(*) AS row_count", "1L AS spellings")
     if collation:
         counts = aggregate(
             counts,
-            ["column_no", f"value_text COLLATE {ident(collation)} AS collated"],
+            ["column_no", f"{_collated('value_text', collation)} AS collated"],
             "min(struct(-row_count, value_text)).value_text AS value_text",
             "sum(row_count) AS row_count",
             "count(*) AS spellings",
@@ -115,10 +154,71 @@ def column_statistics(tables: Tables) -> DataFrame:
     return _statistics(tables, union_all(_value_groups(frame, first_no) for first_no, frame in _numbered(tables)))
 
 
-def frequency_statistics(tables: Tables, frequencies: DataFrame) -> DataFrame:
-    """``column_statistics`` from ``value_frequencies``, with the distinct spellings as ``exact_cardinality``."""
-    counts = "IF(value_text IS NULL, 0, 1) AS value_count", "IF(value_text IS NULL, 0, spellings) AS spellings"
-    groups = frequencies.selectExpr("column_no", "row_count", *counts)
+def value_summary(tables: Tables, collation: str | None = None, count: int = LOW_CARDINALITY + 1) -> DataFrame:
+    """All that a profile needs, in a few thousand rows per column at most.
+
+    These are the rows of ``smallest_frequencies``, and two without a ``value_text``: one for the nulls, and one for
+    all other values. ``value_count`` says how many distinct values a row stands for. The other values are shuffled
+    only as compact keys: numbers as bitmaps, and long text as digests.
+    """
+    cells = union_all(_keyed_cells(frame, first_no) for first_no, frame in _numbered(tables))
+    keyed = _with_candidates(cells, tables, collation, count).selectExpr(
+        *("column_no", "number", "moment", "bit", "value_text AS whole_text"),
+        f"IF(number IS NULL AND moment IS NULL, {_short_or_digest('value_text')}, NULL) AS text_key",
+        "IF(is_candidate, value_text, NULL) AS value_text",
+    )
+    keys = ["column_no", "number", "moment", "text_key", "value_text"]
+    distinct = "IF(number IS NULL AND moment IS NULL AND text_key IS NULL, 0, bit_count(bit_or(bit)))"
+    counts = "count(*) AS row_count", f"{distinct} AS value_count", f"{distinct} AS spellings"
+    groups = _collated_groups(keyed, keys, counts, collation) if collation else aggregate(keyed, keys, *counts)
+    figures = "row_count", "value_count", "spellings"
+    summary = aggregate(groups, ["column_no", "value_text", "value_count = 0"], *(f"sum({n}) AS {n}" for n in figures))
+    return summary.selectExpr("column_no", *column_names(tables), "value_text", *figures)
+
+
+def _keyed_cells(frame: DataFrame, first_no: int) -> DataFrame:
+    """Each cell's text and, where its type has one that tells the same values apart, a smaller key."""
+
+    def key(field: T.StructField) -> str:
+        value, key_type, bit = _grouping_form(field)
+        number = value if key_type == T.LongType() else "CAST(NULL AS BIGINT)"
+        moment = value if key_type == T.TimestampNTZType() else "CAST(NULL AS TIMESTAMP_NTZ)"
+        return f"{number}, {moment}, {bit}"
+
+    numbered = enumerate(zip(_texts(frame), frame.schema), first_no)
+    cells = ", ".join(f"{number}, {text}, {key(field)}" for number, (text, field) in numbered)
+    return frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (column_no, value_text, number, moment, bit)")
+
+
+def _collated_groups(keyed: DataFrame, keys: list[str], counts: Sequence[str], collation: str) -> DataFrame:
+    """Count the cells by ``keys``, then merge the texts whose collation keys have the same 126-bit digest.
+
+    Spark hashes a collation key only within a theta sketch. The sketch of one value ends in its 63-bit hash, and
+    that of a text that equals the empty one has only a header. A long text is sketched before the shuffle, and a
+    short one after it, once for all of its rows.
+    """
+
+    def digest(text: str) -> str:
+        sketches = (f"theta_sketch_agg({_collated(salted, collation)}, 4)" for salted in (text, f"concat('#', {text})"))
+        return f"concat({', '.join(f'substring(substring({sketch}, 9), -8)' for sketch in sketches)})"
+
+    is_long = f"octet_length(text_key) = {_DIGEST_LENGTH}"
+    exact = aggregate(keyed, keys, *counts, f"{digest(f'IF({is_long}, whole_text, NULL)')} AS long_digest")
+    own_digest = f"IF({is_long}, long_digest, {digest('text_key')})"
+    digested = aggregate(exact, exact.columns, f"IF(text_key IS NULL, binary(value_text), {own_digest}) AS collated")
+    return aggregate(
+        digested,
+        ["column_no", "number", "moment", "collated"],
+        "min(struct(-row_count, value_text)).value_text AS value_text",
+        "sum(row_count) AS row_count",
+        "max(value_count) AS value_count",
+        "sum(spellings) AS spellings",
+    )
+
+
+def summary_statistics(tables: Tables, summary: DataFrame) -> DataFrame:
+    """``column_statistics`` from a ``value_summary``, with the distinct spellings as ``exact_cardinality``."""
+    groups = summary.select("column_no", "row_count", "value_count", "spellings")
     return _statistics(tables, groups, exact_cardinality="coalesce(sum(spellings), 0)")
 
 
@@ -164,6 +264,10 @@ def _value_groups(frame: DataFrame, first_no: int) -> DataFrame:
     return groups.selectExpr("column_no", f"IF({is_null}, 0, bit_count(bits)) AS value_count", "row_count")
 
 
+def _short_or_digest(text: str) -> str:
+    return f"IF(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
+
+
 def _grouping_form(field: T.StructField) -> tuple[str, T.DataType, str]:
     """The key under which a value is shuffled, the key's type, and the value's bit within that key.
 
@@ -172,8 +276,7 @@ def _grouping_form(field: T.StructField) -> tuple[str, T.DataType, str]:
     """
     value, data_type = ident(field.name), field.dataType
     if isinstance(data_type, (T.StringType, T.BinaryType, T.VariantType, T.NullType)):
-        text = as_text(value, data_type)
-        return f"IF(octet_length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))", T.StringType(), "1L"
+        return _short_or_digest(as_text(value, data_type)), T.StringType(), "1L"
     if isinstance(data_type, T.DateType):
         value = f"unix_date({value})"
     elif isinstance(data_type, T.DecimalType) and data_type.precision <= _DIGITS_OF_A_BIGINT:
@@ -184,15 +287,17 @@ def _grouping_form(field: T.StructField) -> tuple[str, T.DataType, str]:
     return f"shiftright({number}, 6)", T.LongType(), f"shiftleft(1L, CAST({number} & 63 AS INT))"
 
 
-def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: int = SAMPLE_SIZE) -> DataFrame:
+def sample_values(
+    frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: int = SAMPLE_SIZE, collation: str | None = None
+) -> DataFrame:
     """Repeatable examples per column, numbered by ``sample_no``.
 
     A column with at most ``limit`` values lists them all, most frequent first, and ``is_complete``.
-    Any other gives its ``size`` smallest texts. Spark cuts each task's values down to the first few
-    before it shuffles them, so no task receives a whole column.
+    Any other gives its ``size`` smallest texts, by code point or by the ``collation`` that the values were counted
+    under. Spark cuts each task's values down to the first few before it shuffles them.
     """
-    column = "PARTITION BY column_no"
-    smallest = frequencies.selectExpr("*", f"row_number() OVER ({column} ORDER BY value_text NULLS LAST) AS by_text")
+    column, order = "PARTITION BY column_no", _collated("value_text", collation)
+    smallest = frequencies.selectExpr("*", f"row_number() OVER ({column} ORDER BY {order} NULLS LAST) AS by_text")
     smallest = smallest.where(f"by_text <= {max(limit + 1, size)} AND value_text IS NOT NULL")
     ranked = smallest.selectExpr(
         "*",
@@ -206,6 +311,13 @@ def sample_values(frequencies: DataFrame, limit: int = LOW_CARDINALITY, size: in
     )
 
 
+def column_samples(
+    tables: Tables, limit: int = LOW_CARDINALITY, size: int = SAMPLE_SIZE, collation: str | None = None
+) -> DataFrame:
+    """The ``sample_values`` of some tables, by a shuffle that does not grow with their number of distinct values."""
+    return sample_values(smallest_frequencies(tables, collation, max(limit + 1, size)), limit, size, collation)
+
+
 def value_distribution(frequencies: DataFrame, limit: int = LOW_CARDINALITY) -> DataFrame:
     """Every non-null value of the columns that have at most ``limit`` of them, ranked by frequency."""
     complete = sample_values(frequencies, limit).where("is_complete")

@@ -24,7 +24,7 @@ from tableferry.plans import mapping
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.documentation import publish_dictionary, publish_markdown
 from tableferry.plans.loading import last_results, migrate_tables
-from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
+from tableferry.plans.profiling import PROFILE, declared_keys, profile_database, profiled_constraints
 from tableferry.plans.validation import loaded_tables, validate
 from tableferry.session import side_by_side
 from tableferry.sources.target import Target
@@ -79,6 +79,7 @@ class Migration:
     cursors: Mapping[str, str] | None = None
     redo: Collection[str] = ()
     collation: str | None = None
+    constraints: DataFrame | None = None
     _unlogged: list[tuple[StageOutcome, str, DataFrame | None]] = field(default_factory=list, init=False)
 
     def run(self) -> list[StageOutcome]:
@@ -119,7 +120,7 @@ class Migration:
             raise MigrationError(f"the workspace belongs to the database {profiled[0]}")
         reuse = profiled and "schema_profiler" not in self.redo
         if not reuse:
-            profile_database(self.source, self.db_name, self.workspace, self.catalog, self.collation)
+            profile_database(self.source, self.db_name, self.workspace, self.catalog, self.collation, self.constraints)
         columns = sum(len(frame.columns) for frame in self.source.values())
         return _Report("skipped" if reuse else "ran", columns, f"{columns} column(s) in {len(self.source)} table(s).")
 
@@ -156,7 +157,8 @@ class Migration:
         return _Report("blocked" if violations else "ran", count, f"{count} rule(s), {violations} violation(s).")
 
     def _order(self) -> _Report:
-        order = mapping.store_load_order(self.workspace.tables.read(PROFILE), self.workspace)
+        columns = self.workspace.tables.read(PROFILE)
+        order = mapping.store_load_order(columns, self.workspace, profiled_constraints(self.workspace))
         unplaced = sorted(row.table_name for row in order.where("load_position IS NULL").collect())
         detail = f"{len(self.source) - len(unplaced)} table(s) ordered."
         if unplaced:

@@ -7,9 +7,11 @@ from tableferry.frames import Tables, aggregate, in_table_groups, lookup
 from tableferry.functions.sql import literal
 from tableferry.operators import keys, pii, profile
 from tableferry.operators.profile import COLUMN
+from tableferry.session import checkpoint
 from tableferry.sources.workspace import Workspace
 
 PROFILE = "profile"
+PROFILED_CONSTRAINTS = "profiled_constraints"
 
 _DECLARED = "column_id data_type is_nullable is_primary_key column_default ref_table ref_column".split()
 
@@ -31,23 +33,23 @@ def profile_tables(
 ) -> DataFrame:
     """One row per column: what the catalog declares, exact counts, samples, and sensitive categories.
 
-    Each table is scanned once. Counts and samples both come from the one shuffle of its distinct values.
+    Counts and samples both come from one shuffle, in which only the values that may become samples travel as text.
     """
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
-    frequencies = profile.value_frequencies(source, collation)
+    summary = checkpoint(profile.value_summary(source, collation))
     in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count, spellings)))"
 
     def by_value(figure: str) -> str:
         return f"IF(bool_and(is_complete), map_from_arrays({in_order}.value_text, {in_order}.{figure}), NULL)"
 
     samples = aggregate(
-        profile.sample_values(frequencies),
+        profile.sample_values(summary, collation=collation),
         COLUMN,
         f"{in_order}.value_text AS sample_values",
         f"{by_value('row_count')} AS value_counts",
         f"{by_value('spellings')} AS value_spellings",
     )
-    measured = lookup(profile.frequency_statistics(source, frequencies).drop("data_type"), samples, COLUMN)
+    measured = lookup(profile.summary_statistics(source, summary).drop("data_type"), samples, COLUMN)
     columns = measured.join(catalog.where(F.col("db_name") == db_name).select(*COLUMN, *_DECLARED), COLUMN, "left")
     return pii.flag_columns(columns).selectExpr(
         f"{literal(db_name)} AS db_name", "*", "size(pii_categories) > 0 AS is_pii"
@@ -55,17 +57,37 @@ def profile_tables(
 
 
 def profile_database(
-    source: Tables, db_name: str, workspace: Workspace, catalog: DataFrame | None = None, collation: str | None = None
+    source: Tables,
+    db_name: str,
+    workspace: Workspace,
+    catalog: DataFrame | None = None,
+    collation: str | None = None,
+    constraints: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the profile, the declared foreign keys and the sensitive columns by table; return the profile."""
+    """Store the profile, the declared foreign keys and the sensitive columns by table; return the profile.
+
+    ``constraints`` take the place of the catalog's foreign keys, of which a column can have only one.
+    """
     columns = in_table_groups(workspace.spark, source, lambda group: profile_tables(group, db_name, catalog, collation))
     stored = workspace.tables.replace(PROFILE, columns, label=db_name)
-    workspace.tables.replace_all(
-        {"foreign_keys": keys.declared_foreign_keys(stored), "sensitive_tables": pii.sensitive_tables(stored)}
-    )
+    if constraints is not None:
+        own = constraints.where(F.col("db_name") == db_name)
+        constraints = workspace.tables.replace(PROFILED_CONSTRAINTS, own, _of_profile(workspace))
+    edges = keys.declared_foreign_keys(stored, constraints)
+    workspace.tables.replace_all({"foreign_keys": edges, "sensitive_tables": pii.sensitive_tables(stored)})
     return stored
 
 
+def profiled_constraints(workspace: Workspace) -> DataFrame | None:
+    """The constraints that were stored with the present profile, if any were."""
+    labels = workspace.tables.labels(PROFILED_CONSTRAINTS)
+    return workspace.tables.read(PROFILED_CONSTRAINTS) if labels and labels == [_of_profile(workspace)] else None
+
+
+def _of_profile(workspace: Workspace) -> str:
+    return f"profile {workspace.tables.snapshot(PROFILE)}"
+
+
 def declared_keys(workspace: Workspace) -> dict[str, list[str]]:
     """The primary key columns of each table in the stored profile; none if there is no profile."""
     if (stored := workspace.tables.read_if_exists(PROFILE)) is None:

@@ -21,6 +21,7 @@ PLACEHOLDER_SUSPECTS = {
     "enc_log": ["pat_id", "prv_id", "bill_amt"],
     "dx_codes": ["dx_cd"],
 }
+DELIVERY_PROFILE = "delivery_profile"
 RUN_REPORT_SCHEMA = (
     "run_id INT, column_name STRING, row_count BIGINT, null_count BIGINT, null_rate DOUBLE, mark TIMESTAMP_NTZ"
 )
@@ -71,8 +72,7 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same handful of example values per core column on every run."""
-    frequencies = profile.value_frequencies(read_core(spark, data_dir))
-    return profile.sample_values(frequencies).select(*COLUMN, "sample_no", "value_text")
+    return profile.column_samples(read_core(spark, data_dir)).select(*COLUMN, "sample_no", "value_text")
 
 
 def code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,24 +90,44 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_drift(baseline, delivered_once, "batch_no", DRIFT_COLUMNS)
 
 
-def accumulate_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a null profile of each delivery in a JSON history, and read the history back.
-
-    The first run is recorded a second time, as after a retry. That replaces its report and no other.
-    """
+def _delivery_reports(spark: SparkSession, data_dir: str) -> list[tuple[int, DataFrame]]:
+    """A null profile of each delivery of encounters, by ascending batch number."""
     nulls = ", ".join(f"'{rule.source_column}', count_if({rule.source_column} IS NULL)" for rule in RULES["enc_log"])
     measures = "count(*) AS row_count", "max(enc_dt) AS mark", f"map({nulls}) AS nulls"
     runs = aggregate(read_table(spark, data_dir, "enc_changes"), ["batch_no"], *measures)
     reports = runs.selectExpr("* EXCEPT (nulls)", "explode(nulls) AS (column_name, null_count)")
     reports = checkpoint(reports.selectExpr("*", f"{rate('null_count', 'row_count')} AS null_rate"))
+    return [(run_id, report.drop("batch_no")) for run_id, report in split_batches(reports, "batch_no").items()]
+
 
-    by_run = list(split_batches(reports, "batch_no").items())
-    if not by_run:
+def accumulate_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a null profile of each delivery in a JSON history, and read the history back.
+
+    The first run is recorded a second time, as after a retry. That replaces its report and no other.
+    """
+    if not (by_run := _delivery_reports(spark, data_dir)):
         return local_frame(spark, [], RUN_REPORT_SCHEMA)
     workspace = Workspace.scratch(spark, "run-reports")
     for run_id, report in [*by_run, by_run[0]]:
-        workspace.record("delivery_profile", run_id, report.drop("batch_no"))
-    return workspace.reports.read("delivery_profile", RUN_REPORT_SCHEMA)
+        workspace.record(DELIVERY_PROFILE, run_id, report)
+    return workspace.reports.read(DELIVERY_PROFILE, RUN_REPORT_SCHEMA)
+
+
+def latest_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's null rate in the latest stored report, beside that of the run before. No other run is read."""
+    by_run, workspace = dict(_delivery_reports(spark, data_dir)), Workspace.scratch(spark, "run-reports")
+    for run_id, report in by_run.items():
+        workspace.record(DELIVERY_PROFILE, run_id, report)
+    last_two = list(by_run)[-2:]
+    recent = workspace.read_runs(DELIVERY_PROFILE, *last_two) if by_run else local_frame(spark, [], RUN_REPORT_SCHEMA)
+    figures = "struct(run_id, null_count, null_rate)"
+    ends = f"max({figures}) AS new", f"IF(count(*) > 1, min({figures}), NULL) AS old"
+    return aggregate(recent, ["column_name"], *ends).selectExpr(
+        *("column_name", "new.run_id", "new.null_rate"),
+        "old.run_id AS earlier_run_id",
+        "old.null_rate AS earlier_null_rate",
+        "old.null_count <=> 0 AND new.null_count > 0 AS nulls_appeared",
+    )
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,9 @@ SELECT t.*, value_text, row_count, spellings, if(spellings > 0, row_number() OVE
            PARTITION BY t.table_name, t.column_name ORDER BY row_count DESC, value_text), NULL)::INT AS value_rank
 FROM totals t
 LEFT JOIN merged m ON m.table_name = t.table_name AND m.column_name = t.column_name AND cardinality <= 25"""
+
+LATEST_REPORT_CHANGES = f"""
+SELECT column_name, run_id, null_rate, lag(run_id) OVER runs AS earlier_run_id,
+       lag(null_rate) OVER runs AS earlier_null_rate,
+       coalesce(lag(null_count) OVER runs = 0 AND null_count > 0, false) AS nulls_appeared
+FROM ({RUN_REPORTS}) WINDOW runs AS (PARTITION BY column_name ORDER BY run_id) QUALIFY lead(run_id) OVER runs IS NULL"""

@@ -65,6 +65,19 @@ def final_plan_of(frame: DataFrame) -> str:
     return plan_of(frame).partition("== Initial Plan ==")[0]
 
 
+def shuffled_by(frame: DataFrame) -> tuple[int, int]:
+    """Run a query, and return the rows and the uncompressed bytes that all of its shuffles carried."""
+    frame.collect()
+    rows, size, nodes = 0, 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+            size += node.metrics().apply("dataSize").value()
+        below = node.children()
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(below.apply, range(below.size()))
+    return rows, size
+
+
 def entry_hash(entry: dict) -> str:
     """An audit entry's hash, computed with nothing but the standard library."""
     members = {name: json.dumps(entry[name]) for name in ("detail", "entry_id", "node", "prev_hash", "status")}

@@ -4,11 +4,12 @@ from decimal import Decimal
 import pytest
 
 from tableferry.errors import MissingTable
-from tableferry.frames import TABLES_PER_PLAN
+from tableferry.frames import TABLES_PER_PLAN, aggregate
 from tableferry.operators import pii, profile, sketches
 from tableferry.plans.profiling import profile_database, profile_tables
 from tableferry.queries import profiling, profiling_sql
 from tableferry.queries.shared_sql import cells
+from tableferry.session import checkpoint
 from tableferry.sources.files import read_tables
 from tests.support import (
     assert_same_rows,
@@ -18,6 +19,7 @@ from tests.support import (
     final_plan_of,
     on_sample_and_awkward_data,
     plan_of,
+    shuffled_by,
 )
 
 
@@ -34,13 +36,75 @@ def test_a_column_is_listed_in_full_up_to_25_values(spark):
 
 
 @pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI"])
-def test_a_profile_scans_each_table_once_and_runs_no_python(spark, collation):
+def test_a_profile_scans_once_for_bounds_and_once_for_all_else_and_runs_no_python(spark, collation):
     source = read_tables(spark, data_dir("sf0.001"), ["prv_tbl", "enc_log"])
-    plan = final_plan_of(profile_tables(source, "core", collation=collation))
-    assert plan.count("FileScan") == 2 and "Arrow" not in plan and "Python" not in plan
+    plan = final_plan_of(profile.value_summary(source, collation))
+    plan += final_plan_of(profile_tables(source, "core", collation=collation))
+    assert plan.count("FileScan") == 4 and "Arrow" not in plan and "Python" not in plan
     assert "Arrow" not in plan_of(profiling.sample_column_values(spark, data_dir("sf0.001")))
 
 
+@pytest.fixture
+def varied(spark):
+    """Columns of all sizes. Some have their smallest values in a few late rows, from which no bound is taken."""
+    columns = {
+        "falling": "20000 - id",
+        "few": "id % 25",
+        "just_too_many": "IF(id = 8999, -1, id % 25)",
+        "mostly_one": "IF(id % 300 = 299, string(id), 'same')",
+        "nothing": "CAST(NULL AS STRING)",
+        "spelled": "concat(array('e', 'E', 'é', 'F', '')[id % 5], nullif(id % 701, 7))",
+        "few_when_collated": "concat(array('e', 'E', 'é')[id % 3], id % 25)",
+        "empty_when_collated": "array('', chr(1), repeat(chr(1), 70), NULL)[id % 4]",
+        "around_the_digest_length": "concat(id % 997, repeat(array('e', 'É', 'E')[id % 3], 40))",
+        "amount": "CAST(id % 4000 / 100 - 20 AS DECIMAL(6, 2))",
+        "moment": "TIMESTAMP_NTZ '2024-03-10 01:00:00' + make_dt_interval(0, 0, 0, id % 5000 * 2.5)",
+        "ratio": "array(-0D, 0D, id / 7D)[id % 3]",
+        "nested": "array(id % 50)",
+    }
+    frame = spark.range(0, 9000, numPartitions=2).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    return {"t": frame, "empty": frame.select("few").where("few < 0")}
+
+
+@pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI", "UTF8_LCASE"])
+def test_bounds_and_compact_keys_give_what_counting_every_text_gives(varied, collation):
+    frequencies = checkpoint(profile.value_frequencies(varied, collation))
+    samples = profile.sample_values(frequencies, collation=collation).collect()
+    assert_same_rows(profile.column_samples(varied, collation=collation), samples)
+
+    summary = checkpoint(profile.value_summary(varied, collation))
+    assert_same_rows(profile.sample_values(summary, collation=collation), samples)
+    figures = "sum(nvl2(value_text, 0, row_count))", "count(value_text)", "sum(nvl2(value_text, spellings, 0))"
+    statistics = profile.summary_statistics(varied, summary).where("row_count = 9000")
+    assert_same_rows(
+        statistics.select("column_name", "null_count", "cardinality", "exact_cardinality"),
+        aggregate(frequencies, ["column_name"], *figures),
+    )
+
+
+def test_more_samples_than_listed_values_move_the_bound(varied):
+    expected = profile.sample_values(profile.value_frequencies(varied), limit=3, size=300)
+    assert_same_rows(profile.column_samples(varied, limit=3, size=300), expected)
+
+
+def test_samples_of_a_unique_column_shuffle_a_few_thousand_values_at_any_size(spark):
+    for size in (50_000, 1_000_000):
+        unique = spark.range(0, size, numPartitions=4).selectExpr("xxhash64(id) AS key")
+        assert shuffled_by(profile.column_samples({"t": unique}))[0] < 5000
+
+
+@pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI"])
+def test_long_text_is_not_shuffled_to_be_counted(spark, collation):
+    def shuffled_bytes(length: int) -> int:
+        notes = spark.range(0, 10_000, numPartitions=4).selectExpr(f"lpad(id, {length}, 'Same start. ') AS note")
+        summary = profile.value_summary({"t": notes}, collation)
+        assert sum(row.value_count for row in summary.collect()) == 10_000
+        return shuffled_by(summary)[1]
+
+    texts_shuffled = (shuffled_bytes(2400) - shuffled_bytes(480)) / (2400 - 480)
+    assert texts_shuffled < 1000
+
+
 def test_a_collation_shows_each_value_in_its_most_frequent_spelling(table):
     texts = ["Straße", "STRASSE", "strasse", "strasse", "ø", "O", "ł", "L", "a\u00a0b", "a b", "ı", "i", "i ", ""]
     frequencies = profile.value_frequencies({"t": table(zip(texts), "name STRING")}, profiling.LENIENT_COLLATION)
