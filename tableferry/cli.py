@@ -16,15 +16,25 @@ from tableferry.operators import audit, proposals, review
 from tableferry.operators.language_model import configured_model
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import collect_rule_set, collect_rules
-from tableferry.plans import changes, documentation, dry_run, mapping, staging
+from tableferry.plans import compaction, documentation, dry_run, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.extraction import CATALOG, EXTRACTS, extract_database
-from tableferry.plans.loading import check_rule_set, last_results, migrate_tables, results_frame, select_tables
+from tableferry.plans.loading import (
+    LoadFailed,
+    check_rule_set,
+    last_results,
+    migrate_tables,
+    results_frame,
+    select_tables,
+)
 from tableferry.plans.migration import REUSABLE_STAGES, Migration
-from tableferry.plans.profiling import PROFILE, declared_keys, profile_database
+from tableferry.plans.profiling import PROFILE, declared_keys, profile_database, profiled_constraints
+from tableferry.plans.recovery import Snapshot
 from tableferry.plans.validation import loaded_tables, validate, validate_against_profile
 from tableferry.session import build_session
 from tableferry.sources.catalog import CatalogSchema
+from tableferry.sources.clustering import Clustering
+from tableferry.sources.exports import EXPORT_FORMATS, read_exports
 from tableferry.sources.files import FILE_FORMATS, read_path, read_tables
 from tableferry.sources.jdbc import Database
 from tableferry.sources.store import TableStore
@@ -63,7 +73,8 @@ _OPTIONS = {
     "source-format": {"choices": FILE_FORMATS, "default": "parquet", "help": "of a source folder's NAME.FORMAT tables"},
     "target": {"required": True, "help": _PLACES.format("target")},
     "db-name": {"required": True, "help": "the database's name in catalog, proposals and audit log"},
-    "catalog": {"help": "a table of declared columns and keys"},
+    "catalog": {"help": "a table of declared columns and keys; it gives CSV and JSON sources their types"},
+    "constraints": {"help": "a table with one row per foreign key, to use instead of the catalog's"},
     "collation": {"help": "compare text as the source database does, for example UNICODE_CI_AI"},
     "responses": {"help": "a table of raw model answers to use instead of asking"},
     "proposals": {"help": "a table of mapping proposals (default: the workspace's)"},
@@ -89,8 +100,11 @@ _OPTIONS = {
     "stored-profile": {"action": "store_true", "help": "compare with the stored profile, not with the source as it is"},
     "redo": {"choices": REUSABLE_STAGES, "action": "append", "default": [], "help": "do not reuse this stage's output"},
     "name": {"help": "a stored table or report (default: list them)"},
+    "run": {"nargs": "+", "help": "read only these runs of a report"},
+    "snapshot": {"required": True, "help": "the snapshot's name"},
+    "cluster-by": {"type": _pair, "action": "append", "default": [], "help": "TABLE=COLUMN to keep a table sorted by"},
 }
-_SOURCE = "source source-tables source-format db-name"
+_SOURCE = "source source-tables source-format db-name catalog"
 _LOAD_MODES = "tables full-reload as-text cursor"
 _COMMANDS: dict[str, tuple[Callable[[Workspace, Options], int], list[str]]] = {}
 
@@ -125,6 +139,11 @@ def _source(workspace: Workspace, options: Options) -> Tables:
     is_extract = options.source == "extract"
     place = workspace.store(EXTRACTS) if is_extract else _place(workspace.spark, options.source, "source")
     if place is None:
+        if options.source_format in EXPORT_FORMATS and (catalog := _catalog(workspace, options)) is not None:
+            if options.catalog:
+                # Later commands must see the same types, whether or not they name the catalog.
+                catalog = workspace.tables.replace(CATALOG, catalog.where(catalog.db_name == options.db_name))
+            return read_exports(options.source, options.source_format, catalog, options.db_name, options.source_tables)
         return read_tables(workspace.spark, options.source, options.source_tables, options.source_format)
     return {table: place.read(table) for table in options.source_tables or place.table_names()}
 
@@ -143,13 +162,30 @@ def _catalog(workspace: Workspace, options: Options) -> DataFrame | None:
     return _given_or_stored(workspace, options.catalog, CATALOG)
 
 
+def _constraints(workspace: Workspace, options: Options) -> DataFrame | None:
+    if options.constraints:
+        return read_path(workspace.spark, options.constraints)
+    if options.catalog:
+        return None
+    if options.source == "jdbc":
+        return _database(workspace.spark, "source").constraints(options.db_name)
+    return workspace.tables.read_if_exists(mapping.CONSTRAINTS)
+
+
+def _declarations(workspace: Workspace, options: Options) -> tuple[DataFrame, DataFrame | None]:
+    """The columns and constraints that the options name, or else those of the stored profile."""
+    columns = read_path(workspace.spark, options.catalog) if options.catalog else workspace.tables.read(PROFILE)
+    is_given = options.catalog or options.constraints
+    return columns, _constraints(workspace, options) if is_given else profiled_constraints(workspace)
+
+
 def _review_inputs(workspace: Workspace, options: Options) -> tuple[DataFrame, DataFrame | None]:
     spark, tables = workspace.spark, workspace.tables
     proposed = read_path(spark, options.proposals) if options.proposals else tables.read(mapping.PROPOSALS)
     return proposed, _given_or_stored(workspace, options.decisions, mapping.DECISIONS)
 
 
-@_command("run", f"{_SOURCE} target catalog proposals decisions threshold {_LOAD_MODES} redo collation")
+@_command("run", f"{_SOURCE} target constraints proposals decisions threshold {_LOAD_MODES} redo collation")
 def run(workspace: Workspace, options: Options) -> int:
     """Run all stages up to the first closed gate. Run it again to resume."""
     outcomes = Migration(
@@ -168,6 +204,7 @@ def run(workspace: Workspace, options: Options) -> int:
         cursors=dict(options.cursor),
         redo=options.redo,
         collation=options.collation,
+        constraints=_constraints(workspace, options),
     ).run()
     for outcome in outcomes:
         print(f"{outcome.stage_no}. {outcome.stage:<20}{outcome.status:<9}{outcome.detail}")
@@ -182,11 +219,12 @@ def extract(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
-@_command("profile", f"{_SOURCE} catalog collation")
+@_command("profile", f"{_SOURCE} constraints collation")
 def profile(workspace: Workspace, options: Options) -> int:
     """Profile every column of the source."""
     source, catalog = _source(workspace, options), _catalog(workspace, options)
-    columns = profile_database(source, options.db_name, workspace, catalog, options.collation)
+    constraints = _constraints(workspace, options)
+    columns = profile_database(source, options.db_name, workspace, catalog, options.collation, constraints)
     shown = "table_name", "column_name", "data_type", "row_count", "null_rate", "cardinality", "pii_categories"
     _show(columns.orderBy("table_name", "ordinal").select(*shown))
     return DONE
@@ -204,6 +242,18 @@ def propose(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
+@_command("compare", "responses proposals decisions threshold")
+def compare(workspace: Workspace, options: Options) -> int:
+    """Show what newer model answers would change, before they are proposed. Fails if one would undo a decision."""
+    if not options.responses:
+        raise MigrationError("name the newer answers with --responses")
+    answers = proposals.normalize_responses(read_path(workspace.spark, options.responses))
+    mappings = review.apply_reviews(*_review_inputs(workspace, options))
+    changes = workspace.reports.replace("mapping_changes", review.compare_rounds(mappings, answers, options.threshold))
+    _show(changes.where("outcome != 'same'").orderBy(~changes.undoes_review, *review.SOURCE_COLUMN))
+    return DONE if changes.where("undoes_review").isEmpty() else FAILED
+
+
 @_command("preview", f"{_SOURCE} proposals decisions")
 def preview(workspace: Workspace, options: Options) -> int:
     """Try the mappings as they stand on all source rows, without loading anything."""
@@ -239,21 +289,21 @@ def compile_rules(workspace: Workspace, options: Options) -> int:
     return DONE if rules.where("is_violation").isEmpty() else FAILED
 
 
-@_command("order", "catalog")
+@_command("order", "catalog constraints")
 def order(workspace: Workspace, options: Options) -> int:
     """Put the tables in load order, parents first."""
-    columns = read_path(workspace.spark, options.catalog) if options.catalog else workspace.tables.read(PROFILE)
-    positions = mapping.store_load_order(columns, workspace)
+    columns, constraints = _declarations(workspace, options)
+    positions = mapping.store_load_order(columns, workspace, constraints)
     _show(positions.orderBy("order_complete", "db_name", "load_position"))
     return DONE if positions.where("NOT order_complete").isEmpty() else FAILED
 
 
-@_command("plan", "catalog proposals decisions threshold")
+@_command("plan", "catalog constraints proposals decisions threshold")
 def plan(workspace: Workspace, options: Options) -> int:
     """Say which databases may be migrated and what holds the others, without loading anything."""
-    columns = read_path(workspace.spark, options.catalog) if options.catalog else workspace.tables.read(PROFILE)
+    columns, constraints = _declarations(workspace, options)
     mappings, trial = review.apply_reviews(*_review_inputs(workspace, options)), workspace.within("dry_run")
-    planned = dry_run.plan_migrations(columns, mappings, trial, options.threshold)
+    planned = dry_run.plan_migrations(columns, mappings, trial, options.threshold, constraints)
     _show(planned.orderBy("action", "db_name", "load_position"))
     print(f"the plan and the reasons for each hold are in the workspace {trial.folder}")
     return DONE if planned.where("action = 'hold'").isEmpty() else FAILED
@@ -299,14 +349,36 @@ def follow(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
-@_command("compact", "target tables")
+@_command("compact", "target tables cluster-by")
 def compact(workspace: Workspace, options: Options) -> int:
-    """Fold the changes that were merged into a folder target into its tables."""
-    target = _target(workspace, options)
+    """Rewrite the tables of a folder target as one folder each, with all merged changes folded in."""
+    target, clusterings = _target(workspace, options), {table: Clustering(by) for table, by in options.cluster_by}
     if not isinstance(target, TableStore):
-        raise MigrationError("only a folder target keeps merged changes apart")
-    for table in select_tables(target.table_names(), options.tables):
-        changes.compact(target, table)
+        raise MigrationError("only a folder target keeps its loads and changes apart")
+    tables = select_tables(target.table_names(), options.tables)
+    if strangers := sorted(clusterings.keys() - tables):
+        raise MigrationError(f"{strangers} are not among the tables to compact")
+    for table in tables:
+        compaction.compact(target, table, clusterings.get(table))
+    return DONE
+
+
+@_command("snapshot", "target db-name snapshot")
+def take_snapshot(workspace: Workspace, options: Options) -> int:
+    """Note the rows and marks of all tables that have rules, so that a later run can be taken back."""
+    rules = workspace.tables.read(mapping.RULES)
+    ruled = rules.where(rules.db_name == options.db_name).select("source_table").distinct().collect()
+    if not ruled:
+        raise MigrationError(f"no table of {options.db_name} has rules")
+    tables = mapping.stored_sequence(workspace, options.db_name, [row.source_table for row in ruled])
+    Snapshot(options.snapshot, _target(workspace, options), workspace).take(tables)
+    return DONE
+
+
+@_command("restore", "target snapshot")
+def restore(workspace: Workspace, options: Options) -> int:
+    """Bring every table of a snapshot back to its rows and its mark."""
+    print("restored:", ", ".join(Snapshot(options.snapshot, _target(workspace, options), workspace).restore()))
     return DONE
 
 
@@ -370,10 +442,12 @@ def verify_audit(workspace: Workspace, options: Options) -> int:
     return DONE if chains.where("NOT is_intact").isEmpty() else FAILED
 
 
-@_command("show", "name")
+@_command("show", "name run")
 def show(workspace: Workspace, options: Options) -> int:
     """Print the first rows of a stored table or report."""
-    if options.name:
+    if options.name and options.run:
+        _show(workspace.read_runs(options.name, *options.run))
+    elif options.name:
         _show((workspace.reports if workspace.reports.exists(options.name) else workspace.tables).read(options.name))
     else:
         print("\n".join(sorted(workspace.tables.table_names() + workspace.reports.table_names())))
@@ -402,3 +476,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except (MigrationError, ConnectionError) as refusal:
         print(f"tableferry: {refusal}", file=sys.stderr)
         return FAILED
+    except LoadFailed as failure:
+        print(f"tableferry: {failure}\n{failure.__cause__}", file=sys.stderr)
+        return FAILED

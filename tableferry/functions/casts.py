@@ -139,3 +139,25 @@ def parse_timestamp(text: str) -> str:
     iso, nanoseconds = _matches(text, f"{_ISO_DATE}[T ]{_ISO_TIME}"), _matches(text, "1[0-9]{18}")
     from_epoch = f"timestampadd(MICROSECOND, TRY_CAST({text} AS BIGINT) DIV 1000, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     return f"CASE WHEN {iso} THEN TRY_CAST({text} AS TIMESTAMP_NTZ) WHEN {nanoseconds} THEN {from_epoch} END"
+
+
+def parse_declared(text: str, declared: str) -> str:
+    """Exported text as its ``declared`` type, or null unless that holds it without loss. Text stays as it is."""
+    resolved, _ = resolve_type(declared)
+    value = convert(text, declared, T.StringType())
+    whole_date = r" *[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
+    match resolved:
+        case "CHAR" | "NCHAR" | "JSON":
+            return text
+        case "BINARY":
+            return f"try_to_binary({text}, 'hex')"
+        case "SIGNED":
+            return f"coalesce(TRY_CAST({text} AS BIGINT), TRY_CAST(regexp_replace({text}, '[.]0* *$', '') AS BIGINT))"
+        case "DECIMAL" | "UNSIGNED":
+            return f"IF(double({value}) != TRY_CAST({text} AS DOUBLE), NULL, {value})"
+        case "DATE":
+            return f"IF({_matches(text, whole_date + '([T ][0:.]+)? *')}, {value}, NULL)"
+        case "DATETIME":
+            return f"IF({_matches(text, whole_date + '([T ][0-9:]+([.][0-9]{1,6}0*)?)? *')}, {value}, NULL)"
+        case _:
+            return value

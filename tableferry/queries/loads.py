@@ -1,22 +1,25 @@
 """Loading the core database: in full, by high-water mark and by key, into files or a relational warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
-from tableferry.functions.sql import literal
+from tableferry.functions.sql import ident, literal
 from tableferry.functions.text import decode
 from tableferry.operators.ordering import latest_per_key
 from tableferry.operators.profile import row_counts
-from tableferry.operators.rules import Projection, Rule, apply_rules, bind_rules
+from tableferry.operators.rules import Projection, Rule, RuleSet, apply_rules, bind_rules
 from tableferry.plans import changes as keyed
-from tableferry.plans.loading import LOAD_RESULTS, Loader, migrate_tables, results_frame
-from tableferry.plans.recovery import reload_or_restore
-from tableferry.queries.hospital import CORE_TABLES, ENCOUNTERS, LOAD_ORDER, RULE_SET, RULES, read, read_core
+from tableferry.plans.compaction import compact
+from tableferry.plans.loading import LOAD_RESULTS, Loader, LoadFailed, LoadResult, migrate_tables, results_frame
+from tableferry.plans.recovery import Snapshot, reload_or_restore
+from tableferry.queries.hospital import CORE, CORE_TABLES, ENCOUNTERS, LOAD_ORDER, RULE_SET, RULES, read, read_core
 from tableferry.session import checkpoint
+from tableferry.sources.clustering import Clustering
+from tableferry.sources.exports import read_exports
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.jdbc import configured_or_embedded
 from tableferry.sources.workspace import Workspace
@@ -32,6 +35,7 @@ TEXT_COLUMNS = {
     "enc_log": ("encounter_id", ["encounter_datetime", "bill_amount"]),
     "dx_codes": ("dx_id", ["is_primary_diagnosis"]),
 }
+RUN_NUMBER_RULE = Rule("run_no", "run_no", "run_no")
 STATUS_LABEL_RULE = Rule("pat_st_cd", "patient_status_code", decode("pat_st_cd", {"A": "Active", "D": "Discharged"}))
 
 
@@ -114,6 +118,60 @@ def runs_sharing_marks(spark: SparkSession, runs: Iterable[tuple[Tables, str]])
     )
 
 
+def run_with_rollback(source: Tables, failing_source: Tables, repaired_source: Tables) -> DataFrame:
+    """Load the core database and snapshot it. If the next run fails, restore the snapshot and run again.
+
+    One row per phase and table: the load that the phase completed, and the rows, keys and mark that it left.
+    """
+    workspace = Workspace.scratch(session_of(source), "rollback")
+    target, states, keys = workspace.store(), [], []
+    loader, snapshot = Loader(target, workspace.marks), Snapshot("after the first load", target, workspace)
+
+    def run(tables: Tables) -> list[LoadResult]:
+        return migrate_tables(tables, RULE_SET, LOAD_ORDER, target, workspace)
+
+    def note(phase: str, results: Sequence[LoadResult] = ()) -> None:
+        loads = {result.table_name: (result.load_mode, result.rows_migrated) for result in results}
+        for table in LOAD_ORDER:
+            rows, mark = target.read(table), loader.mark_of(table)
+            keys.append(rows.selectExpr(f"{len(states)} AS state_no", f"{ident(rows.columns[0])} AS key"))
+            states.append((len(states), phase, table, *loads.get(table, (None, None)), mark and mark.value))
+
+    note("loaded", run(source))
+    snapshot.take(LOAD_ORDER)
+    try:
+        note("completed", run(failing_source))
+    except LoadFailed as failure:
+        note("failed", failure.completed)
+        snapshot.restore()
+        note("restored")
+        note("rerun", run(repaired_source))
+
+    layout = "state_no INT, phase STRING, table_name STRING, load_mode STRING, rows_migrated BIGINT, mark STRING"
+    counts = aggregate(union_all(keys), ["state_no"], "count(*) AS n_rows", "count(DISTINCT key) AS n_keys")
+    counted = local_frame(workspace.spark, states, layout).join(counts, "state_no", "left")
+    return counted.selectExpr(
+        *("phase", "table_name", "load_mode", "rows_migrated"),
+        "coalesce(n_rows, 0) AS rows_in_target",
+        "coalesce(n_keys, 0) AS distinct_keys",
+        "CAST(mark AS TIMESTAMP_NTZ) AS mark",
+    )
+
+
+def load_encounter_exports(folders: Iterable[str], file_format: str, catalog: DataFrame) -> DataFrame:
+    """Load successive complete CSV or JSON exports of the encounters, and return the target with each row's run.
+
+    The catalog's types make the encounter time a cursor, so every run after the first appends only what is newer.
+    """
+    workspace = Workspace.scratch(catalog.sparkSession, f"{file_format}-exports")
+    target, rule_set = workspace.store(), RuleSet({ENCOUNTERS: [RUN_NUMBER_RULE, *RULES[ENCOUNTERS]]})
+    for run_no, folder in enumerate(folders, 1):
+        export = read_exports(folder, file_format, catalog, CORE, [ENCOUNTERS])[ENCOUNTERS]
+        source = {ENCOUNTERS: export.selectExpr(f"{run_no} AS run_no", "*")}
+        migrate_tables(source, rule_set, [ENCOUNTERS], target, workspace)
+    return target.read(ENCOUNTERS).selectExpr(f"{literal(file_format)} AS source_format", "*")
+
+
 def land_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load three tables into an all-text target, and read back their dates, times, amounts and flags."""
     workspace = Workspace.scratch(spark, "text")
@@ -158,7 +216,7 @@ class EncounterRuns:
         batches = keyed.split_batches(tables["enc_changes"], "batch_no").values()
         seen = [tables[ENCOUNTERS], *(latest_per_key(batch, ["enc_id"], ["change_id"]) for batch in batches)]
         deliveries = [rows.selectExpr(f"{no} AS run_no", *seen[0].columns) for no, rows in enumerate(seen)]
-        rules = [Rule("run_no", "run_no", "run_no"), *RULES[ENCOUNTERS]]
+        rules = [RUN_NUMBER_RULE, *RULES[ENCOUNTERS]]
         return cls(deliveries, bind_rules(ENCOUNTERS, deliveries[0], rules))
 
     @classmethod
@@ -217,20 +275,60 @@ def load_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("* EXCEPT (mark)", "CAST(mark AS TIMESTAMP_NTZ) AS mark_after")
 
 
+class MergedEncounters:
+    """A target that starts as the full copy of the encounters, and the weekly ``batches`` of changes to it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        encounters, changes = read(spark, data_dir, ENCOUNTERS, "enc_changes")
+        version = [Rule("batch_no", "last_batch_no", "batch_no"), Rule("change_id", "last_change_id", "change_id")]
+        self._projection = bind_rules(ENCOUNTERS, changes, [*RULES[ENCOUNTERS], *version])
+        unchanged = encounters.selectExpr("*", "CAST(NULL AS INT) AS batch_no", "CAST(NULL AS BIGINT) AS change_id")
+        self.target = Workspace.scratch(spark, "upsert").store()
+        self.target.replace(ENCOUNTERS, self._projection.apply(unchanged))
+        self.batches = list(keyed.split_batches(changes, "batch_no").values())
+
+    def merge(self, batches: Iterable[DataFrame]) -> None:
+        for rows in map(self._projection.apply, batches):
+            keyed.merge_changes(self.target, ENCOUNTERS, rows, "encounter_id", ["last_batch_no", "last_change_id"])
+
+    def rows(self) -> DataFrame:
+        return self.target.read(ENCOUNTERS).drop("last_batch_no")
+
+
 def upsert_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivery into the loaded encounters by key, so that corrections replace rows."""
-    encounters, changes = read(spark, data_dir, ENCOUNTERS, "enc_changes")
-    version = [Rule("batch_no", "last_batch_no", "batch_no"), Rule("change_id", "last_change_id", "change_id")]
-    projection = bind_rules(ENCOUNTERS, changes, [*RULES[ENCOUNTERS], *version])
-    unchanged = encounters.selectExpr("*", "CAST(NULL AS INT) AS batch_no", "CAST(NULL AS BIGINT) AS change_id")
-
-    target = Workspace.scratch(spark, "upsert").store()
-    target.replace(ENCOUNTERS, projection.apply(unchanged))
-    for batch in keyed.split_batches(changes, "batch_no").values():
-        keyed.merge_changes(
-            target, ENCOUNTERS, projection.apply(batch), "encounter_id", ["last_batch_no", "last_change_id"]
-        )
-    return target.read(ENCOUNTERS).drop("last_batch_no")
+    encounters = MergedEncounters(spark, data_dir)
+    encounters.merge(encounters.batches)
+    return encounters.rows()
+
+
+def compact_merged_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged encounters before and after their changes are folded in, and after merging has gone on.
+
+    The last delivery is held back until after the first compaction. The first is sent again after the second
+    compaction, and must change nothing.
+    """
+    encounters, phases = MergedEncounters(spark, data_dir), {}
+    encounters.merge(encounters.batches[:-1])
+    phases["before"] = encounters.rows()
+    compact(encounters.target, ENCOUNTERS)
+    phases["compacted"] = encounters.rows()
+    encounters.merge(encounters.batches[-1:])
+    compact(encounters.target, ENCOUNTERS)
+    encounters.merge(encounters.batches[:1])
+    phases["final"] = encounters.rows()
+    return union_all(rows.selectExpr(f"'{phase}' AS phase", "*") for phase, rows in phases.items())
+
+
+def preview_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest delivery would insert into the loaded encounters, and which columns of which it would change.
+
+    The target is clustered by encounter, so the delivery is looked up only in the files that can hold its keys.
+    """
+    runs, target = EncounterRuns.read(spark, data_dir), Workspace.scratch(spark, "preview").store()
+    loaded, latest = (runs.projection.apply(runs.deliveries[place]).drop("run_no") for place in (0, -1))
+    target.replace(ENCOUNTERS, loaded, clustering=Clustering("encounter_id"))
+    return keyed.preview_merge(target, ENCOUNTERS, latest if runs.deliveries[1:] else latest.limit(0), "encounter_id")
 
 
 def restore_target_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

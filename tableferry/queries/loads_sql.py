@@ -1,5 +1,6 @@
 """The results of ``queries.loads``, stated in DuckDB's SQL."""
 
+from tableferry.queries.hospital import ENCOUNTERS, RULES
 from tableferry.queries.shared_sql import ENCOUNTER_COLUMNS, ENCOUNTER_RUNS, FIRST_LOAD, text, union
 
 MIGRATED_DEPARTMENTS = """
@@ -81,6 +82,27 @@ SELECT {ENCOUNTER_COLUMNS}, change_id AS last_change_id
 FROM (FROM enc_log UNION ALL BY NAME FROM enc_changes)
 QUALIFY row_number() OVER (PARTITION BY enc_id ORDER BY batch_no DESC NULLS LAST, change_id DESC) = 1"""
 
+_BEFORE_LAST_BATCH = MERGED_ENCOUNTERS.replace(
+    "FROM enc_changes", "FROM enc_changes WHERE batch_no < (SELECT max(batch_no) FROM enc_changes)"
+)
+COMPACTION_PHASES = f"""
+SELECT unnest(['before', 'compacted']) AS phase, * FROM ({_BEFORE_LAST_BATCH})
+UNION ALL SELECT 'final', * FROM ({MERGED_ENCOUNTERS})"""
+
+_DIFFERENCES = ", ".join(
+    f"if(n.{name} IS DISTINCT FROM o.{name}, '{name}', NULL)" for name in (r.target_column for r in RULES[ENCOUNTERS])
+)
+LATEST_DELIVERY_EFFECTS = f"""
+WITH latest AS (
+    SELECT {ENCOUNTER_COLUMNS} FROM enc_changes WHERE batch_no = (SELECT max(batch_no) FROM enc_changes)
+    QUALIFY row_number() OVER (PARTITION BY enc_id ORDER BY change_id DESC) = 1),
+compared AS (
+    SELECT n.encounter_id, o.encounter_id IS NULL AS is_new,
+           list_filter([{_DIFFERENCES}], lambda name: name IS NOT NULL AND NOT is_new) AS changed_columns
+    FROM latest n LEFT JOIN ({MIGRATED_ENCOUNTERS}) o ON o.encounter_id = n.encounter_id)
+SELECT encounter_id, if(is_new, 'insert', if(changed_columns = [], 'unchanged', 'update')) AS action, changed_columns
+FROM compared"""
+
 SNAPSHOT_PHASES = """
 WITH codes AS (
     SELECT upper(trim(pat_st_cd, ' ')) AS old,

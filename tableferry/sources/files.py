@@ -13,18 +13,21 @@ from tableferry.sources.filesystem import list_names
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 CSV_LINE_BREAKS = "spark.tableferry.csv.multiLine"
 
+# Quotes are doubled. Unless told so twice, the parser takes NUL for an escape and drops it.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """Read one table in the format that its name ends in; Parquet if it names none.
+
+def read_path(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read one table in the format that its name ends in; Parquet if it names none. ``options`` go to the reader.
 
     A CSV value may hold line breaks, and then a file can only be read from its start, by one task. Where
     none does, set ``spark.tableferry.csv.multiLine`` to false and Spark divides large files among tasks.
     """
     ending = path.rstrip("/").rpartition(".")[2]
     file_format = ending if ending in FILE_FORMATS else "parquet"
-    csv_options = {"header": "true", "escape": '"', "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
+    csv_options = {**_CSV_DIALECT, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
     try:
-        return spark.read.load(path, format=file_format, **(csv_options if file_format == "csv" else {}))
+        return spark.read.load(path, format=file_format, **(csv_options if file_format == "csv" else {}), **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingTable(f"{path} does not exist") from None

@@ -141,9 +141,15 @@ def test_stage_by_stage_on_the_command_line(spark, table, workspace, tmp_path, c
     follow = "follow", *named, *source, *target, "--table", "wards", "--inbox", str(tmp_path / "old" / "wards.parquet")
     assert tableferry(*follow, "--merge-on", "ward_id", "ward_code") == DONE and loaded.count("wards") == 2
     assert tableferry("compact", *target) == DONE and loaded.count("wards") == 2
+    assert tableferry("compact", *target, "--cluster-by", "typo=ward_id") == FAILED
+    assert tableferry("compact", *target, "--cluster-by", "wards=ward_id") == DONE
+    assert tableferry("snapshot", *named, *target, "--snapshot", "sound") == DONE
     assert tableferry(*follow) == tableferry(*follow) == DONE and loaded.count("wards") == 4
     assert tableferry("validate", *named, *source, *target) == tableferry("test", *named, *target) == FAILED
     assert tableferry("verify-audit", "--log", f"{data_dir('sf0.01')}/audit_log.parquet") == FAILED
+    assert tableferry("restore", *target, "--snapshot", "sound") == DONE and loaded.count("wards") == 2
+    assert [tableferry("show", "--name", "validation_verdict", "--run", run) for run in "29"] == [DONE, FAILED]
+    assert tableferry("compare", "--responses", f"{data_dir('sf0.001')}/mapper_responses.parquet") == DONE
     assert tableferry("show") == DONE and "validation_verdict" in capsys.readouterr().out
 
 

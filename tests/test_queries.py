@@ -30,6 +30,7 @@ STATED_RESULTS = {
     profiling.code_columns: profiling_sql.CODE_COLUMNS,
     profiling.profile_drift: profiling_sql.PROFILE_DRIFT,
     profiling.accumulate_run_reports: profiling_sql.RUN_REPORTS,
+    profiling.latest_report_changes: profiling_sql.LATEST_REPORT_CHANGES,
     profiling.pii_evidence: profiling_sql.PII_EVIDENCE,
     profiling.pii_summary: profiling_sql.PII_SUMMARY,
     profiling.pii_full_scan: profiling_sql.PII_MATCHES,
@@ -45,6 +46,7 @@ STATED_RESULTS = {
     mappings.preflight_rules: mappings_sql.RULE_PROBLEMS,
     mappings.plan_all_migrations: mappings_sql.MIGRATION_PLAN,
     mappings.find_stale_targets: mappings_sql.STALE_TARGETS,
+    mappings.compare_mapping_rounds: mappings_sql.MAPPING_CHANGES,
     mappings.key_rename_conflicts: mappings_sql.KEY_RENAME_CONFLICTS,
     transforms.decode_codes: transforms_sql.DECODED_PAYMENT_CODES,
     transforms.regex_rewrite: transforms_sql.REPAIRED_DIAGNOSIS_CODES,
@@ -63,6 +65,8 @@ STATED_RESULTS = {
     loads.restart_incremental_load: loads_sql.RESTARTED_RUNS,
     loads.load_with_lookback: loads_sql.LOOKBACK_RUNS,
     loads.upsert_encounter_changes: loads_sql.MERGED_ENCOUNTERS,
+    loads.compact_merged_target: loads_sql.COMPACTION_PHASES,
+    loads.preview_latest_delivery: loads_sql.LATEST_DELIVERY_EFFECTS,
     loads.restore_target_snapshot: loads_sql.SNAPSHOT_PHASES,
     validation.validate_migration: validation_sql.VALIDATION_VERDICT,
     validation.validation_checkpoints: validation_sql.CHECKPOINT_RESULTS,
