@@ -26,7 +26,7 @@ _DIGITS_OF_A_BIGINT = 18
 
 # A bound is taken from each task's first rows and one in so many of the others, by the minima of this many buckets.
 _BOUNDING_ROWS = 1024
-_BOUNDING_STRIDE = 64
+_BOUNDING_STRIDE = 16
 _BUCKETS_PER_VALUE = 4
 
 
@@ -107,7 +107,7 @@ def value_frequencies(tables: Tables, collation: str | None = None) -> DataFrame
 
 def smallest_frequencies(tables: Tables, collation: str | None = None, count: int = LOW_CARDINALITY + 1) -> DataFrame:
     """The part of ``value_frequencies`` that samples need: at least the ``count`` smallest values of each column."""
-    cells = _with_candidates(text_cells(tables), tables, collation, count)
+    cells = _with_candidates(text_cells(tables), _bounds(tables, collation, count), collation)
     return _frequencies(tables, cells.where("is_candidate"), collation)
 
 
@@ -115,11 +115,11 @@ def _collated(text: str, collation: str | None) -> str:
     return f"{text} COLLATE {ident(collation)}" if collation else text
 
 
-def _with_candidates(cells: DataFrame, tables: Tables, collation: str | None, count: int) -> DataFrame:
-    """Flag as ``is_candidate`` the cells that may hold one of the ``count`` smallest values of their column.
+def _bounds(tables: Tables, collation: str | None, count: int) -> DataFrame:
+    """A ``bound`` for the ``count`` smallest values of each column in which so many are found.
 
-    The largest of any ``count`` different values is a bound for these. Which values are tried decides only how
-    tight it is: some two thousand stay below it, however large the column. One bound per column is broadcast.
+    The largest of any ``count`` different values is such a bound. Which values are tried has no effect on any result,
+    only on how tight the bound is: some five hundred values stay below it, however large the column.
     """
     place = "monotonically_increasing_id()"
     is_tried = f"({place} & {2**33 - 1}) < {_BOUNDING_ROWS} OR pmod(xxhash64({place}), {_BOUNDING_STRIDE}) = 0"
@@ -128,7 +128,11 @@ def _with_candidates(cells: DataFrame, tables: Tables, collation: str | None, co
     smallest = f"min({_collated('value_text', collation)}) AS bound"
     minima = aggregate(tried.where("value_text IS NOT NULL"), ["column_no", bucket], smallest)
     ranked = minima.selectExpr("*", "dense_rank() OVER (PARTITION BY column_no ORDER BY bound) AS rank")
-    bounds = aggregate(ranked.where(f"rank = {count}"), ["column_no"], "min(bound) AS bound")
+    return aggregate(ranked.where(f"rank = {count}"), ["column_no"], "min(bound) AS bound")
+
+
+def _with_candidates(cells: DataFrame, bounds: DataFrame, collation: str | None) -> DataFrame:
+    """Flag as ``is_candidate`` the values that no bound rules out. What is broadcast is one value per column."""
     is_candidate = f"coalesce({_collated('value_text', collation)} <= bound, value_text IS NOT NULL) AS is_candidate"
     return cells.join(F.broadcast(bounds), "column_no", "left").selectExpr("* EXCEPT (bound)", is_candidate)
 
@@ -155,39 +159,47 @@ def column_statistics(tables: Tables) -> DataFrame:
 
 
 def value_summary(tables: Tables, collation: str | None = None, count: int = LOW_CARDINALITY + 1) -> DataFrame:
-    """All that a profile needs, in a few thousand rows per column at most.
+    """All that a profile needs, in some hundred rows per column.
 
     These are the rows of ``smallest_frequencies``, and two without a ``value_text``: one for the nulls, and one for
     all other values. ``value_count`` says how many distinct values a row stands for. The other values are shuffled
     only as compact keys: numbers as bitmaps, and long text as digests.
     """
-    cells = union_all(_keyed_cells(frame, first_no) for first_no, frame in _numbered(tables))
-    keyed = _with_candidates(cells, tables, collation, count).selectExpr(
-        *("column_no", "number", "moment", "bit", "value_text AS whole_text"),
-        f"IF(number IS NULL AND moment IS NULL, {_short_or_digest('value_text')}, NULL) AS text_key",
-        "IF(is_candidate, value_text, NULL) AS value_text",
-    )
     keys = ["column_no", "number", "moment", "text_key", "value_text"]
     distinct = "IF(number IS NULL AND moment IS NULL AND text_key IS NULL, 0, bit_count(bit_or(bit)))"
     counts = "count(*) AS row_count", f"{distinct} AS value_count", f"{distinct} AS spellings"
-    groups = _collated_groups(keyed, keys, counts, collation) if collation else aggregate(keyed, keys, *counts)
-    figures = "row_count", "value_count", "spellings"
-    summary = aggregate(groups, ["column_no", "value_text", "value_count = 0"], *(f"sum({n}) AS {n}" for n in figures))
+    figures, bounds, groups = ("row_count", "value_count", "spellings"), _bounds(tables, collation, count), []
+    for is_collated, cells in _keyed_cells(tables, collation).items():
+        keyed = _with_candidates(union_all(cells), bounds, collation).selectExpr(
+            *("column_no", "number", "moment", "bit", "value_text AS whole_text"),
+            f"IF(number IS NULL AND moment IS NULL, {_short_or_digest('value_text')}, NULL) AS text_key",
+            "IF(is_candidate, value_text, NULL) AS value_text",
+        )
+        counted = _collated_groups(keyed, keys, counts, collation) if is_collated else aggregate(keyed, keys, *counts)
+        groups.append(counted.select("column_no", "value_text", *figures))
+    sums = (f"sum({name}) AS {name}" for name in figures)
+    summary = aggregate(union_all(groups), ["column_no", "value_text", "value_count = 0"], *sums)
     return summary.selectExpr("column_no", *column_names(tables), "value_text", *figures)
 
 
-def _keyed_cells(frame: DataFrame, first_no: int) -> DataFrame:
-    """Each cell's text and, where its type has one that tells the same values apart, a smaller key."""
-
-    def key(field: T.StructField) -> str:
-        value, key_type, bit = _grouping_form(field)
-        number = value if key_type == T.LongType() else "CAST(NULL AS BIGINT)"
-        moment = value if key_type == T.TimestampNTZType() else "CAST(NULL AS TIMESTAMP_NTZ)"
-        return f"{number}, {moment}, {bit}"
+def _keyed_cells(tables: Tables, collation: str | None) -> dict[bool, list[DataFrame]]:
+    """Each cell's text and, where its type has one that tells the same values apart, a smaller key.
 
-    numbered = enumerate(zip(_texts(frame), frame.schema), first_no)
-    cells = ", ".join(f"{number}, {text}, {key(field)}" for number, (text, field) in numbered)
-    return frame.selectExpr(f"stack({len(frame.columns)}, {cells}) AS (column_no, value_text, number, moment, bit)")
+    The columns that have none are the ones that a collation applies to. They are then scanned apart from the others.
+    """
+    found = {}
+    for first_no, frame in _numbered(tables):
+        cells = {}
+        for column_no, (text, field) in enumerate(zip(_texts(frame), frame.schema), first_no):
+            value, key_type, bit = _grouping_form(field)
+            number = value if key_type == T.LongType() else "CAST(NULL AS BIGINT)"
+            moment = value if key_type == T.TimestampNTZType() else "CAST(NULL AS TIMESTAMP_NTZ)"
+            is_collated = bool(collation) and value not in (number, moment)
+            cells.setdefault(is_collated, []).append(f"{column_no}, {text}, {number}, {moment}, {bit}")
+        for is_collated, own in cells.items():
+            stacked = f"stack({len(own)}, {', '.join(own)}) AS (column_no, value_text, number, moment, bit)"
+            found.setdefault(is_collated, []).append(frame.selectExpr(stacked))
+    return found
 
 
 def _collated_groups(keyed: DataFrame, keys: list[str], counts: Sequence[str], collation: str) -> DataFrame:
@@ -204,14 +216,11 @@ def _collated_groups(keyed: DataFrame, keys: list[str], counts: Sequence[str], c
 
     is_long = f"octet_length(text_key) = {_DIGEST_LENGTH}"
     exact = aggregate(keyed, keys, *counts, f"{digest(f'IF({is_long}, whole_text, NULL)')} AS long_digest")
-    own_digest = f"IF({is_long}, long_digest, {digest('text_key')})"
-    digested = aggregate(exact, exact.columns, f"IF(text_key IS NULL, binary(value_text), {own_digest}) AS collated")
     return aggregate(
-        digested,
-        ["column_no", "number", "moment", "collated"],
+        aggregate(exact, exact.columns, f"IF({is_long}, long_digest, {digest('text_key')}) AS collated"),
+        ["column_no", "value_count", "collated"],
         "min(struct(-row_count, value_text)).value_text AS value_text",
         "sum(row_count) AS row_count",
-        "max(value_count) AS value_count",
         "sum(spellings) AS spellings",
     )
 

@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -36,11 +38,13 @@ def test_a_column_is_listed_in_full_up_to_25_values(spark):
 
 
 @pytest.mark.parametrize("collation", [None, "UNICODE_CI_AI"])
-def test_a_profile_scans_once_for_bounds_and_once_for_all_else_and_runs_no_python(spark, collation):
+def test_a_profile_reads_each_column_once_for_bounds_and_once_for_all_else(spark, collation):
     source = read_tables(spark, data_dir("sf0.001"), ["prv_tbl", "enc_log"])
     plan = final_plan_of(profile.value_summary(source, collation))
     plan += final_plan_of(profile_tables(source, "core", collation=collation))
-    assert plan.count("FileScan") == 4 and "Arrow" not in plan and "Python" not in plan
+    scanned = Counter(re.findall(r"(\w+)#", "".join(re.findall(r"FileScan parquet \[.*?\]", plan))))
+    assert scanned == Counter(2 * [name for frame in source.values() for name in frame.columns])
+    assert "Arrow" not in plan and "Python" not in plan
     assert "Arrow" not in plan_of(profiling.sample_column_values(spark, data_dir("sf0.001")))
 
 
