@@ -30,11 +30,13 @@ def size_of(spark: SparkSession, folder: str) -> int:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """A path with the scheme and authority that Spark's own readers and writers would give it."""
+    """A path with the scheme and authority that Spark gives it. Only a relative one needs its file system for that."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    if location.toUri().getScheme() and location.toUri().getAuthority():
-        return location.toString()
-    return _locate(spark, path)[0].makeQualified(location).toString()
+    if not location.isAbsolute():
+        return _locate(spark, path)[0].makeQualified(location).toString()
+    default = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getDefaultUri(spark._jsc.hadoopConfiguration())
+    is_on_default = location.toUri().getScheme() in (None, default.getScheme())
+    return (location.makeQualified(default, location) if is_on_default else location).toString()
 
 
 class Journal:
