@@ -34,14 +34,28 @@ class Mixture:
     text_column: str
 
     def usage(self) -> DataFrame:
-        """Per input row: id, ``size``, ``source_size``, its source's ``target``, words ``taken``, and ``source``."""
+        """Per input row: id, ``size``, ``source_size``, its source's ``target``, words ``taken``, ``source``, and the
+        ``shards`` that the draws have sent those words to.
+        """
         facts = ["key", "size", "source_size", "target", "source"]
-        used = aggregate(self._spans("left"), [*facts, "position"], "sum(greatest(stop - start, 0)) AS taken")
-        wordless = self.layout.where("size = 0").selectExpr(*facts, "position", "0L AS taken")
+        taken = "sum(greatest(stop - start, 0)) AS taken"
+        shards = "sort_array(collect_set(IF(stop > start, shard, NULL))) AS shards"
+        used = aggregate(self._spans("left"), [*facts, "position"], taken, shards)
+        wordless = self.layout.where("size = 0").selectExpr(*facts, "position", "0L AS taken", "array() AS shards")
         return used.unionByName(wordless).selectExpr(
-            f"key.id AS {ident(self.id_column)}", "size", "source_size", "target", "taken", "source"
+            f"key.id AS {ident(self.id_column)}", "size", "source_size", "target", "taken", "source", "shards"
         )
 
+    def order(self) -> DataFrame:
+        """For each ``id`` in ``documents``, the ``places`` of its rows in the mix, by epoch.
+
+        A place is the first of the row's slots, as shard, order within the shard, and position. See ``with_places``.
+        """
+        place = "min(struct(shard, slot_order, position)) AS place"
+        visits = aggregate(self._spans("inner").where("stop > start"), ["key", "source", "position", "epoch"], place)
+        places = "sort_array(collect_list(struct(epoch, place))).place AS places"
+        return aggregate(visits.where("key.id IS NOT NULL"), ["key.id AS id"], places)
+
     def documents(self) -> DataFrame:
         """The mix as rows of the input: one for each epoch that takes words of a document, holding just those words."""
         words = f"regexp_extract_all(row.{ident(self.text_column)}, {literal(WORD + r'[\x20\x09-\x0D]*')}, 0)"
@@ -105,7 +119,8 @@ def mix_sources(
     gives its target to the nearest word. The same input and ``seed`` give the same mix however they are partitioned.
 
     A null source is a source like any other. One without a positive weight gives nothing, and the highest of several
-    weights counts. Documents without words are never taken. Repeated rows are separate documents.
+    weights counts. Documents without words are never taken. Repeated rows are separate documents, and a long text
+    spans as many blocks as it needs. Other columns may have any name, and an empty table gives an empty mix.
     """
     if min(block_words, shard_blocks) < 1 or min(total_share, max_epochs) < 0:
         raise ValueError("blocks and shards need a positive length, and shares cannot be negative")
@@ -122,6 +137,20 @@ def mix_sources(
     return Mixture(keyed_rows(docs, key), layout, slots, block_words, id_column, text_column)
 
 
+def with_places(
+    mixed: DataFrame, order: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The id, text and ``place`` of the rows of ``Mixture.documents``, which do not carry their ``order`` themselves.
+
+    Of the copies of a document, the longer comes from the earlier epoch. Rows with a null id have no place.
+    """
+    rows = mixed.selectExpr(f"{ident(id_column)} AS id", f"{ident(text_column)} AS text")
+    copy = "row_number() OVER (PARTITION BY id ORDER BY octet_length(text) DESC, xxhash64(text))"
+    named = rows.where("id IS NOT NULL").join(order, "id", "left")
+    placed = named.selectExpr("id", "text", f"get(places, {copy} - 1) AS place")
+    return placed.unionByName(rows.where("id IS NULL"), allowMissingColumns=True).toDF(id_column, text_column, "place")
+
+
 def permuted(index: str, count: str, key: str) -> str:
     """The place of ``index`` in the permutation of ``0 .. count - 1`` that ``key`` selects, without listing it.
 

@@ -50,9 +50,9 @@ def graded_labels(labels: DataFrame) -> DataFrame:
     return labels.selectExpr("doc_id", f"{grade} AS grade")
 
 
-def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
+def export_tokens(docs: DataFrame, folder: str, order_column: str | None = None) -> DataFrame:
     """Write token shards into ``folder``, and return each document's place, length and CRC-32 as read back."""
-    write_tokens(docs, folder, tokenizer_file())
+    write_tokens(docs, folder, tokenizer_file(), order_column=order_column)
     stored = read_tokens(docs.sparkSession, folder, packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 

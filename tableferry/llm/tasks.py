@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.sources.filesystem import qualified
+
 BATCH_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 200
 
+# The remote file systems that tasks can open, by Spark's name and by PyArrow's.
+_REMOTE_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {name: name for name in ("s3", "hdfs", "viewfs", "gs", "abfs", "abfss")}
+
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BATCH_BYTES``, or of one row."""
@@ -71,10 +76,26 @@ class PerWorker:
         return state["built"]
 
 
+def shared_path(spark: SparkSession, path: str) -> str:
+    """A path spelled so that Spark and the tasks find the same place by it. One that tasks cannot open is refused."""
+    path = qualified(spark, path)
+    remote_uri(path)
+    return path
+
+
+def remote_uri(path: str) -> str | None:
+    """PyArrow's URI for a path as Spark spells it, without percent escapes; None for a local or mounted file."""
+    scheme, rest = re.fullmatch(r"(?s)(?:([A-Za-z][\w+.-]*):)?(.*)", path).groups()
+    if scheme in (None, "file"):
+        return None
+    if scheme not in _REMOTE_SCHEMES or not re.match("//[^/]", rest):
+        raise ValueError(f"tasks cannot open {path}; use a mounted folder, or {', '.join(_REMOTE_SCHEMES)} with a host")
+    return f"{_REMOTE_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Paths are spelled as Spark spells them, without percent escapes."""
-    plain = re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(quote(plain, safe="/:@")) if "://" in plain else (fs.LocalFileSystem(), plain)
+    uri = remote_uri(path)
+    return fs.FileSystem.from_uri(uri) if uri else (fs.LocalFileSystem(), re.sub("^file:(//)?", "", path))
 
 
 def open_input(path: str) -> io.BufferedReader:

@@ -18,7 +18,7 @@ from tableferry.functions.sql import ident
 from tableferry.llm.documents import text_bytes, type_of
 from tableferry.llm.encoding import SharedEncoder
 from tableferry.llm.planes import PlaneLayout, ShardReader, ShardWriter
-from tableferry.llm.tasks import map_columns, map_rows, new_folder, open_input, open_output
+from tableferry.llm.tasks import map_columns, map_rows, new_folder, open_input, open_output, shared_path
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -36,18 +36,21 @@ def write_tokens(
     level: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
+    order_column: str | None = None,
 ) -> None:
     """Encode every whole text, append ``end_id``, and store the ids in ascending order of the documents' ids.
 
     No other special token is added. A null or empty text gives the end id alone. Null ids come last, and rows that
     share an id are all written, ordered by a hash of their text. ``plane_bits`` is 8 for byte planes, 1 for bit planes.
 
-    Each task writes one shard from a range of ids. ``folder`` must be new or empty, and shared by all executors.
+    An ``order_column`` takes precedence over the ids; other columns are ignored. Each task writes one shard from a
+    range of that order, in batches of bounded size or of one text. An empty table gives an index without rows.
+    ``folder`` must be new or empty, and shared by all executors.
     """
     if plane_bits not in (1, 8) or block_ids < 1:
         raise ValueError("planes are 1 or 8 bits wide, and a block holds at least one id")
     spark = docs.sparkSession
-    shared = SharedEncoder(spark, tokenizer_path)
+    folder, shared = shared_path(spark, folder), SharedEncoder(spark, tokenizer_path)
     new_folder(folder)
 
     def write_shard(batches: Iterator[list[list]]) -> Iterator[tuple]:
@@ -64,9 +67,10 @@ def write_tokens(
                     writer.append(end)
             writer.finish()
 
-    texts = docs.selectExpr(f"{ident(id_column)} AS id", f"{text_bytes(text_column)} AS text")
+    places = [f"{ident(order_column)} AS place"] if order_column else []
+    texts = docs.selectExpr(*places, f"{ident(id_column)} AS id", f"{text_bytes(text_column)} AS text")
+    order = *(texts[name].asc_nulls_last() for name in texts.columns[:-1]), "content"
     texts = texts.selectExpr("*", "xxhash64(text) AS content")
-    order = texts["id"].asc_nulls_last(), "content"
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
     layout = f"id {type_of(texts, 'id')}, shard INT, shard_offset BIGINT, n_tokens BIGINT"
     index = map_columns(ordered, write_shard, layout)
@@ -81,6 +85,7 @@ def read_tokens(spark: SparkSession, folder: str, *, packed: bool = False, id_co
 
     ``token_ids`` is an array, or if ``packed``, little-endian unsigned 32-bit integers in one binary value.
     """
+    folder = shared_path(spark, folder)
 
     def read_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, documents in groupby(rows, itemgetter(0)):

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.llm.tasks import map_rows, open_input
+from tableferry.llm.tasks import map_rows, open_input, shared_path
 from tableferry.llm.warc_records import GZIP_MAGIC, PLAIN_MAGIC, parse_records, record_end, sha1_base32, split_block
 from tableferry.session import materialize
 
@@ -34,6 +34,7 @@ def read_warc(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20)
     as one row of the type ``damaged``. A folder without archives gives no rows. Records should be compressed one by
     one, as the standard advises: a file that is compressed as a whole cannot be divided, and has to fit one task.
     """
+    folder = shared_path(spark, folder)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     ranges = files.where("length > 0").selectExpr(
         "path", "length AS size", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident
 from tableferry.llm.documents import text_bytes
-from tableferry.llm.tasks import map_rows, new_folder, open_output
+from tableferry.llm.tasks import map_rows, new_folder, open_output, shared_path
 from tableferry.llm.warc_records import GZIP_FORMAT, format_record, sha1_base32
 from tableferry.session import materialize
 
@@ -45,8 +45,10 @@ def write_warc(
     responses, and a null id counts as the largest. A page without a URL is filed under ``about:blank``.
 
     Each record is a gzip member of its own, unless ``gzip_level`` is None. Each task writes one archive. ``folder``
-    must be new or empty, and shared by all executors. Records are dated ``captured_at``, by default now.
+    must be new or empty, and shared by all executors. Records are dated ``captured_at``, by default now. A page of
+    any size is one record. Other columns are ignored, and an empty table gives no archive.
     """
+    folder = shared_path(pages.sparkSession, folder)
     new_folder(folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

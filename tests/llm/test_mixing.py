@@ -78,6 +78,20 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(documents, table):
     assert len({(block.shard, block.slot) for block in blocks}) == len(blocks)
 
 
+def test_each_documents_words_and_shards_follow_from_the_slots_drawn(documents, table):
+    docs = documents([(n, prose(n, n % 50), "ab"[n % 4 == 0]) for n in range(200)], DOCUMENTS)
+    mixture = mix_sources(docs, table([("a", 1.0), ("b", 1.0)], WEIGHTS), block_words=16, shard_blocks=10)
+    streams, taken, shards = defaultdict(list), Counter(), defaultdict(set)
+    for row in sorted(mixture.layout.collect(), key=lambda row: row.position):
+        streams[row.stream] += [row.key.id] * row.size
+    for slot in mixture.slots.collect():
+        for doc_id in streams[slot.stream][16 * slot.block :][: slot.n_words]:
+            taken[doc_id] += 1
+            shards[doc_id].add(slot.shard)
+    expected = [(doc_id, taken[doc_id], sorted(shards[doc_id])) for doc_id in range(200)]
+    assert_same_rows(mixture.usage().select("doc_id", "taken", "shards"), expected)
+
+
 def test_shard_counts_vary_like_a_multinomial(documents, table):
     docs = documents([(1, "w " * 30_000, "a"), (2, "w " * 30_000, "b")], DOCUMENTS)
     slots = mix_sources(docs, table([("a", 3.0), ("b", 1.0)], WEIGHTS), block_words=2, shard_blocks=100).slots
