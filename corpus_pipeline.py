@@ -2,17 +2,20 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder with the tables ``labels`` and
 ``benchmark``. All but the last return the columns of ``documents``; other columns are dropped. Null and empty texts
-fall at the first stage, repeated rows at the second, and an empty table passes through all five.
+fall at the first stage, repeated rows at the second, and an empty table passes through all five. Every stage works
+on whole texts, at a cost in proportion to their length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm import decontamination, quality_rules, queries, simhash
+from tableferry.llm import decontamination, mixing, quality_rules, queries, simhash
 from tableferry.session import materialize, scratch_folder
 from tableferry.sources.files import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# The entry in the metadata of doc_id that says where the order of a mix is stored. Parquet keeps it with the table.
+MIX_ORDER = "mix_order"
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,15 +41,24 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document comes out once for each epoch that takes words of it.
 
     It keeps its id, holds only the words taken, and has ``n_chars`` counted anew. Texts without words are not taken.
+    The columns have no room for the shards and slots drawn, so these are stored apart, as ``MIX_ORDER`` says.
     """
-    mixed = queries.weighted_mixture(docs.select(*DOCUMENT_COLUMNS)).documents()
-    return mixed.selectExpr("* EXCEPT (n_chars)", "bigint(length(text)) AS n_chars")
+    mixture, order = queries.weighted_mixture(docs.select(*DOCUMENT_COLUMNS)), scratch_folder(spark, "mix-order")
+    mixture.order().write.parquet(order)
+    mixed = mixture.documents().selectExpr("* EXCEPT (n_chars)", "bigint(length(text)) AS n_chars")
+    return mixed.withMetadata("doc_id", {MIX_ORDER: order})
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, as token ids in a new ``folder``, and return their index as read back."""
-    folder = scratch_folder(spark, "tokens")
-    return queries.export_tokens(docs, folder).withColumn("folder", F.lit(folder))
+    """Write every row, repeats included, as token ids in a new ``folder``, and return their index as read back.
+
+    A mix is written in the order of its shards and slots, and any other table by id. A null or empty text gives the
+    end id alone.
+    """
+    folder, order = scratch_folder(spark, "tokens"), docs.schema["doc_id"].metadata.get(MIX_ORDER)
+    if order:
+        docs = mixing.with_places(docs, spark.read.parquet(order))
+    return queries.export_tokens(docs, folder, order and "place").withColumn("folder", F.lit(folder))
 
 
 STAGES = [
