@@ -24,11 +24,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents, t
     rows = [*clean, *junk, *copies, leak, *ODD_ROWS]
     docs = documents([(*row, None, ("a", "b", None)[len(row[1] or "") % 3], None) for row in rows], DOCUMENTS)
 
-    outputs = []
+    outputs, order = [], None
     for _, stage in corpus_pipeline.STAGES:
         assert not outputs or tuple(docs.columns) == corpus_pipeline.DOCUMENT_COLUMNS
         docs = materialize(stage(spark, docs, str(tmp_path)))
         outputs.append(docs.collect())
+        order = docs.schema["doc_id"].metadata.get(corpus_pipeline.MIX_ORDER, order)
     *filtered, mixed, index = outputs
 
     well_formed = [*clean, *copies, leak, *(row for row in ODD_ROWS if len(words(row[1])) >= 20)]
@@ -45,6 +46,19 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, documents, t
 
     stored = read_tokens(spark, index[0].folder).select("doc_id", "token_ids")
     assert_same_rows(stored, [(row.doc_id, [*encode(row.text), 0]) for row in mixed])
+    drawn = sorted((place, row.id) for row in spark.read.parquet(order).collect() for place in row.places)
+    written = [row.doc_id for row in sorted(index, key=lambda row: row.start) if row.doc_id is not None]
+    assert written == [doc_id for _, doc_id in drawn] != sorted(written)
+
+
+def test_each_later_stage_takes_texts_without_words(spark, documents, table, tmp_path):
+    write_side_tables(table, tmp_path, [], [(1, prose("item", 25)), (2, " ")])
+    docs = documents([(n, text, None, None, None) for n, text in enumerate([None, "", " \n", "two words"])], DOCUMENTS)
+    unique, clean, mixed, index = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[1:])
+    assert_same_rows(unique.select("doc_id"), [(0,), (3,)])
+    assert_same_rows(clean, docs.select(*corpus_pipeline.DOCUMENT_COLUMNS))
+    assert_same_rows(mixed.select("doc_id", "text"), [(3, "two words"), (3, "two ")])
+    assert_same_rows(index.select("doc_id", "start", "n_tokens"), [(0, 0, 1), (1, 1, 1), (2, 2, 3), (3, 5, 3)])
 
 
 def test_empty_tables_pass_through(spark, table, tmp_path):
