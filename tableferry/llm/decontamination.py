@@ -1,31 +1,43 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the words in their order.
 
 Spark builds a BM25 index of the items. Every passage of every document is a query, and retrieves all items that
-reach a share of the score that they would give themselves. BM25 ignores word order, so each item retrieved is
-then compared with the whole document, its question and its answer separately. Case and punctuation never matter.
+reach a share of the score that they would give themselves. Each item retrieved is then compared with the whole
+document, its question and its answer separately. Case and punctuation never matter.
+
+What is indexed are *phrases* of three consecutive terms. Single terms would tie every passage to nearly every item,
+whereas a passage shares a phrase with few, so the cost of a query hardly grows with the benchmark.
 """
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice, pairwise, repeat
+from itertools import chain, groupby, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, local_frame, lookup, union_all
+from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident
 from tableferry.llm.documents import document_key, keyed_rows, text_bytes, type_of
-from tableferry.llm.tasks import map_columns, map_rows
+from tableferry.llm.tasks import PerWorker, map_rows, new_folder, open_input, open_output, shared_path
 from tableferry.llm.terms import terms_of
 from tableferry.llm.wand import InvertedIndex
-from tableferry.session import materialize
+from tableferry.session import materialize, scratch_folder
 
 BM25_K1 = 1.2
 BM25_B = 0.75
+PHRASE_TERMS = 3
 
+_PHRASE_MULTIPLIERS = np.array([xxhash.xxh64_intdigest(bytes([place])) | 1 for place in range(PHRASE_TERMS)], np.uint64)
 _QUERIES_PER_STEP = 1024
+_PHRASES_PER_STEP = 1 << 20
+_RESIDENT_SHARDS = 4
 
 
 @dataclass(frozen=True)
@@ -42,22 +54,24 @@ class Benchmark:
 class LeakCriteria:
     """When an item counts as leaked.
 
-    An item is indexed in parts of at most ``part_terms`` terms. Passages are twice as long and overlap by half, so
+    An item is indexed in parts of at most ``part_terms`` phrases. Passages are twice as long and overlap by half, so
     one of them holds any copy of a part whole. A part is retrieved at ``min_score`` of its own BM25 score. That is
-    below ``min_overlap``, since half of an item's terms may well carry less than half of its weight.
+    below ``min_overlap``, since half of an item's terms, in the shortest runs, hold only three tenths of its phrases.
 
     A term of an item is *found* if it lies in a run of ``run_terms`` that the document has too. The item has leaked if
-    ``min_question_overlap`` of its question is found, or ``min_overlap`` of question and answer together, or, however
-    long the item is, an unbroken excerpt of ``min_excerpt_terms``. An excerpt as long as a part holds at least half of
-    one, by which it is retrieved. Less than one run is no evidence, so shorter items are never reported.
+    it is quoted whole, or, however long it is, in an unbroken excerpt of ``min_excerpt_terms``. It has also leaked if
+    ``min_question_overlap`` of its question is found, or ``min_overlap`` of question and answer together, provided that
+    these are ``min_found_terms`` or more. A stock question, which items with different answers share, is no evidence;
+    of such an item, only the answer counts. An item shorter than a phrase leaks only as a document's whole text.
     """
 
     part_terms: int = 64
-    min_score: float = 0.4
+    min_score: float = 0.25
     run_terms: int = 5
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_excerpt_terms: int = 64
+    min_found_terms: int = 8
 
     def __post_init__(self):
         if self.min_score <= 0 or not 0 < self.run_terms <= self.part_terms:
@@ -73,31 +87,32 @@ def find_leaks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> "Leaks":
-    """Search every whole document for every item.
+    """Search every whole document for every item, in one pass over the documents and without shuffling them.
 
-    The index is broadcast in shards of about ``index_terms`` terms. A larger benchmark takes one pass over the
-    documents per shard, with the same result. Null texts, questions and answers are empty; repeated items count once.
+    Tasks build the index in shards of about ``index_terms`` phrases, and keep it in the shared folder. A worker holds a
+    few shards, and reads any others in turn. Null texts, questions and answers are empty, and an item without terms
+    never leaks. Repeated items count once. A text costs in proportion to its length. Other columns are ignored, and
+    either table may be empty.
     """
-    spark = docs.sparkSession
-    items = materialize(_split_items(benchmark, criteria))
-    total_terms = items.selectExpr("coalesce(sum(size(question) + size(answer)), 0)").first()[0]
-    shards = math.ceil(total_terms / index_terms)
-    postings = materialize(_postings(items))
+    paths = _write_index(_split_items(benchmark, criteria), index_terms)
+    resident = PerWorker(docs.sparkSession, paths[:_RESIDENT_SHARDS], lambda own: list(map(_read_shard, own)))
+
+    def search(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for passages in _in_steps(rows, criteria.part_terms):
+            for shard in chain(resident.local(), map(_read_shard, paths[_RESIDENT_SHARDS:])):
+                for row, scores in shard.retrieve(passages, criteria).items():
+                    key, text = passages.rows[row]
+                    document = _Runs(terms_of(text.decode()), criteria.run_terms)
+                    for number, score in scores.items():
+                        item_id, question, answer, is_stock = shard.items[number]
+                        if overlaps := _verify(document, question.split(), answer.split(), is_stock, criteria):
+                            yield key, item_id, round(score, 9), *overlaps
+
     key = document_key(id_column, text_column)
     texts = docs.selectExpr(f"{key} AS key", f"{text_bytes(text_column)} AS text")
-    layout = f"""key {type_of(texts, "key")}, item_id {type_of(items, "item_id")}, score DOUBLE, overlap DOUBLE,
-        question_overlap DOUBLE, answer_overlap DOUBLE"""
-
-    def search(shard: int) -> DataFrame:
-        own = f"pmod(item, {shards}) = {shard}"
-        state = spark.sparkContext.broadcast(_index_state(items.where(own), postings.where(own)))
-        found = materialize(map_columns(texts, lambda batches: _Searcher(state.value, criteria).leaks(batches), layout))
-        state.destroy()
-        return found
-
-    occupied = [row[0] for row in items.selectExpr(f"pmod(item, {max(shards, 1)})").distinct().collect()]
-    pairs = union_all(map(search, occupied)) if occupied else local_frame(spark, [], layout)
-    return Leaks(keyed_rows(docs, key), pairs, id_column)
+    layout = f"""key {type_of(texts, "key")}, item_id {type_of(benchmark.items, benchmark.id_column)}, score DOUBLE,
+        overlap DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"""
+    return Leaks(keyed_rows(docs, key), materialize(map_rows(texts, search, layout)), id_column)
 
 
 @dataclass(frozen=True)
@@ -128,23 +143,31 @@ class Leaks:
         return self.rows.join(self.found.select("key"), "key", "left_anti").select("row.*")
 
 
+def _phrases(terms: list[bytes]) -> np.ndarray:
+    """The hash of each phrase. Fewer terms than a phrase has are one phrase."""
+    hashes = np.zeros(max(len(terms), PHRASE_TERMS), np.uint64)
+    hashes[: len(terms)] = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
+    return np.correlate(hashes, _PHRASE_MULTIPLIERS).view(np.int64)
+
+
 def _split_items(benchmark: Benchmark, criteria: LeakCriteria) -> DataFrame:
-    """Each distinct item's terms, and the ``parts`` of them that are indexed."""
+    """Each distinct item's terms, joined by spaces; whether its question ``is_stock``; and its indexed ``parts``."""
     has_answers = benchmark.answer_column is not None
 
+    def parts_of(terms: list[bytes]) -> list[list[int]]:
+        phrases = _phrases(terms).tolist()
+        count = math.ceil(len(phrases) / criteria.part_terms)
+        return [phrases[start:stop] for start, stop in pairwise(n * len(phrases) // count for n in range(count + 1))]
+
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
         for item, item_id, question_text, answer_text in rows:
             question = terms_of(question_text.decode())
-            terms = question + terms_of(answer_text.decode())
-            if len(terms) >= criteria.run_terms:
-                asked = len(question) if has_answers else len(terms) - len(terms) // 4
-                count = math.ceil(len(terms) / criteria.part_terms)
-                edges = (number * len(terms) // count for number in range(count + 1))
-                parts = [terms[start:stop] for start, stop in pairwise(edges)]
+            if terms := question + terms_of(answer_text.decode()):
+                asked, parts = len(question) if has_answers else len(terms) - len(terms) // 4, parts_of(terms)
                 # A short question would drown in its long answer.
-                if criteria.run_terms <= asked < 0.75 * len(parts[0]):
-                    parts.append(question)
-                yield item, item_id, terms[:asked], terms[asked:], parts
+                if criteria.run_terms <= asked < len(parts[0]) / 2:
+                    parts += parts_of(question)
+                yield item, item_id, b" ".join(terms[:asked]), b" ".join(terms[asked:]), parts
 
     given = benchmark.items.selectExpr(
         f"{ident(benchmark.id_column)} AS item_id",
@@ -152,13 +175,17 @@ def _split_items(benchmark: Benchmark, criteria: LeakCriteria) -> DataFrame:
         f"{text_bytes(benchmark.answer_column)} AS answer" if has_answers else "X'' AS answer",
     )
     numbered = given.distinct().selectExpr("xxhash64(item_id, question, answer) AS item", "*")
-    layout = f"""item BIGINT, item_id {type_of(given, "item_id")}, question ARRAY<BINARY>, answer ARRAY<BINARY>,
-        parts ARRAY<ARRAY<BINARY>>"""
-    return map_rows(numbered, split, layout)
+    layout = f"""item BIGINT, item_id {type_of(given, "item_id")}, question BINARY, answer BINARY,
+        parts ARRAY<ARRAY<BIGINT>>"""
+    items = materialize(map_rows(numbered, split, layout))
+    if not has_answers:
+        return items.selectExpr("*", "false AS is_stock")
+    is_stock = "min(xxhash64(answer)) != max(xxhash64(answer)) AS is_stock"
+    return lookup(items, aggregate(items, ["question"], is_stock), ["question"])
 
 
 def _postings(items: DataFrame) -> DataFrame:
-    """The BM25 ``weight`` of each ``term`` in each part, with the statistics of the whole benchmark."""
+    """The BM25 ``weight`` of each phrase, called ``term``, in each part, with the statistics of the whole benchmark."""
     parts = items.selectExpr("item", "posexplode(parts) AS (part, terms)")
     count, mean_length = parts.selectExpr("count(*)", "coalesce(avg(size(terms)), 1)").first()
     occurrences = parts.selectExpr("item", "part", "size(terms) AS length", "explode(terms) AS term")
@@ -170,69 +197,108 @@ def _postings(items: DataFrame) -> DataFrame:
     )
 
 
-def _index_state(items: DataFrame, postings: DataFrame) -> dict:
-    """One shard as plain values. A part's weights add up to one, so that one threshold serves all parts.
+def _write_index(items: DataFrame, index_terms: int) -> list[str]:
+    """Have one task build and store each shard, and return their paths."""
+    spark = items.sparkSession
+    folder = shared_path(spark, scratch_folder(spark, "benchmark-index"))
+    new_folder(folder)
+
+    def write(postings: pa.Table, own_items: pa.Table) -> pa.Table:
+        path = f"{folder}/shard-{postings['shard'][0]}"
+        with open_output(path) as stream:
+            stream.write(cloudpickle.dumps(_Shard(postings, own_items)))
+        return pa.table({"path": [path]})
+
+    total = items.selectExpr("coalesce(sum(size(flatten(parts))), 1)").first()[0]
+    shard = f"pmod(item, {math.ceil(total / index_terms)}) AS shard"
+    postings = materialize(_postings(items).selectExpr(shard, "*"))
+    shards = postings.groupBy("shard").cogroup(items.selectExpr(shard, "* EXCEPT (parts)").groupBy("shard"))
+    return sorted(row.path for row in shards.applyInArrow(write, "path STRING").collect())
+
+
+def _read_shard(path: str) -> "_Shard":
+    with open_input(path) as stream:
+        return pickle.load(stream)
+
+
+class _Passages(NamedTuple):
+    """The ``phrases`` of some ``rows`` end to end, each row's filled up to whole strides; and each stride's row."""
+
+    rows: Sequence[tuple]
+    phrases: np.ndarray
+    owners: np.ndarray
+
+
+def _in_steps(rows: Iterator[tuple], stride: int) -> Iterator[_Passages]:
+    taken, phrases, strides, size = [], [], [], 0
+    for row in chain(rows, [None]):
+        if row:
+            own = _phrases(terms_of(row[1].decode()))
+            taken.append(row)
+            strides.append(max(2, math.ceil(len(own) / stride)))
+            phrases += [own, np.zeros(strides[-1] * stride - len(own), np.int64)]
+            size += strides[-1] * stride + len(row[1]) // 8
+        if taken and (not row or size >= _PHRASES_PER_STEP):
+            yield _Passages(taken, np.concatenate(phrases), np.arange(len(taken)).repeat(strides))
+            taken, phrases, strides, size = [], [], [], 0
+
+
+class _Shard:
+    """Some items and their index. A part's weights add up to one, so that one threshold serves all parts.
 
     Parts are numbered by length. Similar weights then share a block, which keeps the block maxima tight.
     """
-    table = postings.toArrow().sort_by([(name, "ascending") for name in ("length", "item", "part", "term")])
-    item, part, weights = (table[name].to_numpy() for name in ("item", "part", "weight"))
-    opens_entry = np.append(True, (item[1:] != item[:-1]) | (part[1:] != part[:-1]))
-    entries = opens_entry.cumsum() - 1
-    terms = table["term"].combine_chunks().dictionary_encode()
-    fields = items.select("item", "item_id", "question", "answer").toArrow().to_pydict().values()
-    return {
-        "vocabulary": {term: number for number, term in enumerate(terms.dictionary.to_pylist())},
-        "postings": (terms.indices.to_numpy(), entries, weights / np.bincount(entries, weights)[entries]),
-        "item_of_entry": item[opens_entry].tolist(),
-        "items": {number: rest for number, *rest in zip(*fields)},
-    }
-
-
-class _Searcher:
-    def __init__(self, state: dict, criteria: LeakCriteria):
-        self._criteria, self._index = criteria, InvertedIndex(*state["postings"])
-        self._vocabulary, self._item_of_entry, self._items = state["vocabulary"], state["item_of_entry"], state["items"]
-
-    def leaks(self, batches: Iterator[list[list]]) -> Iterator[tuple]:
-        for keys, texts in batches:
-            for row, scores in self._retrieve(texts).items():
-                document = _Runs(terms_of(texts[row].decode()), self._criteria.run_terms)
-                for item, score in scores.items():
-                    item_id, question, answer = self._items[item]
-                    if overlaps := self._verify(document, question, answer):
-                        yield keys[row], item_id, round(score, 9), *overlaps
-
-    def _retrieve(self, texts: list[bytes]) -> dict[int, dict[int, float]]:
+
+    def __init__(self, postings: pa.Table, items: pa.Table):
+        postings = postings.sort_by([(name, "ascending") for name in ("length", "item", "part", "term")])
+        item, part, terms, weights = (postings[name].to_numpy() for name in ("item", "part", "term", "weight"))
+        opens_entry = np.append(True, (item[1:] != item[:-1]) | (part[1:] != part[:-1]))
+        entries = opens_entry.cumsum() - 1
+        self._phrases, numbers = np.unique(terms, return_inverse=True)
+        self._index = InvertedIndex(numbers, entries, weights / np.bincount(entries, weights)[entries])
+        self._item_of_entry = item[opens_entry].tolist()
+        # The last bits of a hash rule out most unknown phrases without a search.
+        self._may_know = np.zeros(16 << len(self._phrases).bit_length(), bool)
+        self._may_know[self._phrases & (len(self._may_know) - 1)] = True
+        fields = (items[name].to_pylist() for name in ("item", "item_id", "question", "answer", "is_stock"))
+        self.items = {number: rest for number, *rest in zip(*fields)}
+
+    def retrieve(self, passages: _Passages, criteria: LeakCriteria) -> dict[int, dict[int, float]]:
         """By row and item, the best score of any passage for any part, where it reaches the threshold."""
-        stride = self._criteria.part_terms
-        numbered = [self._term_numbers(text) for text in texts]
-        owners = np.repeat(np.arange(len(texts)), [len(terms) // stride for terms in numbered])
-        windows = sliding_window_view(np.concatenate(numbered), 2 * stride)[::stride]
-        within_text = np.flatnonzero(owners[:-1] == owners[1:])
+        stride, owners = criteria.part_terms, passages.owners
+        places = np.flatnonzero(self._may_know[passages.phrases & (len(self._may_know) - 1)])
+        nearest = np.searchsorted(self._phrases[:-1], passages.phrases[places])
+        numbers = np.full(len(passages.phrases), -1, np.int32)
+        numbers[places] = np.where(self._phrases[nearest] == passages.phrases[places], nearest, -1)
+        windows = sliding_window_view(numbers, 2 * stride)[::stride]
+        queries = np.flatnonzero((owners[:-1] == owners[1:]) & (windows.max(axis=1) >= 0))
         best = {}
-        for start in range(0, len(within_text), _QUERIES_PER_STEP):
-            passages = within_text[start : start + _QUERIES_PER_STEP]
-            for query, entry, score in self._index.search(windows[passages], self._criteria.min_score * (1 - 1e-9)):
-                scores, item = best.setdefault(int(owners[passages[query]]), {}), self._item_of_entry[entry]
+        for start in range(0, len(queries), _QUERIES_PER_STEP):
+            asked = queries[start : start + _QUERIES_PER_STEP]
+            for query, entry, score in self._index.search(windows[asked], criteria.min_score * (1 - 1e-9)):
+                scores, item = best.setdefault(int(owners[asked[query]]), {}), self._item_of_entry[entry]
                 scores[item] = max(score, scores.get(item, 0))
         return best
 
-    def _term_numbers(self, text: bytes) -> np.ndarray:
-        """The text's terms, -1 where no item has them, padded to whole passages."""
-        terms, stride = terms_of(text.decode()), self._criteria.part_terms
-        numbers = chain(map(self._vocabulary.get, terms, repeat(-1)), repeat(-1))
-        return np.fromiter(numbers, np.int32, stride * max(2, math.ceil(len(terms) / stride)))
 
-    def _verify(self, document: "_Runs", question: list[bytes], answer: list[bytes]) -> tuple | None:
-        """The overlaps of the item, its question and its answer, if they make a leak."""
-        asked, answered = document.found(question), document.found(answer)
-        overlap = document.found(question + answer) / (len(question) + len(answer))
-        has_question = asked >= max(self._criteria.run_terms, self._criteria.min_question_overlap * len(question))
-        has_enough = has_question or overlap >= self._criteria.min_overlap
-        if not has_enough and document.longest_excerpt(question + answer) < self._criteria.min_excerpt_terms:
-            return None
-        return overlap, asked / len(question) if question else None, answered / len(answer) if answer else None
+def _verify(
+    document: "_Runs", question: list[bytes], answer: list[bytes], is_stock: bool, criteria: LeakCriteria
+) -> tuple | None:
+    """The overlaps of the item, its question and its answer, if they make a leak."""
+    terms = question + answer
+    asked, answered, found = map(document.found, (question, answer, terms))
+
+    def reaches(count: int, share: float, of: list[bytes]) -> bool:
+        return count >= max(criteria.min_found_terms, share * len(of))
+
+    if is_stock:
+        has_enough = reaches(answered, criteria.min_overlap, answer)
+    else:
+        has_question = reaches(asked, criteria.min_question_overlap, question)
+        has_enough = has_question or reaches(found, criteria.min_overlap, terms)
+    if not (has_enough or document.quotes(terms) or document.longest_excerpt(terms) >= criteria.min_excerpt_terms):
+        return None
+    return found / len(terms), asked / len(question) if question else None, answered / len(answer) if answer else None
 
 
 class _Runs:
@@ -242,10 +308,13 @@ class _Runs:
         self._length = length
         self._text, self._hashes = b" ".join([b"", *terms, b""]), set(self._hashed(terms))
 
+    def quotes(self, terms: list[bytes]) -> bool:
+        return b" ".join([b"", *terms, b""]) in self._text
+
     def found(self, terms: list[bytes]) -> int:
         """How many of ``terms`` lie in a run that the document has too. Fewer terms than a run must match whole."""
         if len(terms) < self._length:
-            return len(terms) if b" ".join([b"", *terms, b""]) in self._text else 0
+            return len(terms) if self.quotes(terms) else 0
         starts = (start for start, run in enumerate(self._hashed(terms)) if run in self._hashes)
         return len({start + step for start in starts for step in range(self._length)})
 

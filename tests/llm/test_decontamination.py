@@ -1,14 +1,16 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tableferry.llm import queries
-from tableferry.llm.decontamination import Benchmark, find_leaks
+from tableferry.llm.decontamination import Benchmark, LeakCriteria, find_leaks
 from tableferry.llm.terms import terms_of
 from tableferry.llm.wand import InvertedIndex
 from tableferry.sources.files import read_table
-from tests.llm.corpus import ODD_ROWS, prose, table_rows, words
+from tests.llm.corpus import ODD_ROWS, prose, table_rows, windows, words
 from tests.support import assert_same_rows, data_dir
 
 ITEMS = "item_id STRING, question STRING, answer STRING"
@@ -34,7 +36,7 @@ def test_terms_ignore_case_punctuation_and_width():
     assert [term.decode() for term in terms_of("“Straße”—ＡＢ's é 日本。")] == ["strasse", "ab", "s", "é", "日", "本"]
 
 
-@pytest.mark.parametrize("index_terms", [500_000, 150])
+@pytest.mark.parametrize("index_terms", [500_000, 20])
 def test_leaks_are_found_anywhere_and_clean_documents_are_left(documents, table, index_terms):
     question, answer, essay = prose("question", 30), prose("answer", 10), prose("essay", 200)
     items = [
@@ -69,9 +71,10 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left(documents, table,
             (6, "essay", 1, 0),
             (None, None, 1, None),
             (None, "quiz", 1, 0),
+            (-(2**62), "tiny", 1, None),
         ],
     )
-    clean = [*ODD_ROWS, *(row for row in rows if row[0] in (3, 4))]
+    clean = [*(row for row in ODD_ROWS if row[1] != "One"), *(row for row in rows if row[0] in (3, 4))]
     assert leaks.clean_documents().columns == docs.columns
     assert_same_rows(leaks.clean_documents().select("doc_id", "text"), clean)
     assert_same_rows(leaks.verdicts().select("doc_id", "contaminated"), [(row[0], row not in clean) for row in rows])
@@ -97,6 +100,52 @@ def test_an_excerpt_of_a_long_item_leaks_but_its_scattered_phrases_do_not(docume
     assert_same_rows(leaks.pairs().select("doc_id", "item_id"), [(start, 7) for start in starts])
 
 
+def test_short_items_must_be_quoted_whole_and_stock_questions_prove_nothing(documents, table):
+    stock = "Which of the following statements about the passage above is correct?"
+    items = [
+        ("capital", "Capital of Australia?", "Canberra"),
+        ("choice", "Which of the following is true?", "B"),
+        ("word", "One", None),
+        ("first", stock, "Owls hunt"),
+        ("second", stock, prose("second answer", 12)),
+    ]
+    texts = {
+        "Quiz night. Capital of Australia? Canberra! Next round.": ["capital"],
+        "The capital of Australia is not Sydney. One might visit Canberra.": [],
+        "Which of the following is true? Salt your pasta water.": [],
+        "Which of the following is true? B.": ["choice"],
+        f"{stock} Bread needs yeast.": [],
+        f"{stock} Owls hunt.": ["first"],
+        f"Answer: {prose('second answer', 12)}": ["second"],
+    }
+    leaks = find_leaks(documents(enumerate(texts)), Benchmark(table(items, ITEMS), "item_id", "question", "answer"))
+    expected = [(number, item) for number, leaked in enumerate(texts.values()) for item in leaked]
+    assert_same_rows(leaks.pairs().select("doc_id", "item_id"), expected)
+
+
+def test_scores_over_many_shards_equal_a_brute_force_bm25(documents, table):
+    draw = random.Random(5)
+    items, texts = ([draw.choices("abcdef", k=draw.randint(8, longest)) for _ in range(40)] for longest in (60, 120))
+    phrases = [Counter(windows(item, 3)) for item in items]
+    holders, mean = Counter(phrase for own in phrases for phrase in own), sum(map(Counter.total, phrases)) / len(items)
+
+    def bm25(own: Counter, asked) -> float:
+        norm = 1.2 * (0.25 + 0.75 * own.total() / mean)
+        rarity = {phrase: math.log((len(items) + 1) / (holders[phrase] + 0.5)) for phrase in own}
+        return sum(rarity[phrase] * count * 2.2 / (count + norm) for phrase, count in own.items() if phrase in asked)
+
+    scores = {
+        (doc_id, item_id): bm25(own, set(windows(text, 3))) / bm25(own, own)
+        for doc_id, text in enumerate(texts)
+        for item_id, own in enumerate(phrases)
+    }
+    benchmark = Benchmark(table(enumerate(map(" ".join, items)), "item_id BIGINT, text STRING"))
+    unverified = LeakCriteria(min_overlap=0, min_found_terms=0)
+    found = find_leaks(documents(enumerate(map(" ".join, texts))), benchmark, unverified, index_terms=150).pairs()
+    expected = {pair: score for pair, score in scores.items() if score >= unverified.min_score}
+    assert {row[:2]: row.score for row in found.collect()} == pytest.approx(expected) and len(expected) > 100
+
+
 def test_empty_tables(documents, table):
     layout = "item_id BIGINT, text STRING"
     assert find_leaks(documents(ODD_ROWS), Benchmark(table([], layout))).clean_documents().count() == len(ODD_ROWS)
