@@ -42,7 +42,8 @@ def remove_repeated_passages(
     A word is removed if it lies in a run of ``window`` words that also starts anywhere else, in the same document or
     another. Every occurrence goes, the first included, and so do both of two repeated rows. Words compare exactly.
     ``kept_text`` joins the other words by single spaces. A text shorter than a window, or null, loses nothing.
-    ``block_words`` is the size of a reference block, and has no effect on the result.
+    ``block_words`` is the size of a reference block, and has no effect on the result. A text costs in proportion to its
+    length, also if it repeats one line all along. Other columns are ignored, and an empty table gives no rows.
     """
     if min(window, block_words) < 1:
         raise ValueError("windows and blocks have at least one word")
@@ -155,16 +156,19 @@ def _factors(passage: _Passage, index: dict, window: int) -> Iterator[tuple]:
             place += 1
             continue
         source, source_place = found
-        length = window + _common_prefix(words[place + window :], source.words[source_place + window :])
+        length = window + _shared_length(words, place + window, source.words, source_place + window)
         yield passage.span(place, length)
         yield source.span(source_place, length)
         # A window across the end of this factor may match elsewhere, so the parse resumes with the first of them.
         place += length - window + 1
 
 
-def _common_prefix(left: tuple, right: tuple) -> int:
-    most = min(len(left), len(right))
-    return most if left[:most] == right[:most] else next(k for k in range(most) if left[k] != right[k])
+def _shared_length(left: tuple, left_start: int, right: tuple, right_start: int) -> int:
+    """For how many words two texts agree from these places on. The cost is that length, whatever follows."""
+    most, length = min(len(left) - left_start, len(right) - right_start), 0
+    while length < most and left[left_start + length] == right[right_start + length]:
+        length += 1
+    return length
 
 
 def _cut_spans(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -70,3 +70,10 @@ def test_the_job_matches_brute_force(spark):
     expected = brute_force(table_rows("sf0.01", "documents", "doc_id", "text"), 35)
     digests = [(*counts, sha256(kept.encode()).hexdigest()) for *counts, kept in expected]
     assert_same_rows(queries.repeated_passage_removal(spark, data_dir("sf0.01")), digests)
+
+
+def test_a_log_of_a_million_words_from_one_template(documents):
+    draw, line = random.Random(4), prose("log line", 19)
+    rows = [(1, "\n".join(f"{line} {draw.randrange(200_000)}" for _ in range(50_000)))]
+    (cleaned,) = remove_repeated_passages(documents(rows)).collect()
+    assert [cleaned[:4]] == brute_force(rows, 35) and 0 < cleaned.n_removed < cleaned.n_words
