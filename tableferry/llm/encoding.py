@@ -2,8 +2,9 @@
 
 Byte-level BPE never merges across its pre-tokens. Two places end a pre-token whatever surrounds them: before the
 last space or line break ahead of a word, and between an ASCII letter and a punctuation mark. Texts are cut there
-into *pieces*, whose ids, put end to end, are exactly the ids of the whole text. A tokenizer that splits or
-normalizes in any other way gets each whole text as one piece, which is slower and just as exact.
+into *pieces*, whose ids, put end to end, are exactly the ids of the whole text. A piece that is still long, as in text
+written without spaces, is also cut after each run of letters or numbers. A tokenizer that splits or normalizes in any
+other way gets each whole text as one piece, which is slower and just as exact.
 """
 
 import json
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tableferry.llm.pretokens import WordSplitter
 from tableferry.llm.tasks import open_input
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 48
+_LONGEST_UNCUT_PIECE = 128
 _PIECES_PER_CALL = 256
 
 _BLANKS = b" \n"
@@ -76,7 +79,8 @@ class PieceEncoder:
         self._word_starts = set(range(256)) - set(_MAYBE_SPACE) - {content[0] for content in added.values()}
         classes = (_BLANKS, self._word_starts, string.ascii_letters.encode(), _MARKS)
         self._classes = bytes(sum((byte in kind) << bit for bit, kind in enumerate(classes)) for byte in range(256))
-        self._cache = {}
+        self._cache, self._splitter = {}, WordSplitter()
+        self._within_added = {bytes(pair) for content in added.values() for pair in pairwise(content)}
 
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         data = b"".join(texts)
@@ -99,7 +103,12 @@ class PieceEncoder:
             cut[text_starts - 1] = False
             cut[1:-1] |= letter[:-1] & mark[1:]
         cut[text_starts] = True
-        return np.flatnonzero(cut)
+        edges = np.flatnonzero(cut)
+        long_pieces = np.flatnonzero(np.diff(edges) > _LONGEST_UNCUT_PIECE) if self._can_cut else ()
+        for piece in long_pieces:
+            ends = edges[piece] + self._splitter.run_ends(data[edges[piece] : edges[piece + 1]])
+            cut[[end for end in ends.tolist() if data[end - 1 : end + 1] not in self._within_added]] = True
+        return np.flatnonzero(cut) if len(long_pieces) else edges
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         known = list(map(self._cache.get, pieces))

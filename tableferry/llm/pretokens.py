@@ -41,6 +41,12 @@ class WordSplitter:
             opens_word[found + 1 + len(ending)] = True
         return offsets[opens_word]
 
+    def run_ends(self, text: bytes) -> np.ndarray:
+        """Where a run of letters or numbers ends within a text. A word ends there, whatever surrounds the two."""
+        offsets = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 != 2)
+        kinds = self._kinds_of(np.frombuffer(text.decode().encode("utf-32-le"), "<u4"))
+        return offsets[1:][(kinds[1:] != kinds[:-1]) & ((kinds[:-1] == _LETTER) | (kinds[:-1] == _NUMBER))]
+
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
         """New characters are classed by the ``tokenizers`` library, whose Unicode version need not be Python's."""
         kinds = self._kinds.take(points)

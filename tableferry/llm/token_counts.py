@@ -8,26 +8,33 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tableferry.frames import aggregate, lookup
 from tableferry.functions.sql import ident
 from tableferry.llm.count_tree import CountTree, group_pieces
 from tableferry.llm.documents import text_bytes, type_of
 from tableferry.llm.encoding import PieceEncoder, SharedEncoder
-from tableferry.llm.tasks import map_columns
+from tableferry.llm.tasks import map_columns, small_batches, values
 from tableferry.operators.ordering import in_passes
 from tableferry.session import materialize
 
 LEAF_PIECES = 32
 
+_EDITED = StructType().add("text", "string").add("n_tokens", "long").add("tree", "binary").add("cost", "long")
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Per row: its id, its ``text`` (empty for null), ``n_tokens`` without special tokens, and its count ``tree``.
 
-    Rows are counted one by one, without a shuffle, whether or not their ids are null or repeated.
+    Rows are counted one by one, without a shuffle, whether or not their ids are null or repeated. A text costs in
+    proportion to its length. Other columns are ignored, and an empty table gives no rows.
     """
     shared = SharedEncoder(docs.sparkSession, tokenizer_path)
 
@@ -68,21 +75,26 @@ def apply_edits(
         *("n_tokens AS n_tokens_before", "0L AS n_edits", "0L AS reencoded_chars"),
     )
 
-    def edit(batches: Iterator[list[list]]) -> Iterator[tuple]:
-        for columns in batches:
-            rows = list(zip(*columns))
-            drafts = [_Draft(text, tree, pending) if pending else None for _, text, _, tree, *_, pending in rows]
+    @F.arrow_udf(_EDITED)
+    def edit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small_batches(map(pa.RecordBatch.from_struct_array, batches)):
+            drafts = [row[-1] and _Draft(*row) for row in zip(*map(values, batch.columns))]
             _work_through([draft for draft in drafts if draft], shared.local())
-            for (doc_id, *current, before, n_edits, cost, pending), draft in zip(rows, drafts):
-                if draft:
-                    current = draft.text, draft.tree.tokens, draft.tree.to_bytes()
-                    n_edits, cost = n_edits + len(pending), cost + draft.cost
-                yield doc_id, *current, before, n_edits, cost
+            done = [draft and (draft.text, draft.tree.tokens, draft.tree.to_bytes(), draft.cost) for draft in drafts]
+            yield pa.array(done, to_arrow_type(_EDITED))
 
     for number, part in enumerate(in_passes(materialize(changes.distinct()), ["id"], ["change"], edits_per_pass)):
         by_document = aggregate(part, ["id"], "sort_array(collect_list(change)) AS changes")
-        stored = materialize(state) if number else state
-        state = map_columns(lookup(stored, by_document, ["id"]), edit, state.schema.simpleString())
+        pending = lookup(materialize(state) if number else state, by_document, ["id"])
+        # Only the texts and trees of edited documents go to Python.
+        sent = (F.expr(f"IF(changes IS NULL, NULL, {name}) AS {name}") for name in ("text", "tree"))
+        state = pending.select("*", edit(F.struct(*sent, "changes")).alias("edited")).selectExpr(
+            "id",
+            *(f"coalesce(edited.{name}, {name}) AS {name}" for name in ("text", "n_tokens", "tree")),
+            "n_tokens_before",
+            "n_edits + coalesce(array_size(changes), 0) AS n_edits",
+            "reencoded_chars + coalesce(edited.cost, 0) AS reencoded_chars",
+        )
     return state.withColumnRenamed("id", id_column)
 
 

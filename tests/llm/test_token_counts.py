@@ -71,6 +71,19 @@ def test_odd_rows_and_odd_edits(documents, table, encode):
     assert [(row.n_edits, 0 < row.reencoded_chars < 600) for row in edited if row.doc_id == 904] == [(1, True)]
 
 
+def test_edits_in_text_without_spaces_are_exact_and_encode_little(documents, table, encode):
+    draw, fragments = random.Random(6), [*"语言模型の，。7'", "'s", "<|endoftext|>", "<|endof", "text|>", "é", "="]
+    texts = {doc_id: "".join(draw.choices(fragments, k=8000)) for doc_id in range(10)}
+    counts, edits = count_tokens(documents(texts.items()), tokenizer_file()), []
+    for edit_no in range(600):
+        doc_id, start, replacement = edit_no % 10, draw.randrange(8000), draw.choice(fragments)
+        texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][start + 1 :]
+        edits.append((doc_id, edit_no, start, start + 1, replacement))
+    edited = apply_edits(counts, table(edits, EDITS), tokenizer_file()).collect()
+    assert_same_rows([row[:3] for row in edited], [(n, text, len(encode(text))) for n, text in texts.items()])
+    assert all(row.reencoded_chars < 400 * row.n_edits for row in edited)
+
+
 def test_empty_tables(documents, table):
     counts = count_tokens(documents([]), tokenizer_file())
     assert apply_edits(counts, table([], EDITS), tokenizer_file()).collect() == []
