@@ -7,14 +7,16 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.frames import aggregate, lookup
-from tableferry.functions.sql import ident, literal, text_array
+from tableferry.functions.sql import ident, literal
 from tableferry.llm.documents import whole_text
+from tableferry.llm.tasks import PerWorker
 from tableferry.session import materialize
 
+# A small vocabulary to start from; ``Vocabulary.from_table`` loads a real one.
 # Terms that mark adult, gambling, drug, piracy and spam sites on their own.
 STRICT_TERMS = (
     "casino", "casinos", "cialis", "hentai", "keygen", "link farm", "porn", "porno", "spam farm", "sportsbook",
@@ -28,6 +30,8 @@ SOFT_TERMS = {
     "track": 0.4, "win": 0.4,
 }
 
+MAX_VOCABULARY_CHARS = 4_000_000
+
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
@@ -53,6 +57,27 @@ class Vocabulary:
     min_soft_terms: int = 2
     min_soft_weight: float = 1.0
 
+    def __post_init__(self):
+        _check_size(sum(len(term) + 1 for term in (*self.strict, *self.soft)))
+
+    @classmethod
+    def from_table(cls, terms: DataFrame, **thresholds) -> "Vocabulary":
+        """The vocabulary in a table of ``term``, ``is_strict`` and ``weight``. Its size is checked first.
+
+        Rows without a term are ignored, and a null weight is 0. A repeated term takes its strictest entry.
+        """
+        figures = "coalesce(bool_or(is_strict), false) AS is_strict", "coalesce(max(double(weight)), 0) AS weight"
+        distinct = materialize(aggregate(terms.where("term != ''"), ["term"], *figures))
+        _check_size(distinct.selectExpr("coalesce(sum(length(term) + 1), 0)").first()[0])
+        rows = list(zip(*distinct.toArrow().to_pydict().values()))
+        soft = {term: weight for term, is_strict, weight in rows if not is_strict}
+        return cls([term for term, is_strict, _ in rows if is_strict], soft, **thresholds)
+
+
+def _check_size(characters: int) -> None:
+    if characters > MAX_VOCABULARY_CHARS:
+        raise ValueError(f"a vocabulary is broadcast, and may have {MAX_VOCABULARY_CHARS} characters, not {characters}")
+
 
 DEFAULT_VOCABULARY = Vocabulary(STRICT_TERMS, SOFT_TERMS)
 
@@ -72,7 +97,8 @@ def judge_urls(
 
     Without a rule the vocabulary decides. Terms are sought in the whole URL after percent-decoding, whatever their
     case and whichever punctuation joins their words. A term counts only if no letter adjoins it, so ``essex`` is no
-    hit for ``sex`` while ``casino24`` is one for ``casino``. Rows are judged one by one, without a shuffle.
+    hit for ``sex`` while ``casino24`` is one for ``casino``. Rows are judged one by one, without a shuffle, at a cost
+    in proportion to their URL's length. Other columns are ignored, and an empty table gives no rows.
 
     A block list too long for one expression can be given as a table with the columns of ``UrlRule``, and is joined. Its
     rows without a host or verdict are ignored, a null path stands for ``/``, and repeated rows count once.
@@ -83,20 +109,13 @@ def judge_urls(
         F.expr(f"{ident(id_column)} AS id"),
         F.expr(f"translate({host}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host"),
         F.expr(f"{path} AS path"),
-        _terms_in(F.expr(f"make_valid_utf8({url})"), [*vocabulary.soft, *vocabulary.strict]).alias("terms"),
+        _terms_in(pages.sparkSession, F.expr(f"make_valid_utf8({url})"), vocabulary).alias("terms"),
     )
-    strict = text_array(vocabulary.strict)
-    pairs = ", ".join(f"{literal(term)}, {literal(float(weight))}" for term, weight in vocabulary.soft.items())
-    weights = f"CAST(map({pairs}) AS MAP<STRING, DOUBLE>)"
     if isinstance(rules, DataFrame):
         ruled = lookup(parsed, _longest_listed_rules(parsed.select("host", "path"), rules), ["host", "path"])
     else:
         ruled = parsed.selectExpr("*", f"{_longest_rule(rules)} AS fit")
-    evidence = ruled.selectExpr(
-        "*",
-        f"array_intersect(terms, {strict}) AS strict_terms",
-        f"array_except(terms, {strict}) AS soft_terms",
-    ).selectExpr("*", f"round(aggregate(soft_terms, 0D, (total, term) -> total + {weights}[term]), 6) AS soft_weight")
+    evidence = ruled.selectExpr("*", "terms.*")
     several = f"size(soft_terms) >= {vocabulary.min_soft_terms} AND soft_weight >= {vocabulary.min_soft_weight}"
     return evidence.selectExpr(
         f"id AS {ident(id_column)}",
@@ -147,24 +166,36 @@ def _spelled_plainly(text: str) -> str:
     return _BETWEEN_WORDS.sub(" ", text.casefold()).strip()
 
 
-def _terms_in(url: Column, terms: Sequence[str]) -> Column:
-    """The distinct terms in each URL, sorted, from one pass of an Aho-Corasick automaton."""
+def _automaton(weights: list[tuple[str, float | None]]) -> ahocorasick.Automaton:
+    """Strict terms have no weight. Of terms that are spelled alike, the last counts."""
     automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(_spelled_plainly(term), (term, len(_spelled_plainly(term))))
-    if not len(automaton):
-        return F.expr(text_array([]))
+    for term, weight in weights:
+        automaton.add_word(plain := _spelled_plainly(term), (len(plain), term, weight))
     automaton.make_automaton()
+    return automaton
 
-    def hits(address: str) -> list[str]:
-        text = f" {_spelled_plainly(unquote(address))} "
-        found = automaton.iter(text)
-        bordered = ((term, text[end - size], text[end + 1]) for end, (term, size) in found)
-        return sorted({term for term, before, after in bordered if not (before.isalpha() or after.isalpha())})
 
-    @F.arrow_udf("array<string>")
+def _terms_in(spark: SparkSession, url: Column, vocabulary: Vocabulary) -> Column:
+    """The distinct strict and soft terms in each URL, sorted, and the soft ones' weight, by Aho-Corasick."""
+    soft = sorted(vocabulary.soft.items(), key=lambda entry: entry[::-1])
+    shared = PerWorker(spark, [*soft, *((term, None) for term in sorted(vocabulary.strict))], _automaton)
+    texts = pa.list_(pa.string())
+    layout = pa.struct({"strict_terms": texts, "soft_terms": texts, "soft_weight": pa.float64()})
+
+    def hits(automaton: ahocorasick.Automaton, address: str) -> tuple[list[str], list[str], float]:
+        text = f" {_spelled_plainly(unquote(address))} "
+        found = {
+            term: weight
+            for end, (size, term, weight) in (automaton.iter(text) if len(automaton) else ())
+            if not (text[end - size].isalpha() or text[end + 1].isalpha())
+        }
+        weighed = sorted(term for term, weight in found.items() if weight is not None)
+        return sorted(found.keys() - weighed), weighed, round(sum(map(found.get, weighed), 0.0), 6)
+
+    @F.arrow_udf("strict_terms ARRAY<STRING>, soft_terms ARRAY<STRING>, soft_weight DOUBLE")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = shared.local()
         for urls in batches:
-            yield pa.array(map(hits, urls.to_pylist()), pa.list_(pa.string()))
+            yield pa.array([hits(automaton, address) for address in urls.to_pylist()], layout)
 
     return find_terms(url)
