@@ -116,7 +116,8 @@ def grade_documents(
     """Per row: its id, ``score``, ``expected_grade``, the ``tail_probability`` of at least ``min_grade``, and ``kept``.
 
     A document is kept if that probability reaches ``min_probability``. Rows are graded one by one, without a shuffle,
-    and a null text like an empty one. A model without any grade gives null estimates and keeps everything.
+    and a null text like an empty one. A model without any grade gives null estimates and keeps everything. A text costs
+    a sort of its terms. Other columns are ignored, and an empty table gives no rows.
     """
     weights = model.weights
 

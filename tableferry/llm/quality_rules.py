@@ -2,6 +2,7 @@
 
 Measuring and judging are built-in SQL expressions in one stage without a shuffle. Each row is judged by its whole
 text alone, so repeated rows and null ids are judged like any other. A null or empty text has no words and fails.
+A long text with repeats costs a sort of its words. Other columns may have any name, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

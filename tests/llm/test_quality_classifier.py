@@ -1,13 +1,18 @@
+import math
+import re
 import statistics
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 
 from tableferry.llm import queries
 from tableferry.llm.ordinal import fit_cumulative_link
-from tableferry.llm.quality_classifier import grade_documents, train_grader
+from tableferry.llm.quality_classifier import GradeModel, grade_documents, train_grader
+from tableferry.llm.terms import terms_of
 from tableferry.sources.files import read_table
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.llm.corpus import ODD_ROWS, prose, windows, words
 from tests.support import assert_same_rows, data_dir
 
 RATINGS = "doc_id BIGINT, grade DOUBLE"
@@ -84,3 +89,28 @@ def test_too_few_grades_to_learn_from(documents, table, ratings, outcome):
 def test_the_job_grades_every_document(spark):
     graded = queries.quality_grades(spark, data_dir("sf0.01")).collect()
     assert len({row.doc_id for row in graded}) == 1000 and 0.6 < statistics.mean(row.kept for row in graded) < 0.9
+
+
+def test_grades_equal_plain_python(documents):
+    weights = np.random.default_rng(3).normal(0, 0.2, 4099).astype(np.float32)
+
+    def graded(text: str) -> tuple:
+        terms = terms_of(text)
+        shapes = [re.sub("[0-9]", "D", re.sub(r"[a-zA-Z]|[^\x00-\x7f]", "A", word)) for word in words(text)]
+        pairs = Counter(windows(terms, 2))
+        kinds = [
+            [crc32(b"Length") + len(shapes).bit_length()],
+            [crc32(term) for term in terms],
+            [int.from_bytes(term[:5], "little") * 0x9E3779B97F4A7C15 % 2**64 >> 32 for term in terms],
+            [crc32(shape.encode()) for shape in shapes],
+            [crc32(b"Recurrence") + pairs[pair].bit_length() for pair in pairs.elements()],
+        ]
+        counted = ((bucket, n / len(kind)) for kind in kinds for bucket, n in Counter(h % 4099 for h in kind).items())
+        score = sum(float(weights[bucket]) * math.sqrt(share) for bucket, share in counted)
+        at_least_two, five = (1 / (1 + math.exp(threshold - score)) for threshold in (-0.1, 0.4))
+        return score, 1 * (1 - at_least_two) + 2 * (at_least_two - five) + 5 * five, at_least_two, at_least_two >= 0.5
+
+    texts = [*(text for _, text in ODD_ROWS), "No. 42: la la la la la, É!"]
+    found = grade_documents(documents(enumerate(texts)), GradeModel((1.0, 2.0, 5.0), (-0.1, 0.4), weights), 2).collect()
+    for row in found:
+        assert row[1:] == pytest.approx(graded(texts[row.doc_id] or ""), abs=1e-5)
