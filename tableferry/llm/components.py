@@ -5,6 +5,18 @@ from pyspark.sql import DataFrame
 from tableferry.frames import aggregate, lookup
 from tableferry.session import materialize, materialize_counting
 
+_SALTS = 64
+
+
+def salted_lookup(rows: DataFrame, facts: DataFrame, key: str, varying: str) -> DataFrame:
+    """Like ``lookup``, but the rows of one ``key`` are dealt over many tasks, by a column ``varying`` among them.
+
+    A fact is copied only for the salts that its key's rows have.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({varying}), {_SALTS}) AS salt")
+    copies = lookup(salted.select(key, "salt").distinct(), facts, [key])
+    return lookup(salted, copies, [key, "salt"]).drop("salt")
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For links from ``high`` to a smaller ``low``: each ``node`` and the smallest node that it reaches, its ``root``.
@@ -19,7 +31,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         nodes, (inner_nodes,) = materialize_counting(nodes, "root < node AND degree > 1")
         if not inner_nodes:
             return links.selectExpr("high AS node", "low AS root")
-        lowered = lookup(links.selectExpr("high", "low AS node"), nodes, ["node"]).selectExpr("high", "root AS low")
+        lowered = salted_lookup(links.toDF("high", "node"), nodes, "node", "high").selectExpr("high", "root AS low")
         lowest = aggregate(lowered, ["high"], "min(low) AS root")
         stars = lookup(lowered, lowest, ["high"]).selectExpr("IF(low = root, high, low) AS high", "root AS low")
         links = materialize(stars.distinct())

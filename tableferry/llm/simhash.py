@@ -2,6 +2,7 @@
 
 Documents with one fingerprint are reduced to one point before any search, so a group of copies of any size costs
 as much as one document. A text without words, null included, has the fingerprint zero and links like any other.
+A text costs in proportion to its length. Other columns may have any name, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -11,9 +12,9 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, lookup
+from tableferry.frames import aggregate
 from tableferry.functions.sql import ident
-from tableferry.llm.components import component_roots
+from tableferry.llm.components import component_roots, salted_lookup
 from tableferry.llm.documents import document_key, keyed_rows, text_bytes, type_of
 from tableferry.llm.tasks import map_rows
 from tableferry.llm.vantage_tree import spanning_links
@@ -97,5 +98,5 @@ def _groups(
     rooted = points.join(roots, "fingerprint", "left").selectExpr(
         "fingerprint", "earliest", "coalesce(root, fingerprint) AS root"
     )
-    leaders = lookup(rooted, aggregate(rooted, ["root"], "min(earliest).key AS leader"), ["root"])
-    return lookup(sketches, leaders.select("fingerprint", "leader"), ["fingerprint"])
+    leaders = salted_lookup(rooted, aggregate(rooted, ["root"], "min(earliest).key AS leader"), "root", "fingerprint")
+    return salted_lookup(sketches, leaders.select("fingerprint", "leader"), "fingerprint", "key")

@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tableferry.frames import aggregate, lookup
+from tableferry.frames import aggregate, lookup, union_all
 from tableferry.session import materialize, materialize_counting
 
 MIN_SHARD_SIZE = 4096
 MAX_SHARD_SIZE = 1 << 20
+_MAX_OVERLAP = 0.3
+_DENSE_SHARD_FACTOR = 4
 _LEAF_SIZE = 256
 _QUERIES_PER_STEP = 4096
 
@@ -62,7 +64,8 @@ def _shards(points: DataFrame, max_distance: int, shard_size: int | None) -> Dat
     """Split nodes near their median distance until none holds more than ``shard_size`` fingerprints.
 
     By default that is each core's share, within fixed limits. Node ``n`` has the children ``2n`` and ``2n + 1``, and
-    the hash of its number as vantage point. Medians follow the data, so dense clusters are split as well.
+    the hash of its number as vantage point. Medians follow the data, so dense clusters are split as well. But much of
+    such a cluster lies near any boundary, so it is split only down to a few times that size.
     """
     if not 0 <= max_distance <= 64:
         raise ValueError("fingerprints differ in 0 to 64 bits")
@@ -71,23 +74,35 @@ def _shards(points: DataFrame, max_distance: int, shard_size: int | None) -> Dat
         share = size // points.sparkSession.sparkContext.defaultParallelism
         shard_size = min(max(share, MIN_SHARD_SIZE), MAX_SHARD_SIZE)
     distance = "bit_count(fingerprint ^ xxhash64(node))"
+    finished = []
     for level in range(62):
-        nodes = aggregate(placed, ["node"], "count(*) AS size", f"percentile({distance}, array(.1, .5, .9)) AS spread")
-        # Where nearly all distances lie within the overlap, both children would repeat the node.
-        large = nodes.where(f"size > {shard_size} AND spread[2] - spread[0] > {max_distance}")
-        radius = f"int(spread[1]) - {(max_distance + 1) // 2} AS radius"
-        splits, (splitting,) = materialize_counting(large.selectExpr("node", radius), "true")
+        splits, (splitting,) = materialize_counting(_splits(placed, distance, max_distance, shard_size), "true")
         if not splitting:
             break
+        finished.append(lookup(placed, splits, ["node"], "left_anti"))
         children = f"""array_compact(array(
-            IF(radius IS NULL, node, NULL),
-            IF({distance} <= radius + {max_distance}, 2 * node, NULL),
-            IF({distance} > radius, 2 * node + 1, NULL)))"""
+            IF({distance} <= radius + {max_distance}, 2 * node, NULL), IF({distance} > radius, 2 * node + 1, NULL)))"""
         guest = f"IF(child = 2 * node AND {distance} > radius, {1 << level}L, 0L)"
-        moved = lookup(placed, splits, ["node"]).selectExpr("*", f"explode({children}) AS child")
+        moved = lookup(placed, splits, ["node"], "inner").selectExpr("*", f"explode({children}) AS child")
         descended = moved.selectExpr("fingerprint", "child AS node", f"guest_levels | {guest} AS guest_levels")
         placed = materialize(descended)
-    return placed
+    return union_all([*finished, placed])
+
+
+def _splits(placed: DataFrame, distance: str, max_distance: int, shard_size: int) -> DataFrame:
+    """Each ``node`` that is worth splitting, and the ``radius`` that leaves its larger child smallest."""
+    rings = aggregate(placed, ["node", f"{distance} AS radius"], "count(*) AS n")
+    outward = "PARTITION BY node ORDER BY radius RANGE BETWEEN"
+    choices = rings.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY node) AS size",
+        f"sum(n) OVER ({outward} UNBOUNDED PRECEDING AND {max_distance} FOLLOWING) AS near",
+        f"sum(n) OVER ({outward} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS far",
+    )
+    choice = "min(struct(greatest(near, far) AS larger, near + far - size AS copied, radius, size)) AS best"
+    best = aggregate(choices.where("near < size"), ["node"], choice).select("node", "best.*")
+    limit = f"{shard_size} * IF(copied > {_MAX_OVERLAP} * size, {_DENSE_SHARD_FACTOR}, 1)"
+    return best.where(f"size > {limit}").select("node", "radius")
 
 
 def _sorted_columns(shard: pa.Table, *names: str) -> list[np.ndarray]:

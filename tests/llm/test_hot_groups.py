@@ -1,11 +1,12 @@
 """With broadcasting off and a third of the rows in one group, no task may be left with that group alone."""
 
+from collections import Counter
+
 import pytest
 
 from tableferry.llm.simhash import near_duplicate_groups
 from tableferry.llm.warc_reader import read_warc
 from tableferry.llm.warc_writer import write_warc
-from tests.support import plan_of
 from tests.test_hot_keys import AS_IF_HUGE
 
 ROWS = 6_000
@@ -21,9 +22,12 @@ def copies(spark):
 
 
 def test_a_group_of_copies_is_labelled_by_several_tasks(copies):
-    groups = near_duplicate_groups(copies)
-    assert all(row.component_id == (row.doc_id if row.doc_id % 3 else 0) for row in groups.collect())
-    assert "Join(skew=true)" in plan_of(groups)
+    # Partitions of this size would otherwise be joined into one task again.
+    copies.sparkSession.conf.set(coalescing := "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    groups = near_duplicate_groups(copies).selectExpr("*", "spark_partition_id() AS task").collect()
+    copies.sparkSession.conf.unset(coalescing)
+    assert all(row.component_id == (row.doc_id if row.doc_id % 3 else 0) for row in groups)
+    assert max(Counter(row.task for row in groups if row.component_id == 0).values()) < ROWS / 12
 
 
 def test_the_revisits_of_one_payload_are_written_by_several_tasks(spark, copies, tmp_path):

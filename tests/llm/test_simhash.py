@@ -7,7 +7,7 @@ import pytest
 from tableferry.llm import queries
 from tableferry.llm.components import component_roots
 from tableferry.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tableferry.llm.vantage_tree import close_pairs, spanning_links
+from tableferry.llm.vantage_tree import _shards, close_pairs, spanning_links
 from tests.llm.corpus import ODD_ROWS, components, prose, simhash, table_rows
 from tests.support import assert_same_rows, data_dir, plan_of
 
@@ -55,6 +55,13 @@ def test_spanning_links_connect_the_same_components_with_fewer_links(table):
     assert components(prints.tolist(), links) == components(prints.tolist(), pairs) and len(links) < len(pairs) / 2
 
 
+def test_a_dense_cluster_is_split_without_being_copied_many_times(table):
+    ball = [sum(1 << bit for bit in bits) for flips in range(4) for bits in combinations(range(63), flips)]
+    shards = _shards(table(zip(ball), "fingerprint BIGINT"), 2, 4096)
+    sizes = [row["count"] for row in shards.groupBy("node").count().collect()]
+    assert max(sizes) <= 4 * 4096 and sum(sizes) < 4 * len(ball)
+
+
 def test_components_of_a_long_chain_and_a_large_star(table):
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(500, leaf) for leaf in range(100, 400)]
