@@ -60,7 +60,8 @@ def mine_hard_negatives(
 
     Higher scores come first, and of equal ones the smaller id. Rows with a null id, label or vector, or with a null or
     non-finite component, take no part. A repeated id counts once, with its smallest label and vector. Short and empty
-    vectors are filled up with zeros. Other columns are ignored, and an empty table gives no rows.
+    vectors are filled up with zeros. Other columns are ignored, and an empty table gives no rows. Components so large
+    that a score could leave 64 bits fail the job.
     """
     rows = materialize(_quantized(vectors, is_anchor, criteria.scale, id_column, vector_column, label_column))
     n_rows, n_anchors, dimension = rows.selectExpr("count(*)", "count_if(is_anchor)", "max(size(vector))").first()
