@@ -477,5 +477,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(f"tableferry: {refusal}", file=sys.stderr)
         return FAILED
     except LoadFailed as failure:
-        print(f"tableferry: {failure}\n{failure.__cause__}", file=sys.stderr)
+        # The cause may quote a connection string or a value. Spark's own log has it in full.
+        print(f"tableferry: {failure} ({type(failure.__cause__).__name__})", file=sys.stderr)
         return FAILED

@@ -283,7 +283,11 @@ def migrate_tables(
 
 
 def _finish(published: Sequence[PreparedLoad], workspace: Workspace) -> list[LoadResult]:
-    results = side_by_side(workspace.spark, (load.finish for load in published))
+    return record_results(side_by_side(workspace.spark, (load.finish for load in published)), workspace)
+
+
+def record_results(results: list[LoadResult], workspace: Workspace) -> list[LoadResult]:
+    """Add a run to the history of loads. Validation holds each table against its latest result."""
     report, tables = results_frame(workspace.spark, results).coalesce(1), (result.table_name for result in results)
     workspace.record(LOAD_RESULTS, workspace.next_run_id(LOAD_RESULTS), report, tables)
     return results

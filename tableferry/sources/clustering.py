@@ -54,7 +54,8 @@ def files_holding(ranges: DataFrame, values: DataFrame) -> list[str]:
     lows = f"CAST(from_json({literal(listed)}, 'ARRAY<STRING>') AS ARRAY<{data_type}>)"
     steps = ", ".join(str(1 << bit) for bit in range(count.bit_length(), -1, -1))
     slot = f"aggregate(array({steps}), 0, (n, step) -> IF(get({lows}, n + step - 1) <= value, n + step, n)) AS slot"
-    spans = aggregate(values.toDF("value").dropna(), [slot], "min(value) AS first", "max(value) AS place")
+    present = values.toDF("value").where("value IS NOT NULL")
+    spans = aggregate(present, [slot], "min(value) AS first", "max(value) AS place")
     # Among the spans that end at or above a file's lowest value, the one that begins first decides.
     events = ranges.withColumnRenamed("low", "place").unionByName(spans, allowMissingColumns=True)
     swept = events.selectExpr("*", "min(first) OVER (PARTITION BY place IS NULL ORDER BY place DESC) AS nearest")

@@ -262,11 +262,13 @@ class Change:
 
     def _holding(self, folders: Sequence[str], keys: DataFrame | None) -> Sequence[str]:
         """The files of these folders that can hold one of the ``keys``, or the folders if nothing tells."""
-        column = (self._base.get("clustering") or [None])[0]
-        if keys is None or keys.columns != [column]:
+        if keys is None or not self._base.get("clustering"):
             return folders
-        data_type = StructType.fromJson(self._base["schema"])[column].dataType
-        return files_holding(file_ranges(self._spark, self._folder, folders, data_type), keys)
+        field = StructType.fromJson(self._base["schema"])[Clustering(*self._base["clustering"]).column]
+        # Keys of another type would sort in another way.
+        if keys.dtypes != [(field.name, field.dataType.simpleString())]:
+            return folders
+        return files_holding(file_ranges(self._spark, self._folder, folders, field.dataType), keys)
 
     def _supersede(self, folders: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of these folders. The labels that they were given are remembered."""

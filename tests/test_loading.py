@@ -246,6 +246,7 @@ def test_a_failed_run_keeps_what_it_completed_and_can_be_rolled_back(source, tar
     run(5, selection="last")
     assert Snapshot("monday / 1", target, workspace).restore() == order
     assert [keys_in(target, table) for table in order] == [[1, 2], [1, 2], []]
+    assert loader.mark_of("parent").value == last_results(workspace)[-1].mark == str(day(2))
     assert [result[1:4] for result in run(4)] == [("incremental", 2, 4), ("full", 4, 4), ("full", 4, 4)]
     assert working_tables(target) == []
 

@@ -230,6 +230,15 @@ def test_times_fractions_and_frequent_values_are_read_by_even_tasks(spark, decla
     assert max(sizes.values()) <= 300 and len(sizes) <= 20
 
 
+def test_instants_are_read_in_ranges_of_whole_days(spark):
+    with configured_or_embedded(spark, "trial") as embedded:
+        embedded.replace("t", spark.range(0, 1000, numPartitions=1).selectExpr("timestamp_seconds(id * 3600) AS at"))
+        database = Database(spark, embedded._url, {"preferTimestampNTZ": "false"}, rows_per_task=100)
+        extracted = database.read("t").selectExpr("spark_partition_id() AS task", "unix_seconds(at) AS at").collect()
+    assert sorted(row.at for row in extracted) == list(range(0, 3_600_000, 3600))
+    assert max(Counter(row.task for row in extracted).values()) <= 100
+
+
 def test_rows_that_arrive_after_the_ranges_were_chosen_are_read_once(spark):
     with configured_or_embedded(spark, "trial", rows_per_task=100) as database:
         database.execute("CREATE TABLE t (a BIGINT, b BIGINT)")
