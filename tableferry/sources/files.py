@@ -8,30 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MissingTable
 from tableferry.session import side_by_side
+from tableferry.sources.csv_lines import divide_large_files
 from tableferry.sources.filesystem import list_names
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 CSV_LINE_BREAKS = "spark.tableferry.csv.multiLine"
+CSV_TASK_BYTES = "spark.tableferry.csv.maxTaskBytes"
 
 # Quotes are doubled. Unless told so twice, the parser takes NUL for an escape and drops it.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_OPTIONS_WITHIN_DIALECT = {"mode", "enforceSchema", "nullValue"}
 
 
 def read_path(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read one table in the format that its name ends in; Parquet if it names none. ``options`` go to the reader.
 
-    A CSV value may hold line breaks, and then a file can only be read from its start, by one task. Where
-    none does, set ``spark.tableferry.csv.multiLine`` to false and Spark divides large files among tasks.
+    A CSV value may hold line breaks. Files above ``spark.tableferry.csv.maxTaskBytes`` (1 GiB) are still divided among
+    tasks, at the price of a copy in the shared folder, unless ``options`` change the dialect or drop rows. Where no
+    value holds a line break, set ``spark.tableferry.csv.multiLine`` to false and Spark divides them without a copy.
     """
     ending = path.rstrip("/").rpartition(".")[2]
     file_format = ending if ending in FILE_FORMATS else "parquet"
     csv_options = {**_CSV_DIALECT, "multiLine": spark.conf.get(CSV_LINE_BREAKS, "true")}
     try:
-        return spark.read.load(path, format=file_format, **(csv_options if file_format == "csv" else {}), **options)
+        rows = spark.read.load(path, format=file_format, **(csv_options if file_format == "csv" else {}), **options)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingTable(f"{path} does not exist") from None
         raise
+    is_plain = options.keys() <= _OPTIONS_WITHIN_DIALECT and options.get("mode", "").upper() != "DROPMALFORMED"
+    if file_format == "csv" and csv_options["multiLine"].lower() == "true" and is_plain:
+        return divide_large_files(rows, path, int(spark.conf.get(CSV_TASK_BYTES, str(1 << 30))), _CSV_DIALECT | options)
+    return rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
