@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import MigrationError
 from tableferry.frames import Tables
 from tableferry.operators import audit, proposals, review
+from tableferry.operators.constraints import from_references
 from tableferry.operators.language_model import configured_model
+from tableferry.operators.links import collect_foreign_keys
 from tableferry.operators.preview import preview_rules
 from tableferry.operators.rules import collect_rule_set, collect_rules
-from tableferry.plans import compaction, documentation, dry_run, mapping, staging
+from tableferry.plans import compaction, documentation, dry_run, integrity, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
 from tableferry.plans.extraction import CATALOG, EXTRACTS, extract_database
 from tableferry.plans.loading import (
@@ -414,6 +416,21 @@ def run_staging_tests(workspace: Workspace, options: Options) -> int:
     return DONE if results.where("status = 'error'").isEmpty() else FAILED
 
 
+@_command("verify-links", f"{_SOURCE} target constraints")
+def verify_links(workspace: Workspace, options: Options) -> int:
+    """Test the declared foreign keys on source and target. Fails if the load broke one, or one cannot be tested."""
+    source, target = _source(workspace, options), _target(workspace, options)
+    columns, constraints = _declarations(workspace, options)
+    declared = from_references(columns, columns) if constraints is None else constraints
+    if not (keys := collect_foreign_keys(declared, options.db_name, source)):
+        raise MigrationError(f"{options.db_name} declares no foreign key; there is nothing to verify")
+    rule_set = collect_rule_set(workspace.tables.read(mapping.RULES), options.db_name, source)
+    loaded = {table: target.read(table) for table in rule_set.tables if target.exists(table)}
+    verdicts = integrity.verify_links(source, loaded, rule_set, keys, workspace)
+    _show(verdicts.orderBy(verdicts.status == "intact", "status", "from_table", "from_columns"))
+    return DONE if verdicts.where("status IN ('broken_by_load', 'unchecked')").isEmpty() else FAILED
+
+
 @_command("document", "markdown")
 def document(workspace: Workspace, options: Options) -> int:
     """Publish the data dictionary."""

@@ -10,12 +10,14 @@ from tableferry.functions.text import clean_code
 from tableferry.operators import data_tests, reconcile, review
 from tableferry.operators import expectations as expect
 from tableferry.operators.conform import to_text
+from tableferry.operators.constraints import from_references
 from tableferry.operators.data_tests import SEVERITY
 from tableferry.operators.keys import Link
+from tableferry.operators.links import collect_foreign_keys
 from tableferry.operators.profile import row_counts
 from tableferry.operators.rules import apply_rules, collect_rules
 from tableferry.operators.sketches import few_valued_columns
-from tableferry.plans import staging
+from tableferry.plans import integrity, staging
 from tableferry.plans.loading import LOAD_RESULTS, Loader, migrate_tables, results_frame
 from tableferry.plans.profiling import profile_database
 from tableferry.plans.validation import (
@@ -175,6 +177,28 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _verify_warehouse_links(spark: SparkSession, data_dir: str) -> Workspace:
+    """Load the other core tables beside the patients that an earlier load left, and test the catalog's foreign keys."""
+    source, workspace = read_core(spark, data_dir, "wh_patients", "source_catalog"), Workspace.scratch(spark, "links")
+    patients, catalog = source.pop("wh_patients"), source.pop("source_catalog").where(f"db_name = {literal(CORE)}")
+    others, target = [table for table in LOAD_ORDER if table != "patient_records"], workspace.store()
+    migrate_tables(source, RULE_SET, LOAD_ORDER, target, workspace, selection=",".join(others))
+    loaded = {"patient_records": patients, **{table: target.read(table) for table in others}}
+    keys = collect_foreign_keys(from_references(catalog, catalog), CORE, source)
+    integrity.verify_links(source, loaded, RULE_SET, keys, workspace)
+    return workspace
+
+
+def verify_foreign_key_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each declared foreign key holds in the warehouse, and if not, whether the source or a load broke it."""
+    return _verify_warehouse_links(spark, data_dir).reports.read(integrity.LINK_VERDICTS)
+
+
+def broken_foreign_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list behind that verdict: each key with no parent or several, and the number of rows that use it."""
+    return _verify_warehouse_links(spark, data_dir).reports.read(integrity.BROKEN_LINKS)
+
+
 def reconcile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rates of the patients before and after the earlier load, flagging the columns where it made nulls."""
     patients, loaded = read(spark, data_dir, "patient_records", "wh_patients")

@@ -1,5 +1,6 @@
 """The results of ``queries.validation``, stated in DuckDB's SQL."""
 
+from tableferry.plans.integrity import COMPARED_STATES, SIDES
 from tableferry.queries import loads_sql
 from tableferry.queries.hospital import KEYS, RULES
 from tableferry.queries.shared_sql import ENCOUNTER_RUNS, FIRST_LOAD, PATIENT_PAIRS, rate, text, union
@@ -110,6 +111,50 @@ ORPHAN_ROWS = union(
     for (table, column), (parent, _) in TESTED_RELATIONSHIPS
 )
 
+_WAREHOUSE_VALUES = union(
+    f"""SELECT '{side}' AS side, '{source}' AS table_name, '{rule.source_column}' AS column_name,
+           {column}::VARCHAR AS v, count(*) AS n FROM {rows} WHERE {column} IS NOT NULL GROUP BY {column}"""
+    for name, source, target in _TARGETS
+    if name != "patient_records"
+    for rule in RULES[source]
+    for side, rows, column in zip(SIDES, (source, f"({target})"), (rule.source_column, rule.target_column))
+)
+_CORE_COLUMNS = [f"{table}.{rule.source_column}" for table, rules in RULES.items() for rule in rules]
+
+_WAREHOUSE_LINKS = f"""
+cells AS ({_WAREHOUSE_VALUES}),
+declared AS (
+    SELECT DISTINCT table_name AS from_table, [column_name] AS from_columns, ref_table AS to_table,
+           [ref_column] AS to_columns,
+           {_CORE_COLUMNS} @> [table_name || '.' || column_name, ref_table || '.' || ref_column] AS fits
+    FROM source_catalog
+    WHERE db_name = 'core' AND table_name IN {tuple(KEYS)} AND ref_table IS NOT NULL AND ref_column IS NOT NULL),
+children AS (
+    FROM declared JOIN cells ON table_name = from_table AND column_name = from_columns[1] WHERE fits),
+links AS (
+    SELECT from_table, from_columns, to_table, to_columns, c.side,
+           CASE WHEN p.n IS NULL THEN 'orphaned' WHEN p.n = 1 THEN 'linked' ELSE 'ambiguous' END AS state,
+           [c.v] AS key_values, c.n AS child_rows
+    FROM children c LEFT JOIN cells p
+    ON p.side = c.side AND p.table_name = to_table AND p.column_name = to_columns[1] AND p.v = c.v)"""
+
+_LINK_TOTALS = ", ".join(
+    f"if(fits, sum(if(side = '{side}' AND state = '{state}', child_rows, 0)), NULL)::BIGINT AS {side}_{state}"
+    for side in SIDES
+    for state in COMPARED_STATES
+)
+
+FOREIGN_KEY_VERDICTS = f"""
+WITH {_WAREHOUSE_LINKS}
+SELECT *, CASE WHEN source_linked IS NULL THEN 'unchecked' WHEN target_linked < source_linked THEN 'broken_by_load'
+               WHEN target_orphaned + target_ambiguous > source_orphaned + source_ambiguous THEN 'broken_by_load'
+               WHEN target_orphaned + target_ambiguous > 0 THEN 'broken_in_source' ELSE 'intact' END AS status
+FROM (SELECT from_table, from_columns, to_table, to_columns, {_LINK_TOTALS}
+      FROM declared LEFT JOIN links USING (from_table, from_columns, to_table, to_columns)
+      GROUP BY from_table, from_columns, to_table, to_columns, fits)"""
+
+BROKEN_KEY_VALUES = f"WITH {_WAREHOUSE_LINKS} FROM links WHERE state != 'linked'"
+
 NULL_COMPARISON = union(
     f"""SELECT '{old}' AS source_column, '{new}' AS target_column, s.nulls AS source_nulls, t.nulls AS target_nulls,
            {rate("s.nulls", "s.n")} AS source_null_rate, {rate("t.nulls", "t.n")} AS target_null_rate,

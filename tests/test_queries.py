@@ -76,6 +76,8 @@ STATED_RESULTS = {
     validation.rows_without_key: validation_sql.ROWS_WITHOUT_KEY,
     validation.repeated_keys: validation_sql.REPEATED_KEYS,
     validation.orphan_rows: validation_sql.ORPHAN_ROWS,
+    validation.verify_foreign_key_constraints: validation_sql.FOREIGN_KEY_VERDICTS,
+    validation.broken_foreign_key_values: validation_sql.BROKEN_KEY_VALUES,
     validation.reconcile_nulls: validation_sql.NULL_COMPARISON,
     validation.reconcile_distributions: validation_sql.DISTRIBUTION_COMPARISON,
     validation.reconcile_values: validation_sql.VALUE_FINDINGS,
