@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import aggregate, lookup
+from tableferry.frames import aggregate
 from tableferry.functions.sql import ident, literal
 from tableferry.session import materialize, ship_with_tasks
 
@@ -86,7 +86,7 @@ def _placed_lines(text: DataFrame, carried: list[str]) -> DataFrame:
         "sum(odd) OVER (PARTITION BY _file) % 2 = 0 AS _is_closed",
         "first(has_return) OVER (PARTITION BY _file ORDER BY _block) AS _is_crlf",
     )
-    return lookup(lines, materialize(blocks), ["_file", "_block"]).selectExpr(
+    return lines.join(materialize(blocks), ["_file", "_block"]).selectExpr(
         *("_file", "_block", "_place", "_is_odd", "_is_closed"),
         "IF(_is_crlf AND _has_return, left(_line, length(_line) - 1), _line) AS _line",
         "_odd_in_task + _shift AS _odd_before",
@@ -98,7 +98,9 @@ def _placed_lines(text: DataFrame, carried: list[str]) -> DataFrame:
 def _is_regular(names: list[str]) -> str:
     reopened = """IF(_odd_before % 2 = 1, '"' || _line, _line)"""
     is_same_header = f"""NOT _is_odd AND replace(_line, '"') = {literal(",".join(names).replace('"', ""))}"""
-    return f"_is_closed AND {reopened} RLIKE {literal(_REGULAR_LINE)} AND (NOT _is_header OR {is_same_header})"
+    is_plain = " AND ".join(f"NOT contains(_line, {literal(mark)})" for mark in '"\r\uffff')
+    fits = f"{is_plain} OR {reopened} RLIKE {literal(_REGULAR_LINE)}"
+    return f"_is_closed AND ({fits}) AND (NOT _is_header OR {is_same_header})"
 
 
 def _records(lines: DataFrame, carried: list[str]) -> DataFrame:

@@ -23,8 +23,8 @@ _OPTIONS_WITHIN_DIALECT = {"mode", "enforceSchema", "nullValue"}
 def read_path(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read one table in the format that its name ends in; Parquet if it names none. ``options`` go to the reader.
 
-    A CSV value may hold line breaks. Files above ``spark.tableferry.csv.maxTaskBytes`` (1 GiB) are still divided among
-    tasks, at the price of a copy in the shared folder, unless ``options`` change the dialect or drop rows. Where no
+    A CSV value may hold line breaks. Files above ``spark.tableferry.csv.maxTaskBytes`` (16 GiB) are still divided
+    among tasks, at the price of a copy and much more work, unless ``options`` change the dialect or drop rows. Where no
     value holds a line break, set ``spark.tableferry.csv.multiLine`` to false and Spark divides them without a copy.
     """
     ending = path.rstrip("/").rpartition(".")[2]
@@ -38,7 +38,8 @@ def read_path(spark: SparkSession, path: str, **options) -> DataFrame:
         raise
     is_plain = options.keys() <= _OPTIONS_WITHIN_DIALECT and options.get("mode", "").upper() != "DROPMALFORMED"
     if file_format == "csv" and csv_options["multiLine"].lower() == "true" and is_plain:
-        return divide_large_files(rows, path, int(spark.conf.get(CSV_TASK_BYTES, str(1 << 30))), _CSV_DIALECT | options)
+        task_bytes = int(spark.conf.get(CSV_TASK_BYTES, str(16 << 30)))
+        return divide_large_files(rows, path, task_bytes, _CSV_DIALECT | options)
     return rows
 
 
