@@ -13,11 +13,12 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError, MissingTable
-from tableferry.frames import Tables, local_frame
+from tableferry.frames import Tables, aggregate, local_frame
 from tableferry.functions.sql import ident
 from tableferry.operators.ordering import latest_per_key
 from tableferry.session import side_by_side
@@ -167,7 +168,7 @@ class Change:
         return self._sizes(_update_folders(self._next))
 
     def before(self, schema: str | StructType | None = None) -> DataFrame:
-        """The table as it was when the change began. Only rows whose key has updates are shuffled to resolve them."""
+        """The table as it was when the change began, with its updates applied."""
         return self._resolved(self._read(_part_folders(self._existing), schema), self.updates_before())
 
     def labelled(self, labels: Iterable[str], schema: str | StructType | None = None) -> DataFrame:
@@ -218,8 +219,10 @@ class Change:
         updates = self._next.get("updates", {"key": key, "version": list(version), "folders": []})
         if (updates["key"], updates["version"]) != (key, list(version)):
             raise MigrationError(f"{self._folder} has updates by another key or version; compact it first")
-        folders = [*updates["folders"], self._write(rows, "update")]
-        self._next = {**self._next, "updates": {**updates, "folders": folders}}
+        seen, unversioned = Observation(), F.expr(f"count_if({ident(version[0])} IS NULL) AS unversioned")
+        folders = [*updates["folders"], self._write(rows.observe(seen, unversioned), "update")]
+        all_versioned = updates.get("all_versioned", not updates["folders"]) and not seen.get["unversioned"]
+        self._next = {**self._next, "updates": {**updates, "folders": folders, "all_versioned": all_versioned}}
 
     def merge_parts(self, folders: Sequence[str]) -> None:
         """Write the rows of some folders as one."""
@@ -251,14 +254,23 @@ class Change:
         return self._base
 
     def _resolved(self, rows: DataFrame, updates: DataFrame | None) -> DataFrame:
+        """The rows that no update overtakes, and the latest updates that no row does.
+
+        Whole rows are scanned once. The search for stale updates reads only keys and versions, and skips every
+        Parquet row group that is older than all updates, which as a rule is every one.
+        """
         if updates is None:
             return rows
         key, version = self._base["updates"]["key"], self._base["updates"]["version"]
-        keys = updates.select(ident(key))
-        rivals = rows.join(keys, [key], "left_semi").selectExpr("*", "true AS _is_older")
-        latest = latest_per_key(rivals.unionByName(updates, allowMissingColumns=True), [key], [*version, "_is_older"])
-        current = rows.join(keys, [key], "left_anti").unionByName(latest.select(*map(ident, rows.columns)))
-        return current.select(*map(ident, rows.columns))
+        stamp, leading = f"struct({', '.join(map(ident, version))})", ident(version[0])
+        offered = aggregate(updates, [f"{ident(key)} AS _key"], f"max({stamp}) AS _version")
+        rivals = rows
+        if self._base["updates"].get("all_versioned"):
+            rivals = rows.where(F.expr(leading) >= updates.selectExpr(f"min({leading})").scalar())
+        stale = rivals.join(offered, F.expr(f"{ident(key)} = _key AND {stamp} >= _version"), "left_semi")
+        fresh = latest_per_key(updates, [key], version).join(stale.select(ident(key)), [key], "left_anti")
+        kept = rows.join(offered, F.expr(f"{ident(key)} = _key AND {stamp} < _version"), "left_anti")
+        return kept.unionByName(fresh.select(*map(ident, rows.columns)))
 
     def _holding(self, folders: Sequence[str], keys: DataFrame | None) -> Sequence[str]:
         """The files of these folders that can hold one of the ``keys``, or the folders if nothing tells."""

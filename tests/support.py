@@ -65,17 +65,38 @@ def final_plan_of(frame: DataFrame) -> str:
     return plan_of(frame).partition("== Initial Plan ==")[0]
 
 
-def shuffled_by(frame: DataFrame) -> tuple[int, int]:
-    """Run a query, and return the rows and the uncompressed bytes that all of its shuffles carried."""
+def executed_steps(frame: DataFrame, name: str) -> list:
+    """Run a query, and return the steps of its final plan whose name begins so."""
     frame.collect()
-    rows, size, nodes = 0, 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    nodes = [frame._jdf.queryExecution().executedPlan()]
     for node in nodes:
-        if node.nodeName() == "Exchange":
-            rows += node.metrics().apply("shuffleRecordsWritten").value()
-            size += node.metrics().apply("dataSize").value()
         below = node.children()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
         nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(below.apply, range(below.size()))
-    return rows, size
+    return [node for node in nodes if node.nodeName().startswith(name)]
+
+
+def _total(steps: list, metric: str) -> int:
+    return sum(step.metrics().apply(metric).value() for step in steps)
+
+
+def shuffled_by(frame: DataFrame) -> tuple[int, int]:
+    """Run a query, and return the rows and the uncompressed bytes that all of its shuffles carried."""
+    shuffles = executed_steps(frame, "Exchange")
+    return _total(shuffles, "shuffleRecordsWritten"), _total(shuffles, "dataSize")
+
+
+def rows_sent_to_one_task(frame: DataFrame) -> int:
+    """Run a query, and return the rows that its windows and aggregates without keys gathered."""
+    shuffles = [step for step in executed_steps(frame, "Exchange") if step.numPartitions() == 1]
+    return _total([step for step in shuffles if "ENSURE" in step.shuffleOrigin().toString()], "shuffleRecordsWritten")
+
+
+def scanned_by(frame: DataFrame) -> list[tuple[int, int]]:
+    """Run a query, and return the number of rows and of columns that each of its file scans gave, largest first."""
+    scans = executed_steps(frame, "Scan parquet")
+    return sorted(((_total([scan], "numOutputRows"), scan.output().size()) for scan in scans), reverse=True)
 
 
 def entry_hash(entry: dict) -> str:

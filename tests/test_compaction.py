@@ -20,7 +20,7 @@ from tableferry.sources.labels import holds, with_labels
 from tableferry.sources.store import Change
 from tableferry.streaming.arrivals import append_batch, read_arrivals, run_available
 from tableferry.streaming.loads import append_arrivals
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, scanned_by, shuffled_by
 
 LABELS = st.text("ab-:019", max_size=4)
 
@@ -123,6 +123,31 @@ def test_changes_are_merged_among_themselves_until_they_are_worth_folding_in(spa
     assert_same_rows(store.read("t").groupBy("version").count(), [(0, 3000), (5, 1000)])
 
 
+def test_a_table_with_stored_changes_is_scanned_once_and_not_shuffled(spark, store):
+    def rows(start, stop, version):
+        return spark.range(start, stop).selectExpr("id", f"int({version}) AS version", "md5(string(id)) AS text")
+
+    store.replace("t", rows(0, 20_000, "nullif(id % 3, 0)"))
+    merge_changes(store, "t", rows(19_995, 20_005, 3), "id", ["version"])
+    whole, *others = scanned_by(store.read("t"))
+    assert whole == (20_000, 3) and max(others)[0] == 10 and shuffled_by(store.read("t"))[0] < 100
+
+    merge_changes(store, "t", rows(0, 3, 1), "id", ["version"])
+    assert [columns for count, columns in scanned_by(store.read("t")) if count > 13] == [3, 2]
+    assert_same_rows(store.read("t").where("id < 3").select("id", "version"), [(0, 1), (1, 1), (2, 2)])
+
+
+def test_merges_in_any_order_keep_the_highest_version_and_on_a_tie_the_first(table, store):
+    draw, layout, expected = random.Random(5), "id INT, major INT, minor INT, delivery INT", {}
+    for delivery, majors in enumerate([(None, 0, 1, 2), (1, 2), (None, 0, 3), (2, 3)]):
+        rows = [(key, draw.choice(majors), draw.choice((None, 0, 1)), delivery) for key in draw.sample(range(90), 60)]
+        merge_changes(store, "t", table(rows, layout), "id", ["major", "minor"])
+        for row in rows:
+            rivals = expected.get(row[0], row), row
+            expected[row[0]] = max(rivals, key=lambda rival: [-1 if part is None else part for part in rival[1:3]])
+        assert_same_rows(store.read("t"), expected.values())
+
+
 @pytest.mark.parametrize(
     "key",
     [
