@@ -22,14 +22,15 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     """Add each row's position, from 1, within its group of ``keys``. A costly ``frame`` is best materialized first.
 
     The rows are cut into sorted ranges, so a large group spans many tasks. Each task counts off its own
-    rows, and these counts are shifted by the group's rows in the ranges before.
+    rows, and these counts are shifted by the group's rows in the ranges before. Without keys, all rows are one group.
     """
     columns = [ident(column) for column in (*keys, *order)]
     ranges = frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
     places = "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
     ranges = checkpoint(ranges.selectExpr("*", *places))
     parts = aggregate(ranges, [*map(ident, keys), "_range"], "count(*) AS _rows", "min(_place) AS _first")
-    before = f"sum(_rows) OVER (PARTITION BY {', '.join(map(ident, keys))} ORDER BY _range) - _rows"
+    group = f"PARTITION BY {', '.join(map(ident, keys))}" if keys else ""
+    before = f"sum(_rows) OVER ({group} ORDER BY _range) - _rows"
     shifts = parts.selectExpr(*map(ident, keys), "_range", f"{before} + 1 - _first AS _shift")
     numbered = lookup(ranges, shifts, [*keys, "_range"])
     return numbered.selectExpr(*map(ident, frame.columns), f"_place + _shift AS {ident(name)}")
