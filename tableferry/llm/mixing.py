@@ -4,7 +4,8 @@ Each source's documents are laid end to end and cut into blocks. Every output sh
 slots from each source. A source's slots go through a pseudorandom permutation of its block indexes, a new one for
 every pass (epoch), and are joined to the blocks by index. No block is repeated before all others have been used.
 
-Planning moves only ids and sizes. Texts are joined in once, when the mixture is asked for them.
+Planning moves only ids and sizes. Texts are joined in once, when the mixture is asked for them. No task sees all
+sources, or all documents or shards of one source, so a source may be a web domain or a third of the corpus.
 """
 
 import math
@@ -118,9 +119,9 @@ def mix_sources(
     No source gives more than ``max_epochs`` times its size; the excess goes to the others by weight. Each source
     gives its target to the nearest word. The same input and ``seed`` give the same mix however they are partitioned.
 
-    A null source is a source like any other. One without a positive weight gives nothing, and the highest of several
-    weights counts. Documents without words are never taken. Repeated rows are separate documents, and a long text
-    spans as many blocks as it needs. Other columns may have any name, and an empty table gives an empty mix.
+    A null source is a source like any other. One without a positive, finite weight gives nothing, and the highest of
+    several weights counts. Documents without words are never taken. Repeated rows are separate documents, and a long
+    text spans as many blocks as it needs. Other columns may have any name, and an empty table gives an empty mix.
     """
     if min(block_words, shard_blocks) < 1 or min(total_share, max_epochs) < 0:
         raise ValueError("blocks and shards need a positive length, and shares cannot be negative")
@@ -128,12 +129,13 @@ def mix_sources(
     key = document_key(id_column, text_column, source, f"{source} IS NULL")
     size = f"bigint(regexp_count({whole_text(text_column)}, {literal(WORD)}))"
     sizes = materialize(docs.selectExpr(f"{key} AS key", f"{source} AS source", f"{size} AS size"))
-    given = aggregate(weights.where("weight > 0"), [f"{source} AS source"], "max(double(weight)) AS weight")
-    sources = lookup(aggregate(sizes, ["source"], "sum(size) AS source_size"), given, ["source"]).fillna({"weight": 0})
-    targets = materialize(_targets(sources, float(total_share), float(max_epochs)))
-    layout = materialize(_layout(sizes, targets, seed))
+    usable = weights.where("weight > 0 AND weight < double('Infinity')")
+    given = aggregate(usable, [f"{source} AS source"], "max(double(weight)) AS weight")
+    sources = materialize(lookup(aggregate(sizes, ["source"], "sum(size) AS source_size"), given, ["source"]))
+    quotas = materialize(_quotas(_targets(sources, float(total_share), float(max_epochs)), block_words))
+    layout = materialize(_layout(sizes, quotas, seed))
     # Spark would size the slots by the few counts that they are made from, and broadcast however many there are.
-    slots = materialize(_slots(_shard_counts(_quotas(targets, block_words), shard_blocks, seed), block_words, seed))
+    slots = materialize(_slots(_shard_counts(quotas.where("n_slots > 0"), shard_blocks, seed), block_words, seed))
     return Mixture(keyed_rows(docs, key), layout, slots, block_words, id_column, text_column)
 
 
@@ -163,50 +165,56 @@ def permuted(index: str, count: str, key: str) -> str:
 
 
 def _targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
-    """Sources reach their ceiling in the order of size over weight; the rest share what those leave."""
-    order = "ORDER BY try_divide(source_size, weight), source"
-    return (
-        sources.selectExpr("*", f"IF(weight > 0, source_size * {literal(max_epochs)}, 0) AS ceiling")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({order}) AS stream",
-            f"{literal(total_share)} * sum(source_size) OVER () - sum(ceiling) OVER ({order}) + ceiling AS words_left",
-            f"sum(weight) OVER () - sum(weight) OVER ({order}) + weight AS weight_left",
-        )
-        .selectExpr(
-            "source",
-            "stream",
-            "source_size",
-            "least(ceiling, weight * max(try_divide(words_left, weight_left)) OVER ()) AS target",
-        )
-    )
-
+    """Every source gets the same number of words per unit of weight, up to its ceiling.
 
-def _layout(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """The ``position`` of each document's first word in its source, whose documents lie in pseudorandom order.
-
-    The running sum has two levels, so that no window sees more than about the square root of the rows.
+    That rate is raised until no excess is left to share. This is Newton's method on a concave sum, and takes a few
+    aggregations however many sources there are. Their sums are exact, so no partitioning can change a target.
     """
-    buckets = math.isqrt(sizes.count()) + 1
-    dealt = sizes.selectExpr("*", f"pmod(xxhash64({seed}, key), {buckets}) AS bucket")
-    starts = aggregate(dealt, ["source", "bucket"], "sum(size) AS size").selectExpr(
-        "source", "bucket", "sum(size) OVER (PARTITION BY source ORDER BY bucket) - size AS bucket_start"
-    )
-    within = "sum(size) OVER (PARTITION BY source, bucket ORDER BY key ROWS UNBOUNDED PRECEDING) - size AS within"
-    placed = lookup(dealt.selectExpr("*", within), lookup(starts, targets, ["source"]), ["source", "bucket"])
-    return placed.selectExpr("* EXCEPT (bucket, bucket_start, within)", "bucket_start + within AS position")
+    words, heaviest = sources.selectExpr("sum(source_size)", "coalesce(max(weight), 1)").first()
+    share = f"IF(weight > 0, greatest(CAST(weight / {literal(heaviest)} AS DECIMAL(26, 25)), 1E-25BD), NULL) AS share"
+    weighed, rate = sources.selectExpr("*", share, f"source_size * {literal(max_epochs)} AS ceiling"), 0.0
+    while True:
+        offer = f"double(share) * {literal(rate)}"
+        full_words, open_shares = weighed.selectExpr(
+            f"sum(IF(ceiling <= {offer}, source_size, 0))", f"sum(IF(ceiling > {offer}, share, NULL))"
+        ).first()
+        raised = (total_share * words - max_epochs * full_words) / float(open_shares) if open_shares else rate
+        if raised <= rate:
+            return weighed.selectExpr("source", "source_size", f"least(ceiling, coalesce({offer}, 0)) AS target")
+        rate = raised
 
 
 def _quotas(targets: DataFrame, width: int) -> DataFrame:
-    """The words and slots that each source owes. It holds as many lottery tickets as slots."""
+    """Each source's number as a ``stream``, and the words and slots that it owes. Each slot is a lottery ticket."""
     last_epoch_slots = f"(quota % source_size + {width - 1}) DIV {width}"
-    return (
-        targets.selectExpr("source", "stream", "source_size", "bigint(round(target)) AS quota")
-        .where("quota > 0")
-        .selectExpr("*", f"(source_size + {width - 1}) DIV {width} AS n_blocks")
-        .selectExpr("*", f"quota DIV source_size * n_blocks + {last_epoch_slots} AS n_slots")
-        .selectExpr("*", "sum(n_slots) OVER (ORDER BY stream) - n_slots AS first_ticket")
-    )
+    owed = targets.selectExpr(
+        "*", "bigint(round(target)) AS quota", f"(source_size + {width - 1}) DIV {width} AS n_blocks"
+    ).selectExpr("*", f"IF(quota > 0, quota DIV source_size * n_blocks + {last_epoch_slots}, 0) AS n_slots")
+    bucket = f"pmod(xxhash64(source), {math.isqrt(targets.count()) + 1})"
+    return _sums_before(owed, [], bucket, "source", stream="1", first_ticket="n_slots")
+
+
+def _layout(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """The ``position`` of each document's first word in its source, whose documents lie in pseudorandom order."""
+    bucket = f"pmod(xxhash64({seed}, key), {math.isqrt(sizes.count()) + 1})"
+    placed = _sums_before(sizes, ["source"], bucket, "key", position="size")
+    return lookup(placed, quotas.select("source", "stream", "source_size", "target"), ["source"])
+
+
+def _sums_before(rows: DataFrame, keys: list[str], bucket: str, order: str, **amounts: str) -> DataFrame:
+    """Each of the ``amounts`` summed over the earlier rows with the same ``keys``, by ``bucket`` and then ``order``.
+
+    One window runs over a bucket's rows and another over a group's buckets. With about as many buckets as each has
+    rows, no window sees more than the square root of the rows.
+    """
+    dealt, groups = rows.selectExpr("*", f"{bucket} AS bucket"), [*keys, "bucket"]
+    across = f"PARTITION BY {', '.join(keys)} ORDER BY bucket" if keys else "ORDER BY bucket"
+    within = f"PARTITION BY {', '.join(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    totals = aggregate(dealt, groups, *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
+    starts = totals.selectExpr(*groups, *(f"sum({name}) OVER ({across}) - {name} AS {name}_start" for name in amounts))
+    own = (f"sum({amount}) OVER ({within}) - {amount} AS {name}" for name, amount in amounts.items())
+    placed = lookup(dealt.selectExpr("*", *own), starts, groups)
+    return placed.selectExpr(*rows.columns, *(f"{name}_start + {name} AS {name}" for name in amounts))
 
 
 def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -215,28 +223,25 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     Every place in a shard draws a ticket, which makes the shard's counts multinomial. Chance would leave a source
     some slots above or below its quota, so its running count is scaled to end on the quota exactly.
     """
-    tickets = quotas.selectExpr("coalesce(sum(n_slots), 1)").first()[0]
-    cell = math.isqrt(tickets) + 1
-    holders = quotas.selectExpr(
-        "*", f"explode(sequence(first_ticket DIV {cell}, (first_ticket + n_slots - 1) DIV {cell})) AS cell"
-    )
+    tickets, sources = quotas.selectExpr("coalesce(sum(n_slots), 1)", "greatest(count(*), 1)").first()
+    # A ticket is looked up among the holders of its cell. With at least one cell per source, these are two on average.
+    cell = min(math.isqrt(tickets), tickets // sources)
+    cells = f"explode(sequence(first_ticket DIV {cell}, (first_ticket + n_slots - 1) DIV {cell})) AS cell"
     draws = (
         quotas.sparkSession.range(tickets)
         .selectExpr(f"id DIV {shard_blocks} AS shard", f"pmod(xxhash64({seed}, id), {tickets}) AS ticket")
         .selectExpr("*", f"ticket DIV {cell} AS cell")
-        .join(holders, "cell")
+        .join(quotas.selectExpr("stream", "first_ticket", "n_slots", cells), "cell")
         .where("ticket >= first_ticket AND ticket < first_ticket + n_slots")
-        .select(*quotas.columns, "shard")
+        .select("stream", "shard")
     )
     # One more draw per source gives a shard even to a source so small that none of its tickets came up.
-    assured = quotas.selectExpr("*", f"pmod(xxhash64({seed}, source), {tickets}) DIV {shard_blocks} AS shard")
-    counts = aggregate(draws.unionByName(assured), draws.columns, "count(*) AS drawn").selectExpr(
-        "*",
-        "sum(drawn) OVER (PARTITION BY stream ORDER BY shard) AS so_far",
-        "sum(drawn) OVER (PARTITION BY stream) AS in_all",
-    )
-    ranges = counts.selectExpr(
-        "*", "floor((so_far - drawn) / in_all * n_slots) AS first_slot", "floor(so_far / in_all * n_slots) AS end_slot"
+    assured = quotas.selectExpr("stream", f"pmod(xxhash64({seed}, source), {tickets}) DIV {shard_blocks} AS shard")
+    counts = materialize(aggregate(draws.unionByName(assured), draws.columns, "count(*) AS drawn"))
+    bucket = f"shard DIV {math.isqrt(tickets // shard_blocks) + 1}"
+    totals = quotas.join(aggregate(counts, ["stream"], "sum(drawn) AS in_all"), "stream")
+    ranges = lookup(_sums_before(counts, ["stream"], bucket, "shard", so_far="drawn"), totals, ["stream"]).selectExpr(
+        "*", "floor(so_far / in_all * n_slots) AS first_slot", "floor((so_far + drawn) / in_all * n_slots) AS end_slot"
     )
     return ranges.where("end_slot > first_slot").repartition(math.ceil(tickets / _SLOTS_PER_TASK))
 

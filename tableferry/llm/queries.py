@@ -13,7 +13,8 @@ from tableferry.llm.token_output import read_tokens, write_tokens
 from tableferry.llm.url_filter import UrlRule, judge_urls
 from tableferry.llm.warc_reader import read_warc
 from tableferry.llm.warc_writer import PAGE_ID_FIELD, PAYLOAD_LENGTH_FIELD, REFERS_TO_PAGE_FIELD, write_warc
-from tableferry.session import scratch_folder
+from tableferry.operators.ordering import number_rows
+from tableferry.session import materialize, scratch_folder
 from tableferry.sources.files import read_table
 
 SHINGLE_WORDS = 3
@@ -39,8 +40,9 @@ OFFENSIVE, JUNK, CLEAN = range(3)
 
 def weighted_mixture(docs: DataFrame) -> mixing.Mixture:
     """A mix of 150% of the words, by ``SOURCE_WEIGHTS``, that uses no source more than twice. A null source is last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(SOURCE_WEIGHTS)}"
-    weights = docs.select("source").distinct().selectExpr("source", f"array{SOURCE_WEIGHTS}[{turn}] AS weight")
+    sources = docs.select("source").distinct().selectExpr("source", "source IS NULL AS is_null")
+    ranked = number_rows(materialize(sources), [], ["is_null", "source"], "rank")
+    weights = ranked.selectExpr("source", f"array{SOURCE_WEIGHTS}[int((rank - 1) % {len(SOURCE_WEIGHTS)})] AS weight")
     return mixing.mix_sources(docs, weights, total_share=1.5, max_epochs=2)
 
 

@@ -4,10 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tableferry.llm import queries
+from tableferry.llm import mixing, queries
 from tableferry.llm.mixing import mix_sources, permuted
 from tests.llm.corpus import ODD_ROWS, prose, table_rows, words
-from tests.support import assert_same_rows, data_dir, plan_of
+from tests.support import assert_same_rows, data_dir, plan_of, rows_sent_to_one_task
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 WEIGHTS = "source STRING, weight DOUBLE"
@@ -118,3 +118,27 @@ def test_the_index_permutation_is_a_bijection_for_any_count(spark):
 def test_an_empty_table_gives_an_empty_mix(documents):
     mixture = queries.weighted_mixture(documents([], DOCUMENTS))
     assert mixture.usage().collect() == mixture.documents().collect() == []
+
+
+def test_many_sources_never_meet_in_one_task(documents, monkeypatch):
+    gathered, materialize = [], mixing.materialize
+
+    def watched(step):
+        gathered.append(rows_sent_to_one_task(step))
+        return materialize(step)
+
+    monkeypatch.setattr(mixing, "materialize", watched)
+    rows = [(n, "w " * (n * n % 23), f"site {n}" if n % 3 else None) for n in range(15_000)]
+    check_usage(queries.weighted_mixture(documents(rows, DOCUMENTS)).usage().collect(), rows)
+    assert 0 < max(gathered) <= 101
+
+
+@pytest.mark.parametrize("share", [0, 1.9, 5])
+def test_weights_of_any_magnitude_pass_their_excess_on(documents, table, share):
+    weights = {f"s{n}": 10.0 ** (12 - 3 * n) for n in range(7)} | {"faint": 1e-200}
+    unusable = {"endless": float("inf"), "undefined": float("nan")}
+    sizes = {source: 10 + 7 * n for n, source in enumerate(weights | unusable)}
+    docs = documents([(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())], DOCUMENTS)
+    layout = mix_sources(docs, table((weights | unusable).items(), WEIGHTS), total_share=share, max_epochs=3).layout
+    expected = shared_out(sizes, weights, share, 3) | dict.fromkeys(unusable, 0)
+    assert {row.source: row.target for row in layout.collect()} == pytest.approx(expected)
