@@ -13,9 +13,11 @@ from tableferry.llm.documents import labelled_sample, text_bytes, type_of
 from tableferry.llm.ordinal import fit_cumulative_link
 from tableferry.llm.tasks import map_rows
 from tableferry.llm.terms import terms_of
+from tableferry.session import materialize
 
 STEM_BYTES = 5
 
+_BYTES_PER_FEATURE = 8
 _STEM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = string.ascii_letters.encode() + bytes(range(0xC0, 0x100))
 _SHAPES = bytes.maketrans(_LETTERS + string.digits.encode(), b"A" * len(_LETTERS) + b"D" * len(string.digits))
@@ -59,6 +61,7 @@ def train_grader(
     ratings: DataFrame,
     *,
     max_examples: int = 8_000,
+    max_feature_bytes: int = 64 << 20,
     buckets: int = 1 << 18,
     penalty: float = 0.05,
     max_steps: int = 100,
@@ -68,8 +71,9 @@ def train_grader(
 ) -> GradeModel:
     """Fit the model to the rated documents, higher grades being better.
 
-    The features of at most ``max_examples`` of them come back to the application. Null ratings are ignored, and the
-    lowest of several counts. With fewer than two different grades there is nothing to learn, and all weights are zero.
+    They are taken in the order of their hashed ids until there are ``max_examples``, or until their features amount to
+    ``max_feature_bytes``; only those features come back to the application. Null ratings are ignored, and the lowest
+    of several counts. With fewer than two different grades there is nothing to learn, and all weights are zero.
     """
 
     def featurize(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -78,7 +82,7 @@ def train_grader(
     sample = labelled_sample(docs, ratings, grade_column, max_examples, id_column, text_column)
     layout = "rank BIGINT, grade DOUBLE, features ARRAY<INT>, amounts ARRAY<FLOAT>"
     featurized = map_rows(sample.selectExpr("rank", "label", f"{text_bytes('text')} AS text"), featurize, layout)
-    examples = featurized.toArrow().sort_by("rank")
+    examples = _first_examples(materialize(featurized), max_feature_bytes).toArrow().sort_by("rank")
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()), (), np.zeros(buckets, np.float32))
@@ -91,6 +95,12 @@ def train_grader(
     return GradeModel(tuple(grades.tolist()), tuple(thresholds.tolist()), weights)
 
 
+def _first_examples(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples of lowest ``rank`` that fit into ``max_bytes``. Only their sizes are ordered, not their features."""
+    filled = f"sum(size(features)) OVER (ORDER BY rank) * {_BYTES_PER_FEATURE} AS filled"
+    return examples.join(examples.selectExpr("rank", filled).where(f"filled <= {max_bytes}"), "rank", "left_semi")
+
+
 def _grade_contrast(features: np.ndarray, levels: np.ndarray, level_shares: np.ndarray) -> np.ndarray:
     """How unevenly each feature is spread over the grades, as the range of its log-count ratios.
 

@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tableferry.llm import queries
+from tableferry.llm import quality_classifier, queries
 from tableferry.llm.ordinal import fit_cumulative_link
 from tableferry.llm.quality_classifier import GradeModel, grade_documents, train_grader
 from tableferry.llm.terms import terms_of
@@ -78,6 +78,20 @@ def test_uneven_grades_odd_rows_and_a_bounded_sample(documents, table):
     assert all(row.kept == (row.doc_id % 3 > 0) for row in graded if row.doc_id in range(120))
 
 
+def test_long_texts_bound_the_sample_by_its_bytes(documents, table, monkeypatch):
+    fitted_on = []
+
+    def fit(edges, *rest):
+        fitted_on.append(edges.tolist())
+        return fit_cumulative_link(edges, *rest)
+
+    monkeypatch.setattr(quality_classifier, "fit_cumulative_link", fit)
+    docs, ratings = documents([(n, prose(n, 2000)) for n in range(40)]), table([(n, n % 2) for n in range(40)], RATINGS)
+    train_grader(docs, ratings, max_steps=1)
+    train_grader(docs, ratings, max_steps=1, max_feature_bytes=8 * fitted_on[0][13] - 1)
+    assert len(fitted_on[0]) == 41 and fitted_on[1] == fitted_on[0][:13]
+
+
 @pytest.mark.parametrize(("ratings", "outcome"), [([], (None, None, True)), ([(900, 1)], (1, 0, False))])
 def test_too_few_grades_to_learn_from(documents, table, ratings, outcome):
     model = train_grader(documents(ODD_ROWS), table(ratings, RATINGS))
