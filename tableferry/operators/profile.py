@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.frames import Tables, aggregate, local_frame, session_of, union_all
+from tableferry.frames import Tables, aggregate, local_frame, lookup, session_of, union_all
 from tableferry.functions.sql import ident, literal, rate, text_array
 from tableferry.functions.text import as_text, clean_code
 
@@ -21,6 +21,7 @@ LOW_CARDINALITY = 25
 SAMPLE_SIZE = 10
 
 COLUMN = ["table_name", "column_name"]
+_VALUE_KEY = ["column_no", "number", "moment", "text_key"]
 _DIGEST_LENGTH = 64
 _DIGITS_OF_A_BIGINT = 18
 
@@ -165,14 +166,14 @@ def value_summary(tables: Tables, collation: str | None = None, count: int = LOW
     all other values. ``value_count`` says how many distinct values a row stands for. The other values are shuffled
     only as compact keys: numbers as bitmaps, and long text as digests.
     """
-    keys = ["column_no", "number", "moment", "text_key", "value_text"]
+    keys = [*_VALUE_KEY, "value_text"]
     distinct = "IF(number IS NULL AND moment IS NULL AND text_key IS NULL, 0, bit_count(bit_or(bit)))"
     counts = "count(*) AS row_count", f"{distinct} AS value_count", f"{distinct} AS spellings"
     figures, bounds, groups = ("row_count", "value_count", "spellings"), _bounds(tables, collation, count), []
     for is_collated, cells in _keyed_cells(tables, collation).items():
         keyed = _with_candidates(union_all(cells), bounds, collation).selectExpr(
             *("column_no", "number", "moment", "bit", "value_text AS whole_text"),
-            f"IF(number IS NULL AND moment IS NULL, {_short_or_digest('value_text')}, NULL) AS text_key",
+            _text_key(),
             "IF(is_candidate, value_text, NULL) AS value_text",
         )
         counted = _collated_groups(keyed, keys, counts, collation) if is_collated else aggregate(keyed, keys, *counts)
@@ -182,6 +183,35 @@ def value_summary(tables: Tables, collation: str | None = None, count: int = LOW
     return summary.selectExpr("column_no", *column_names(tables), "value_text", *figures)
 
 
+def value_keys(tables: Tables) -> DataFrame:
+    """The distinct values of each column as compact keys, with a ``row_count`` and one of the ``bits`` per value.
+
+    The key of a column's nulls has no bits.
+    """
+    cells = union_all(_keyed_cells(tables, None)[False]).selectExpr("*", _text_key())
+    return aggregate(cells, _VALUE_KEY, "count(*) AS row_count", "bit_or(IF(value_text IS NULL, 0L, bit)) AS bits")
+
+
+def unseen_keys(keys: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Some stored ``value_keys`` with only the ``bits`` that none of the ``earlier`` ones has.
+
+    Earlier keys outside the span of a column's new ones, as most ids and times are, go before the join. What is
+    broadcast for that is two keys per column.
+    """
+    place = f"struct({', '.join(_VALUE_KEY)})"
+    spans = aggregate(keys, ["column_no AS spanned"], f"min({place}) AS lowest", f"max({place}) AS highest")
+    # Were this an inner join, Spark would move the next one ahead of it and shuffle every earlier key.
+    is_within = F.expr(f"column_no = spanned AND {place} >= lowest AND {place} <= highest")
+    near = earlier.join(F.broadcast(spans), is_within, "left_semi")
+    met = lookup(near.select(*_VALUE_KEY, "bits"), keys.select(*_VALUE_KEY), _VALUE_KEY, "left_semi")
+    compared = lookup(keys, aggregate(met, _VALUE_KEY, "bit_or(bits) AS seen"), _VALUE_KEY)
+    return compared.selectExpr(*_VALUE_KEY, "bits & ~coalesce(seen, 0) AS bits").where("bits != 0")
+
+
+def _text_key() -> str:
+    return f"IF(number IS NULL AND moment IS NULL, {_short_or_digest('value_text')}, NULL) AS text_key"
+
+
 def _keyed_cells(tables: Tables, collation: str | None) -> dict[bool, list[DataFrame]]:
     """Each cell's text and, where its type has one that tells the same values apart, a smaller key.
 

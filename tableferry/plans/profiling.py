@@ -37,19 +37,26 @@ def profile_tables(
     """
     catalog = catalog_of_files(source, db_name) if catalog is None else catalog
     summary = checkpoint(profile.value_summary(source, collation))
+    return describe_columns(profile.summary_statistics(source, summary), summary, db_name, catalog, collation)
+
+
+def describe_columns(
+    statistics: DataFrame, frequencies: DataFrame, db_name: str, catalog: DataFrame, collation: str | None = None
+) -> DataFrame:
+    """A profile from each column's counts and the ``frequencies`` of at least its smallest values."""
     in_order = "sort_array(collect_list(struct(sample_no, value_text, row_count, spellings)))"
 
     def by_value(figure: str) -> str:
         return f"IF(bool_and(is_complete), map_from_arrays({in_order}.value_text, {in_order}.{figure}), NULL)"
 
     samples = aggregate(
-        profile.sample_values(summary, collation=collation),
+        profile.sample_values(frequencies, collation=collation),
         COLUMN,
         f"{in_order}.value_text AS sample_values",
         f"{by_value('row_count')} AS value_counts",
         f"{by_value('spellings')} AS value_spellings",
     )
-    measured = lookup(profile.summary_statistics(source, summary).drop("data_type"), samples, COLUMN)
+    measured = lookup(statistics.drop("data_type"), samples, COLUMN)
     columns = measured.join(catalog.where(F.col("db_name") == db_name).select(*COLUMN, *_DECLARED), COLUMN, "left")
     return pii.flag_columns(columns).selectExpr(
         f"{literal(db_name)} AS db_name", "*", "size(pii_categories) > 0 AS is_pii"
@@ -69,6 +76,10 @@ def profile_database(
     ``constraints`` take the place of the catalog's foreign keys, of which a column can have only one.
     """
     columns = in_table_groups(workspace.spark, source, lambda group: profile_tables(group, db_name, catalog, collation))
+    return store_profile(columns, db_name, workspace, constraints)
+
+
+def store_profile(columns: DataFrame, db_name: str, workspace: Workspace, constraints: DataFrame | None) -> DataFrame:
     stored = workspace.tables.replace(PROFILE, columns, label=db_name)
     if constraints is not None:
         own = constraints.where(F.col("db_name") == db_name)

@@ -167,6 +167,10 @@ class Change:
         """The bytes of each folder of updates, with the writes of this change."""
         return self._sizes(_update_folders(self._next))
 
+    def has(self, label: str) -> bool:
+        """Whether the table holds a write with this label, compacted or not."""
+        return label in self._next["parts"] or holds(self._next.get("compacted", {}), label)
+
     def before(self, schema: str | StructType | None = None) -> DataFrame:
         """The table as it was when the change began, with its updates applied."""
         return self._resolved(self._read(_part_folders(self._existing), schema), self.updates_before())

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +12,7 @@ from tableferry.functions.sql import ident, literal
 from tableferry.operators import audit, review
 from tableferry.plans.changes import merge_changes
 from tableferry.plans.mapping import REJECTED
+from tableferry.plans.running_profile import RunningProfile
 from tableferry.session import checkpoint, side_by_side
 from tableferry.sources.store import TableStore
 from tableferry.streaming.arrivals import add_to_totals, append_batch, for_each_batch
@@ -35,6 +37,11 @@ class QualityCheck:
     parent: DataFrame | None = None
 
 
+def watch_profile(arrivals: DataFrame, running: RunningProfile, table: str, progress: str) -> DataStreamWriter:
+    """Add each micro-batch to a table's profile as one delivery. A replayed batch is not counted again."""
+    return for_each_batch(arrivals, progress, partial(running.add, table))
+
+
 def watch_quality(
     arrivals: DataFrame, time_column: str, checks: Sequence[QualityCheck], store: TableStore, progress: str
 ) -> DataStreamWriter:
