@@ -1,6 +1,6 @@
 """Dry-run proposed rules on whole tables, to show what they would do before anyone approves them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import JOB_ERRORS
 from tableferry.frames import Tables, aggregate, local_frame, session_of
 from tableferry.functions.sql import ident
+from tableferry.operators.formats import sample_formats
 from tableferry.operators.profile import COLUMN, column_statistics
 from tableferry.operators.rules import Projection, Rule, check_rules
 from tableferry.session import checkpoint
@@ -20,16 +21,50 @@ def preview_rules(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFr
     All rules of a table share one scan, whether or not they have a target yet. A rule that cannot be
     evaluated is reported as not usable. Rules for a column that the table lacks are left out.
     """
+    return _with_usable_rules(tables, rules, _preview)
+
+
+def nulled_formats(tables: Tables, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
+    """The ``sample_formats`` of the values that each rule would turn into null, which tell how to mend the rule.
+
+    A rule that loses nothing, or cannot be evaluated, has no rows.
+    """
+    return _with_usable_rules(tables, rules, _nulled_formats)
+
+
+def _with_usable_rules(
+    tables: Tables, rules: Mapping[str, Sequence[Rule]], report: Callable[..., DataFrame]
+) -> DataFrame:
+    """Make a report, and once more without the rules that turn out to fail on some value."""
     rules = {table: [rule for rule in rules[table] if rule.source_column in tables[table].columns] for table in rules}
     projections = {
         table: check_rules(table, tables[table], (replace(rule, target_column="trial") for rule in proposed))
         for table, proposed in rules.items()
     }
     try:
-        return checkpoint(_preview(tables, rules, projections))
+        return checkpoint(report(tables, rules, projections))
     except JOB_ERRORS:
         sound = {table: found.without(found.failures_on(tables[table])) for table, found in projections.items()}
-        return _preview(tables, rules, sound)
+        return report(tables, rules, sound)
+
+
+def _trial(source: DataFrame, projection: Projection) -> DataFrame:
+    """The columns ``source_N`` and ``result_N`` for the rule with each number N."""
+    inputs = [F.expr(f"{ident(rule.source_column)} AS source_{n}") for n, rule in enumerate(projection.rules)]
+    return projection.apply(source, [f"result_{n}" for n in range(len(inputs))], inputs)
+
+
+def _nulled_formats(
+    tables: Tables, rules: Mapping[str, Sequence[Rule]], projections: Mapping[str, Projection]
+) -> DataFrame:
+    lost, owners = {table: frame.select() for table, frame in tables.items()}, []
+    for table in rules:
+        if usable := projections[table].rules:
+            values = (f"IF(result_{n} IS NULL, source_{n}, NULL) AS lost_{n}" for n in range(len(usable)))
+            lost[table] = _trial(tables[table], projections[table]).selectExpr(*values)
+            owners += [(table, f"lost_{n}", rule.prompt_id, table, rule.source_column) for n, rule in enumerate(usable)]
+    layout = "table_name STRING, column_name STRING, prompt_id STRING, source_table STRING, source_column STRING"
+    return local_frame(session_of(tables), owners, layout).join(sample_formats(lost), COLUMN).drop(*COLUMN)
 
 
 def _preview(tables: Tables, rules: Mapping[str, Sequence[Rule]], projections: Mapping[str, Projection]) -> DataFrame:
@@ -40,10 +75,8 @@ def _preview(tables: Tables, rules: Mapping[str, Sequence[Rule]], projections: M
         if not projection.rules:
             continue
         numbers = range(len(projection.rules))
-        inputs = [F.expr(f"{ident(rule.source_column)} AS source_{n}") for n, rule in zip(numbers, projection.rules)]
-        results = projection.apply(tables[table], [f"result_{n}" for n in numbers], inputs)
         nulled = (f"IF(source_{n} IS NOT NULL AND result_{n} IS NULL, NULL, 0L) AS nulled_{n}" for n in numbers)
-        trials[table] = results.selectExpr("*", *nulled)
+        trials[table] = _trial(tables[table], projection).selectExpr("*", *nulled)
         roles += [
             (rule.prompt_id, table, rule.source_column, role, f"{role}_{n}")
             for n, rule in zip(numbers, projection.rules)
