@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
-from tableferry.frames import Tables
-from tableferry.operators import audit, proposals, review
+from tableferry.frames import Tables, in_table_groups
+from tableferry.operators import audit, formats, proposals, review
 from tableferry.operators.constraints import from_references
 from tableferry.operators.language_model import configured_model
 from tableferry.operators.links import collect_foreign_keys
-from tableferry.operators.preview import preview_rules
+from tableferry.operators.preview import nulled_formats, preview_rules
 from tableferry.operators.rules import collect_rule_set, collect_rules
 from tableferry.plans import compaction, documentation, dry_run, integrity, mapping, staging
 from tableferry.plans.audit_trail import AuditTrail
@@ -32,6 +32,7 @@ from tableferry.plans.loading import (
 from tableferry.plans.migration import REUSABLE_STAGES, Migration
 from tableferry.plans.profiling import PROFILE, declared_keys, profile_database, profiled_constraints
 from tableferry.plans.recovery import Snapshot
+from tableferry.plans.running_profile import profile_delivery
 from tableferry.plans.validation import loaded_tables, validate, validate_against_profile
 from tableferry.session import build_session
 from tableferry.sources.catalog import CatalogSchema
@@ -78,6 +79,7 @@ _OPTIONS = {
     "catalog": {"help": "a table of declared columns and keys; it gives CSV and JSON sources their types"},
     "constraints": {"help": "a table with one row per foreign key, to use instead of the catalog's"},
     "collation": {"help": "compare text as the source database does, for example UNICODE_CI_AI"},
+    "delivery": {"help": "the source holds only new rows; add them to the earlier deliveries, once per name"},
     "responses": {"help": "a table of raw model answers to use instead of asking"},
     "proposals": {"help": "a table of mapping proposals (default: the workspace's)"},
     "decisions": {"help": "a table of review decisions (default: the workspace's)"},
@@ -221,17 +223,31 @@ def extract(workspace: Workspace, options: Options) -> int:
     return DONE
 
 
-@_command("profile", f"{_SOURCE} constraints collation")
+@_command("profile", f"{_SOURCE} constraints collation delivery")
 def profile(workspace: Workspace, options: Options) -> int:
     """Profile every column of the source."""
     source, catalog = _source(workspace, options), _catalog(workspace, options)
     constraints = _constraints(workspace, options)
-    columns = profile_database(source, options.db_name, workspace, catalog, options.collation, constraints)
+    if options.delivery is None:
+        columns = profile_database(source, options.db_name, workspace, catalog, options.collation, constraints)
+    elif options.collation:
+        raise MigrationError("deliveries are compared exactly; a collation needs a profile of the whole source")
+    else:
+        columns = profile_delivery(source, options.delivery, options.db_name, workspace, catalog, constraints)
     shown = "table_name", "column_name", "data_type", "row_count", "null_rate", "cardinality", "pii_categories"
     _show(columns.orderBy("table_name", "ordinal").select(*shown))
     return DONE
 
 
+@_command("formats", _SOURCE)
+def show_formats(workspace: Workspace, options: Options) -> int:
+    """List the formats in which the values of each text column are written, with counts and examples."""
+    texts = formats.text_columns(_source(workspace, options))
+    found = workspace.reports.replace("value_formats", in_table_groups(workspace.spark, texts, formats.sample_formats))
+    _show(found.orderBy("table_name", "column_name", "format_rank"))
+    return DONE
+
+
 @_command("propose", "responses threshold")
 def propose(workspace: Workspace, options: Options) -> int:
     """Propose a mapping for every profiled column."""
@@ -263,6 +279,11 @@ def preview(workspace: Workspace, options: Options) -> int:
     rules = collect_rules(review.apply_reviews(*_review_inputs(workspace, options)), options.db_name, source)
     effects = workspace.reports.replace("rule_preview", preview_rules(source, rules))
     _show(effects.orderBy("is_usable", "source_table", "source_column"))
+    losing = {row.prompt_id for row in effects.where("nulled_rows > 0").select("prompt_id").collect()}
+    suspects = {table: [rule for rule in own if rule.prompt_id in losing] for table, own in rules.items()}
+    lost = workspace.reports.replace("nulled_formats", nulled_formats(source, suspects))
+    if losing:
+        _show(lost.orderBy("source_table", "source_column", "format_rank"))
     return DONE if effects.where("NOT is_usable").isEmpty() else FAILED
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.frames import aggregate, local_frame
 from tableferry.functions.sql import rate
-from tableferry.operators import pii, profile, sketches
+from tableferry.operators import formats, pii, profile, sketches
 from tableferry.operators.profile import COLUMN
 from tableferry.plans.changes import split_batches
 from tableferry.plans.profiling import profile_database
-from tableferry.queries.hospital import CORE, RULES, read, read_core
+from tableferry.plans.running_profile import RunningProfile
+from tableferry.queries.hospital import CORE, ENCOUNTERS, RULES, read, read_core
 from tableferry.session import checkpoint
 from tableferry.sources.files import read_table, read_tables
 from tableferry.sources.workspace import Workspace
@@ -75,6 +76,11 @@ def sample_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_samples(read_core(spark, data_dir)).select(*COLUMN, "sample_no", "value_text")
 
 
+def sample_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual formats of each text column of the core tables and the old warehouse, each with an example."""
+    return formats.sample_formats(formats.text_columns(read_core(spark, data_dir, "wh_patients")))
+
+
 def code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core columns that look like codes, and how many of their values differ only in case or padding."""
     few_valued = sketches.few_valued_columns(read_core(spark, data_dir))
@@ -90,6 +96,33 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_drift(baseline, delivered_once, "batch_no", DRIFT_COLUMNS)
 
 
+def _profiled_deliveries(spark: SparkSession, data_dir: str) -> RunningProfile:
+    """The full copy of the encounters and then each weekly batch, every one profiled by itself."""
+    encounters, changes = read(spark, data_dir, ENCOUNTERS, "enc_changes")
+    running = RunningProfile(Workspace.scratch(spark, "running-profile"), CORE)
+    running.add(ENCOUNTERS, encounters, "copy")
+    for number, rows in split_batches(changes, "batch_no").items():
+        running.add(ENCOUNTERS, rows.select(*encounters.columns), f"batch {number}")
+    return running
+
+
+def counts_and_samples(running: RunningProfile) -> DataFrame:
+    """Each column's counts, beside every one of its samples."""
+    samples = running.columns().selectExpr("*", "posexplode_outer(sample_values) AS (place, value_text)")
+    counts = "row_count", "null_count", "null_rate", "cardinality"
+    return samples.selectExpr("column_name", *counts, "place + 1 AS sample_no", "value_text")
+
+
+def profile_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact counts and samples of all encounter rows ever delivered, although no delivery reads an earlier one."""
+    return counts_and_samples(_profiled_deliveries(spark, data_dir))
+
+
+def profile_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new values each delivery brought to each encounter column, and after which a key no longer held."""
+    return _profiled_deliveries(spark, data_dir).growth().drop("table_name")
+
+
 def _delivery_reports(spark: SparkSession, data_dir: str) -> list[tuple[int, DataFrame]]:
     """A null profile of each delivery of encounters, by ascending batch number."""
     nulls = ", ".join(f"'{rule.source_column}', count_if({rule.source_column} IS NULL)" for rule in RULES["enc_log"])

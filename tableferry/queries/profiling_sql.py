@@ -17,8 +17,7 @@ from tableferry.queries.shared_sql import (
 _COUNTS = {"row_count": "count(*)", "null_count": "count(*) - count(#)", "cardinality": "count(DISTINCT #)"}
 _NULL_RATE = f"{rate('null_count', 'row_count')} AS null_rate"
 
-_FREQUENCIES = f"""cells AS ({cells(CORE_COLUMNS)}),
-frequencies AS (
+_SAMPLES_OF_CELLS = """frequencies AS (
     SELECT table_name, column_name, value_text, count(*) AS row_count,
            count(*) OVER same_column AS cardinality,
            (row_number() OVER (same_column ORDER BY count(*) DESC, value_text))::INT AS value_rank,
@@ -28,6 +27,7 @@ frequencies AS (
 samples AS (
     SELECT table_name, column_name, if(cardinality <= 25, value_rank, text_rank) AS sample_no, value_text
     FROM frequencies WHERE cardinality <= 25 OR text_rank <= 10)"""
+_FREQUENCIES = f"cells AS ({cells(CORE_COLUMNS)}), {_SAMPLES_OF_CELLS}"
 
 SOURCE_PROFILE = f"""
 WITH {_FREQUENCIES},
@@ -60,6 +60,52 @@ SELECT table_name, column_name, value_text, row_count, value_rank FROM frequenci
 
 COLUMN_SAMPLES = f"WITH {_FREQUENCIES} SELECT * FROM samples"
 
+VALUE_FORMATS = rf"""
+WITH cells AS (
+    {cells(CORE_COLUMNS)}
+    UNION ALL SELECT 'wh_patients', * FROM (UNPIVOT wh_patients ON COLUMNS(*))),
+texts AS (
+    SELECT table_name, column_name, value_text,
+           if(length(value_text) > 40, 'long text', translate(regexp_replace(regexp_replace(value_text,
+              '[\p{{Ll}}\p{{Lt}}\p{{Lm}}\p{{Lo}}\pM]+', 'a', 'g'), '\p{{Lu}}+', 'A', 'g'), '012345678', '999999999'))
+               AS value_format
+    FROM cells JOIN information_schema.columns USING (table_name, column_name)
+    WHERE data_type = 'VARCHAR' AND value_text IS NOT NULL),
+counts AS (
+    SELECT table_name, column_name, value_format, count(*) AS row_count, arg_min(value_text, md5(value_text)) AS example
+    FROM texts GROUP BY ALL)
+SELECT table_name, column_name,
+       (row_number() OVER (same_column ORDER BY row_count DESC, value_format))::INT AS format_rank,
+       value_format, row_count, {rate("row_count", "sum(row_count) OVER same_column")} AS share, example,
+       count(*) OVER same_column AS format_count
+FROM counts WINDOW same_column AS (PARTITION BY table_name, column_name) QUALIFY format_rank <= 25"""
+
+_DELIVERED = """delivered AS (
+    SELECT 1 AS delivery_no, 'copy' AS delivery, * FROM enc_log UNION ALL BY NAME
+    SELECT (1 + dense_rank() OVER (ORDER BY batch_no))::INT AS delivery_no, 'batch ' || batch_no AS delivery, *
+    FROM enc_changes)"""
+
+_DELIVERED_COUNTS = union(
+    f"""SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+           count(DISTINCT {column}) AS cardinality FROM delivered"""
+    for column in CORE_COLUMNS["enc_log"]
+)
+PROFILE_OF_ALL_DELIVERIES = f"""
+WITH {_DELIVERED}, cells AS ({cells({"delivered": CORE_COLUMNS["enc_log"]})}), {_SAMPLES_OF_CELLS}
+SELECT column_name, row_count, null_count, {_NULL_RATE}, cardinality, sample_no, value_text
+FROM ({_DELIVERED_COUNTS}) LEFT JOIN samples USING (column_name)"""
+
+_COUNTS_SO_FAR = union(
+    f"""SELECT d.delivery_no, d.delivery, '{column}' AS column_name, count(r.delivery) AS row_count,
+           count(r.delivery) - count({column}) AS null_count, count(DISTINCT {column}) AS cardinality,
+           count(DISTINCT {column}) - count(DISTINCT {column}) FILTER (r.delivery_no < d.delivery_no) AS new_values
+    FROM deliveries d LEFT JOIN delivered r ON r.delivery_no <= d.delivery_no GROUP BY 1, 2"""
+    for column in CORE_COLUMNS["enc_log"]
+)
+PROFILE_GROWTH = f"""
+WITH {_DELIVERED}, deliveries AS (SELECT delivery_no, delivery FROM delivered UNION SELECT 1, 'copy')
+SELECT *, row_count > 0 AND cardinality = row_count AS is_key FROM ({_COUNTS_SO_FAR})"""
+
 CODE_COLUMNS = f"""
 SELECT table_name, column_name, count(DISTINCT value_text) AS cardinality,
        {rate("count(*) - count(value_text)", "count(*)")} AS null_rate,

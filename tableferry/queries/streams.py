@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from tableferry.operators.review import EDITABLE
 from tableferry.operators.rules import Rule, apply_rules
-from tableferry.queries.hospital import ENCOUNTERS, RULES
+from tableferry.plans.running_profile import RunningProfile
+from tableferry.queries.hospital import CORE, ENCOUNTERS, RULES
+from tableferry.queries.profiling import counts_and_samples
 from tableferry.sources.workspace import Workspace
 from tableferry.streaming import loads, monitors
 from tableferry.streaming.arrivals import run_available
@@ -32,6 +34,14 @@ def upsert_encounters(changes: DataFrame, workspace: Workspace, first_load: Data
     return target.read(ENCOUNTERS)
 
 
+def profile_encounters(changes: DataFrame, workspace: Workspace, first_load: DataFrame) -> DataFrame:
+    """Start from the profile of a full copy, and keep its counts and samples exact as more rows arrive."""
+    running, arrivals = RunningProfile(workspace, CORE), changes.select(*first_load.columns)
+    running.add(ENCOUNTERS, first_load, "copy")
+    run_available(monitors.watch_profile(arrivals, running, ENCOUNTERS, workspace.progress("profile")))
+    return counts_and_samples(running)
+
+
 def check_encounters(changes: DataFrame, workspace: Workspace, patients: DataFrame, providers: DataFrame) -> DataFrame:
     """Missing type codes, unknown patients and providers, and back-dated visits, per day of capture."""
     checks = [

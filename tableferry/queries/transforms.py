@@ -10,7 +10,7 @@ from tableferry.functions.casts import parse_date, parse_integer, parse_timestam
 from tableferry.functions.sql import text_array
 from tableferry.functions.text import as_text, clean_code, decode, rewrite_whole
 from tableferry.operators import conform, review
-from tableferry.operators.preview import preview_rules
+from tableferry.operators.preview import nulled_formats, preview_rules
 from tableferry.operators.rules import bind_rules, collect_rules
 from tableferry.plans.conforming import retype_table
 from tableferry.queries.hospital import CORE, CORE_TABLES, PAYMENT_LABELS, read_core, read_with_review
@@ -74,6 +74,13 @@ def preview_proposed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_rules(source, proposed)
 
 
+def formats_nulled_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the values look like that the unreviewed core rules would turn into null, so that reviewers see why."""
+    source = read_core(spark, data_dir, "mapping_proposals")
+    proposed = collect_rules(source.pop("mapping_proposals"), CORE, CORE_TABLES)
+    return nulled_formats(source, proposed)
+
+
 def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment codes as labels, with an unlisted code turned to null, kept, or called unknown."""
     policies = {"label_or_null": "NULL", "label_or_code": "pmt_st_cd", "label_or_unknown": "'UNKNOWN'"}

@@ -27,8 +27,11 @@ STATED_RESULTS = {
     profiling.null_profile: profiling_sql.NULL_PROFILE,
     profiling.value_distribution: profiling_sql.VALUE_DISTRIBUTION,
     profiling.sample_column_values: profiling_sql.COLUMN_SAMPLES,
+    profiling.sample_value_formats: profiling_sql.VALUE_FORMATS,
     profiling.code_columns: profiling_sql.CODE_COLUMNS,
     profiling.profile_drift: profiling_sql.PROFILE_DRIFT,
+    profiling.profile_incrementally: profiling_sql.PROFILE_OF_ALL_DELIVERIES,
+    profiling.profile_growth: profiling_sql.PROFILE_GROWTH,
     profiling.accumulate_run_reports: profiling_sql.RUN_REPORTS,
     profiling.latest_report_changes: profiling_sql.LATEST_REPORT_CHANGES,
     profiling.pii_evidence: profiling_sql.PII_EVIDENCE,
